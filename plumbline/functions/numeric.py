@@ -28,8 +28,8 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
 
 
 def array_sum(values: Column) -> Column:
-    """The sum of an array of doubles, added in array order."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    """The sum of an array's non-null doubles, added in array order."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.zeroifnull(value))
 
 
 def sorted_quantile(values: Column, share: float) -> Column:

@@ -4,21 +4,19 @@ WHO publishes one modelled estimate per year, while a DHS figure describes the y
 On a falling series, matching the two by year invents a gap. Averaging the estimates over the years that
 the figure describes removes it.
 
-Both sides are reduced to one row per country and year before they meet, and the range of years becomes an
-equality join on each possible lag. So the join has no hot key, however often a fact is repeated.
+That is a join on a range of years. To make it an equality join, time is cut into blocks as long as the
+window, and each series' estimates are summarised into one row per block that reaches far enough back for
+every survey in it. A survey then meets exactly one row of fixed size, however often an estimate is repeated.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
-from operator import add
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.numeric import is_finite, percent_gap
+from plumbline.functions.numeric import array_sum, is_finite, percent_gap
 from plumbline.functions.periods import ERAS, Eras
-from plumbline.runtime import materialise
 
 WINDOW_YEARS = 5
 
@@ -26,42 +24,44 @@ WINDOW_YEARS = 5
 OCCASION = ["pair_id", "country_iso3", "survey_year"]
 SURVEY_COLUMNS = ["pair_id", "country_iso3", "country_name", "survey_year", "era", "dhs_value"]
 
+# What can be asked about one year's estimate rows: the aggregate function and its argument.
+YEAR_SUMMARIES = {
+    "counts": ("count", "who_value"),
+    "sums": ("sum", "who_value"),
+    "minima": ("min", "who_value"),
+    "maxima": ("max", "who_value"),
+    "nonzero_counts": ("count_if", "who_value != 0"),
+    "inverse_sums": ("sum", "try_divide(1, who_value)"),
+    "bounded_counts": (
+        "count_if",
+        "double('-inf') < value_low AND value_low <= value_high AND value_high < double('inf')",
+    ),
+    "low_sums": ("sum", "value_low"),
+    "high_sums": ("sum", "value_high"),
+}
+
 
 def is_observation() -> Column:
     """True for a fact that can take part in arithmetic: it has a country, a year and a finite value."""
     return F.isnotnull("country_iso3") & F.isnotnull("year") & F.isnotnull("value") & is_finite("value")
 
 
-def select_series(facts: DataFrame, pairs: DataFrame, source: str) -> DataFrame:
-    """The observations of source 'DHS' or 'WHO' whose indicator is that side of a series pair."""
-    names = pairs.select(F.col(f"{source.lower()}_indicator").alias("indicator"))
-    return facts.where((F.col("source") == source) & is_observation()).join(names, "indicator", "left_semi")
+def is_complete() -> Column:
+    """True for a window with as many estimate rows as years. A partial one would bring the bias back."""
+    return F.col("n_estimates") == F.col("window_years")
 
 
 @dataclass(frozen=True)
 class Alignment:
-    """The two sides of every series pair, and `lagged`, which lines them up.
-
-    `lagged` has one row per occasion and `lag` from 0 to `window_years - 1`. It summarises the surveys of
-    that occasion and the estimates of `lag` years earlier; the latter columns are null if there are none.
-    """
+    """Surveys, estimates, the series pairs that link them, and the ways to line them up."""
 
     pairs: DataFrame
     surveys: DataFrame
     estimates: DataFrame
-    lagged: DataFrame
     window_years: int
     by: tuple[str, ...]
     eras: Eras
 
-    def materialised(self) -> "Alignment":
-        """The same alignment with its join computed once, for reports that read it several times."""
-        return replace(self, lagged=materialise(self.lagged))
-
-    def matched(self) -> DataFrame:
-        """The rows of `lagged` that found an estimate."""
-        return self.lagged.where(F.isnotnull("n_estimates"))
-
     def same_year(self) -> DataFrame:
         """Every survey row beside every estimate row of its own year, with the naive gap."""
         estimates = self.estimates.withColumnRenamed("year", "survey_year")
@@ -70,27 +70,75 @@ class Alignment:
         )
         return self._with_gap(matches, "who_value")
 
-    def windows(self, *extras: Column, lengths: Sequence[int] | None = None) -> DataFrame:
-        """Per occasion and window length: the estimates' rows, distinct years and mean, `who_window`.
+    def corrected(self, history: DataFrame | None = None, length: Column | None = None) -> DataFrame:
+        """The rows of `windows` that are complete, with their corrected gap."""
+        return self._with_gap(self.windows(history, length).where(is_complete()), "who_window")
+
+    def windows(self, history: DataFrame | None = None, length: Column | None = None) -> DataFrame:
+        """Add to a `history`, by default that of the distinct surveys, what the window holds.
+
+        That is `n_estimates` rows in `n_years` distinct years with the mean `who_window`. A `length` per
+        row shortens the window.
+        """
+        history = self.history() if history is None else history
+        length = F.lit(self.window_years) if length is None else length
+        counts = F.slice(F.coalesce("counts", F.array()), 1, length)
+        n_estimates = F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+        window = F.struct(
+            length.alias("window_years"),
+            n_estimates.alias("n_estimates"),
+            F.array_size(F.array_remove(counts, 0)).alias("n_years"),
+            # Adding year by year gives the same mean, to the last bit, under any partitioning.
+            F.try_divide(array_sum(F.reverse(F.slice("sums", 1, length))), n_estimates).alias("who_window"),
+        )
+        # As a generator it is computed once, where filters would copy it into the join condition many times.
+        return history.select("*", F.inline(F.array(window)))
+
+    def occasion_windows(self) -> DataFrame:
+        """`windows` with one row per occasion, however many surveys it has."""
+        return self.windows(self.history(of=self.grouped_surveys()))
 
-        `extras` are further aggregates over the occasion's rows in `lagged`.
+    def history(self, *summaries: str, of: DataFrame | None = None) -> DataFrame:
+        """One row per pair and distinct survey, or row `of` some other grouping of the surveys, with its past.
+
+        The past is one array for `counts`, `sums` and each further one of the `YEAR_SUMMARIES`. Element k
+        describes the estimates of k years before the survey. The arrays are null if no estimate is near.
         """
-        lengths = lengths or [self.window_years]
-        if not all(1 <= length <= self.window_years for length in lengths):
-            raise ValueError(f"Window lengths must lie between 1 and {self.window_years}.")
-        grouped = self.lagged.groupBy(*self.by, *OCCASION, "dhs_indicator")
-        windows = grouped.agg(F.array(*map(_window, lengths)).alias("windows"), *extras)
-        return windows.select("*", F.inline("windows")).drop("windows")
-
-    def corrected(self, *extras: Column, lengths: Sequence[int] | None = None) -> DataFrame:
-        """Every distinct survey that has a complete window, with its corrected gap."""
-        complete = self.windows(*extras, lengths=lengths).where(is_complete())
-        return self._with_gap(self.beside_surveys(complete), "who_window")
-
-    def beside_surveys(self, windows: DataFrame) -> DataFrame:
-        """Join rows from `windows` to the distinct surveys of their occasion."""
-        key = [*self.by, "dhs_indicator", "country_iso3", "survey_year"]
-        return self.surveys.select(*key, "country_name", "dhs_value").distinct().join(windows, key)
+        surveys = self.grouped_surveys("country_name", "dhs_value") if of is None else of
+        names, years = ("counts", "sums", *summaries), self.window_years
+        series = ["country_iso3", "who_indicator", *self.by]
+
+        def by_age(function: str, argument: str) -> Column:
+            slots = (f"{function}(IF(age = {age}, {argument}, NULL))" for age in range(2 * years - 1))
+            return F.expr(f"array({', '.join(slots)})")
+
+        blocks = (
+            self.estimates.selectExpr("*", f"explode(sequence(floor(year / {years}), ceil(year / {years}))) AS block")
+            .selectExpr("*", f"(block + 1) * {years} - 1 - year AS age")
+            .groupBy(*series, "block")
+            .agg(*(by_age(*YEAR_SUMMARIES[name]).alias(name) for name in names))
+            # Spark moves this join ahead of the aggregation if, and only if, it can broadcast the pairs.
+            .join(self.pairs, "who_indicator", "left_semi")
+            # Joining on a derived key gives this side a shuffle of its own, which Spark needs in order to
+            # split a block that holds very many surveys.
+            .selectExpr(*series, f"block * {years} AS block_start", *names)
+        )
+        own_years = f"{years} - pmod(survey_year, {years}), {years}"
+        return (
+            surveys.join(self.pairs, "dhs_indicator")
+            .selectExpr("*", f"floor(survey_year / {years}) * {years} AS block_start")
+            .join(blocks.hint("merge"), [*series, "block_start"], "left")
+            .withColumns({name: F.expr(f"slice({name}, {own_years})") for name in names})
+        )
+
+    def grouped_surveys(self, *columns: str) -> DataFrame:
+        """The survey rows that agree in indicator, country, year and `columns`, as one row with `n_surveys`."""
+        grouped = self.surveys.groupBy(*self.by, "dhs_indicator", "country_iso3", "survey_year", *columns)
+        return grouped.agg(
+            F.count("*").alias("n_surveys"),
+            F.avg("dhs_value").alias("survey_mean"),
+            F.max("dhs_value").alias("survey_max"),
+        )
 
     def _with_gap(self, rows: DataFrame, baseline: str) -> DataFrame:
         survey, estimate = F.col("dhs_value"), F.col(baseline)
@@ -104,87 +152,14 @@ class Alignment:
 
 
 def align(
-    facts: DataFrame,
-    pairs: DataFrame,
-    window_years: int = WINDOW_YEARS,
-    by: Sequence[str] = (),
-    eras: Eras = ERAS,
+    facts: DataFrame, pairs: DataFrame, window_years: int = WINDOW_YEARS, by: Sequence[str] = (), eras: Eras = ERAS
 ) -> Alignment:
-    """Line up both sides of every series pair, separately for each value of the columns `by`."""
+    """Split the facts into surveys and estimates. Rows that differ in the columns `by` never meet."""
     if window_years < 1:
         raise ValueError("A window spans at least one year.")
-    surveys = select_series(facts, pairs, "DHS").select(
-        *by,
-        F.col("indicator").alias("dhs_indicator"),
-        "country_iso3",
-        "country_name",
-        F.col("year").alias("survey_year"),
-        F.col("value").alias("dhs_value"),
-        "recall_period",
-    )
-    estimates = select_series(facts, pairs, "WHO").select(
-        *by,
-        F.col("indicator").alias("who_indicator"),
-        "country_iso3",
-        F.col("year").cast("bigint").alias("year"),
-        F.col("value").alias("who_value"),
-        "value_low",
-        "value_high",
-    )
-    estimate_key = [*by, "who_indicator", "country_iso3", "year"]
-    lagged = (
-        surveys.groupBy(*by, "dhs_indicator", "country_iso3", "survey_year")
-        .agg(*_survey_summary())
-        .join(pairs, "dhs_indicator")
-        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(window_years - 1))))
-        .withColumn("year", F.col("survey_year").cast("bigint") - F.col("lag"))
-        .join(estimates.groupBy(*estimate_key).agg(*_estimate_summary()), estimate_key, "left")
-    )
-    return Alignment(pairs, surveys, estimates, lagged, window_years, tuple(by), eras)
-
-
-def is_complete() -> Column:
-    """True for a window with as many estimate rows as years. A partial one would bring the bias back."""
-    return F.col("n_estimates") == F.col("window_years")
-
-
-def at_lag(lag: int, column: str) -> Column:
-    """An aggregate over an occasion's rows in `lagged`: the column's value at one lag."""
-    return F.max(F.when(F.col("lag") == lag, F.col(column)))
-
-
-def _survey_summary() -> list[Column]:
-    return [
-        F.count("*").alias("n_surveys"),
-        F.avg("dhs_value").alias("survey_mean"),
-        F.min("dhs_value").alias("survey_min"),
-        F.max("dhs_value").alias("survey_max"),
-    ]
-
-
-def _estimate_summary() -> list[Column]:
-    inverse = F.try_divide(F.lit(1.0), "who_value")
-    is_bounded = is_finite("value_low") & is_finite("value_high") & (F.col("value_low") <= F.col("value_high"))
-    return [
-        F.count("*").alias("n_estimates"),
-        F.sum("who_value").alias("estimate_sum"),
-        F.min("who_value").alias("estimate_min"),
-        F.max("who_value").alias("estimate_max"),
-        F.count(inverse).alias("n_nonzero"),
-        F.sum(inverse).alias("inverse_sum"),
-        F.count_if(is_bounded).alias("n_bounded"),
-        F.sum("value_low").alias("low_sum"),
-        F.sum("value_high").alias("high_sum"),
-    ]
-
-
-def _window(length: int) -> Column:
-    rows = F.when(F.col("lag") < length, F.col("n_estimates"))
-    # Adding year by year gives the same mean, to the last bit, under any partitioning.
-    total = reduce(add, (F.zeroifnull(at_lag(lag, "estimate_sum")) for lag in reversed(range(length))))
-    return F.struct(
-        F.lit(length).alias("window_years"),
-        F.zeroifnull(F.sum(rows)).alias("n_estimates"),
-        F.count(rows).cast("int").alias("n_years"),
-        (total / F.sum(rows)).alias("who_window"),
-    )
+    survey_columns = ["indicator AS dhs_indicator", "year AS survey_year", "value AS dhs_value", "recall_period"]
+    estimate_columns = ["indicator AS who_indicator", "year", "value AS who_value", "value_low", "value_high"]
+    dhs, who = (facts.where((F.col("source") == source) & is_observation()) for source in ("DHS", "WHO"))
+    surveys = dhs.selectExpr(*by, "country_iso3", "country_name", *survey_columns)
+    estimates = who.selectExpr(*by, "country_iso3", *estimate_columns)
+    return Alignment(pairs, surveys, estimates, window_years, tuple(by), eras)

@@ -24,8 +24,8 @@ def attribute_remaining_gap(facts_by_run: DataFrame, pairs: DataFrame) -> DataFr
 
     An occasion counts once, with the mean of its surveys, as of the newest run that gives it a full window.
     """
-    windows = align(facts_by_run, pairs, by=["run_date"]).windows(F.max("survey_mean").alias("dhs_value"))
-    newest = F.max(F.struct("run_date", "dhs_value", "who_window"))
+    windows = align(facts_by_run, pairs, by=["run_date"]).occasion_windows()
+    newest = F.max(F.struct("run_date", "survey_mean", "who_window"))
     ranged = F.max("who_window") - F.min("who_window")
     previous_gap = F.lag("pct").over(Window.partitionBy("pair_id", "country_iso3").orderBy("survey_year"))
     pct, total, revision = F.col("pct"), F.col("total"), F.col("revision")
@@ -33,7 +33,7 @@ def attribute_remaining_gap(facts_by_run: DataFrame, pairs: DataFrame) -> DataFr
         windows.where(is_complete())
         .groupBy(*OCCASION)
         .agg(
-            percent_gap(newest["dhs_value"], newest["who_window"]).alias("pct"),
+            percent_gap(newest["survey_mean"], newest["who_window"]).alias("pct"),
             F.try_divide(100 * ranged, newest["who_window"]).alias("revised_pct"),
         )
         .where(pct.isNotNull())

@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators.align import OCCASION, Alignment, at_lag, is_complete
+from plumbline.operators.align import OCCASION, Alignment, is_complete
 
 
 def pairs_by_country(alignment: Alignment) -> DataFrame:
     """Per pair and country: its distinct surveys, and how many have a same-year estimate or a full window."""
-    windows = alignment.windows(at_lag(0, "n_estimates").alias("n_same_year"))
     windowed_year = F.when(is_complete(), F.col("survey_year"))
     return (
-        alignment.beside_surveys(windows)
+        alignment.windows()
         .groupBy("pair_id", "country_iso3")
         .agg(
             F.count("*").alias("n_surveys"),
-            F.count("n_same_year").alias("n_same_year"),
+            F.count_if(F.col("counts")[0] > 0).alias("n_same_year"),
             F.count(windowed_year).alias("n_windowed"),
             F.min(windowed_year).alias("first_year"),
             F.max(windowed_year).alias("last_year"),
@@ -38,7 +37,7 @@ def unmatched_surveys(alignment: Alignment) -> DataFrame:
         .otherwise("repeated_estimates")
     )
     return (
-        alignment.windows()
+        alignment.occasion_windows()
         .where(~is_complete())
         .join(modelled, ["pair_id", "country_iso3"], "left")
         .select(*OCCASION, "n_estimates", "n_years", reason.alias("reason"))

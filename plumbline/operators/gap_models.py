@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import clamp, percent_gap
-from plumbline.operators.align import OCCASION, Alignment, at_lag
-from plumbline.runtime import materialise
+from plumbline.operators.align import OCCASION, Alignment
+from plumbline.runtime import materialise, run_together
 
 LARGE_GAP_PCT = 10.0
 
@@ -20,17 +20,11 @@ def effective_lag(alignment: Alignment) -> DataFrame:
     slope of the naive gap on the decline across the window, and `bias_pct` the intercept.
     """
     span = alignment.window_years - 1
-    survey, current, earlier = F.col("survey"), F.col("current"), F.col("earlier")
+    survey, current, earlier = F.col("survey_max"), F.col("maxima")[0], F.col("maxima")[span]
     gap, decline = percent_gap(survey, current), F.try_divide(percent_gap(earlier, current), F.lit(span))
     can_fit = (F.count("*") >= 3) & (F.min(decline) < F.max(decline))
     return (
-        alignment.lagged.where(F.col("lag").isin(0, span))
-        .groupBy(*OCCASION)
-        .agg(
-            F.max("survey_max").alias("survey"),
-            at_lag(0, "estimate_max").alias("current"),
-            at_lag(span, "estimate_max").alias("earlier"),
-        )
+        alignment.history("maxima", of=alignment.grouped_surveys())
         .where((current > 0) & earlier.isNotNull())
         .groupBy("pair_id")
         .agg(
@@ -104,10 +98,7 @@ def predict_large_gaps(alignment: Alignment, threshold: float = LARGE_GAP_PCT) -
     A logistic regression sees only the country, the period and the shape of the estimates in the window.
     Even years are scored by a model of the odd years and the reverse, so every score is out of sample.
     """
-    corrected = alignment.corrected(
-        (F.max("estimate_max") - F.min("estimate_min")).alias("estimate_range"),
-        at_lag(0, "estimate_max").alias("last_estimate"),
-    )
+    corrected = alignment.corrected(alignment.history("maxima"))
 
     def relative(value: Column) -> Column:
         return clamp(F.zeroifnull(F.max(F.try_divide(value, "who_window"))), -1.0, 1.0)
@@ -117,8 +108,8 @@ def predict_large_gaps(alignment: Alignment, threshold: float = LARGE_GAP_PCT) -
         .groupBy(*OCCASION, "era")
         .agg(
             (F.max("pct") > threshold).cast("double").alias("label"),
-            relative(F.col("estimate_range")).alias("unevenness"),
-            relative(F.col("last_estimate") - F.col("who_window")).alias("trend"),
+            relative(F.array_max("maxima") - F.array_min("maxima")).alias("unevenness"),
+            relative(F.col("maxima")[0] - F.col("who_window")).alias("trend"),
         )
         .withColumn("half_decade", F.floor(F.col("survey_year") / 5).cast("string"))
     )
@@ -127,7 +118,8 @@ def predict_large_gaps(alignment: Alignment, threshold: float = LARGE_GAP_PCT) -
         materialise(occasions)
     )
     even, odd = (hashed.where(F.pmod("survey_year", 2) == parity) for parity in (0, 1))
-    return _score(even, trained_on=odd).unionByName(_score(odd, trained_on=even))
+    halves = run_together(hashed.sparkSession, lambda: _score(even, odd), lambda: _score(odd, even))
+    return halves[0].unionByName(halves[1])
 
 
 def _score(occasions: DataFrame, trained_on: DataFrame) -> DataFrame:

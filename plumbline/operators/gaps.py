@@ -3,50 +3,34 @@
 A gap summary is `n`, `mean_diff`, `mean_pct` and `dhs_higher`. `mean_pct` is a mean of ratios, not a ratio
 of means, and it skips matches whose estimate is zero. Arguments named `corrected` take the result of
 `Alignment.corrected`.
+
+When surveys are matched to single years, repeated rows on both sides multiply. Those pairings are never
+formed: their totals follow from each year's counts, sums and extremes.
 """
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import one_decimal, percent_gap
-from plumbline.operators.align import OCCASION, Alignment
-from plumbline.operators.large_groups import TASK_ROWS, count_wins
-from plumbline.runtime import materialise
+from plumbline.operators.align import OCCASION, Alignment, is_complete
+from plumbline.operators.large_groups import count_wins
+from plumbline.runtime import as_lookup, materialise
 
 LARGEST_GAPS = 6
 SUMMARY = ["n", "mean_diff", "mean_pct", "dhs_higher"]
 
+_MATCH_SUMMARIES = ("minima", "maxima", "nonzero_counts", "inverse_sums")
+
 
 def shift_sweep(alignment: Alignment) -> DataFrame:
     """A gap summary per pair and `shift_years`, matching surveys to the estimates of that many years before.
 
-    Shift 0 is the naive comparison. Repeated rows multiply, as they would in a join of the rows themselves.
+    Shifts run from 0, the naive comparison, to the far end of the window.
     """
-    cells = materialise(
-        alignment.matched().select(
-            *OCCASION, "lag", "dhs_indicator", "who_indicator", "year", *_match_totals(), _evident_wins()
-        )
-    )
-    settled = _settle_contested(cells.where(F.isnull("wins")), alignment)
-    if settled is not None:
-        cells = cells.unionByName(settled, allowMissingColumns=True)
-    every_shift = alignment.pairs.select(
-        "pair_id", F.explode(F.sequence(F.lit(0), F.lit(alignment.window_years - 1))).alias("lag")
-    )
-    return (
-        cells.unionByName(every_shift, allowMissingColumns=True)
-        .groupBy("pair_id", F.col("lag").alias("shift_years"))
-        .agg(
-            F.zeroifnull(F.sum("n")).alias("n"),
-            one_decimal(F.sum("diff_sum") / F.sum("n")).alias("mean_diff"),
-            one_decimal(_mean_pct()).alias("mean_pct"),
-            F.sum("wins").alias("dhs_higher"),
-        )
-    )
+    return _shift_sweep(alignment, materialise(alignment.history(*_MATCH_SUMMARIES)))
 
 
 def window_summary(corrected: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -117,8 +101,9 @@ def zero_crossing(alignment: Alignment) -> DataFrame:
     next_shift = Window.partitionBy("pair_id").orderBy("shift_before").rangeBetween(1, 1)
     before, after = F.col("pct_before"), F.col("pct_after")
     return (
-        alignment.matched()
-        .select("pair_id", F.col("lag").alias("shift_before"), *_match_totals())
+        alignment.history(*_MATCH_SUMMARIES)
+        .withColumn("shift_before", _every_shift(alignment))
+        .select("pair_id", "shift_before", *_match_totals(F.col("shift_before")))
         .groupBy("pair_id", "shift_before")
         .agg(_mean_pct().alias("pct_before"))
         .withColumn("pct_after", F.max(before).over(next_shift))
@@ -132,14 +117,14 @@ def zero_crossing(alignment: Alignment) -> DataFrame:
 
 def discrepancy_report(alignment: Alignment, limit: int = LARGEST_GAPS) -> DataFrame:
     """The whole comparison as one table, in the sections 'naive', 'shift', 'window', 'era' and 'largest'."""
-    alignment = alignment.materialised()
-    corrected = materialise(alignment.corrected())
+    history = materialise(alignment.history(*_MATCH_SUMMARIES))
+    corrected = alignment.corrected(history)
     shift = F.col("shift_years")
-    sweep_sections = F.when(shift == 0, F.lit(["naive", "shift"])).otherwise(F.lit(["shift"]))
+    sweep = _shift_sweep(alignment, history).withColumn(
+        "section", F.explode(F.when(shift == 0, F.lit(["naive", "shift"])).otherwise(F.lit(["shift"])))
+    )
     sections = [
-        shift_sweep(alignment)
-        .withColumn("section", F.explode(sweep_sections))
-        .withColumns({"position": shift + 1, "label": F.when(F.col("section") == "shift", shift.cast("string"))}),
+        sweep.withColumns({"position": shift + 1, "label": F.when(F.col("section") == "shift", shift.cast("string"))}),
         window_summary(corrected, alignment.pairs).withColumns({"section": F.lit("window"), "position": F.lit(1)}),
         by_era(corrected).withColumns({"section": F.lit("era"), "label": F.col("era")}),
         largest(corrected, limit).withColumns(
@@ -147,24 +132,50 @@ def discrepancy_report(alignment: Alignment, limit: int = LARGEST_GAPS) -> DataF
         ),
     ]
     report = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), sections)
-    return report.select(
-        "pair_id", "section", "position", "label", *SUMMARY, "survey_year", "dhs_value", "who_window"
+    return report.select("pair_id", "section", "position", "label", *SUMMARY, "survey_year", "dhs_value", "who_window")
+
+
+def _every_shift(alignment: Alignment) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(alignment.window_years - 1)))
+
+
+def _shift_sweep(alignment: Alignment, history: DataFrame) -> DataFrame:
+    shift = F.col("shift_years")
+    matches = (
+        history.withColumn("shift_years", _every_shift(alignment))
+        .where(F.col("counts")[shift] > 0)
+        .select("*", *_match_totals(shift), _evident_wins(shift))
+    )
+    contested = matches.where(F.isnull("wins"))
+    if not contested.isEmpty():
+        matches = matches.unionByName(_count_contested(contested, alignment.estimates), allowMissingColumns=True)
+    unmatched = alignment.pairs.select("pair_id", _every_shift(alignment).alias("shift_years"))
+    return (
+        matches.unionByName(unmatched, allowMissingColumns=True)
+        .groupBy("pair_id", "shift_years")
+        .agg(
+            F.zeroifnull(F.sum("n")).alias("n"),
+            one_decimal(F.sum("diff_sum") / F.sum("n")).alias("mean_diff"),
+            one_decimal(_mean_pct()).alias("mean_pct"),
+            F.sum("wins").alias("dhs_higher"),
+        )
     )
 
 
-def _match_totals() -> list[Column]:
-    """Totals over all pairings of a cell's surveys and estimates, which follow from each side's own sums."""
-    n_surveys, survey = F.col("n_surveys"), F.col("survey_mean")
-    n_estimates, n_nonzero = F.col("n_estimates"), F.col("n_nonzero")
-    # The direct form is exact when a survey equals the only estimate, where the general one can be an ulp off.
-    pct_per_survey = F.when(
-        F.col("estimate_min") == F.col("estimate_max"), n_nonzero * percent_gap(survey, F.col("estimate_min"))
-    ).otherwise(100 * (survey * F.col("inverse_sum") - n_nonzero))
+def _match_totals(shift: Column | int) -> list[Column]:
+    """Totals over the pairings of a survey's copies with the estimate rows of `shift` years before."""
+    copies, survey = F.col("n_surveys"), F.col("dhs_value")
+    count, total, least, greatest, nonzero, inverses = (
+        F.col(name)[shift] for name in ("counts", "sums", *_MATCH_SUMMARIES)
+    )
+    general = 100 * (survey * inverses - nonzero)
+    # The direct form is exactly zero when the survey equals the only estimate; the general one can be a hair off.
+    pcts = F.when(least == greatest, nonzero * percent_gap(survey, least)).otherwise(general)
     return [
-        (n_surveys * n_estimates).alias("n"),
-        (n_surveys * (n_estimates * survey - F.col("estimate_sum"))).alias("diff_sum"),
-        (n_surveys * n_nonzero).alias("pct_n"),
-        (n_surveys * pct_per_survey).alias("pct_sum"),
+        (copies * count).alias("n"),
+        (copies * (count * survey - total)).alias("diff_sum"),
+        (copies * nonzero).alias("pct_n"),
+        (copies * pcts).alias("pct_sum"),
     ]
 
 
@@ -172,51 +183,39 @@ def _mean_pct() -> Column:
     return F.try_divide(F.sum("pct_sum"), F.sum("pct_n"))
 
 
-def _evident_wins() -> Column:
-    """How many of a cell's pairings have the higher value on the DHS side; null if its extremes cannot tell.
+def _evident_wins(shift: Column) -> Column:
+    """In how many of those pairings the survey is higher; null if the year's extremes cannot tell."""
+    survey = F.col("dhs_value")
+    count, least, greatest = (F.col(name)[shift] for name in ("counts", "minima", "maxima"))
+    beaten = F.when(survey <= least, 0).when(survey > greatest, count).when(count == 2, 1)
+    return (F.col("n_surveys") * beaten).alias("wins")
 
-    They can when the two ranges do not overlap, or when each side is evenly split between its extremes.
-    """
 
-    def is_evenly_split(side: str) -> Column:
-        return (F.col(f"n_{side}s") == 2) | (F.col(f"{side}_min") == F.col(f"{side}_max"))
-
-    ends = ("min", "max")
-    corners = [(F.col(f"survey_{a}") > F.col(f"estimate_{b}")).cast("int") for a in ends for b in ends]
-    quarters = reduce(add, corners)
-    is_evident = quarters.isin(0, 4) | (is_evenly_split("survey") & is_evenly_split("estimate"))
-    return F.when(is_evident, F.shiftright(F.col("n_surveys") * F.col("n_estimates") * quarters, 2)).alias("wins")
-
-
-def _settle_contested(cells: DataFrame, alignment: Alignment) -> DataFrame | None:
-    """Count `wins` from the values themselves, for cells whose extremes could not tell; None if no cell is left."""
-    n_cells = cells.count()
-    if n_cells == 0:
-        return None
-    if n_cells <= TASK_ROWS:
-        cells = F.broadcast(cells)
-    key = [*OCCASION, "lag"]
-    surveys = alignment.surveys.join(cells, ["dhs_indicator", "country_iso3", "survey_year"]).select(
-        *key, F.col("dhs_value").alias("value"), F.lit(1).alias("n_left"), F.lit(0).alias("n_right")
-    )
-    estimates = alignment.estimates.join(cells, ["who_indicator", "country_iso3", "year"]).select(
-        *key, F.col("who_value").alias("value"), F.lit(0).alias("n_left"), F.lit(1).alias("n_right")
+def _count_contested(contested: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Count `wins` from the estimate rows themselves, for surveys that fall among three or more of them."""
+    key = [*OCCASION, "shift_years"]
+    years = contested.select(*key, "who_indicator", (F.col("survey_year") - F.col("shift_years")).alias("year"))
+    rivals = estimates.join(as_lookup(years.distinct()), ["who_indicator", "country_iso3", "year"])
+    values = contested.selectExpr(*key, "dhs_value AS value", "n_surveys AS n_left", "0 AS n_right").unionByName(
+        rivals.selectExpr(*key, "who_value AS value", "0 AS n_left", "1 AS n_right")
     )
-    return count_wins(surveys.unionByName(estimates), key)
+    return count_wins(values, key)
 
 
 def _naive_and_corrected(alignment: Alignment) -> DataFrame:
-    """Same-year match totals stacked on the corrected gaps."""
-    naive = alignment.matched().where(F.col("lag") == 0)
-    naive = naive.select("pair_id", alignment.eras.label("survey_year"), *_match_totals())
-    corrected = alignment.corrected().select("pair_id", "era", "dhs_value", "pct")
-    return naive.unionByName(corrected, allowMissingColumns=True)
+    """Per distinct survey that has either: the totals of its same-year matches, and its complete window."""
+    return (
+        alignment.windows(alignment.history(*_MATCH_SUMMARIES))
+        .where(is_complete() | (F.col("counts")[0] > 0))
+        .withColumn("who_window", F.when(is_complete(), F.col("who_window")))
+        .select("pair_id", alignment.eras.label("survey_year"), *_match_totals(0), "dhs_value", "who_window")
+    )
 
 
 def _before_after() -> list[Column]:
     return [
         F.zeroifnull(F.sum("n")).alias("naive_n"),
         _mean_pct().alias("naive_pct"),
-        F.count("dhs_value").alias("corrected_n"),
-        F.avg("pct").alias("corrected_pct"),
+        F.count("who_window").alias("corrected_n"),
+        F.avg(percent_gap(F.col("dhs_value"), F.col("who_window"))).alias("corrected_pct"),
     ]

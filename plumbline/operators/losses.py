@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from plumbline.operators import harmonise
 from plumbline.operators.profiling import stack_staged
-from plumbline.operators.quality import flag_repeats, repeated_keys
+from plumbline.operators.quality import flag_repeats
+from plumbline.runtime import materialise
 from plumbline.schemas import FACT_KEY
 
 
@@ -87,9 +88,7 @@ def duplicate_key_causes(
         keep=["untested"],
     )
     key = ["run_date", *FACT_KEY]
-    # Wrapped in a struct, null takes part in min and max like any other value.
-    untested = F.struct("untested")
-    differs = F.col("least") != F.col("greatest")
+    differs = F.col("n_variants") > 1
     cause = (
         F.when(differs & (F.col("source") == "WHO"), "dim2_breakdown")
         .when(differs, "second_survey")
@@ -97,14 +96,14 @@ def duplicate_key_causes(
         .otherwise("repeat")
     )
     return (
-        flag_repeats(facts, repeated_keys(facts, key))
+        flag_repeats(facts, key)
         .where("is_repeated")
         .groupBy(*key)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("value").alias("n_values"),
-            F.min(untested).alias("least"),
-            F.max(untested).alias("greatest"),
+            # Wrapped in a struct, null counts like any other value.
+            F.count_distinct(F.struct("untested")).alias("n_variants"),
         )
         .select(*key, "n_rows", "n_values", cause.alias("cause"))
     )
@@ -114,12 +113,13 @@ def run_volume_alerts(
     who_rows: DataFrame, dhs_rows: DataFrame, indicators: DataFrame, shrunk_below_pct: int = 80
 ) -> DataFrame:
     """Each catalogued indicator's rows in each run of its publisher, against its last run that had any."""
-    counts = (
+    counts = materialise(
         stack_staged(who_rows, dhs_rows)
         .groupBy(F.lower("source").alias("source"), F.col("indicator").alias("indicator_name"), "run_date")
         .agg(F.count("*").alias("n_rows"))
     )
-    calendar = counts.where(F.col("n_rows") > 0).groupBy("source").agg(F.collect_set("run_date").alias("runs"))
+    # Two rows, one per publisher, so it is safe to broadcast.
+    calendar = counts.groupBy("source").agg(F.collect_set("run_date").alias("runs"))
     n_rows = F.col("n_rows")
     earlier = Window.partitionBy("indicator_name").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     status = (

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.operators.series import yearly_values
-from plumbline.runtime import materialise
+from plumbline.runtime import busy_partitions, materialise
 
 MIN_SHARED = 10
 MAX_DISTANCE = 0.2
@@ -25,10 +25,12 @@ MAX_DISTANCE = 0.2
 _CELL = ["country_iso3", "year"]
 _MATCH = ["dhs_indicator", "who_indicator"]
 
-# Of the country-years that a match must share, this fraction is guaranteed to be among those looked up ...
-_LOOKED_UP = 0.25
-# ... and this fraction of the guaranteed ones must be within twice the allowed mean distance.
-_CLOSE = 0.6
+# Of the country-years that a match must share, this fraction is guaranteed to be among those looked up,
+_LOOKED_UP = 1 / 3
+# and this fraction of the guaranteed ones must be close,
+_CLOSE = 0.5
+# which means within this multiple of the allowed mean distance.
+_REACH = 1.5
 
 
 def suggest_pairs(facts: DataFrame, min_shared: int = MIN_SHARED, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -42,7 +44,7 @@ def suggest_pairs(facts: DataFrame, min_shared: int = MIN_SHARED, max_distance:
         for side in ("dhs", "who")
     )
     return (
-        _candidates(surveyed, modelled, min_shared, reach=2 * max_distance)
+        _candidates(surveyed, modelled, min_shared, reach=_REACH * max_distance)
         .join(surveyed, "dhs_indicator")
         .join(modelled, ["who_indicator", *_CELL])
         .groupBy(*_MATCH, "needed")
@@ -63,6 +65,7 @@ def _candidates(surveyed: DataFrame, modelled: DataFrame, min_shared: int, reach
     indicator = Window.partitionBy("dhs_indicator")
     probes = (
         surveyed.join(popularity, _CELL, "left")
+        .repartition(busy_partitions(surveyed.sparkSession), "dhs_indicator")
         .withColumn("needed", F.greatest(F.lit(min_shared), F.ceil(F.count("*").over(indicator) / 2)))
         .withColumn("commonness", F.row_number().over(indicator.orderBy(F.desc("n_reporting"), *_CELL)))
         .withColumn("guaranteed", F.ceil(_LOOKED_UP * F.col("needed")))

@@ -122,16 +122,18 @@ def value_quantiles(
 def country_coverage(who_rows: DataFrame, dhs_rows: DataFrame) -> DataFrame:
     """Per country code, its rows and estimates of its distinct indicators, indicator-years and figures."""
     is_dated = F.isnotnull("year")
+    fingerprints = {
+        "n_indicators": F.xxhash64("indicator"),
+        "n_indicator_years": F.when(is_dated, F.xxhash64("indicator", "year")),
+        "n_figures": F.when(is_dated & is_finite("value"), F.xxhash64("indicator", "year", "value")),
+    }
     return (
         stack_staged(who_rows, dhs_rows)
         .where(F.isnotnull("code"))
-        .groupBy("source", "code")
-        .agg(
-            F.count("*").alias("n_rows"),
-            approx_distinct(["indicator"], F.lit(True)).alias("n_indicators"),
-            approx_distinct(["indicator", "year"], is_dated).alias("n_indicator_years"),
-            approx_distinct(["indicator", "year", "value"], is_dated & is_finite("value")).alias("n_figures"),
-        )
+        .withColumns(fingerprints)
+        .groupBy("code", "source")
+        .agg(F.count("*").alias("n_rows"), *(approx_distinct(name).alias(name) for name in fingerprints))
+        .select("source", "code", "n_rows", *fingerprints)
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.periods import is_sane_year
+from plumbline.runtime import as_lookup
 from plumbline.schemas import FACT_KEY
 
 
@@ -35,17 +36,16 @@ PERCENT_RANGE = RowCheck(
 ROW_CHECKS = (HAS_VALUE, HAS_COUNTRY, HAS_YEAR, YEAR_RANGE, PERCENT_RANGE)
 
 
-def key_tallies(
-    facts: DataFrame, indicators: DataFrame, by: Sequence[str] = (), checks: Sequence[RowCheck] = ROW_CHECKS
-) -> DataFrame:
-    """Per fact key: `n_facts`, and under each row check's reason the number of rows that fail it."""
-    failures = [F.count_if(check.fails()).alias(check.reason) for check in checks]
-    return _flag_percentages(facts, indicators).groupBy(*by, *FACT_KEY).agg(_n_facts(), *failures)
+def flag_failures(facts: DataFrame, indicators: DataFrame, checks: Sequence[RowCheck] = ROW_CHECKS) -> DataFrame:
+    """Add a column for each row check, named by its reason, that is true where the row fails it."""
+    flags = indicators.where("is_percent").select(F.col("indicator_name").alias("indicator"), "is_percent")
+    failures = [check.fails().alias(check.reason) for check in checks]
+    return facts.join(flags, "indicator", "left").select(*facts.columns, *failures)
 
 
 def check_facts(facts: DataFrame, indicators: DataFrame, checks: Sequence[RowCheck] = ROW_CHECKS) -> DataFrame:
     """One row per check with its `failures`, from a single pass. The key check counts keys, not rows."""
-    totals = key_tallies(facts, indicators, checks=checks).agg(*_totals(checks))
+    totals = _key_tallies(facts, indicators, [], checks).agg(*_totals(checks))
     return _as_report(totals, [], checks)
 
 
@@ -53,43 +53,33 @@ def check_runs(
     facts: DataFrame, indicators: DataFrame, runs: DataFrame, checks: Sequence[RowCheck] = ROW_CHECKS
 ) -> DataFrame:
     """`check_facts` for each `run_date` in `runs`, with its `n_facts`. A run without facts passes."""
-    totals = key_tallies(facts, indicators, ["run_date"], checks).groupBy("run_date").agg(*_totals(checks))
+    totals = _key_tallies(facts, indicators, ["run_date"], checks).groupBy("run_date").agg(*_totals(checks))
     return _as_report(runs.join(totals, "run_date", "left"), ["run_date", "n_facts"], checks)
 
 
-def failing_rows(facts: DataFrame, indicators: DataFrame, check: RowCheck) -> DataFrame:
-    """The facts that fail one row check."""
-    return _flag_percentages(facts, indicators).where(check.fails()).select(*facts.columns)
-
-
 def repeated_keys(facts: DataFrame, key: Sequence[str] = tuple(FACT_KEY)) -> DataFrame:
     """The keys that occur more than once, nulls being equal to each other."""
     return facts.groupBy(*key).agg(_n_facts()).where(F.col("n_facts") > 1).drop("n_facts")
 
 
-def flag_repeats(facts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Add `is_repeated`, which is true for rows whose key is in the result of `repeated_keys`."""
-    keys = repeated.select(F.struct(*repeated.columns).alias("repeated"))
-    same_key = reduce(and_, (F.col(name).eqNullSafe(F.col("repeated")[name]) for name in repeated.columns))
-    return facts.join(keys, same_key, "left").withColumn("is_repeated", F.isnotnull("repeated")).drop("repeated")
+def flag_repeats(facts: DataFrame, key: Sequence[str] = tuple(FACT_KEY)) -> DataFrame:
+    """Add `is_repeated`, which is true for every row whose key another row has too."""
+    repeated = as_lookup(repeated_keys(facts, key)).select(F.struct(*key).alias("repeated"))
+    same_key = reduce(and_, (F.col(name).eqNullSafe(F.col("repeated")[name]) for name in key))
+    return facts.join(repeated, same_key, "left").withColumn("is_repeated", F.isnotnull("repeated")).drop("repeated")
 
 
-def with_reasons(
-    facts: DataFrame, indicators: DataFrame, repeated: DataFrame, checks: Sequence[RowCheck] = ROW_CHECKS
-) -> DataFrame:
+def with_reasons(facts: DataFrame, indicators: DataFrame, checks: Sequence[RowCheck] = ROW_CHECKS) -> DataFrame:
     """Add `reasons`: the checks that a row fails, joined by commas, or null if it passes all."""
-    reasons = F.concat_ws(
-        ",",
-        F.when(F.col("is_repeated"), DUPLICATE_KEY),
-        *(F.when(check.fails(), check.reason) for check in checks),
-    )
-    flagged = flag_repeats(_flag_percentages(facts, indicators), repeated)
-    return flagged.select(*facts.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
+    flagged = flag_failures(flag_repeats(facts), indicators, checks).withColumnRenamed("is_repeated", DUPLICATE_KEY)
+    reasons = [DUPLICATE_KEY, *(check.reason for check in checks)]
+    listed = F.concat_ws(",", *(F.when(F.col(reason), reason) for reason in reasons))
+    return flagged.select(*facts.columns, F.nullif(listed, F.lit("")).alias("reasons"))
 
 
-def _flag_percentages(facts: DataFrame, indicators: DataFrame) -> DataFrame:
-    flags = indicators.where("is_percent").select(F.col("indicator_name").alias("indicator"), "is_percent")
-    return facts.join(flags, "indicator", "left")
+def _key_tallies(facts: DataFrame, indicators: DataFrame, by: list[str], checks: Sequence[RowCheck]) -> DataFrame:
+    failures = [F.count_if(check.reason).alias(check.reason) for check in checks]
+    return flag_failures(facts, indicators, checks).groupBy(*by, *FACT_KEY).agg(_n_facts(), *failures)
 
 
 def _n_facts() -> Column:

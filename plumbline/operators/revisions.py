@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.numeric import percent_gap
 from plumbline.functions.periods import ERAS, Eras
 from plumbline.operators.align import is_observation
+from plumbline.runtime import as_lookup
 from plumbline.schemas import FACT_COLUMNS, FACT_KEY
 
 _TIMELINE = ["source", "indicator"]
@@ -102,10 +103,10 @@ def extend_history(history: DataFrame, facts_by_run: DataFrame) -> DataFrame:
     recorded = history.groupBy(*_TIMELINE).agg(F.max(F.greatest("valid_from", "valid_to")).alias("recorded"))
     later = (
         facts_by_run.where(is_observation())
-        .join(recorded, _TIMELINE, "left")
+        .join(as_lookup(recorded), _TIMELINE, "left")
         .where(F.isnull("recorded") | (F.col("run_date") > F.col("recorded")))
     )
-    resumed = later.groupBy(*_TIMELINE).agg(F.min("run_date").alias("resumed"))
+    resumed = as_lookup(later.groupBy(*_TIMELINE).agg(F.min("run_date").alias("resumed")))
     closed = history.join(resumed, _TIMELINE, "left").withColumn("valid_to", F.coalesce("valid_to", "resumed"))
     return _join_up(closed.drop("version", "resumed").unionByName(_one_run_versions(later)))
 
@@ -115,7 +116,7 @@ def staged_as_of(rows: DataFrame, date: str) -> DataFrame:
     earlier = rows.where(F.col("run_date") <= date)
     runs = earlier.select("indicator", "run_date").distinct()
     last_runs = runs.groupBy("indicator").agg(F.max("run_date").alias("run_date"))
-    return earlier.join(last_runs, ["indicator", "run_date"], "left_semi")
+    return earlier.join(as_lookup(last_runs), ["indicator", "run_date"], "left_semi")
 
 
 def revision_by_era(who_facts_by_run: DataFrame, eras: Eras = ERAS) -> DataFrame:
@@ -147,7 +148,7 @@ def _sightings(facts_by_run: DataFrame) -> DataFrame:
     neighbours = {"previous_run": F.lag("run_date").over(in_time), "next_run": F.lead("run_date").over(in_time)}
     timeline = observed.select(*_TIMELINE, "run_date").distinct().withColumns(neighbours)
     values = observed.groupBy("run_date", *FACT_KEY).agg(F.max("value").alias("value"))
-    return values.join(timeline, [*_TIMELINE, "run_date"], "left")
+    return values.join(as_lookup(timeline), [*_TIMELINE, "run_date"], "left")
 
 
 def _one_run_versions(facts_by_run: DataFrame) -> DataFrame:

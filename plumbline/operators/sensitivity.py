@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import percent_gap
 from plumbline.functions.periods import FIRST_SANE_YEAR
-from plumbline.operators.align import Alignment, align, at_lag, is_complete
+from plumbline.operators.align import Alignment, align
 from plumbline.operators.harmonise import dhs_facts, who_facts
 
 # DHS's recall labels and the years that each covers.
@@ -19,11 +19,11 @@ RECALL_YEARS = {
 
 def window_length_sweep(facts: DataFrame, pairs: DataFrame, longest: int = 10) -> DataFrame:
     """The corrected gap of every pair under each window length up to `longest`, from one join."""
-    lengths = list(range(1, longest + 1))
-    every_length = pairs.select("pair_id", F.explode(F.lit(lengths)).alias("window_years"))
+    alignment = align(facts, pairs, longest)
+    lengths = F.explode(F.sequence(F.lit(1), F.lit(longest)))
+    every_length = pairs.select("pair_id", lengths.alias("window_years"))
     return (
-        align(facts, pairs, longest)
-        .corrected(lengths=lengths)
+        alignment.corrected(alignment.history().withColumn("length", lengths), F.col("length"))
         .unionByName(every_length, allowMissingColumns=True)
         .groupBy("pair_id", "window_years")
         .agg(
@@ -42,21 +42,17 @@ def recall_choice(who_rows: DataFrame, dhs_rows: DataFrame, countries: DataFrame
     """
     recalled = dhs_rows.where(F.col("recall_period").isin(*RECALL_YEARS))
     facts = who_facts(who_rows, countries).unionByName(dhs_facts(recalled, countries))
-    lengths = list(RECALL_YEARS.values())
-    alignment = align(facts, pairs, max(lengths), by=["run_date"])
-    windows = alignment.windows(at_lag(0, "estimate_sum").alias("who_value"), lengths=lengths)
-    years_of = F.map_from_arrays(F.lit(list(RECALL_YEARS)), F.lit(lengths))
-    key = ["run_date", "dhs_indicator", "country_iso3", "survey_year", "window_years"]
+    alignment = align(facts, pairs, max(RECALL_YEARS.values()), by=["run_date"])
+    history = alignment.history(of=alignment.grouped_surveys("recall_period", "dhs_value"))
+    years_of = F.map_from_arrays(F.lit(list(RECALL_YEARS)), F.lit(list(RECALL_YEARS.values())))
     return (
-        alignment.surveys.withColumn("window_years", years_of[F.col("recall_period")])
-        .select(*key, "dhs_value")
-        .distinct()
-        .join(windows.where(is_complete() & (F.col("n_years") == F.col("window_years"))), key)
+        alignment.corrected(history, length=years_of[F.col("recall_period")])
+        .where(F.col("n_years") == F.col("window_years"))
         .groupBy("run_date", "pair_id", F.col("window_years").alias("recall_years"))
         .agg(
             F.count("*").alias("n"),
-            F.avg(percent_gap(F.col("dhs_value"), F.col("who_value"))).alias("naive_pct"),
-            F.avg(percent_gap(F.col("dhs_value"), F.col("who_window"))).alias("corrected_pct"),
+            F.avg(percent_gap(F.col("dhs_value"), F.col("sums")[0])).alias("naive_pct"),
+            F.avg("pct").alias("corrected_pct"),
         )
     )
 

@@ -168,7 +168,8 @@ def cluster_shapes(
     shapes = shapes.withColumn("features", array_to_vector("shape"))
     # The random start depends on where rows lie, so that is made to depend on the data alone.
     laid_out = shapes.repartition(n_shapes // (TASK_ROWS // 25) + 1, *ANNUAL_SERIES)
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster")
+    # Unlike the block solver, the row solver copes with fewer distinct shapes than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, solver="row", predictionCol="cluster")
     model = kmeans.fit(laid_out.sortWithinPartitions(*ANNUAL_SERIES))
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("cluster")]
     distance = F.sqrt(array_sum(F.zip_with("shape", centre, lambda own, typical: (own - typical) ** 2)))

@@ -26,7 +26,6 @@ def approx_percentiles(
     )
 
 
-def approx_distinct(columns: Sequence[str], where: Column) -> Column:
-    """An aggregate that estimates the distinct combinations of `columns` among rows where a condition holds."""
-    sketch = F.hll_sketch_agg(F.when(where, F.xxhash64(*columns)), DISTINCT_SKETCH_BITS)
-    return F.hll_sketch_estimate(sketch)
+def approx_distinct(fingerprint: str) -> Column:
+    """An aggregate that estimates how many distinct non-null values a column of hashes has."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, DISTINCT_SKETCH_BITS))

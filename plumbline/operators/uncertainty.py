@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import array_sum, sorted_quantile
 from plumbline.operators.align import Alignment
-from plumbline.runtime import materialise
+from plumbline.runtime import busy_partitions, materialise
 
 # Differences this small come from floating-point arithmetic, not from the data.
 TIE_TOLERANCE = 1e-9
@@ -49,10 +49,10 @@ def within_bounds(alignment: Alignment) -> DataFrame:
 
     A window is unbounded if any of its estimates lacks a bound or has them swapped.
     """
-    is_bounded = F.sum("n_bounded") == F.sum("n_estimates")
-    corrected = alignment.corrected(
-        F.when(is_bounded, F.sum("low_sum") / F.sum("n_estimates")).alias("low"),
-        F.when(is_bounded, F.sum("high_sum") / F.sum("n_estimates")).alias("high"),
+    n_estimates = F.col("n_estimates")
+    is_bounded = F.col("bounded_counts") == F.col("counts")
+    corrected = alignment.corrected(alignment.history("bounded_counts", "low_sums", "high_sums")).withColumns(
+        {bound: F.when(is_bounded, array_sum(F.col(f"{bound}_sums")) / n_estimates) for bound in ("low", "high")}
     )
     is_below = F.col("low") - F.col("dhs_value") > TIE_TOLERANCE
     is_above = F.col("dhs_value") - F.col("high") > TIE_TOLERANCE
@@ -86,7 +86,9 @@ def bootstrap_mean(
     squares = array_sum(F.transform(shifts, lambda shift: shift * shift)) - array_sum(shifts) ** 2 / resamples
     return (
         gaps.join(sizes, "pair_id")
-        .groupBy("pair_id", n, F.pmod("shuffler", F.ceil(n / chunk_rows)).alias("chunk"))
+        .withColumn("chunk", F.pmod("shuffler", F.ceil(n / chunk_rows)))
+        .repartition(busy_partitions(gaps.sparkSession), "pair_id", "chunk")
+        .groupBy("pair_id", n, "chunk")
         .agg(F.sort_array(F.collect_list("pct")).alias("gaps"))
         .withColumn("shifts", array_to_vector(resample("gaps", F.xxhash64(F.lit(seed), "pair_id", "chunk"))))
         .groupBy("pair_id", n)

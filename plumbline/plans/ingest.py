@@ -33,7 +33,7 @@ def ingest(
 
     is_empty = F.col("status") == "empty"
     n_rows, n_empty, n_failed = manifest.agg(
-        F.sum("row_count"), F.count_if(is_empty), F.count_if("last_try_failed")
+        F.sum("row_count"), F.count_if(is_empty), F.count_if(landing.last_try_failed())
     ).first()
     logger.info("Landed %d rows in total.", n_rows or 0)
     if n_empty:

@@ -1,13 +1,14 @@
 """Load: one raw snapshot becomes the typed tables `stg_who` and `stg_dhs`, with no row dropped."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.operators.staging import stage
 from plumbline.plans.outcome import Outcome, finish
+from plumbline.runtime import run_together
+from plumbline.schemas import PUBLISHERS
 from plumbline.sources import landing, snapshots
 from plumbline.sources.warehouse import MissingInputError, Warehouse
 
@@ -25,8 +26,12 @@ def load_files(files: DataFrame, warehouse: Warehouse) -> Outcome:
     Broken files are listed in the table `load_broken_files` and fail the run.
     """
     latest = snapshots.latest_run(files, required=True)
-    counts = replace_staging(lambda source: snapshots.raw_rows(snapshots.staged_files(latest, source)), warehouse)
-    problems = list_broken_files(snapshots.staged_files(latest), warehouse, "load_broken_files")
+    raw_rows = {source: snapshots.raw_rows(snapshots.staged_files(latest, source)) for source in PUBLISHERS}
+    counts, problems = run_together(
+        warehouse.spark,
+        lambda: _replace_staging(raw_rows, warehouse),
+        lambda: list_broken_files(snapshots.broken_files(snapshots.staged_files(latest)), warehouse, "load"),
+    )
     return finish(warehouse, "load", counts, problems)
 
 
@@ -41,8 +46,8 @@ def load_landed(warehouse: Warehouse, run_date: str | None = None) -> Outcome:
 
 def load_rows(landed: DataFrame, warehouse: Warehouse) -> Outcome:
     """Replace both staging tables from the raw rows of one run."""
-    counts = replace_staging(lambda source: landing.parse_rows(landed.where(F.col("source") == source)), warehouse)
-    return finish(warehouse, "load", counts)
+    raw_rows = {source: landing.parse_rows(landed.where(F.col("source") == source)) for source in PUBLISHERS}
+    return finish(warehouse, "load", _replace_staging(raw_rows, warehouse))
 
 
 def staging_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -50,19 +55,26 @@ def staging_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return warehouse.table("stg_who").read(), warehouse.table("stg_dhs").read()
 
 
-def replace_staging(raw_rows_of: Callable[[str], DataFrame], warehouse: Warehouse) -> DataFrame:
+def list_broken_files(broken: DataFrame, warehouse: Warehouse, job: str) -> list[str]:
+    """Write a job's table of unreadable files, and describe the problem if there are any."""
+    table = warehouse.table(f"{job}_broken_files")
+    n_broken = table.replace(broken).count()
+    return [f"{n_broken} files are broken; table {table.name} lists them"] if n_broken else []
+
+
+def _replace_staging(raw_rows: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Write each publisher's typed rows, and return per table and indicator what was written."""
 
     def replace(source: str) -> DataFrame:
         name = f"stg_{source}"
-        staged = warehouse.table(name).replace(stage(raw_rows_of(source), source))
+        staged = warehouse.table(name).replace(stage(raw_rows[source], source))
         if staged.isEmpty():
             logger.warning("The snapshot has no %s rows, so %s is empty.", source, name)
         return staged.select(F.lit(name).alias("table_name"), "indicator", "year", "value")
 
+    who_rows, dhs_rows = run_together(warehouse.spark, lambda: replace("who"), lambda: replace("dhs"))
     return (
-        replace("who")
-        .unionByName(replace("dhs"))
+        who_rows.unionByName(dhs_rows)
         .groupBy("table_name", "indicator")
         .agg(
             F.count("*").alias("n_rows"),
@@ -72,9 +84,3 @@ def replace_staging(raw_rows_of: Callable[[str], DataFrame], warehouse: Warehous
             F.max("year").alias("last_year"),
         )
     )
-
-
-def list_broken_files(files: DataFrame, warehouse: Warehouse, name: str) -> list[str]:
-    """Write the unreadable ones among `files` to a table, and describe the problem if there are any."""
-    n_broken = warehouse.table(name).replace(snapshots.broken_files(files)).count()
-    return [f"{n_broken} files are broken; table {name} lists them"] if n_broken else []

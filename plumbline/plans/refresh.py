@@ -1,6 +1,7 @@
 """The scheduled rebuild from end to end, and the backfill that redoes it for kept snapshots."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from plumbline.operators.harmonise import harmonise
 from plumbline.operators.staging import stage
 from plumbline.plans import ingest, load, transform
 from plumbline.plans.outcome import Outcome, finish
+from plumbline.runtime import run_together
 from plumbline.schemas import PUBLISHERS
 from plumbline.sources import snapshots
-from plumbline.sources.landing import RawSnapshots
+from plumbline.sources.landing import RawSnapshots, last_try_failed
 from plumbline.sources.warehouse import Warehouse
 
 
@@ -27,7 +29,7 @@ def refresh(log: DataFrame, countries: DataFrame, indicators: DataFrame, warehou
     raw = RawSnapshots(warehouse)
     # If no fetch has ever succeeded, the empty date selects no rows and every failure.
     run_date = raw.latest_run_date() or ""
-    n_failed = raw.manifest().where((F.col("run_date") >= run_date) & F.col("last_try_failed")).count()
+    n_failed = raw.manifest().where((F.col("run_date") >= run_date) & last_try_failed()).count()
     load.load_rows(raw.read(run_date), warehouse)
     staged = load.staging_tables(warehouse)
     built = transform.build_facts(*staged, countries, indicators, warehouse, ingest.fetch_problems(n_failed))
@@ -59,8 +61,12 @@ def backfill(
             stage(snapshots.raw_rows(snapshots.staged_files(chosen, source)), source, by=["run_date"])
             for source in PUBLISHERS
         )
-        facts.replace_partitions(harmonise(who_rows, dhs_rows, countries, indicators), "run_date", runs)
-        broken.replace_partitions(snapshots.broken_files(chosen), "run_date", runs)
+        built = harmonise(who_rows, dhs_rows, countries, indicators)
+        run_together(
+            warehouse.spark,
+            partial(facts.replace_partitions, built, "run_date", runs),
+            partial(broken.replace_partitions, snapshots.broken_files(chosen), "run_date", runs),
+        )
         listed = warehouse.spark.range(1).select(F.explode(F.lit(runs).cast("array<string>")).alias("run_date"))
         checks.replace_partitions(quality.check_runs(facts.read(runs), indicators, listed), "run_date", runs)
 

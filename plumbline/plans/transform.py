@@ -31,7 +31,7 @@ def build_facts(
     """
     dim_country = warehouse.table("dim_country").replace(countries)
     candidate = warehouse.table("candidate_facts")
-    facts = candidate.replace(harmonise(who_rows, dhs_rows, dim_country, indicators), partition_by=["source"])
+    facts = candidate.replace(harmonise(who_rows, dhs_rows, dim_country, indicators))
     per_source = dict(sorted(facts.groupBy("source").count().collect()))
     logger.info("Built %d facts: %s", sum(per_source.values()), per_source)
     problems = [*earlier_problems, *_check(facts, indicators, warehouse).problems]
@@ -65,7 +65,7 @@ def publish_last_good_run(
     newest, published = runs.agg(F.max("run_date"), F.max("published_run")).first()
     if published is not None:
         good = harmonise(*staged_on(who_rows, dhs_rows, published), countries, indicators)
-        warehouse.table("facts").replace(good, partition_by=["source"])
+        warehouse.table("facts").replace(good)
         logger.info("Published the facts of %s.", published)
     problems = [] if newest == published else [f"run {newest} failed its checks; table run_checks says how"]
     return finish(warehouse, "publish", runs, problems)

@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from plumbline.operators import quality, revisions, series
 from plumbline.plans.outcome import Outcome, finish
-from plumbline.runtime import materialise
+from plumbline.runtime import materialise, run_together
 from plumbline.schemas import FACT_COLUMNS
 from plumbline.sources.warehouse import Warehouse
 
 
 def quarantine(facts: DataFrame, indicators: DataFrame, warehouse: Warehouse) -> Outcome:
     """Split facts into `clean_facts`, which pass every check, and `quarantined_facts`, which is the result."""
-    judged = quality.with_reasons(facts, indicators, materialise(quality.repeated_keys(facts)))
-    offending = warehouse.table("quarantined_facts").replace(judged.where(F.isnotnull("reasons")))
-    warehouse.table("clean_facts").replace(judged.where(F.isnull("reasons")).drop("reasons"))
+    judged = quality.with_reasons(facts, indicators)
+    offending, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.table("quarantined_facts").replace(judged.where(F.isnotnull("reasons"))),
+        lambda: warehouse.table("clean_facts").replace(judged.where(F.isnull("reasons")).drop("reasons")),
+    )
     return finish(warehouse, "quarantine", offending)
 
 
@@ -30,8 +33,9 @@ def merge(incoming: DataFrame, warehouse: Warehouse, start_from: DataFrame) -> O
     if aside.exists():
         earlier = aside.read()
         rejected = earlier.unionByName(rejected.exceptAll(earlier))
-    aside.replace(rejected)
-    merged = materialise(revisions.merge_facts(stored, incoming))
+    merged, _ = run_together(
+        warehouse.spark, lambda: materialise(revisions.merge_facts(stored, incoming)), lambda: aside.replace(rejected)
+    )
     target.replace(merged.drop("action"))
     return finish(warehouse, "merge", merged)
 

@@ -76,7 +76,8 @@ def join_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_COUNTRY_SQL = """
-SELECT country_iso3, who_rows.* EXCLUDE (country_iso3), country_name FROM who_rows JOIN countries USING (country_iso3)"""
+SELECT country_iso3, who_rows.* EXCLUDE (country_iso3), country_name
+FROM who_rows JOIN countries USING (country_iso3)"""
 
 
 def join_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,8 @@ def conform_who(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONFORM_WHO_SQL = f"""
-SELECT run_date, {sql.FACT_COLUMNS} FROM (SELECT *, 'WHO' AS source, NULL::TEXT AS recall_period FROM ({JOIN_COUNTRY_SQL}))"""
+SELECT run_date, {sql.FACT_COLUMNS}
+FROM (SELECT *, 'WHO' AS source, NULL::TEXT AS recall_period FROM ({JOIN_COUNTRY_SQL}))"""
 
 
 def conform_dhs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +148,8 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _failures(inputs: Inputs, check: quality.RowCheck) -> DataFrame:
-    return quality.failing_rows(inputs.stored_facts, inputs.indicators, check).agg(F.count("*").alias("failures"))
+    flagged = quality.flag_failures(inputs.stored_facts, inputs.indicators, [check])
+    return flagged.agg(F.count_if(check.reason).alias("failures"))
 
 
 def check_value_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,9 +188,14 @@ CHECK_PERCENT_RANGE_SQL = f"{_FAILURES_OF} 'percentage %'"
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored observations that are one side of a series pair."""
-    inputs = Inputs(spark, data_dir)
-    dhs, who = (align.select_series(inputs.stored_facts, inputs.series_pairs, source) for source in ("DHS", "WHO"))
-    return dhs.unionByName(who).select("source", "indicator", "country_iso3", "year", "value")
+    alignment = stored_alignment(spark, data_dir)
+    dhs = alignment.surveys.join(alignment.pairs, "dhs_indicator", "left_semi").selectExpr(
+        "'DHS' AS source", "dhs_indicator AS indicator", "country_iso3", "survey_year AS year", "dhs_value AS value"
+    )
+    who = alignment.estimates.join(alignment.pairs, "who_indicator", "left_semi").selectExpr(
+        "'WHO' AS source", "who_indicator AS indicator", "country_iso3", "year", "who_value AS value"
+    )
+    return dhs.unionByName(who)
 
 
 SELECT_SERIES_SQL = f"""
@@ -199,13 +207,14 @@ WHERE (source = 'DHS' AND indicator IN (SELECT dhs_indicator FROM series_pairs))
 
 def align_shifted(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many survey and estimate rows meet on each occasion when estimates are taken 0 to 4 years earlier."""
-    matched = stored_alignment(spark, data_dir).matched()
-    return matched.select(*OCCASION, F.col("lag").alias("shift_years"), "n_surveys", "n_estimates")
+    occasions = stored_alignment(spark, data_dir).occasion_windows()
+    shifted = occasions.select("*", F.posexplode("counts").alias("shift_years", "n_rows")).where(F.col("n_rows") > 0)
+    return shifted.select(*OCCASION, "shift_years", "n_surveys", F.col("n_rows").alias("n_estimates"))
 
 
 ALIGN_SHIFTED_SQL = f"""
 WITH {sql.SIDES}
-SELECT pair_id, country_iso3, survey_year, (survey_year - year)::INT AS shift_years, n_surveys, n_estimates
+SELECT pair_id, country_iso3, survey_year, try_cast(survey_year - year AS INT) AS shift_years, n_surveys, n_estimates
 FROM (SELECT pair_id, country_iso3, survey_year, count(*) AS n_surveys FROM surveys GROUP BY ALL)
 JOIN (SELECT pair_id, country_iso3, year, count(*) AS n_estimates FROM estimates GROUP BY ALL)
      USING (pair_id, country_iso3)
@@ -214,7 +223,8 @@ WHERE survey_year - year BETWEEN 0 AND 4"""
 
 def align_same_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many survey and estimate rows meet on each occasion when they are matched by year."""
-    return stored_alignment(spark, data_dir, window_years=1).matched().select(*OCCASION, "n_surveys", "n_estimates")
+    occasions = stored_alignment(spark, data_dir, window_years=1).occasion_windows()
+    return occasions.where(F.col("n_estimates") > 0).select(*OCCASION, "n_surveys", "n_estimates")
 
 
 ALIGN_SAME_YEAR_SQL = f"SELECT * EXCLUDE (shift_years) FROM ({ALIGN_SHIFTED_SQL}) WHERE shift_years = 0"
@@ -222,7 +232,7 @@ ALIGN_SAME_YEAR_SQL = f"SELECT * EXCLUDE (shift_years) FROM ({ALIGN_SHIFTED_SQL}
 
 def align_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many estimate rows and years lie in each occasion's five-year window, complete or not."""
-    return stored_alignment(spark, data_dir).windows().select(*OCCASION, "n_estimates", "n_years")
+    return stored_alignment(spark, data_dir).occasion_windows().select(*OCCASION, "n_estimates", "n_years")
 
 
 _OCCASION_WINDOWS = f"""{sql.SIDES},
@@ -239,7 +249,8 @@ ALIGN_WINDOW_SQL = f"WITH {_OCCASION_WINDOWS} SELECT * EXCLUDE (who_window) FROM
 
 def window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean estimate of each complete window."""
-    return stored_alignment(spark, data_dir).windows().where(align.is_complete()).select(*OCCASION, "who_window")
+    occasions = stored_alignment(spark, data_dir).occasion_windows()
+    return occasions.where(align.is_complete()).select(*OCCASION, "who_window")
 
 
 WINDOW_MEAN_SQL = f"""

@@ -100,7 +100,8 @@ FROM judged ASOF LEFT JOIN (SELECT * FROM judged WHERE passed) good ON judged.ru
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, load, transform and the checks on the response log, and return the candidate facts."""
     inputs = Inputs(spark, data_dir)
-    return refresh.refresh(inputs.api_responses, inputs.countries, inputs.indicators, Warehouse.in_scratch(spark)).result
+    tables = inputs.api_responses, inputs.countries, inputs.indicators
+    return refresh.refresh(*tables, Warehouse.in_scratch(spark)).result
 
 
 WEEKLY_REFRESH_SQL = f"""

@@ -71,7 +71,8 @@ def gap_within_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 GAP_WITHIN_BOUNDS_SQL = f"""
 WITH {sql.ALIGNED},
 placed AS (
-    SELECT pair_id, era, CASE WHEN n_bounded IS DISTINCT FROM 5 THEN 'unbounded' WHEN low - dhs_value > 1e-9 THEN 'below'
+    SELECT pair_id, era, CASE WHEN n_bounded IS DISTINCT FROM 5 THEN 'unbounded'
+                              WHEN low - dhs_value > 1e-9 THEN 'below'
                               WHEN dhs_value - high > 1e-9 THEN 'above' ELSE 'inside' END AS place
     FROM corrected
 )

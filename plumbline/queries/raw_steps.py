@@ -110,7 +110,9 @@ def flat_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flat_rows(snapshots.latest_run(Inputs(spark, data_dir).snapshot_files)).drop(*_PLACE)
 
 
-FLAT_EXTRACT_SQL = f"WITH {sql.FLAT} SELECT * EXCLUDE (file_path, row_pos, run_date, is_latest) FROM flat WHERE is_latest"
+FLAT_EXTRACT_SQL = f"""
+WITH {sql.FLAT}
+SELECT * EXCLUDE (file_path, row_pos, run_date, is_latest) FROM flat WHERE is_latest"""
 
 
 def sort_extract(spark: SparkSession, data_dir: str) -> DataFrame:

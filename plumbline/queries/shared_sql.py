@@ -63,7 +63,7 @@ estimates AS (
 
 ALIGNED = f"""{SIDES},
 shifted AS (
-    SELECT *, (survey_year - year)::INT AS shift_years, {era("survey_year")} AS era,
+    SELECT *, try_cast(survey_year - year AS INT) AS shift_years, {era("survey_year")} AS era,
            dhs_value - who_value AS diff, {pct("dhs_value", "who_value")} AS pct
     FROM surveys JOIN estimates USING (pair_id, country_iso3)
     WHERE survey_year - year BETWEEN 0 AND 4

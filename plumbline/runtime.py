@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES = 32 * 2**20
 
 # No result depends on these; they only make jobs cheaper.
 SESSION_SETTINGS = {
@@ -37,6 +41,34 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure the smaller side of a join, and broadcast it if it fits; if not, the join shuffles as usual.
+
+    Spark cannot tell how far an aggregation shrinks its input, and would shuffle the larger side before it
+    finds out.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *frame.columns)) + 8 * len(frame.columns)
+    total_bytes = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(frame) if total_bytes <= limit_bytes else frame
+
+
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for a side that is too costly to compute twice."""
+    return broadcast_if_small(materialise(frame))
+
+
+def busy_partitions(spark: SparkSession) -> int:
+    """A partition count for steps that do much work on few bytes, which Spark would coalesce into one task."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions at once, so that none leaves cores idle, and return their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()

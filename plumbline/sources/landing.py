@@ -8,7 +8,7 @@ changes nothing, all without a folder per indicator.
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import raw_json
@@ -33,8 +33,8 @@ MANIFEST_COLUMNS = [
 def choose_fetches(pages: DataFrame, indicators: DataFrame) -> DataFrame:
     """The manifest: per UTC date and catalogued indicator fetched on it, its latest successful fetch.
 
-    `status` is 'landed', 'empty' or, if no fetch of that day succeeded, 'failed'. `last_try_failed` also
-    marks a rerun that failed after an earlier success.
+    `status` is 'landed', 'empty' or, if no fetch of that day succeeded, 'failed'. `run_started_at` is the start
+    of the chosen fetch and `last_tried_at` that of the day's last one, successful or not.
     """
     catalogue = indicators.select("source", "indicator_code", "indicator_name")
     success = F.struct("run_started_at", F.col("n_rows").alias("row_count"), "pages", "ingested_at")
@@ -45,14 +45,19 @@ def choose_fetches(pages: DataFrame, indicators: DataFrame) -> DataFrame:
         .groupBy(utc_date("run_started_at").alias("run_date"), *catalogue.columns)
         .agg(
             F.max(F.when(F.col("succeeded"), success)).alias("chosen"),
-            (~F.max_by("succeeded", "run_started_at")).alias("last_try_failed"),
+            F.max("run_started_at").alias("last_tried_at"),
         )
         .select("*", "chosen.*")
         .withColumn("status", status)
-        .select(*MANIFEST_COLUMNS, "run_started_at", "last_try_failed")
+        .select(*MANIFEST_COLUMNS, "run_started_at", "last_tried_at")
     )
 
 
+def last_try_failed() -> Column:
+    """True for a manifest entry whose last fetch of the day failed, even if an earlier one landed."""
+    return ~F.col("last_tried_at").eqNullSafe(F.col("run_started_at"))
+
+
 def rows_to_land(log: DataFrame, pages: DataFrame, manifest: DataFrame) -> DataFrame:
     """The unchanged rows of the fetches in the manifest, each with its provenance."""
     provenance = ["run_date", "source", "indicator_code", "indicator_name", "ingested_at", "row_count"]
@@ -73,11 +78,7 @@ class RawSnapshots:
         self._rows.put(landing, rows.withColumn("landing", F.lit(landing)), ["run_date", "source"])
         entries = manifest.withColumn("landing", F.lit(landing))
         if self._manifest.exists():
-            # A failed entry has no start time, which sorts first, so it never displaces a successful one.
-            details = ["run_started_at", *entries.drop("run_started_at", *SNAPSHOT_KEY).columns]
-            merged = entries.unionByName(self.manifest()).groupBy(*SNAPSHOT_KEY)
-            newest = merged.agg(F.max(F.struct(*details)).alias("entry")).select(*SNAPSHOT_KEY, "entry.*")
-            entries = newest.select(*entries.columns)
+            entries = _newest_entries(entries.unionByName(self.manifest()))
         self._manifest.replace(entries)
 
     def manifest(self) -> DataFrame:
@@ -99,3 +100,14 @@ class RawSnapshots:
 def parse_rows(landed: DataFrame) -> DataFrame:
     """Add the VARIANT `row` that staging reads to landed or compacted raw rows."""
     return raw_json.parse_json(landed, "row_json", "variant", "row")
+
+
+def _newest_entries(entries: DataFrame) -> DataFrame:
+    # A failed entry has no start time, which sorts first, so it never displaces a successful one.
+    details = F.struct("run_started_at", *entries.drop(*SNAPSHOT_KEY, "run_started_at", "last_tried_at").columns)
+    return (
+        entries.groupBy(*SNAPSHOT_KEY)
+        .agg(F.max(details).alias("entry"), F.max("last_tried_at").alias("last_tried_at"))
+        .select("*", "entry.*")
+        .select(*entries.columns)
+    )

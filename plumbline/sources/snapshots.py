@@ -111,9 +111,19 @@ def raw_rows(files: DataFrame, with_text: bool = False) -> DataFrame:
     return raw_json.explode_elements(sound, F.col("rows"), texts).drop("content", "rows", "defect")
 
 
+def raw_rows_or_defect(files: DataFrame) -> DataFrame:
+    """`raw_rows`, plus one row with a `defect` for each broken file, so that one pass finds both."""
+    elements = F.when(F.isnull("defect"), F.col("rows")).otherwise(F.array(F.lit(None).cast("variant")))
+    return raw_json.explode_elements(open_envelopes(files), elements).drop("content", "rows")
+
+
 def broken_files(files: DataFrame) -> DataFrame:
     """The files that `raw_rows` skips, with their defect."""
-    opened = open_envelopes(files, raw_json.ELEMENTS_UNREAD)
+    return only_defects(open_envelopes(files, raw_json.ELEMENTS_UNREAD))
+
+
+def only_defects(opened: DataFrame) -> DataFrame:
+    """The broken files among opened envelopes or their rows."""
     return opened.where(F.isnotnull("defect")).select("run_date", "file_path", "defect")
 
 

@@ -2,34 +2,46 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from plumbline import schemas
+from plumbline.functions.numeric import percent_gap
 from plumbline.operators import quality, revisions
-from plumbline.operators.align import OCCASION, align, is_observation
+from plumbline.operators.align import OCCASION, WINDOW_YEARS, is_observation
 from plumbline.schemas import FACT_KEY
-from plumbline.streaming.job import MergingJob, StreamJob
-from plumbline.streaming.sinks import BUCKETS, BucketedTable
+from plumbline.streaming.job import MergingJob
+from plumbline.streaming.sinks import BUCKETS, BucketedTable, Ledger
+
+_PAIR_YEAR = ["pair_id", "country_iso3", "year"]
+_COUNTED_CHECKS = {
+    "null_years": quality.HAS_YEAR,
+    "bad_years": quality.YEAR_RANGE,
+    "bad_percents": quality.PERCENT_RANGE,
+}
 
 
 @dataclass(frozen=True)
-class NewValues(StreamJob):
-    """Pass on each staged WHO figure once, although every run sends the whole history again."""
+class NewValues(MergingJob):
+    """Pass on each staged WHO figure once, although every run sends the whole history again.
+
+    A figure must be remembered for ever, and the output already holds them all. So batches are compared with
+    the output itself, not with a second copy in a state store.
+    """
 
     name = "new_values"
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # State compares bytes, so zeros and NaNs that are equal as numbers are given one spelling.
-        numbers = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in ("value", "value_low", "value_high")}
-        figures = stream.drop("ingested_at", "run_date").withColumns(numbers).dropDuplicates()
-        return figures.writeStream.format("parquet").option("path", self.warehouse.path(self.name))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("ingested_at", "run_date")
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        output = Ledger(self.warehouse.table(self.name), batch_id)
+        sent = output.earlier(like=batch, on=["indicator"])
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(sent.withColumn("is_new", F.lit(False)))
+        figures = both.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+        output.record(figures.where("is_new").drop("is_new"))
 
     def result(self) -> DataFrame:
-        stored = self.warehouse.spark.read.schema(schemas.WHO_ROWS).parquet(self.warehouse.path(self.name))
-        return stored.drop("ingested_at", "run_date")
+        return self.warehouse.table(self.name).read()
 
 
 @dataclass(frozen=True)
@@ -56,42 +68,43 @@ class FactUpsert(MergingJob):
 class WindowGaps(MergingJob):
     """Keep the corrected gaps current as surveys, estimates and revisions arrive.
 
-    A batch first updates the current values of the paired indicators. Then the gaps are computed again for
-    each pair and country that it touched, which covers every window that holds a revised estimate.
+    The table has one row per pair, country and year, with both publishers' current values and the window
+    mean that ends there. All of a pair lies in one bucket, so a batch updates values and windows in one
+    commit, including every window that holds a revised estimate.
     """
 
     name = "window_gaps"
     pairs: DataFrame
+    window_years: int = WINDOW_YEARS
     buckets: int = BUCKETS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        paired = stream.where(is_observation()).join(self._sides(), ["source", "indicator"], "left_semi")
-        return paired.select(*FACT_KEY, "value", "run_date")
+        named = self.pairs.withColumnsRenamed({"dhs_indicator": "DHS", "who_indicator": "WHO"})
+        sides = named.unpivot("pair_id", ["DHS", "WHO"], "source", "indicator")
+        figure, is_survey = F.struct("run_date", "value"), F.col("source") == "DHS"
+        figures = F.when(is_survey, figure).alias("survey"), F.when(~is_survey, figure).alias("estimate")
+        return stream.where(is_observation()).join(sides, ["source", "indicator"]).select(*_PAIR_YEAR, *figures)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        facts = BucketedTable(self.warehouse.table(f"{self.name}_facts"), ["indicator"], self.buckets)
-        facts.upsert(batch, revisions.current_values)
-
-        series = ["source", "indicator", "country_iso3"]
-        touched = batch.select(*series).distinct().join(self._sides(), ["source", "indicator"])
-        needed = touched.select("pair_id", "country_iso3").join(self._sides(), "pair_id")
-        current = facts.read_near(needed).join(needed, series, "left_semi")
-        gaps = align(current.to(StructType.fromDDL(schemas.FACTS)), self.pairs).corrected()
-        figures = F.struct(F.lit(batch_id).alias("batch_id"), "dhs_value", "who_window", "pct")
-        self._gaps().upsert(
-            gaps.select(*OCCASION, figures.alias("gap")),
-            lambda rows: rows.groupBy(*OCCASION).agg(F.max("gap").alias("gap")),
-        )
+        self._years().upsert(batch, self._resolve)
 
     def result(self) -> DataFrame:
-        return self._gaps().read().select(*OCCASION, "gap.*").drop("batch_id")
+        survey, window = F.col("survey.value"), F.col("who_window")
+        gaps = self._years().read().where(survey.isNotNull() & window.isNotNull())
+        return gaps.withColumnRenamed("year", "survey_year").select(
+            *OCCASION, survey.alias("dhs_value"), window, percent_gap(survey, window).alias("pct")
+        )
 
-    def _gaps(self) -> BucketedTable:
-        return BucketedTable(self.warehouse.table(self.name), ["pair_id"], self.buckets)
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        # With one row per year, a range frame is the same as the batch job's join on every lag.
+        trailing = Window.partitionBy("pair_id", "country_iso3").orderBy(F.col("year").cast("bigint"))
+        trailing = trailing.rangeBetween(1 - self.window_years, 0)
+        is_complete = F.count("estimate.value").over(trailing) == self.window_years
+        current = rows.groupBy(*_PAIR_YEAR).agg(F.max("survey").alias("survey"), F.max("estimate").alias("estimate"))
+        return current.withColumn("who_window", F.when(is_complete, F.avg("estimate.value").over(trailing)))
 
-    def _sides(self) -> DataFrame:
-        named = self.pairs.withColumnsRenamed({"dhs_indicator": "DHS", "who_indicator": "WHO"})
-        return named.unpivot("pair_id", ["DHS", "WHO"], "source", "indicator")
+    def _years(self) -> BucketedTable:
+        return BucketedTable(self.warehouse.table(self.name), ["pair_id"], self.buckets)
 
 
 @dataclass(frozen=True)
@@ -106,36 +119,38 @@ class QualityMonitor(MergingJob):
     indicators: DataFrame
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("run_date", *FACT_KEY, "value")
+        flagged = quality.flag_failures(stream, self.indicators, list(_COUNTED_CHECKS.values()))
+        counts = [F.col(check.reason).cast("bigint").alias(name) for name, check in _COUNTED_CHECKS.items()]
+        return flagged.select("run_date", *FACT_KEY, F.lit(1).alias("n_facts"), *counts)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        report, ledger = self.warehouse.table(self.name), self.warehouse.table(f"{self.name}_ledger")
-        part = str(batch_id)
-        if part in report.parts():
+        report = self.warehouse.table(self.name)
+        if str(batch_id) in report.parts():
             return
-        arrived = ledger.put(part, quality.key_tallies(batch, self.indicators, by=["run_date"]))
-        earlier = (
-            ledger.read(set(ledger.parts()) - {part})
-            .join(arrived.select("run_date", "indicator").distinct(), ["run_date", "indicator"], "left_semi")
-            .select("run_date", *FACT_KEY, F.col("n_facts").alias("n_earlier"))
-        )
-        renamed = {"null_year": "null_years", "year_range": "bad_years", "percent_range": "bad_percents"}
-        n_earlier = F.zeroifnull(F.sum("n_earlier"))
-        becomes_repeated = (n_earlier < 2) & (n_earlier + F.sum("n_facts") >= 2)
-        counts = (
-            arrived.unionByName(earlier, allowMissingColumns=True)
-            .groupBy("run_date", *FACT_KEY)
-            .agg(
-                F.sum("n_facts").alias("n_facts"),
-                becomes_repeated.cast("bigint").alias("duplicate_keys"),
-                *(F.sum(reason).alias(name) for reason, name in renamed.items()),
-            )
-        )
+        counts = self._record_keys(batch, batch_id)
         if report.exists():
             counts = counts.unionByName(report.read(), allowMissingColumns=True)
-        failures = ["duplicate_keys", *renamed.values()]
-        totals = counts.groupBy("run_date", "source").agg(*(F.sum(name).alias(name) for name in ["n_facts", *failures]))
-        report.replace(totals.withColumn("passed", F.greatest(*failures) == 0), part=part)
+        failures = ["duplicate_keys", *_COUNTED_CHECKS]
+        totals = counts.groupBy("run_date", "source").agg(*_sums("n_facts", *failures))
+        report.replace(totals.withColumn("passed", F.greatest(*failures) == 0), part=str(batch_id))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.name).read()
+
+    def _record_keys(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's counts per key. `duplicate_keys` is 1 in the batch that first repeats the key."""
+        key = [*FACT_KEY, "run_date"]
+        ledger = Ledger(self.warehouse.table(f"{self.name}_keys"), batch_id)
+        earlier = ledger.earlier(like=batch, on=["run_date", "indicator"]).selectExpr(*key, "n_facts AS n_earlier")
+        n_earlier, n_facts = F.col("n_earlier"), F.col("n_facts")
+        return ledger.record(
+            batch.unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(*_sums("n_earlier", "n_facts", *_COUNTED_CHECKS))
+            .where(n_facts > 0)
+            .withColumn("duplicate_keys", ((n_earlier < 2) & (n_earlier + n_facts >= 2)).cast("bigint"))
+        )
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.zeroifnull(F.sum(column)).alias(column) for column in columns]

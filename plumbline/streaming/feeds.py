@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from plumbline import schemas
 from plumbline.operators.harmonise import harmonise
-from plumbline.runtime import scratch_folder
+from plumbline.runtime import run_together, scratch_folder
 from plumbline.sources.inputs import Inputs
 
 REPLAY_BATCHES = 3
+_FILES_PER_REPLAYED_BATCH = 6
 
 
 def watch(inputs: Inputs, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -28,13 +29,14 @@ def replay(inputs: Inputs, name: str, batches: int = REPLAY_BATCHES) -> DataFram
     table = inputs.read(name)
     n_files = len(table.inputFiles())
     if n_files < batches:
-        n_files = batches * math.ceil(inputs.spark.sparkContext.defaultParallelism / 2)
         inputs = Inputs(inputs.spark, scratch_folder(inputs.spark, "replay"))
-        table.repartition(n_files).write.parquet(inputs.path(name))
+        rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_REPLAYED_BATCH))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(inputs.path(name))
         n_files = len(inputs.read(name).inputFiles())
     return watch(inputs, name, math.ceil(n_files / batches))
 
 
 def fact_stream(inputs: Inputs, feed: Callable[[Inputs, str], DataFrame] = watch) -> DataFrame:
     """The facts, with their `run_date`, of both staged tables as `feed` streams them."""
-    return harmonise(feed(inputs, "who_rows"), feed(inputs, "dhs_rows"), inputs.countries, inputs.indicators)
+    staged = run_together(inputs.spark, lambda: feed(inputs, "who_rows"), lambda: feed(inputs, "dhs_rows"))
+    return harmonise(*staged, inputs.countries, inputs.indicators)

@@ -71,15 +71,8 @@ class MergingJob(StreamJob):
         """Apply one batch. Applying it a second time must change nothing."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Cut the stream down to what `merge` needs, since each batch is cached."""
+        """Cut the stream down to what `merge` needs. Only here do filters and column choices reach the scan."""
         return stream
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        def merge_cached(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                self.merge(batch, batch_id)
-            finally:
-                batch.unpersist()
-
-        return self.prepare(stream).writeStream.foreachBatch(merge_cached)
+        return self.prepare(stream).writeStream.foreachBatch(self.merge)

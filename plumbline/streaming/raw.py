@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline import schemas
-from plumbline.functions import raw_json
 from plumbline.operators import staging
+from plumbline.runtime import materialise
 from plumbline.sources import responses, snapshots
 from plumbline.streaming.job import MergingJob, StreamJob
 from plumbline.streaming.sinks import BUCKETS, BucketedTable
@@ -25,9 +25,8 @@ class SnapshotFlatten(StreamJob):
     name = "flat_rows"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        envelopes = snapshots.open_envelopes(snapshots.json_files(stream))
-        elements = F.when(F.isnull("defect"), F.col("rows")).otherwise(F.array(F.lit(None).cast("variant")))
-        rows = raw_json.explode_elements(envelopes, elements).withColumn("verdict", F.ifnull("defect", F.lit("ok")))
+        rows = snapshots.raw_rows_or_defect(snapshots.json_files(stream))
+        rows = rows.withColumn("verdict", F.ifnull("defect", F.lit("ok")))
         flat = staging.flatten(rows, by=["verdict", "file_path", "row_pos", "run_date"])
         sink = flat.writeStream.format("parquet").option("path", self.warehouse.path(self.name))
         return sink.partitionBy("verdict", "run_date")
@@ -101,7 +100,7 @@ class PageAssembly(MergingJob):
         return responses.describe_responses(stream.where(F.col("source") == "dhs"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._answers().upsert(batch, responses.first_answers)
+        self._answers().upsert(materialise(batch), responses.first_answers)
 
     def result(self) -> DataFrame:
         fetches = responses.summarise_fetches(responses.follow_pages(self._answers().read()))

@@ -1,4 +1,4 @@
-"""Upserting batches into a warehouse table without rewriting all of it."""
+"""Two ways to add a batch to a warehouse table without rewriting all of it, both safe to repeat."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.runtime import broadcast_if_small
 from plumbline.sources.warehouse import Table
 
 BUCKETS = 8
@@ -29,10 +30,6 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self.table.read().drop(self._column)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The buckets that `rows` fall in: every stored row that can match one of them, and some more."""
-        return self.table.read(self._touched(rows)).drop(self._column)
-
     def upsert(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the touched buckets by `resolve` of their rows and the changes together.
 
@@ -44,7 +41,7 @@ class BucketedTable:
                 raise ValueError(f"Table {self.table.name} was not created with {self.buckets} buckets.")
             if not touched:
                 return
-            changes = changes.unionByName(self.table.read(touched).drop(self._column))
+            changes = changes.unionByName(self.table.read(touched).select(*changes.columns))
         merged = self._with_bucket(resolve(changes)).hint("rebalance", self._column)
         self.table.replace_partitions(merged, self._column, touched)
 
@@ -53,3 +50,22 @@ class BucketedTable:
 
     def _touched(self, rows: DataFrame) -> list[int]:
         return [bucket for (bucket,) in self._with_bucket(rows).select(self._column).distinct().collect()]
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """An append-only table with one part per batch, as one batch sees it. A replay replaces its own part."""
+
+    table: Table
+    batch_id: int
+
+    def earlier(self, like: DataFrame, on: list[str]) -> DataFrame:
+        """What other batches recorded, as far as it agrees with some row of `like` in the columns `on`."""
+        others = set(self.table.parts()) - {str(self.batch_id)}
+        if not others:
+            return like.limit(0)
+        return self.table.read(others).join(broadcast_if_small(like.select(*on).distinct()), on, "left_semi")
+
+    def record(self, rows: DataFrame) -> DataFrame:
+        """Store this batch's rows, and return them as stored."""
+        return self.table.put(str(self.batch_id), rows)

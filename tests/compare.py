@@ -1,11 +1,15 @@
 """Comparing results regardless of row order, JSON spelling and the last bits of a double."""
 
+import contextlib
+import io
 import json
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from plumbline import schemas
@@ -25,8 +29,15 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+    actual, expected = _normalised(actual), _normalised(expected)
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name].cast(actual[name].type)
+        if pa.types.is_floating(got.type):
+            assert got.is_null().equals(wanted.is_null()), f"Column {name} is null in other rows."
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        elif not got.equals(wanted):
+            index = next(index for index, (one, other) in enumerate(zip(got, wanted)) if one != other)
+            assert actual.slice(index, 1).to_pylist() == expected.slice(index, 1).to_pylist()
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -35,18 +46,25 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [_sort_key(value) for value in row])
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0].removeprefix("large_")) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    # Doubles go last, so that a difference in their last bits cannot change the order of unlike rows.
-    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    columns = [
-        map(_canonical_json, table[field.name].to_pylist()) if field.name == "row_json" else table[field.name].to_pylist()
-        for field in fields
-    ]
-    return sorted(zip(*columns), key=lambda row: [_sort_key(value) for value in row])
+def _normalised(table: pa.Table) -> pa.Table:
+    if "row_json" in table.column_names:
+        texts = pa.array(map(_canonical_json, table["row_json"].to_pylist()), pa.string())
+        table = table.drop_columns("row_json").append_column("row_json", texts)
+    # Doubles are rounded and go last, so that a difference in their last bits cannot change the order.
+    doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    keys = {name: table[name] for name in table.column_names if name not in doubles}
+    keys |= {name: pc.round(pc.multiply(table[name], 1e7)) for name in doubles}
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
 def _canonical_json(text: str) -> str:
@@ -59,9 +77,3 @@ def _sort_key(value: object) -> tuple:
     if isinstance(value, float):
         return (2,) if math.isnan(value) else (1, round(value, 7))
     return (1, value)
-
-
-def _same_value(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
-    return got == wanted
