@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from plumbline import catalogue, queries
 from plumbline.operators.align import WINDOW_YEARS
 from plumbline.operators.harmonise import harmonise, latest_staged
-from plumbline.plans import ingest, load, raw_copies, refresh, report, transform, upkeep
+from plumbline.plans import backfill, ingest, load, raw_copies, refresh, report, transform, upkeep
 from plumbline.plans.outcome import Outcome
 from plumbline.runtime import build_session
 from plumbline.schemas import PUBLISHERS
 from plumbline.sources import publishers, snapshots
 from plumbline.sources.inputs import Inputs
+from plumbline.sources.landing import LandedSnapshots
 from plumbline.sources.warehouse import MissingInputError, Warehouse
 from plumbline.streaming import facts, feeds, raw
 
@@ -49,8 +50,9 @@ class Commands:
 
     def load(self) -> Outcome:
         """Replace both staging tables from the newest raw snapshot."""
-        files = self._files(latest_only=True)
-        return load.load_landed(self.warehouse) if files is None else load.load_files(files, self.warehouse)
+        if self.options.raw_folder:
+            return load.load_folder(self.options.raw_folder, self.warehouse)
+        return load.load(self._snapshots(), self.warehouse)
 
     def transform(self) -> Outcome:
         """Harmonise the staging tables into facts, check them, and publish them if they pass."""
@@ -67,30 +69,29 @@ class Commands:
 
     def export(self) -> Outcome:
         """Write the newest raw snapshot as a sorted CSV extract."""
-        files = self._files(latest_only=True)
-        if files is None:
-            return raw_copies.export_landed(self.warehouse)
-        return raw_copies.export_files(files, self.warehouse)
+        return raw_copies.export(self._snapshots(latest_only=True), self.warehouse)
 
     def refresh(self) -> Outcome:
         """Run ingest, load and transform in order: the job to schedule."""
         return refresh.refresh(self._responses(PUBLISHERS), *self._rules(), self.warehouse)
 
     def backfill(self) -> Outcome:
-        """Build and check the facts of every kept snapshot file, without fetching."""
-        return refresh.backfill(self._all_files(), *self._rules(), self.warehouse, self.options.redo)
+        """Build and check the facts of every kept snapshot, without fetching."""
+        return backfill.backfill(self._snapshots(), *self._rules(), self.warehouse, self.options.redo)
 
     def compact(self) -> Outcome:
         """Rewrite the snapshot files of all runs as one splittable archive."""
-        return raw_copies.compact(self._all_files(), self.warehouse)
+        return raw_copies.compact(self._files(), self.warehouse)
 
     def publish(self) -> Outcome:
         """Check every run of the staged archive, and publish the newest that passes."""
         return transform.publish_last_good_run(*self._archive(), *self._rules(), self.warehouse)
 
     def history(self) -> Outcome:
-        """Add the new runs of the staged archive to the history of every fact."""
-        return upkeep.record_history(harmonise(*self._archive(), *self._rules()), self.warehouse)
+        """Add the runs that the backfill has built since last time to the history of every fact."""
+        if self.options.archived:
+            return upkeep.record_history(harmonise(*self._archive(), *self._rules()), self.warehouse)
+        return upkeep.record_history(self.warehouse.table("backfill_facts").read(), self.warehouse)
 
     def merge(self) -> Outcome:
         """Upsert the staging tables into a fact table that keeps what a run does not deliver."""
@@ -139,16 +140,18 @@ class Commands:
         countries, indicators = self._rules()
         wanted = indicators.where(F.col("source").isin(*sources))
         started_at = self.options.started_at or datetime.now(timezone.utc)
+        logger.info("Fetching. After a stop, resume with --started-at %s", started_at.isoformat())
         return publishers.fetch_catalogue(wanted, countries, self.warehouse.table("api_responses"), started_at)
 
-    def _files(self, latest_only: bool) -> DataFrame | None:
+    def _snapshots(self, latest_only: bool = False) -> snapshots.Snapshots:
+        if self.options.raw_folder or self.options.archived:
+            return snapshots.FileSnapshots(self._files(latest_only))
+        return LandedSnapshots(self.warehouse)
+
+    def _files(self, latest_only: bool = False) -> DataFrame:
         if self.options.raw_folder:
             return snapshots.read_folder(self.spark, self.options.raw_folder, latest_only)
-        return self.inputs.snapshot_files if self.options.archived else None
-
-    def _all_files(self) -> DataFrame:
-        files = self._files(latest_only=False)
-        return self.inputs.snapshot_files if files is None else files
+        return self.inputs.snapshot_files
 
     def _archive(self) -> tuple[DataFrame, DataFrame]:
         return self.inputs.who_rows, self.inputs.dhs_rows

@@ -9,15 +9,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.numeric import array_sum, sorted_quantile
+from plumbline.functions.numeric import array_sum, clamp, sorted_quantile
 from plumbline.functions.periods import FIRST_SANE_YEAR, is_sane_year
 from plumbline.operators.align import is_observation
-from plumbline.operators.large_groups import TASK_ROWS
 from plumbline.runtime import materialise
 
 SERIES = ["indicator", "source", "country_iso3"]
 ANNUAL_SERIES = ["indicator", "country_iso3"]
 
+# In natural logs: a factor of about 1.6, and about the greatest that a double can hold.
+_OUT_OF_LINE_LOG = 0.5
+_LARGEST_LOG = 700.0
+
+_SHAPES_PER_TASK = 10_000
+
 
 def yearly_values(facts: DataFrame) -> DataFrame:
     """One finite value per series and year; of repeated keys the greatest value stands."""
@@ -129,7 +134,8 @@ def backtest_forecast(
         return F.log(earlier["value"]) + growth * (last["year"] - earlier["year"])
 
     typical_level = _median(F.transform(F.slice("past", 1, 3), carried_to_last_year))
-    is_in_line = F.abs(F.log(last["value"]) - F.col("typical_level")) < 0.5
+    is_in_line = F.abs(F.log(last["value"]) - F.col("typical_level")) < _OUT_OF_LINE_LOG
+    forecast = F.col("level") + growth * (F.col("year") - F.col("last.year"))
     return (
         series.withColumn(
             "growth", _median(F.zip_with(F.slice("past", 1, steps), F.slice("past", 2, steps), log_growth))
@@ -142,7 +148,7 @@ def backtest_forecast(
             "year",
             F.col("value").alias("actual"),
             F.col("last.value").alias("last_value"),
-            F.exp(F.col("level") + growth * (F.col("year") - F.col("last.year"))).alias("predicted"),
+            F.exp(clamp(forecast, -_LARGEST_LOG, _LARGEST_LOG)).alias("predicted"),
         )
     )
 
@@ -167,7 +173,7 @@ def cluster_shapes(
         return shapes.select(*ANNUAL_SERIES, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     shapes = shapes.withColumn("features", array_to_vector("shape"))
     # The random start depends on where rows lie, so that is made to depend on the data alone.
-    laid_out = shapes.repartition(n_shapes // (TASK_ROWS // 25) + 1, *ANNUAL_SERIES)
+    laid_out = shapes.repartition(n_shapes // _SHAPES_PER_TASK + 1, *ANNUAL_SERIES)
     # Unlike the block solver, the row solver copes with fewer distinct shapes than clusters.
     kmeans = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, solver="row", predictionCol="cluster")
     model = kmeans.fit(laid_out.sortWithinPartitions(*ANNUAL_SERIES))

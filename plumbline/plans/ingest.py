@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.plans.outcome import Outcome, finish
-from plumbline.runtime import materialise
+from plumbline.runtime import materialise, run_together
 from plumbline.schemas import PUBLISHERS
 from plumbline.sources import landing, responses
 from plumbline.sources.warehouse import Warehouse
@@ -27,20 +27,28 @@ def ingest(
     if not set(sources) <= set(PUBLISHERS):
         raise ValueError(f"Sources must be among {PUBLISHERS}.")
     log = log.where(F.col("source").isin(*sources))
-    pages = responses.resolve_pages(log)
-    manifest = materialise(landing.choose_fetches(pages, indicators))
-    landing.RawSnapshots(warehouse).land(manifest, landing.rows_to_land(log, pages, manifest))
+    answers = responses.page_answers(log)
+    manifest = materialise(landing.choose_fetches(answers, indicators))
+    _, problems = run_together(
+        warehouse.spark,
+        lambda: landing.LandedSnapshots(warehouse).land(manifest, landing.rows_to_land(log, answers, manifest)),
+        lambda: _report(manifest),
+    )
+    return finish(warehouse, "ingest", manifest.select(*landing.MANIFEST_COLUMNS), problems)
+
 
+def _report(manifest: DataFrame) -> list[str]:
+    """Log the total and the empty indicators, and return the problems."""
     is_empty = F.col("status") == "empty"
     n_rows, n_empty, n_failed = manifest.agg(
         F.sum("row_count"), F.count_if(is_empty), F.count_if(landing.last_try_failed())
     ).first()
-    logger.info("Landed %d rows in total.", n_rows or 0)
+    logger.info("The fetches delivered %d rows in total.", n_rows or 0)
     if n_empty:
         some = manifest.where(is_empty).select(*landing.SNAPSHOT_KEY).head(_NAMES_IN_WARNING)
         names = ", ".join(f"{name} ({run_date})" for run_date, name in some)
         logger.warning("%d indicators came back without rows; their codes may be wrong: %s", n_empty, names)
-    return finish(warehouse, "ingest", manifest.select(*landing.MANIFEST_COLUMNS), fetch_problems(n_failed))
+    return fetch_problems(n_failed)
 
 
 def fetch_problems(n_failed: int) -> list[str]:
@@ -54,11 +62,10 @@ def read_publisher(log: DataFrame, countries: DataFrame, source: str, warehouse:
     the last, are listed in the table `<source>_fetch_problems`. The former fail the run.
     """
     log = log.where(F.col("source") == source)
-    pages = responses.resolve_pages(log)
+    answers = responses.page_answers(log)
+    fetches = materialise(responses.summarise_fetches(answers))
     problem = F.when(~F.col("succeeded"), "unanswered").when(F.col("ended_early"), "ended_early")
-    troubled = responses.summarise_fetches(pages).select(
-        *responses.FETCH, F.col("end_page").alias("page"), problem.alias("problem")
-    )
+    troubled = fetches.select(*responses.FETCH, F.col("end_page").alias("page"), problem.alias("problem"))
     name = f"{source}_fetch_problems"
     listed = warehouse.table(name).replace(troubled.where(F.isnotnull("problem")))
     counts = dict(listed.groupBy("problem").count().collect())
@@ -66,6 +73,7 @@ def read_publisher(log: DataFrame, countries: DataFrame, source: str, warehouse:
         logger.warning("%d fetches met an empty page before the last; table %s lists them", counts["ended_early"], name)
     problems = [f"{counts['unanswered']} fetches failed; table {name} lists them"] if "unanswered" in counts else []
 
-    rows = responses.keep_catalogued_countries(responses.fetched_rows(log, pages), countries, source)
+    rows = responses.fetched_rows(log, answers, fetches.where("succeeded"))
+    rows = responses.keep_catalogued_countries(rows, countries, source)
     columns = ["run_started_at", "indicator_code", "page", "row_pos", "row_id", responses.COUNTRY_COLUMN[source]]
     return finish(warehouse, f"read_{source}", rows.select(*columns, "row_json"), problems)

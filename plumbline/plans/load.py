@@ -8,72 +8,38 @@ from pyspark.sql import functions as F
 from plumbline.operators.staging import stage
 from plumbline.plans.outcome import Outcome, finish
 from plumbline.runtime import run_together
-from plumbline.schemas import PUBLISHERS
-from plumbline.sources import landing, snapshots
-from plumbline.sources.warehouse import MissingInputError, Warehouse
+from plumbline.sources.snapshots import FileSnapshots, Snapshots, read_folder
+from plumbline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def load_folder(raw_folder: str, warehouse: Warehouse) -> Outcome:
-    """`load_files` on the newest run of a folder of envelope files."""
-    return load_files(snapshots.read_folder(warehouse.spark, raw_folder, latest_only=True), warehouse)
+    """`load` from a folder of envelope files."""
+    return load(FileSnapshots(read_folder(warehouse.spark, raw_folder, latest_only=True)), warehouse)
 
 
-def load_files(files: DataFrame, warehouse: Warehouse) -> Outcome:
-    """Replace both staging tables from the newest run's envelope files; the result counts what they hold.
+def load(snapshots: Snapshots, warehouse: Warehouse, run_date: str | None = None) -> Outcome:
+    """Replace both staging tables from one run, by default the newest; the result counts what they hold.
 
     Broken files are listed in the table `load_broken_files` and fail the run.
     """
-    latest = snapshots.latest_run(files, required=True)
-    raw_rows = {source: snapshots.raw_rows(snapshots.staged_files(latest, source)) for source in PUBLISHERS}
-    counts, problems = run_together(
-        warehouse.spark,
-        lambda: _replace_staging(raw_rows, warehouse),
-        lambda: list_broken_files(snapshots.broken_files(snapshots.staged_files(latest)), warehouse, "load"),
-    )
-    return finish(warehouse, "load", counts, problems)
-
-
-def load_landed(warehouse: Warehouse, run_date: str | None = None) -> Outcome:
-    """Replace both staging tables from a snapshot that the ingest job landed, by default the newest."""
-    raw = landing.RawSnapshots(warehouse)
-    run_date = run_date or raw.latest_run_date()
-    if run_date is None:
-        raise MissingInputError("No fetch has succeeded yet, so there is no snapshot to load.")
-    return load_rows(raw.read(run_date), warehouse)
-
-
-def load_rows(landed: DataFrame, warehouse: Warehouse) -> Outcome:
-    """Replace both staging tables from the raw rows of one run."""
-    raw_rows = {source: landing.parse_rows(landed.where(F.col("source") == source)) for source in PUBLISHERS}
-    return finish(warehouse, "load", _replace_staging(raw_rows, warehouse))
-
-
-def staging_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The WHO and the DHS rows that the last load wrote."""
-    return warehouse.table("stg_who").read(), warehouse.table("stg_dhs").read()
-
-
-def list_broken_files(broken: DataFrame, warehouse: Warehouse, job: str) -> list[str]:
-    """Write a job's table of unreadable files, and describe the problem if there are any."""
-    table = warehouse.table(f"{job}_broken_files")
-    n_broken = table.replace(broken).count()
-    return [f"{n_broken} files are broken; table {table.name} lists them"] if n_broken else []
-
-
-def _replace_staging(raw_rows: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Write each publisher's typed rows, and return per table and indicator what was written."""
+    run = [snapshots.newest() if run_date is None else run_date]
 
     def replace(source: str) -> DataFrame:
         name = f"stg_{source}"
-        staged = warehouse.table(name).replace(stage(raw_rows[source], source))
+        staged = warehouse.table(name).replace(stage(snapshots.rows_to_stage(source, run), source))
         if staged.isEmpty():
             logger.warning("The snapshot has no %s rows, so %s is empty.", source, name)
         return staged.select(F.lit(name).alias("table_name"), "indicator", "year", "value")
 
-    who_rows, dhs_rows = run_together(warehouse.spark, lambda: replace("who"), lambda: replace("dhs"))
-    return (
+    who_rows, dhs_rows, problems = run_together(
+        warehouse.spark,
+        lambda: replace("who"),
+        lambda: replace("dhs"),
+        lambda: list_broken_files(snapshots.unreadable(run), warehouse, "load"),
+    )
+    counts = (
         who_rows.unionByName(dhs_rows)
         .groupBy("table_name", "indicator")
         .agg(
@@ -84,3 +50,16 @@ def _replace_staging(raw_rows: dict[str, DataFrame], warehouse: Warehouse) -> Da
             F.max("year").alias("last_year"),
         )
     )
+    return finish(warehouse, "load", counts, problems)
+
+
+def staging_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The WHO and the DHS rows that the last load wrote."""
+    return warehouse.table("stg_who").read(), warehouse.table("stg_dhs").read()
+
+
+def list_broken_files(broken: DataFrame | None, warehouse: Warehouse, job: str) -> list[str]:
+    """Write a job's table of unreadable files, and describe the problem if there are any."""
+    table = warehouse.table(f"{job}_broken_files")
+    n_broken = 0 if broken is None else table.replace(broken).count()
+    return [f"{n_broken} files are broken; table {table.name} lists them"] if n_broken else []

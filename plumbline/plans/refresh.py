@@ -1,20 +1,11 @@
-"""The scheduled rebuild from end to end, and the backfill that redoes it for kept snapshots."""
-
-from collections.abc import Iterable
-from functools import partial
+"""Refresh: the scheduled rebuild from end to end."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators import quality
-from plumbline.operators.harmonise import harmonise
-from plumbline.operators.staging import stage
 from plumbline.plans import ingest, load, transform
 from plumbline.plans.outcome import Outcome, finish
-from plumbline.runtime import run_together
-from plumbline.schemas import PUBLISHERS
-from plumbline.sources import snapshots
-from plumbline.sources.landing import RawSnapshots, last_try_failed
+from plumbline.sources.landing import LandedSnapshots, last_try_failed
 from plumbline.sources.warehouse import Warehouse
 
 
@@ -26,52 +17,11 @@ def refresh(log: DataFrame, countries: DataFrame, indicators: DataFrame, warehou
     fails the run and leaves the published facts as they were.
     """
     ingest.ingest(log, indicators, warehouse)
-    raw = RawSnapshots(warehouse)
+    landed = LandedSnapshots(warehouse)
     # If no fetch has ever succeeded, the empty date selects no rows and every failure.
-    run_date = raw.latest_run_date() or ""
-    n_failed = raw.manifest().where((F.col("run_date") >= run_date) & last_try_failed()).count()
-    load.load_rows(raw.read(run_date), warehouse)
+    run_date = max(landed.run_dates(), default="")
+    n_failed = landed.manifest().where((F.col("run_date") >= run_date) & last_try_failed()).count()
+    load.load(landed, warehouse, run_date)
     staged = load.staging_tables(warehouse)
     built = transform.build_facts(*staged, countries, indicators, warehouse, ingest.fetch_problems(n_failed))
     return finish(warehouse, "refresh", built.result, built.problems)
-
-
-def backfill(
-    files: DataFrame,
-    countries: DataFrame,
-    indicators: DataFrame,
-    warehouse: Warehouse,
-    redo: Iterable[str] = (),
-    runs_per_step: int = 8,
-) -> Outcome:
-    """Build the facts of every snapshot not built yet, and of those in `redo`; the result is all runs' facts.
-
-    The tables `backfill_facts`, `backfill_broken_files` and `backfill_checks` have one part per run. Checks
-    are stored last and mark a run as done, so a restart carries on with the rest. Runs are processed
-    `runs_per_step` at a time: more means fewer passes over the files, fewer means less to redo after a stop.
-    """
-    facts, broken, checks = (warehouse.table(f"backfill_{name}") for name in ("facts", "broken_files", "checks"))
-    calendar = files.select(snapshots.run_date().alias("run_date")).dropna().distinct()
-    done = set(checks.parts()) - set(redo)
-    pending = sorted({row.run_date for row in calendar.collect()} - done)
-    steps = [pending[start : start + runs_per_step] for start in range(0, len(pending), runs_per_step)]
-    for runs in steps or ([] if checks.exists() else [[]]):
-        chosen = snapshots.staged_files(files.where(snapshots.run_date().isin(runs)))
-        who_rows, dhs_rows = (
-            stage(snapshots.raw_rows(snapshots.staged_files(chosen, source)), source, by=["run_date"])
-            for source in PUBLISHERS
-        )
-        built = harmonise(who_rows, dhs_rows, countries, indicators)
-        run_together(
-            warehouse.spark,
-            partial(facts.replace_partitions, built, "run_date", runs),
-            partial(broken.replace_partitions, snapshots.broken_files(chosen), "run_date", runs),
-        )
-        listed = warehouse.spark.range(1).select(F.explode(F.lit(runs).cast("array<string>")).alias("run_date"))
-        checks.replace_partitions(quality.check_runs(facts.read(runs), indicators, listed), "run_date", runs)
-
-    findings = {
-        f"checks failed; table {checks.name} lists them": checks.read().where(~F.col("passed")).count(),
-        f"files are broken; table {broken.name} lists them": broken.read().count(),
-    }
-    return finish(warehouse, "backfill", facts.read(), [f"{n} {text}" for text, n in findings.items() if n])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plumbline.operators import quality
 from plumbline.operators.harmonise import harmonise, run_dates, staged_on
 from plumbline.plans.outcome import Outcome, finish
+from plumbline.runtime import run_together
 from plumbline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,12 +30,16 @@ def build_facts(
 
     Nothing is published if a check fails or an earlier stage of the run had problems.
     """
-    dim_country = warehouse.table("dim_country").replace(countries)
     candidate = warehouse.table("candidate_facts")
-    facts = candidate.replace(harmonise(who_rows, dhs_rows, dim_country, indicators))
-    per_source = dict(sorted(facts.groupBy("source").count().collect()))
+    facts = candidate.replace(harmonise(who_rows, dhs_rows, countries, indicators))
+    checked, per_source, _ = run_together(
+        warehouse.spark,
+        lambda: _check(facts, indicators, warehouse),
+        lambda: dict(sorted(facts.groupBy("source").count().collect())),
+        lambda: warehouse.table("dim_country").replace(countries),
+    )
     logger.info("Built %d facts: %s", sum(per_source.values()), per_source)
-    problems = [*earlier_problems, *_check(facts, indicators, warehouse).problems]
+    problems = [*earlier_problems, *checked.problems]
     if not problems:
         warehouse.table("facts").adopt(candidate)
     return finish(warehouse, "transform", facts, problems)

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.operators import gaps
 from plumbline.operators.align import align
 from plumbline.operators.harmonise import harmonise, latest_staged
-from plumbline.plans import refresh, transform, upkeep
+from plumbline.plans import backfill, refresh, transform, upkeep
 from plumbline.queries import shared_sql as sql
 from plumbline.sources.inputs import Inputs
+from plumbline.sources.snapshots import FileSnapshots
 from plumbline.sources.warehouse import Warehouse
 
 
@@ -117,8 +118,8 @@ SELECT {sql.FACT_COLUMNS} FROM run_facts"""
 def rebuild_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo load and transform for every kept snapshot, and return all runs' facts."""
     inputs = Inputs(spark, data_dir)
-    tables = inputs.snapshot_files, inputs.countries, inputs.indicators
-    return refresh.backfill(*tables, Warehouse.in_scratch(spark)).result
+    tables = FileSnapshots(inputs.snapshot_files), inputs.countries, inputs.indicators
+    return backfill.backfill(*tables, Warehouse.in_scratch(spark)).result
 
 
 REBUILD_FROM_SNAPSHOTS_SQL = f"""

@@ -76,7 +76,7 @@ FROM manifest"""
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ingest job: which fetch would land for each date and indicator, with how many rows."""
     inputs = Inputs(spark, data_dir)
-    manifest = landing.choose_fetches(responses.resolve_pages(inputs.api_responses), inputs.indicators)
+    manifest = landing.choose_fetches(responses.page_answers(inputs.api_responses), inputs.indicators)
     return manifest.select("run_date", "source", "indicator_name", "run_started_at", "row_count")
 
 
@@ -91,7 +91,7 @@ def sink_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job, and read back the raw rows that it landed with their provenance."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.in_scratch(spark)
     ingest.ingest(inputs.api_responses, inputs.indicators, warehouse)
-    return landing.RawSnapshots(warehouse).read()
+    return landing.LandedSnapshots(warehouse).read()
 
 
 SINK_RAW_SNAPSHOT_SQL = f"""

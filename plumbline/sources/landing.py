@@ -7,6 +7,7 @@ changes nothing, all without a folder per indicator.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from plumbline.functions import raw_json
 from plumbline.functions.periods import utc_date, utc_iso
 from plumbline.sources import responses
-from plumbline.sources.responses import FETCH
+from plumbline.sources.snapshots import Snapshots
 from plumbline.sources.warehouse import Warehouse
 
 SNAPSHOT_KEY = ["run_date", "indicator_name"]
@@ -30,7 +31,7 @@ MANIFEST_COLUMNS = [
 ]
 
 
-def choose_fetches(pages: DataFrame, indicators: DataFrame) -> DataFrame:
+def choose_fetches(answers: DataFrame, indicators: DataFrame) -> DataFrame:
     """The manifest: per UTC date and catalogued indicator fetched on it, its latest successful fetch.
 
     `status` is 'landed', 'empty' or, if no fetch of that day succeeded, 'failed'. `run_started_at` is the start
@@ -40,7 +41,7 @@ def choose_fetches(pages: DataFrame, indicators: DataFrame) -> DataFrame:
     success = F.struct("run_started_at", F.col("n_rows").alias("row_count"), "pages", "ingested_at")
     status = F.when(F.col("row_count") > 0, "landed").when(F.col("row_count") == 0, "empty").otherwise("failed")
     return (
-        responses.summarise_fetches(pages)
+        responses.summarise_fetches(answers)
         .join(catalogue, ["source", "indicator_code"])
         .groupBy(utc_date("run_started_at").alias("run_date"), *catalogue.columns)
         .agg(
@@ -58,14 +59,14 @@ def last_try_failed() -> Column:
     return ~F.col("last_tried_at").eqNullSafe(F.col("run_started_at"))
 
 
-def rows_to_land(log: DataFrame, pages: DataFrame, manifest: DataFrame) -> DataFrame:
+def rows_to_land(log: DataFrame, answers: DataFrame, manifest: DataFrame) -> DataFrame:
     """The unchanged rows of the fetches in the manifest, each with its provenance."""
     provenance = ["run_date", "source", "indicator_code", "indicator_name", "ingested_at", "row_count"]
-    stamped = manifest.withColumn("ingested_at", utc_iso("ingested_at")).select("run_started_at", *provenance)
-    return responses.fetched_rows(log, pages.join(stamped, FETCH)).select(*provenance, "page", "row_pos", "row_json")
+    stamped = manifest.withColumn("ingested_at", utc_iso("ingested_at"))
+    return responses.fetched_rows(log, answers, stamped).select(*provenance, "page", "row_pos", "row_json")
 
 
-class RawSnapshots:
+class LandedSnapshots(Snapshots):
     """The landed snapshots of a warehouse."""
 
     def __init__(self, warehouse: Warehouse):
@@ -84,21 +85,32 @@ class RawSnapshots:
     def manifest(self) -> DataFrame:
         return self._manifest.read()
 
-    def latest_run_date(self) -> str | None:
-        """The newest date on which any fetch succeeded."""
-        return self.manifest().where(F.col("status") != "failed").agg(F.max("run_date")).first()[0]
-
-    def read(self, run_date: str | None = None) -> DataFrame:
-        """The current raw rows of one run date, or of all."""
-        is_wanted = F.lit(True) if run_date is None else F.col("run_date") == run_date
+    def read(self, run_dates: Sequence[str] | None = None) -> DataFrame:
+        """The current raw rows, as text, of some run dates or of all."""
+        is_wanted = F.lit(True) if run_dates is None else F.col("run_date").isin(list(run_dates))
         current = self.manifest().where(is_wanted).select(*SNAPSHOT_KEY, "landing")
         landings = [row.landing for row in current.select("landing").distinct().collect()]
         rows = self._rows.read(landings).where(is_wanted)
-        return rows.join(current, current.columns, "left_semi").select(*rows.drop("landing").columns)
+        if len(landings) > 1:
+            rows = rows.join(current, current.columns, "left_semi").select(*rows.columns)
+        return rows.drop("landing")
+
+    def run_dates(self) -> list[str]:
+        succeeded = self.manifest().where(F.col("status") != "failed")
+        return sorted(row.run_date for row in succeeded.select("run_date").distinct().collect())
+
+    def rows_to_stage(self, source: str, run_dates: Sequence[str]) -> DataFrame:
+        return _parsed(self.read(run_dates).where(F.col("source") == source))
+
+    def unreadable(self, run_dates: Sequence[str]) -> None:
+        return None
+
+    def rows_to_export(self, run_date: str) -> DataFrame:
+        # Pages take the place of files in the order of the extract.
+        return _parsed(self.read([run_date])).selectExpr("*", "page AS file_path", "string(NULL) AS defect")
 
 
-def parse_rows(landed: DataFrame) -> DataFrame:
-    """Add the VARIANT `row` that staging reads to landed or compacted raw rows."""
+def _parsed(landed: DataFrame) -> DataFrame:
     return raw_json.parse_json(landed, "row_json", "variant", "row")
 
 

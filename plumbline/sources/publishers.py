@@ -128,7 +128,7 @@ def fetch_catalogue(
 
 def _announced_pages(run_log: DataFrame) -> DataFrame:
     """The next pages of the fetches that are waiting for one that has not been asked for."""
-    fetches = responses.summarise_fetches(responses.resolve_pages(run_log.where(F.col("source") == "dhs")))
+    fetches = responses.summarise_fetches(responses.page_answers(run_log.where(F.col("source") == "dhs")))
     first = F.col("end_page")
     last = F.ceil(F.least("announced_pages", first + PAGES_PER_WAVE - 1)).cast("int")
     waiting = fetches.where(first > F.col("last_requested"))

@@ -57,60 +57,44 @@ def first_answers(described: DataFrame) -> DataFrame:
     return described.groupBy(*FETCH, "page").agg(F.min("answer").alias("answer"))
 
 
-def follow_pages(answers: DataFrame) -> DataFrame:
-    """Add to each page whether it `is_read`, and its fetch's `end_page` and whether that `succeeded`.
+def page_answers(responses: DataFrame) -> DataFrame:
+    """The `first_answers` of a whole log, computed once because everything else is derived from them."""
+    return materialise(first_answers(describe_responses(responses)))
 
-    A fetch ends at the lowest page that does not lead on to another. That can only be page 1, a requested
-    page or the page after one, so these candidates are grouped instead of walking the chain.
-    """
-    page, is_answered = F.col("page").cast("bigint"), F.col("answer").isNotNull()
-    leads_on = F.coalesce((F.col("answer.n_rows") > 0) & _announces_more(), F.lit(False))
 
-    def candidate(number: Column | int, answered: Column | bool, leading: Column | bool) -> Column:
-        values = F.struct(F.lit(number), F.lit(answered), F.lit(leading))
-        return values.cast("struct<page: bigint, answered: boolean, leads_on: boolean>")
+def summarise_fetches(answers: DataFrame) -> DataFrame:
+    """One row per fetch: whether it `succeeded`, its `end_page`, and what it read up to there.
 
-    candidates = F.array(
-        candidate(1, False, False), candidate(page, is_answered, leads_on), candidate(page + 1, False, False)
-    )
-    ends = (
-        answers.select(*FETCH, F.inline(candidates))
-        .groupBy(*FETCH, "page")
-        .agg(F.bool_or("answered").alias("answered"), F.bool_or("leads_on").alias("leads_on"))
-        .where((page >= 1) & ~F.col("leads_on"))
-        .groupBy(*FETCH)
-        .agg(F.min("page").cast("int").alias("end_page"), F.min_by("answered", "page").alias("succeeded"))
-    )
-    return answers.join(ends, FETCH).withColumn("is_read", is_answered & page.between(1, F.col("end_page")))
-
-
-def resolve_pages(responses: DataFrame) -> DataFrame:
-    """The pages of every fetch in a response log, as `follow_pages` describes them."""
-    return follow_pages(materialise(first_answers(describe_responses(responses))))
-
-
-def summarise_fetches(pages: DataFrame) -> DataFrame:
-    """One row per fetch: how far it got, how many rows it read and what the publisher promised."""
-    is_read = F.col("is_read")
-    first = F.when(F.col("page") == 1, F.col("answer"))
-    is_last = F.col("page") == F.col("end_page")
-    return pages.groupBy(*FETCH, "end_page", "succeeded").agg(
-        F.count_if(is_read).cast("int").alias("pages"),
-        F.sum(F.when(is_read, F.col("answer.n_rows")).otherwise(0)).alias("n_rows"),
-        F.max(first["promised"]).alias("promised"),
-        F.bool_or(first["has_next_link"]).alias("has_next_link"),
-        (F.count_if(is_last & _announces_more()) > 0).alias("ended_early"),
-        F.max(F.when(is_read, F.col("answer.total_pages"))).alias("announced_pages"),
-        F.max("page").alias("last_requested"),
-        F.max(F.when(is_last, F.col("answer.received_at"))).alias("ingested_at"),
-        F.max(F.when(is_read, F.col("answer.received_at"))).alias("last_received_at"),
+    `ended_early` marks an empty page before the announced last one. `ingested_at` is when the last page was
+    answered, `last_received_at` when the slowest was.
+    """
+    page, answer = F.col("page"), F.col("answer")
+    first, last = (F.when(page == number, answer) for number in (1, F.col("end_page")))
+    read = F.when(page.between(1, F.col("end_page")), answer)
+    return (
+        answers.join(_fetch_ends(answers), FETCH)
+        .groupBy(*FETCH, "succeeded", "end_page")
+        .agg(
+            F.count(read).cast("int").alias("pages"),
+            F.zeroifnull(F.sum(read["n_rows"])).alias("n_rows"),
+            F.max(first["promised"]).alias("promised"),
+            F.bool_or(first["has_next_link"]).alias("has_next_link"),
+            (F.count_if(last.isNotNull() & _announces_more()) > 0).alias("ended_early"),
+            F.max(read["total_pages"]).alias("announced_pages"),
+            F.max(page).alias("last_requested"),
+            F.max(last["received_at"]).alias("ingested_at"),
+            F.max(read["received_at"]).alias("last_received_at"),
+        )
     )
 
 
-def fetched_rows(responses: DataFrame, pages: DataFrame, with_text: bool = True) -> DataFrame:
-    """One row per element that the successful fetches among `pages` read, with the columns of `pages`."""
-    chosen = pages.where(F.col("succeeded") & F.col("is_read"))
-    chosen = chosen.withColumn("response_id", F.col("answer.response_id"))
+def fetched_rows(responses: DataFrame, answers: DataFrame, fetches: DataFrame, with_text: bool = True) -> DataFrame:
+    """One row per element on the first `pages` pages of the given fetches, with those fetches' columns."""
+    chosen = (
+        answers.select(*FETCH, "page", "answer.response_id")
+        .join(fetches, FETCH)
+        .where(F.col("page").between(1, F.col("pages")))
+    )
     bodies = (
         responses.where(F.col("status") < FIRST_ERROR_STATUS)
         .select("response_id", "body")
@@ -133,6 +117,26 @@ def keep_catalogued_countries(rows: DataFrame, countries: DataFrame, source: str
     return coded.join(countries.select(code), code, "left_semi")
 
 
+def _fetch_ends(answers: DataFrame) -> DataFrame:
+    """A fetch ends at the lowest page that does not lead on to another, and succeeds if that is answered.
+
+    Only page 1, a requested page or the page after one can be the end, so these candidates are grouped
+    instead of walking the chain.
+    """
+    page = F.col("page").cast("bigint")
+    leads_on = ((F.col("answer.n_rows") > 0) & _announces_more()).eqNullSafe(True)
+    is_own = F.col("candidate") == page
+    return (
+        answers.withColumn("candidate", F.explode(F.array(F.lit(1), page, page + 1)))
+        .where(F.col("candidate") >= 1)
+        .groupBy(*FETCH, "candidate")
+        .agg(F.bool_or(is_own & F.isnotnull("answer")).alias("answered"), F.bool_or(is_own & leads_on).alias("leads"))
+        .where(~F.col("leads"))
+        .groupBy(*FETCH)
+        .agg(F.min("candidate").cast("int").alias("end_page"), F.min_by("answered", "candidate").alias("succeeded"))
+    )
+
+
 def _by_source(choices: dict[str, Column]) -> Column:
     return F.when(F.col("source") == "who", choices["who"]).otherwise(choices["dhs"])
 

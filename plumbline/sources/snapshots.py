@@ -4,6 +4,10 @@ Everything works on a table of `(file_path, modified_at, content)`, whether that
 from an archive table or from a stream. Filter on the path first; opening the envelopes is the costly part.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +21,53 @@ from plumbline.sources.warehouse import MissingInputError
 ENVELOPE_TEXTS = ["source", "indicator_code", "indicator_name", "ingested_at"]
 
 
+class Snapshots(ABC):
+    """Dated raw snapshots, however they are kept. Their rows have a VARIANT `row` and its provenance."""
+
+    @abstractmethod
+    def run_dates(self) -> list[str]:
+        """The runs that there are, oldest first."""
+
+    @abstractmethod
+    def rows_to_stage(self, source: str, run_dates: Sequence[str]) -> DataFrame:
+        """One publisher's raw rows of some runs."""
+
+    @abstractmethod
+    def unreadable(self, run_dates: Sequence[str]) -> DataFrame | None:
+        """The broken files that `rows_to_stage` skips; None if this kind of snapshot cannot have any."""
+
+    @abstractmethod
+    def rows_to_export(self, run_date: str) -> DataFrame:
+        """Every raw row of a run, wherever it lies, and a row with a `defect` for each broken file."""
+
+    def newest(self) -> str:
+        """The newest run over all sources. Older runs never fill its gaps."""
+        run_dates = self.run_dates()
+        if not run_dates:
+            raise MissingInputError("There is no run among the raw snapshots. Ingest one first.")
+        return run_dates[-1]
+
+
+class FileSnapshots(Snapshots):
+    """Snapshots in a table of envelope files."""
+
+    def __init__(self, files: DataFrame):
+        self._files = files
+
+    def run_dates(self) -> list[str]:
+        runs = self._files.select(run_date().alias("run_date")).dropna().distinct()
+        return sorted(row.run_date for row in runs.collect())
+
+    def rows_to_stage(self, source: str, run_dates: Sequence[str]) -> DataFrame:
+        return raw_rows(staged_files(of_runs(self._files, run_dates), source))
+
+    def unreadable(self, run_dates: Sequence[str]) -> DataFrame:
+        return broken_files(staged_files(of_runs(self._files, run_dates)))
+
+    def rows_to_export(self, run_date: str) -> DataFrame:
+        return raw_rows_or_defect(json_files(of_runs(self._files, [run_date])))
+
+
 def read_folder(spark: SparkSession, raw_folder: str, latest_only: bool = False) -> DataFrame:
     """Every file below a raw folder, or below its newest run folder only, with paths starting `raw/`."""
     folder = Folder(spark, raw_folder)
@@ -77,12 +128,16 @@ def latest_run_date(files: DataFrame) -> str | None:
     return files.agg(F.max(run_date())).first()[0]
 
 
-def latest_run(files: DataFrame, required: bool = False) -> DataFrame:
-    """The files of the newest run. It is the newest over all sources: older runs never fill a gap."""
+def latest_run(files: DataFrame) -> DataFrame:
+    """The files of the newest run, or none if there is no run."""
     latest = latest_run_date(files)
-    if latest is None and required:
-        raise MissingInputError("The raw archive holds no run. Ingest a snapshot first.")
-    return files.where(F.lit(False) if latest is None else F.col("file_path").startswith(f"raw/{latest}/"))
+    return of_runs(files, [latest] if latest else [])
+
+
+def of_runs(files: DataFrame, run_dates: Sequence[str]) -> DataFrame:
+    """The files of some runs, chosen by prefixes that the scan can use to skip the others."""
+    in_run = (F.col("file_path").startswith(f"raw/{date}/") for date in run_dates)
+    return files.where(reduce(or_, in_run, F.lit(False)))
 
 
 def open_envelopes(files: DataFrame, elements: str = raw_json.ELEMENTS) -> DataFrame:

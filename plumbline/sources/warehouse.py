@@ -76,6 +76,12 @@ class Table:
             parts[unquote(name.partition("=")[2])] = f"{written}/{name}"
         self.commit(frame.schema, parts)
 
+    def forget(self, parts: Iterable[str]) -> None:
+        """Stop showing some parts. Their files stay."""
+        current, unwanted = self.parts(), set(parts)
+        if unwanted & set(current):
+            self.commit(self.schema(), {part: folder for part, folder in current.items() if part not in unwanted})
+
     def adopt(self, other: "Table") -> None:
         """Make this table show what another of the same warehouse holds now, without copying it."""
         self.commit(other.schema(), other.parts())

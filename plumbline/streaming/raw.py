@@ -103,7 +103,7 @@ class PageAssembly(MergingJob):
         self._answers().upsert(materialise(batch), responses.first_answers)
 
     def result(self) -> DataFrame:
-        fetches = responses.summarise_fetches(responses.follow_pages(self._answers().read()))
+        fetches = responses.summarise_fetches(self._answers().read())
         return fetches.select(
             "run_started_at",
             "indicator_code",

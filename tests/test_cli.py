@@ -19,13 +19,23 @@ def test_the_stages_hand_over_from_responses_to_report(command, warehouse, tmp_p
     catalogue = {"countries": build.COUNTRIES, "indicators": build.INDICATORS, "series_pairs": build.PAIRS}
     inputs = build.write_inputs(tmp_path, catalogue | {"api_responses": log})
     assert command(inputs, "ingest", "--archived") == 0
-    for name in ("load", "transform", "check", "report", "export", "mart", "quarantine", "merge"):
+    stages = ["load", "transform", "check", "report"]
+    for name in (*stages, "export", "mart", "quarantine", "merge", "backfill", "history"):
         assert command(inputs, name) == 0
     report = warehouse.table("discrepancy_report").read().where("section IN ('naive', 'window')")
     assert rows(report, "section", "mean_diff") == [("naive", 10), ("window", 8)]
+    assert warehouse.table("fact_history").read().count() == 6
     assert "ALAND" in capsys.readouterr().out
 
 
+def test_a_folder_of_snapshot_files_feeds_the_raw_jobs(command, warehouse, awkward_dir, tmp_path):
+    build.write_files(tmp_path, [build.snapshot_file(f"{date}/who/deaths.json", [raw_who(1)]) for date in "ab"])
+    expected = [("load", "stg_who", 1), ("compact", "raw_archive", 2), ("backfill", "backfill_facts", 2)]
+    for name, table, n_rows in expected:
+        assert command(awkward_dir, name, "--raw-folder", str(tmp_path / "raw")) == 0
+        assert warehouse.table(table).read().count() == n_rows
+
+
 def test_a_failed_check_gives_status_one_and_still_shows_the_report(command, awkward_dir, capsys):
     assert command(awkward_dir, "check", "--archived") == 1
     assert "no null years" in capsys.readouterr().out

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators import quality, revisions
-from plumbline.plans import ingest, load, raw_copies, refresh, transform, upkeep
+from plumbline.plans import backfill, ingest, load, raw_copies, refresh, transform, upkeep
 from plumbline.plans.outcome import RUN_LOG
 from plumbline.queries.facts import facts_by_run
-from plumbline.sources.landing import RawSnapshots
+from plumbline.sources.landing import LandedSnapshots
+from plumbline.sources.snapshots import FileSnapshots
 from tests import build
 from tests.build import dhs_page, estimate, frame, raw_dhs, raw_who, response, snapshot_file, text_file, who_row
 from tests.compare import assert_same_table, rows
@@ -41,7 +42,7 @@ def run_refresh(spark, warehouse):
 def test_ingest_lands_one_publishers_rows_unchanged_with_their_provenance(land, warehouse):
     first = GOOD_RUN[0] | {"received_at": build.MONDAY + timedelta(days=1, microseconds=50)}
     assert not land([first, *GOOD_RUN[1:]], sources=["who"]).failed
-    landed = RawSnapshots(warehouse).read("2025-01-06")
+    landed = LandedSnapshots(warehouse).read(["2025-01-06"])
     sent = [list(raw_who(1, Novel=None).items()), list(raw_who(2).items())]
     assert [list(json.loads(text).items()) for _, text in rows(landed, "row_pos", "row_json")] == sent
     assert set(rows(landed, "source", "indicator_code", "indicator_name", "ingested_at", "row_count")) == {
@@ -55,15 +56,15 @@ def test_a_same_day_rerun_replaces_only_its_own_indicators_even_with_no_rows(lan
     assert "without rows" in caplog.text and "deaths (2025-01-06)" in caplog.text
     # Replaying the morning's log must neither bring its rows back nor double the others.
     land(GOOD_RUN)
-    assert rows(RawSnapshots(warehouse).read(), "indicator_name", "page") == [("deaths_dhs", 1), ("deaths_dhs", 2)]
+    assert rows(LandedSnapshots(warehouse).read(), "indicator_name", "page") == [("deaths_dhs", 1), ("deaths_dhs", 2)]
 
 
 def test_a_failed_fetch_lands_nothing_and_is_logged_as_a_failed_run(spark, land, warehouse):
     land(GOOD_RUN)
-    before = rows(RawSnapshots(warehouse).read())
+    before = rows(LandedSnapshots(warehouse).read())
     outcome = land([dhs_page("DEATHS_DHS", 1, 2, [raw_dhs(9)], run_started_at=EVENING)])
     assert outcome.failed and rows(outcome.result, "status", "row_count") == [("failed", None)]
-    assert rows(RawSnapshots(warehouse).read()) == before
+    assert rows(LandedSnapshots(warehouse).read()) == before
     log = spark.read.json(warehouse.path(RUN_LOG))
     assert [status for _, status in rows(log, "finished_at", "status")] == ["succeeded", "failed"]
 
@@ -137,7 +138,8 @@ def test_the_last_passing_run_is_what_stays_published(spark, warehouse):
 def test_a_backfill_resumes_after_a_stop_and_redoes_only_what_it_is_told_to(spark, warehouse):
     def run(value, **options):
         files = [snapshot_file(f"{date}/who/deaths.json", [raw_who(1, NumericValue=value)]) for date in "ab"]
-        outcome = refresh.backfill(frame(spark, "snapshot_files", files), *build.catalogue(spark), warehouse, **options)
+        kept = FileSnapshots(frame(spark, "snapshot_files", files))
+        outcome = backfill.backfill(kept, *build.catalogue(spark), warehouse, **options)
         return rows(outcome.result, "run_date", "value")
 
     with stopping_before_commit("backfill_checks", after=1), pytest.raises(Stop):

@@ -73,7 +73,7 @@ def test_all_pages_are_fetched_once_and_a_restart_asks_for_nothing_again(spark,
     countries, indicators = build.catalogue(spark)
     arguments = indicators, countries, warehouse.table("log"), build.MONDAY
     log = fetch_catalogue(*arguments, Publishers(pause_seconds=0, transport=transport))
-    fetches = responses.summarise_fetches(responses.resolve_pages(log))
+    fetches = responses.summarise_fetches(responses.page_answers(log))
     assert rows(fetches, "indicator_code", "succeeded", "end_page") == [
         ("COVER", False, 1),
         ("DEATHS", True, 1),
