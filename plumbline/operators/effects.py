@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import array_sum
 from plumbline.runtime import materialise
 
 FACTORS = {"pair": "pair_id", "country": "country_iso3", "year": "survey_year"}
+_LEVEL_TYPE = "struct<factor: string, pair_id: bigint, country_iso3: string, survey_year: int>"
 
 # Up to this many countries and years together, the reduced system takes at most 32 MB.
 DENSE_LEVELS = 2000
@@ -48,54 +49,62 @@ def _level_totals(gaps: DataFrame, *factors: str) -> DataFrame:
     return levels.groupBy("level").agg(F.count("*").alias("n"), F.sum("pct").alias("total"))
 
 
-def _solve_reduced(gaps: DataFrame, shared: list) -> DataFrame:
-    """Solve for the collected country and year levels, then derive each pair's effect from them."""
-    size = len(shared)
-    mean = sum(row.total for row in shared) / sum(row.n for row in shared)
-    levels = gaps.sparkSession.createDataFrame(
-        pa.Table.from_pylist([{**row.asDict(True), "slot": slot} for slot, row in enumerate(shared)]),
-        "level struct<factor: string, pair_id: bigint, country_iso3: string, survey_year: int>, "
-        "n bigint, total double, slot int",
-    )
-    slotted = gaps
+def _solve_reduced(gaps: DataFrame, shared: list[Row]) -> DataFrame:
+    """Solve for the `shared` country and year levels, then derive each pair's effect from them."""
+    mean = sum(level.total for level in shared) / sum(level.n for level in shared)
+    numbered = pa.Table.from_pylist([level.asDict(recursive=True) | {"slot": n} for n, level in enumerate(shared)])
+    levels = gaps.sparkSession.createDataFrame(numbered, f"level {_LEVEL_TYPE}, n bigint, total double, slot int")
+    slotted = gaps.withColumn("pct", F.col("pct") - mean)
     for factor in ("country", "year"):
         slots = levels.select(f"level.{FACTORS[factor]}", F.col("slot").alias(factor))
         slotted = slotted.join(F.broadcast(slots), FACTORS[factor])
-    pairs = (
+    pairs = _pair_loads(slotted)
+
+    system = _normal_equations(slotted, shared, mean) - _absorbed(pairs, len(shared))
+    solution = F.lit(np.linalg.solve(system[:, :-1], system[:, -1]))
+
+    explained = array_sum(F.transform("counts", lambda count: count["n"] * solution[count["slot"]]))
+    pair_effects = pairs.select(
+        F.struct(F.lit("pair"), "pair_id", F.lit(None), F.lit(None)).cast(_LEVEL_TYPE).alias("level"),
+        "n",
+        ((F.col("total") - explained) / (F.col("n") + 1)).alias("effect"),
+    )
+    return pair_effects.unionByName(levels.select("level", "n", solution[F.col("slot")].alias("effect")))
+
+
+def _pair_loads(slotted: DataFrame) -> DataFrame:
+    """Per pair: its gaps' number and `total`, and their `counts` at each shared level."""
+    return (
         slotted.select("pair_id", F.explode(F.array("country", "year")).alias("slot"), "pct")
         .groupBy("pair_id", "slot")
-        .agg(F.count("*").alias("n"), F.sum(F.col("pct") - mean).alias("total"))
+        .agg(F.count("*").alias("n"), F.sum("pct").alias("total"))
         .groupBy("pair_id")
         .agg(
             F.collect_list(F.struct("slot", "n")).alias("counts"),
+            # Every gap has been counted twice, under its country and under its year.
             (F.sum("n") / 2).cast("bigint").alias("n"),
             (F.sum("total") / 2).alias("total"),
         )
     )
 
-    # The normal equations of the shared levels, with their right-hand side as the last column.
-    system = np.column_stack(
-        [np.diag([row.n + 1.0 for row in shared]), [row.total - mean * row.n for row in shared]]
-    )
+
+def _normal_equations(slotted: DataFrame, shared: list[Row], mean: float) -> np.ndarray:
+    """The equations of the shared levels if pairs had no effect, with the right-hand side as last column."""
+    matrix = np.diag([level.n + 1.0 for level in shared])
     together = slotted.groupBy("country", "year").count().toArrow()
     countries, years, counts = (column.to_numpy() for column in together.columns)
-    system[countries, years] = system[years, countries] = counts
-    absorbed = pairs.mapInArrow(lambda batches: _absorbed_by_pairs(batches, size), "slot int, row array<double>")
-    for slot, row in absorbed.groupBy("slot").agg(Summarizer.sum(array_to_vector("row"))).collect():
-        system[slot] -= row.toArray()
-    solution = F.from_json(F.lit(str(np.linalg.solve(system[:, :-1], system[:, -1]).tolist())), "array<double>")
+    matrix[countries, years] = matrix[years, countries] = counts
+    return np.column_stack([matrix, [level.total - mean * level.n for level in shared]])
 
-    explained = array_sum(F.transform("counts", lambda count: count["n"] * solution[count["slot"]]))
-    pair_effects = (
-        pairs.select("pair_id", "n", ((F.col("total") - explained) / (F.col("n") + 1)).alias("effect"))
-        .withColumns({"country_iso3": F.lit(None).cast("string"), "survey_year": F.lit(None).cast("int")})
-        .select(_level("pair").alias("level"), "n", "effect")
-    )
-    return pair_effects.unionByName(levels.select("level", "n", solution[F.col("slot")].alias("effect")))
+
+def _absorbed(pairs: DataFrame, size: int) -> np.ndarray:
+    """What eliminating all pairs subtracts from those equations."""
+    per_task = pairs.mapInArrow(lambda batches: _absorbed_in_task(batches, size), "slot int, row array<double>")
+    rows = per_task.groupBy("slot").agg(Summarizer.sum(array_to_vector("row")).alias("row")).collect()
+    return np.array([row.row.toArray() for row in sorted(rows, key=lambda row: row.slot)])
 
 
-def _absorbed_by_pairs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """What eliminating one task's pairs subtracts from the normal equations of the shared levels."""
+def _absorbed_in_task(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     absorbed = np.zeros((size, size + 1))
     for batch in batches:
         counts = batch["counts"].flatten()

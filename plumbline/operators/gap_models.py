@@ -95,7 +95,7 @@ def _line(sums: list[Column], can_fit: Column) -> tuple[Column, Column]:
 def predict_large_gaps(alignment: Alignment, threshold: float = LARGE_GAP_PCT) -> DataFrame:
     """Per occasion, whether a survey read over `threshold` percent high, and the predicted probability of it.
 
-    A logistic regression sees only the country, the period and the shape of the estimates in the window.
+    A logistic regression sees only the country, the era and the shape of the estimates in the window.
     Even years are scored by a model of the odd years and the reverse, so every score is out of sample.
     """
     corrected = alignment.corrected(alignment.history("maxima"))
@@ -111,9 +111,8 @@ def predict_large_gaps(alignment: Alignment, threshold: float = LARGE_GAP_PCT) -
             relative(F.array_max("maxima") - F.array_min("maxima")).alias("unevenness"),
             relative(F.col("maxima")[0] - F.col("who_window")).alias("trend"),
         )
-        .withColumn("half_decade", F.floor(F.col("survey_year") / 5).cast("string"))
     )
-    features = ["country_iso3", "era", "half_decade", "unevenness", "trend"]
+    features = ["country_iso3", "era", "unevenness", "trend"]
     hashed = FeatureHasher(inputCols=features, outputCol="features", numFeatures=2**12).transform(
         materialise(occasions)
     )
@@ -123,10 +122,13 @@ def predict_large_gaps(alignment: Alignment, threshold: float = LARGE_GAP_PCT) -
 
 
 def _score(occasions: DataFrame, trained_on: DataFrame) -> DataFrame:
-    if trained_on.isEmpty():
+    n_examples = trained_on.count()
+    if n_examples == 0:
         probability = F.lit(0.5)
     else:
-        occasions = LogisticRegression(regParam=0.1, tol=1e-5).fit(trained_on).transform(occasions)
+        # A unit prior on the raw coefficients holds back countries with few surveys, and fades as data grows.
+        regression = LogisticRegression(regParam=1 / n_examples, standardization=False, tol=1e-4)
+        occasions = regression.fit(trained_on).transform(occasions)
         # Beyond this precision a score only reflects the order in which partitions were summed.
         probability = F.round(vector_to_array("probability")[1], 6)
     return occasions.select(*OCCASION, (F.col("label") == 1).alias("is_large"), probability.alias("probability"))

@@ -2,10 +2,10 @@
 
 Every run repeats a publisher's whole history, with figures revised, added and withdrawn. An indicator's
 *timeline* is the runs that delivered any of it: a run that skipped the indicator withdraws nothing.
-Windows here hold one row per run, because repeats within a run are resolved first.
+Of the rows that a run has for one key, the greatest value stands.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import percent_gap
@@ -65,34 +65,19 @@ def current_values(facts_by_run: DataFrame) -> DataFrame:
 
 
 def change_feed(facts_by_run: DataFrame) -> DataFrame:
-    """One row per key and run in which it was 'added', 'revised' or 'withdrawn'."""
-    in_time = Window.partitionBy(*FACT_KEY).orderBy("run_date")
-    run, previous_run, next_run = F.col("run_date"), F.col("previous_run"), F.col("next_run")
-    value, old_value = F.col("value"), F.col("old_value")
-
-    def event(run_date: Column, previous: Column, change: str, old: Column | None, new: Column | None) -> Column:
-        return F.struct(run_date, previous, F.lit(change), F.lit(old), F.lit(new)).cast(
-            "struct<run_date: string, previous_run: string, change: string, old_value: double, new_value: double>"
-        )
-
-    events = F.array(
-        F.when(previous_run.isNotNull() & old_value.isNull(), event(run, previous_run, "added", None, value)),
-        F.when(old_value != value, event(run, previous_run, "revised", old_value, value)),
-        F.when(~next_run.eqNullSafe(F.col("next_seen")), event(next_run, run, "withdrawn", value, None)),
-    )
+    """One row per key and run in which it was 'added', 'revised' or 'withdrawn'. A first run has none."""
+    timeline = _timeline(facts_by_run)
+    change = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "withdrawn").otherwise("revised")
     return (
-        _sightings(facts_by_run)
-        .withColumn("old_value", F.when(F.lag(run).over(in_time) == previous_run, F.lag(value).over(in_time)))
-        .withColumn("next_seen", F.lead(run).over(in_time))
-        .select(*FACT_KEY, F.inline(events))
-        .where(F.isnotnull("change"))
+        _changes(_before_and_after(facts_by_run, timeline).where(F.isnotnull("previous_run")), "previous_run")
+        .withColumn("change", change)
         .select("run_date", *FACT_KEY, "previous_run", "change", "old_value", "new_value")
     )
 
 
 def version_history(facts_by_run: DataFrame) -> DataFrame:
     """Every value a key has had, `valid_from` its first run until `valid_to`, the first run without it."""
-    return _join_up(_one_run_versions(facts_by_run))
+    return _versions(_changes(_before_and_after(facts_by_run, _timeline(facts_by_run))))
 
 
 def extend_history(history: DataFrame, facts_by_run: DataFrame) -> DataFrame:
@@ -101,14 +86,23 @@ def extend_history(history: DataFrame, facts_by_run: DataFrame) -> DataFrame:
     Runs up to an indicator's last recorded change are ignored, so adding a run twice is harmless.
     """
     recorded = history.groupBy(*_TIMELINE).agg(F.max(F.greatest("valid_from", "valid_to")).alias("recorded"))
-    later = (
-        facts_by_run.where(is_observation())
-        .join(as_lookup(recorded), _TIMELINE, "left")
-        .where(F.isnull("recorded") | (F.col("run_date") > F.col("recorded")))
+    later = facts_by_run.join(as_lookup(recorded), _TIMELINE, "left").where(
+        F.isnull("recorded") | (F.col("run_date") > F.col("recorded"))
+    )
+    timeline = _timeline(later)
+    # The versions still open are what each indicator's first later run is compared with.
+    standing = (
+        history.where(F.isnull("valid_to"))
+        .join(timeline.where(F.isnull("previous_run")), _TIMELINE)
+        .selectExpr(*FACT_KEY, "run_date", "value AS old_value")
+    )
+    new_changes = _changes(_before_and_after(later, timeline).unionByName(standing, allowMissingColumns=True))
+    old_changes = _changes(
+        history.selectExpr(
+            *FACT_KEY, "stack(2, valid_from, NULL, value, valid_to, value, NULL) AS (run_date, old_value, new_value)"
+        )
     )
-    resumed = as_lookup(later.groupBy(*_TIMELINE).agg(F.min("run_date").alias("resumed")))
-    closed = history.join(resumed, _TIMELINE, "left").withColumn("valid_to", F.coalesce("valid_to", "resumed"))
-    return _join_up(closed.drop("version", "resumed").unionByName(_one_run_versions(later)))
+    return _versions(old_changes.unionByName(new_changes))
 
 
 def staged_as_of(rows: DataFrame, date: str) -> DataFrame:
@@ -141,38 +135,41 @@ def revision_by_era(who_facts_by_run: DataFrame, eras: Eras = ERAS) -> DataFrame
     )
 
 
-def _sightings(facts_by_run: DataFrame) -> DataFrame:
-    """One value per key and run, the greatest, with the neighbouring runs of the indicator's timeline."""
-    observed = facts_by_run.where(is_observation())
+def _timeline(facts_by_run: DataFrame) -> DataFrame:
+    """The runs that delivered each indicator, with the `previous_run` and the `next_run` that did."""
     in_time = Window.partitionBy(*_TIMELINE).orderBy("run_date")
     neighbours = {"previous_run": F.lag("run_date").over(in_time), "next_run": F.lead("run_date").over(in_time)}
-    timeline = observed.select(*_TIMELINE, "run_date").distinct().withColumns(neighbours)
-    values = observed.groupBy("run_date", *FACT_KEY).agg(F.max("value").alias("value"))
-    return values.join(as_lookup(timeline), [*_TIMELINE, "run_date"], "left")
+    runs = facts_by_run.where(is_observation()).select(*_TIMELINE, "run_date").distinct()
+    return as_lookup(runs.withColumns(neighbours))
 
 
-def _one_run_versions(facts_by_run: DataFrame) -> DataFrame:
-    return _sightings(facts_by_run).select(
-        *FACT_KEY, "value", F.col("run_date").alias("valid_from"), F.col("next_run").alias("valid_to")
+def _before_and_after(facts_by_run: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Every observation twice: as the new value of its own run, and as the old value of the next."""
+    placed = facts_by_run.where(is_observation()).join(timeline, [*_TIMELINE, "run_date"], "left")
+    return placed.selectExpr(
+        *FACT_KEY,
+        """stack(2, run_date, previous_run, NULL, value, next_run, run_date, value, NULL)
+           AS (run_date, previous_run, old_value, new_value)""",
     )
 
 
-def _join_up(versions: DataFrame) -> DataFrame:
-    """Merge a key's versions that meet and have the same value, and number what is left."""
-    in_time = Window.partitionBy(*FACT_KEY).orderBy("valid_from")
-
-    def meets(step: int, own_end: str, other_end: str) -> Column:
-        same_value = F.lead("value", step).over(in_time) == F.col("value")
-        return (same_value & (F.lead(other_end, step).over(in_time) == F.col(own_end))).eqNullSafe(True)
-
-    # Only the first and last piece of a stretch matter: the first takes its end from the last.
-    end = F.when(F.col("closes"), F.col("valid_to")).otherwise(F.lead("valid_to").over(in_time))
+def _changes(values: DataFrame, *keep: str) -> DataFrame:
+    """Bring each key's old and new value of a run together, in one aggregation, and keep those that differ."""
     return (
-        versions.withColumns(
-            {"opens": ~meets(-1, "valid_from", "valid_to"), "closes": ~meets(1, "valid_to", "valid_from")}
-        )
-        .where(F.col("opens") | F.col("closes"))
-        .withColumns({"valid_to": end, "version": F.count_if("opens").over(in_time).cast("int")})
-        .where("opens")
-        .select(*FACT_KEY, "version", "value", "valid_from", "valid_to")
+        values.where(F.isnotnull("run_date"))
+        .groupBy(*FACT_KEY, "run_date", *keep)
+        .agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
+
+
+def _versions(changes: DataFrame) -> DataFrame:
+    """Every change ends a key's version, and one that brings a value starts the next."""
+    in_time = Window.partitionBy(*FACT_KEY).orderBy("run_date")
+    return changes.select(
+        *FACT_KEY,
+        F.count("new_value").over(in_time).cast("int").alias("version"),
+        F.col("new_value").alias("value"),
+        F.col("run_date").alias("valid_from"),
+        F.lead("run_date").over(in_time).alias("valid_to"),
+    ).where(F.isnotnull("value"))

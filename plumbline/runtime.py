@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 SCRATCH_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 * 2**20
 
-# No result depends on these; they only make jobs cheaper.
+# No result depends on these; they only make jobs cheaper and safer.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bodies and envelopes reach a megabyte each, and a batch of one column must stay below two gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

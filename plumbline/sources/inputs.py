@@ -8,6 +8,9 @@ from plumbline import schemas
 from plumbline.sources.folders import Folder
 from plumbline.sources.warehouse import MissingInputError
 
+# By default Spark does not cut files into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -45,12 +48,12 @@ class Inputs:
     @property
     def api_responses(self) -> DataFrame:
         """The log of HTTP attempts, bodies included."""
-        return spread(self.read("api_responses"), "response_id")
+        return self._documents("api_responses", "response_id")
 
     @property
     def snapshot_files(self) -> DataFrame:
         """The raw folder, one row per file."""
-        return spread(self.read("snapshot_files"), "file_path")
+        return self._documents("snapshot_files", "file_path")
 
     @property
     def who_rows(self) -> DataFrame:
@@ -67,11 +70,11 @@ class Inputs:
         """The fact table in place, which may never have passed its checks."""
         return self.read("stored_facts")
 
+    def _documents(self, name: str, key: str) -> DataFrame:
+        """A table of JSON documents, dealt out over all cores if its splits would leave most of them idle.
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan of JSON documents out over all cores if its splits would leave most of them idle.
-
-    JSON compresses so well that one split can hold minutes of parsing. A large scan is left alone.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+        JSON compresses so well that one small split holds a lot of parsing. A large table is not shuffled.
+        """
+        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        is_small = Folder(self.spark, self.path(name)).size() <= cores * _SMALLEST_SPLIT_BYTES / 2
+        return table.repartition(cores, key) if is_small else table

@@ -46,11 +46,12 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).trigger(**trigger)
         # A stream copies the session's settings when it starts, so they need to hold only until then.
-        settings = self.warehouse.spark.conf
-        borrowed = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
+        settings, cores = self.warehouse.spark.conf, self.warehouse.spark.sparkContext.defaultParallelism
+        defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+        borrowed = [key for key in defaults if settings.get(key, None) is None]
         try:
             for key in borrowed:
-                settings.set(key, STATE_SETTINGS[key])
+                settings.set(key, defaults[key])
             return writer.start(checkpointLocation=self.warehouse.path(f"checkpoints/{self.name}"))
         finally:
             for key in borrowed:

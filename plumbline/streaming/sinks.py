@@ -60,7 +60,10 @@ class Ledger:
     batch_id: int
 
     def earlier(self, like: DataFrame, on: list[str]) -> DataFrame:
-        """What other batches recorded, as far as it agrees with some row of `like` in the columns `on`."""
+        """What other batches recorded, as far as it agrees with some row of `like` in the columns `on`.
+
+        Use only the columns that `like` has too: before the first record, the result is an empty `like`.
+        """
         others = set(self.table.parts()) - {str(self.batch_id)}
         if not others:
             return like.limit(0)
