@@ -23,6 +23,7 @@ from plumbline.sources.inputs import Inputs
 from plumbline.sources.landing import LandedSnapshots
 from plumbline.sources.warehouse import MissingInputError, Warehouse
 from plumbline.streaming import facts, feeds, raw
+from plumbline.streaming.sinks import BUCKETS
 
 logger = logging.getLogger(__name__)
 
@@ -33,15 +34,14 @@ class Commands:
     """The commands, and where each finds its input.
 
     A stage reads what the stage before it left in the warehouse. With `--archived` it reads the matching
-    table of the `--inputs` folder instead. Catalogue tables that are not in that folder come from the
-    starter catalogue.
+    table of the `--inputs` folder instead. The catalogue comes from that folder too; without the option, the
+    starter catalogue is used.
     """
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
         self.options = options
         self.warehouse = Warehouse(spark, options.warehouse)
-        self.inputs = Inputs(spark, options.inputs)
 
     def ingest(self) -> Outcome:
         """Fetch the catalogue from the publishers and land it as a dated raw snapshot."""
@@ -107,36 +107,40 @@ class Commands:
 
     def stream(self) -> Outcome:
         """Keep a table current from the Parquet files that arrive in the input tables' folders."""
-        warehouse, inputs = self.warehouse, self.inputs
-        job, stream = {
-            "flat-rows": lambda: (raw.SnapshotFlatten(warehouse), feeds.watch(inputs, "snapshot_files")),
-            "fetch-health": lambda: (raw.FetchHealth(warehouse), feeds.watch(inputs, "api_responses")),
-            "pages": lambda: (raw.PageAssembly(warehouse), feeds.watch(inputs, "api_responses")),
-            "new-values": lambda: (facts.NewValues(warehouse), feeds.watch(inputs, "who_rows")),
-            "facts": lambda: (facts.FactUpsert(warehouse), feeds.fact_stream(inputs)),
-            "quality": lambda: (facts.QualityMonitor(warehouse, inputs.indicators), feeds.fact_stream(inputs)),
-            "gaps": lambda: (facts.WindowGaps(warehouse, inputs.series_pairs), feeds.fact_stream(inputs)),
-        }[self.options.name]()
+        warehouse, inputs, buckets = self.warehouse, self._inputs, self.options.buckets
+        make_job, table = {
+            "flat-rows": (lambda: raw.SnapshotFlatten(warehouse), "snapshot_files"),
+            "fetch-health": (lambda: raw.FetchHealth(warehouse), "api_responses"),
+            "pages": (lambda: raw.PageAssembly(warehouse, buckets), "api_responses"),
+            "new-values": (lambda: facts.NewValues(warehouse), "who_rows"),
+            "facts": (lambda: facts.FactUpsert(warehouse, buckets), None),
+            "quality": (lambda: facts.QualityMonitor(warehouse, inputs.indicators), None),
+            "gaps": (lambda: facts.WindowGaps(warehouse, inputs.series_pairs, buckets=buckets), None),
+        }[self.options.name]
+        job, stream = make_job(), feeds.watch(inputs, table) if table else feeds.fact_stream(inputs)
         job.start(stream, self.options.every).awaitTermination()
         return Outcome(job.result())
 
     def query(self) -> Outcome:
         """Answer a ready-made question about the input tables, and store the answer under its name."""
-        answer = queries.all_queries()[self.options.name](self.spark, self.inputs.folder)
+        answer = queries.all_queries()[self.options.name](self.spark, self._inputs.folder)
         return Outcome(self.warehouse.table(f"answer_{self.options.name}").replace(answer))
 
+    @property
+    def _inputs(self) -> Inputs:
+        if self.options.inputs is None:
+            raise MissingInputError("This command reads input tables. Name their folder with --inputs.")
+        return Inputs(self.spark, self.options.inputs)
+
     def _catalogue(self, name: str) -> DataFrame:
-        if self.inputs.has(name):
-            return self.inputs.read(name)
-        logger.info("There is no %s, so the starter catalogue is used.", self.inputs.path(name))
-        return catalogue.starter_tables(self.spark)[name]
+        return self._inputs.read(name) if self.options.inputs else catalogue.starter_tables(self.spark)[name]
 
     def _rules(self) -> tuple[DataFrame, DataFrame]:
         return self._catalogue("countries"), self._catalogue("indicators")
 
     def _responses(self, sources: Sequence[str]) -> DataFrame:
         if self.options.archived:
-            return self.inputs.api_responses
+            return self._inputs.api_responses
         countries, indicators = self._rules()
         wanted = indicators.where(F.col("source").isin(*sources))
         started_at = self.options.started_at or datetime.now(timezone.utc)
@@ -151,16 +155,16 @@ class Commands:
     def _files(self, latest_only: bool = False) -> DataFrame:
         if self.options.raw_folder:
             return snapshots.read_folder(self.spark, self.options.raw_folder, latest_only)
-        return self.inputs.snapshot_files
+        return self._inputs.snapshot_files
 
     def _archive(self) -> tuple[DataFrame, DataFrame]:
-        return self.inputs.who_rows, self.inputs.dhs_rows
+        return self._inputs.who_rows, self._inputs.dhs_rows
 
     def _staged(self) -> tuple[DataFrame, DataFrame]:
         return latest_staged(*self._archive()) if self.options.archived else load.staging_tables(self.warehouse)
 
     def _facts(self, table: str = "facts") -> DataFrame:
-        return self.inputs.stored_facts if self.options.archived else self.warehouse.table(table).read()
+        return self._inputs.stored_facts if self.options.archived else self.warehouse.table(table).read()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -171,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         sub.add_argument("--warehouse", default="warehouse", help="folder of the output tables")
-        sub.add_argument("--inputs", default="inputs", help="folder of the catalogue and archived tables")
+        sub.add_argument("--inputs", help="folder of the catalogue and archived tables")
         sub.add_argument("--archived", action="store_true", help="take this stage's input from --inputs")
         sub.add_argument("--show", type=int, default=20, metavar="N", help="print N rows of the result")
         return sub
@@ -189,6 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     subs["report"].add_argument("--window-years", type=int, default=WINDOW_YEARS, help="years a survey describes")
     subs["stream"].add_argument("name", choices=STREAMS)
     subs["stream"].add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    subs["stream"].add_argument("--buckets", type=int, default=BUCKETS, help="parts of an upserted table")
     subs["query"].add_argument("name", choices=list(queries.all_queries()), metavar="name", help="%(choices)s")
     return parser
 

@@ -21,6 +21,7 @@ from plumbline.runtime import as_lookup, materialise
 
 LARGEST_GAPS = 6
 SUMMARY = ["n", "mean_diff", "mean_pct", "dhs_higher"]
+SECTIONS = ["naive", "shift", "window", "era", "largest"]
 
 _MATCH_SUMMARIES = ("minima", "maxima", "nonzero_counts", "inverse_sums")
 
@@ -116,7 +117,7 @@ def zero_crossing(alignment: Alignment) -> DataFrame:
 
 
 def discrepancy_report(alignment: Alignment, limit: int = LARGEST_GAPS) -> DataFrame:
-    """The whole comparison as one table, in the sections 'naive', 'shift', 'window', 'era' and 'largest'."""
+    """The whole comparison as one table, with every pair's rows in each of the `SECTIONS`."""
     history = materialise(alignment.history(*_MATCH_SUMMARIES))
     corrected = alignment.corrected(history)
     shift = F.col("shift_years")

@@ -33,10 +33,12 @@ def is_total(column: str, total: str) -> Column:
 
 
 def is_sex_total() -> Column:
+    """Keeping the sexes beside their total would count everyone twice."""
     return is_total("sex_dimension", BOTH_SEXES)
 
 
 def is_wealth_total() -> Column:
+    """Any other value of `dim3` is a part of the population, whatever its type label says."""
     return is_total("dim3", ALL_WEALTH_BANDS)
 
 
@@ -46,6 +48,7 @@ def is_whole_sample() -> Column:
 
 
 def has_value() -> Column:
+    """NaN counts as a value."""
     return F.isnotnull("value")
 
 

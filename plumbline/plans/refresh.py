@@ -24,4 +24,5 @@ def refresh(log: DataFrame, countries: DataFrame, indicators: DataFrame, warehou
     load.load(landed, warehouse, run_date)
     staged = load.staging_tables(warehouse)
     built = transform.build_facts(*staged, countries, indicators, warehouse, ingest.fetch_problems(n_failed))
-    return finish(warehouse, "refresh", built.result, built.problems)
+    problems = ["nothing was published; the transform stage says why"] if built.failed else []
+    return finish(warehouse, "refresh", built.result, problems)

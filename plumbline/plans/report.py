@@ -1,6 +1,7 @@
 """Report: the comparison of both publishers, from a fact table that is only read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.operators import gaps
 from plumbline.operators.align import WINDOW_YEARS, align
@@ -9,6 +10,7 @@ from plumbline.sources.warehouse import Warehouse
 
 
 def report(facts: DataFrame, pairs: DataFrame, warehouse: Warehouse, window_years: int = WINDOW_YEARS) -> Outcome:
-    """Replace the table `discrepancy_report`, which is the result."""
-    sections = gaps.discrepancy_report(align(facts, pairs, window_years))
-    return finish(warehouse, "report", warehouse.table("discrepancy_report").replace(sections))
+    """Replace the table `discrepancy_report`; the result is that table in reading order."""
+    stored = warehouse.table("discrepancy_report").replace(gaps.discrepancy_report(align(facts, pairs, window_years)))
+    section = F.array_position(F.lit(gaps.SECTIONS), F.col("section"))
+    return finish(warehouse, "report", stored.orderBy("pair_id", section, "position"))

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bodies and envelopes reach a megabyte each, and a batch of one column must stay below two gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Enough to keep a sketch per country code in memory; beyond this many groups Spark sorts its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

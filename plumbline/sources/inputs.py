@@ -22,11 +22,8 @@ class Inputs:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
-    def has(self, name: str) -> bool:
-        return Folder(self.spark, self.path(name)).exists()
-
     def read(self, name: str) -> DataFrame:
-        if not self.has(name):
+        if not Folder(self.spark, self.path(name)).exists():
             raise MissingInputError(f"Input table {name} is missing: there is no {self.path(name)}.")
         return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(self.path(name))
 

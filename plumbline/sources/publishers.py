@@ -154,6 +154,7 @@ def _is_usable(status: int | None, body: str | None) -> bool:
     if status is None or status >= responses.FIRST_ERROR_STATUS or body is None:
         return False
     try:
-        return isinstance(json.loads(body), dict)
+        # Python would accept NaN and Infinity, which are not JSON; int() refuses them.
+        return isinstance(json.loads(body, parse_constant=int), dict)
     except ValueError:
         return False

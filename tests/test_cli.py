@@ -46,12 +46,20 @@ def test_a_missing_input_gives_status_two(command, tmp_path, name):
     assert command(str(tmp_path), name) == 2
 
 
+def test_the_starter_catalogue_is_used_only_when_no_inputs_are_named(spark, command, warehouse, tmp_path):
+    warehouse.table("facts").replace(build.frame(spark, "stored_facts", []))
+    assert cli.main(["check", "--warehouse", warehouse.root]) == 0
+    assert command(str(tmp_path / "mistyped"), "check") == 2
+
+
 def test_any_query_can_be_stored(command, warehouse, awkward_dir):
     assert command(awkward_dir, "query", "series_holes") == 0
     assert not warehouse.table("answer_series_holes").read().isEmpty()
 
 
-def test_a_stream_works_off_a_folder(command, warehouse, awkward_inputs, tmp_path):
-    awkward_inputs.who_rows.write.parquet(str(tmp_path / "who_rows.parquet"))
-    assert command(str(tmp_path), "stream", "new-values") == 0
-    assert not warehouse.table("new_values").read().isEmpty()
+@pytest.mark.parametrize(("name", "table"), [("new-values", "new_values"), ("gaps", "window_gaps")])
+def test_a_stream_works_off_the_input_folders(command, warehouse, awkward_inputs, tmp_path, name, table):
+    for source in ("who_rows", "dhs_rows", "countries", "indicators", "series_pairs"):
+        awkward_inputs.read(source).write.parquet(str(tmp_path / f"{source}.parquet"))
+    assert command(str(tmp_path), "stream", name, "--buckets", "2") == 0
+    assert not warehouse.table(table).read().isEmpty()

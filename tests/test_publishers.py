@@ -32,6 +32,7 @@ def test_requests_carry_the_country_filter_and_the_page_size():
     ("script", "statuses"),
     [
         ([(200, "{}")], [200]),
+        ([(200, '{"value": NaN}'), (200, "{}")], [200, 200]),
         ([None, (200, '{"cut off'), (200, "{}")], [None, 200, 200]),
         ([(503, "{}"), (200, "[]"), (429, ""), (200, "{}")], [503, 200, 429]),
     ],
