@@ -194,7 +194,10 @@ def build_parser() -> argparse.ArgumentParser:
     subs["stream"].add_argument("name", choices=STREAMS)
     subs["stream"].add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     subs["stream"].add_argument("--buckets", type=int, default=BUCKETS, help="parts of an upserted table")
-    subs["query"].add_argument("name", choices=list(queries.all_queries()), metavar="name", help="%(choices)s")
+    questions = queries.all_queries()
+    subs["query"].add_argument("name", choices=list(questions), metavar="name", help="one of the queries below")
+    subs["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    subs["query"].epilog = "\n".join(f"{name:30} {query.__doc__}" for name, query in questions.items())
     return parser
 
 

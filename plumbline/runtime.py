@@ -49,7 +49,7 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_BYTES) ->
     """Measure the smaller side of a join, and broadcast it if it fits; if not, the join shuffles as usual.
 
     Spark cannot tell how far an aggregation shrinks its input, and would shuffle the larger side before it
-    finds out.
+    finds out. Measuring computes `frame` once more.
     """
     row_bytes = F.octet_length(F.concat_ws("", *frame.columns)) + 8 * len(frame.columns)
     total_bytes = frame.agg(F.sum(row_bytes)).first()[0] or 0

@@ -96,7 +96,7 @@ class WindowGaps(MergingJob):
         )
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        # With one row per year, a range frame is the same as the batch job's join on every lag.
+        # There is one row per year here, so a range frame gives the windows that `align` would.
         trailing = Window.partitionBy("pair_id", "country_iso3").orderBy(F.col("year").cast("bigint"))
         trailing = trailing.rangeBetween(1 - self.window_years, 0)
         is_complete = F.count("estimate.value").over(trailing) == self.window_years

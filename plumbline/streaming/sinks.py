@@ -54,7 +54,7 @@ class BucketedTable:
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only table with one part per batch, as one batch sees it. A replay replaces its own part."""
+    """An append-only table with one part per batch, as one batch sees it."""
 
     table: Table
     batch_id: int
@@ -70,5 +70,6 @@ class Ledger:
         return self.table.read(others).join(broadcast_if_small(like.select(*on).distinct()), on, "left_semi")
 
     def record(self, rows: DataFrame) -> DataFrame:
-        """Store this batch's rows, and return them as stored."""
-        return self.table.put(str(self.batch_id), rows)
+        """Store this batch's rows, unless an earlier attempt at it has, and return them as stored."""
+        part = str(self.batch_id)
+        return self.table.read([part]) if part in self.table.parts() else self.table.put(part, rows)
