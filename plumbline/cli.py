@@ -145,7 +145,8 @@ class Commands:
         wanted = indicators.where(F.col("source").isin(*sources))
         started_at = self.options.started_at or datetime.now(timezone.utc)
         logger.info("Fetching. After a stop, resume with --started-at %s", started_at.isoformat())
-        return publishers.fetch_catalogue(wanted, countries, self.warehouse.table("api_responses"), started_at)
+        live = publishers.Publishers(connections=self.options.connections)
+        return publishers.fetch_catalogue(wanted, countries, self.warehouse.table("api_responses"), started_at, live)
 
     def _snapshots(self, latest_only: bool = False) -> snapshots.Snapshots:
         if self.options.raw_folder or self.options.archived:
@@ -184,6 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     subs = {name: add(getattr(Commands, name)) for name in names}
     subs["ingest"].add_argument("--source", choices=[*PUBLISHERS, "both"], default="both")
     for name in ("ingest", "refresh"):
+        subs[name].add_argument("--connections", type=int, default=publishers.CONNECTIONS, help="requests at a time")
         subs[name].add_argument(
             "--started-at", type=datetime.fromisoformat, metavar="TIME", help="resume the fetch that started then"
         )

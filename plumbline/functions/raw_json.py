@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 ELEMENTS = "array<variant>"
 ELEMENTS_UNREAD = "array<struct<>>"
 
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 _END_MARK = "plumbline: end of document"
 _NUMERIC_TEXT = r"(?i)\A\s*+[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity)\s*+\z"
 _NAN_TEXT = r"(?i)\A\s*+[+-]?nan\s*+\z"
@@ -76,10 +86,8 @@ def is_object(value: Column | str) -> Column:
 
 def json_type(value: Column) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'."""
-    names = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "array", "OBJE": "object"}
-    names |= dict.fromkeys(("BIGI", "DECI", "DOUB"), "number")
-    by_prefix = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 4))
+    spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))[spark_type]
 
 
 def only_text(value: Column) -> Column:

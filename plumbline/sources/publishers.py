@@ -31,6 +31,7 @@ DHS_URL = "https://api.dhsprogram.com/rest/dhs"
 PAGE_ROWS = 1000
 PAUSE_SECONDS = 5
 TIMEOUT_SECONDS = 60
+CONNECTIONS = 8
 
 # Every country goes into every URL, so far more than the world has is a mistake in the crosswalk.
 MAX_COUNTRIES = 1000
@@ -74,7 +75,7 @@ class Publishers:
     dhs_url: str = DHS_URL
     pause_seconds: float = PAUSE_SECONDS
     timeout_seconds: float = TIMEOUT_SECONDS
-    connections: int = 8
+    connections: int = CONNECTIONS
     transport: Transport = http_get
 
     def url(self, source: str, indicator_code: str, page: int, country_codes: list[str]) -> str:

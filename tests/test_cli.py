@@ -1,8 +1,12 @@
 """The commands, their hand-over through the warehouse, and their exit status."""
 
+import json
+from functools import partial
+
 import pytest
 
 from plumbline import cli
+from plumbline.sources import publishers
 from tests import build
 from tests.build import dhs_page, raw_dhs, raw_who, response
 from tests.compare import rows
@@ -28,6 +32,18 @@ def test_the_stages_hand_over_from_responses_to_report(command, warehouse, tmp_p
     assert "ALAND" in capsys.readouterr().out
 
 
+def test_a_live_refresh_of_the_starter_catalogue_needs_no_inputs(monkeypatch, warehouse):
+    # These answers are made up for the test; every indicator of a publisher gets the same one.
+    who = json.dumps({"value": [raw_who(number, SpatialDim="KEN", NumericValue=50) for number in range(5)]})
+    dhs = json.dumps({"Data": [raw_dhs(4, DHS_CountryCode="KE", Value=55)]})
+    offline = partial(publishers.Publishers, transport=lambda url, timeout: (200, dhs if "page=" in url else who))
+    monkeypatch.setattr(publishers, "Publishers", offline)
+    for name in ("refresh", "report"):
+        assert cli.main([name, "--warehouse", warehouse.root]) == 0
+    report = warehouse.table("discrepancy_report").read().where("section = 'largest'")
+    assert rows(report, "label", "survey_year", "mean_pct") == [("Kenya", 2004, 10.0)]
+
+
 def test_a_folder_of_snapshot_files_feeds_the_raw_jobs(command, warehouse, awkward_dir, tmp_path):
     build.write_files(tmp_path, [build.snapshot_file(f"{date}/who/deaths.json", [raw_who(1)]) for date in "ab"])
     expected = [("load", "stg_who", 1), ("compact", "raw_archive", 2), ("backfill", "backfill_facts", 2)]
