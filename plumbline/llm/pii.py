@@ -107,7 +107,8 @@ def fit_tagger(labelled: DataFrame, max_rows: int = 10_000) -> PiiTagger:
     """
     examples = labelled.select(whole_text("text").alias("text"), "spans").distinct()
     rows = examples.orderBy(F.xxhash64("text", "spans")).take(max_rows)
-    marked = [[Span(one.kind, one.start, one.end) for one in row.spans or () if one and None not in one] for row in rows]
+    listed = ([Span(one.kind, one.start, one.end) for one in row.spans or () if one] for row in rows)
+    marked = [[span for span in spans if None not in span] for spans in listed]
     kinds = tuple(sorted({span.kind for spans in marked for span in spans}))
 
     features, paths = [], []
