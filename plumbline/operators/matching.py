@@ -1,19 +1,23 @@
 """Finding, from their values alone, the DHS and WHO indicators that measure the same thing.
 
-Two indicators match if they share enough country-years and their values there are close. Joining all
-indicators on country and year would compare every one with every other, because some countries report on
-nearly everything. So the search has two steps:
+Two indicators match if they share enough country-years and their values there are close. A join on country and
+year would form a row for every two indicators in every cell, and some countries report on nearly everything. So
+the search works on sketches, and prunes only by a bound that cannot lose a match:
 
-1. *Candidates.* A match shares at least half of the DHS indicator's country-years, so it still shares some
-   after the most widely reported ones are set aside (prefix filtering). Only the others are looked up, and
-   only among estimates of a similar size.
-2. *Verification.* Each candidate is measured exactly, over all the country-years it shares.
-
-Every match returned is exact. One is missed only if its values are far apart in most of the rare
-country-years and make up for that in the common ones.
+1. *Sketch.* An indicator's cells are cut into patches of one country and a few years. A patch keeps a bitmap of
+   its years and its lowest and highest level.
+2. *Bound.* The DHS sketches are the queries of a search through the WHO sketches, in blocks. The bitmaps give the
+   exact number of shared cells, and the space between two patches' levels a lower bound on their distance.
+   Indicators are dealt into blocks by name, so a busy country is spread over all of them.
+3. *Verification.* The few pairs that pass are measured exactly.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.operators.series import yearly_values
@@ -21,22 +25,27 @@ from plumbline.runtime import busy_partitions, materialise
 
 MIN_SHARED = 10
 MAX_DISTANCE = 0.2
+BLOCK_PATCHES = 1_000_000
 
 _CELL = ["country_iso3", "year"]
 _MATCH = ["dhs_indicator", "who_indicator"]
+_TILE = ["dhs_block", "who_block"]
+_PATCH_YEARS = 6
+# Keeps rounding from pushing a lower bound over the limit.
+_SLACK = 1e-9
 
-# Of the country-years that a match must share, this fraction is guaranteed to be among those looked up,
-_LOOKED_UP = 1 / 3
-# and this fraction of the guaranteed ones must be close,
-_CLOSE = 0.5
-# which means within this multiple of the allowed mean distance.
-_REACH = 1.5
 
+def suggest_pairs(
+    facts: DataFrame,
+    min_shared: int = MIN_SHARED,
+    max_distance: float = MAX_DISTANCE,
+    block_patches: int = BLOCK_PATCHES,
+) -> DataFrame:
+    """All matches, with their `n_shared` country-years and `distance`, the mean absolute log ratio there.
 
-def suggest_pairs(facts: DataFrame, min_shared: int = MIN_SHARED, max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """The matches, with their `n_shared` country-years and `distance`, the mean absolute log ratio there."""
-    positive = facts.where(F.col("source").isin("DHS", "WHO") & (F.col("value") > 0))
-    levels = materialise(yearly_values(positive).withColumn("value", F.log("value")))
+    A match shares at least `min_shared` country-years, and at least half of the DHS indicator's.
+    """
+    levels = materialise(log_levels(facts))
     surveyed, modelled = (
         levels.where(F.col("source") == side.upper()).select(
             F.col("indicator").alias(f"{side}_indicator"), *_CELL, F.col("value").alias(f"{side}_level")
@@ -44,7 +53,7 @@ def suggest_pairs(facts: DataFrame, min_shared: int = MIN_SHARED, max_distance:
         for side in ("dhs", "who")
     )
     return (
-        _candidates(surveyed, modelled, min_shared, reach=_REACH * max_distance)
+        candidate_pairs(levels, min_shared, max_distance, block_patches)
         .join(surveyed, "dhs_indicator")
         .join(modelled, ["who_indicator", *_CELL])
         .groupBy(*_MATCH, "needed")
@@ -60,24 +69,58 @@ def flag_listed(suggestions: DataFrame, pairs: DataFrame) -> DataFrame:
     return suggestions.join(listed, _MATCH, "left").fillna(False, ["is_listed"])
 
 
-def _candidates(surveyed: DataFrame, modelled: DataFrame, min_shared: int, reach: float) -> DataFrame:
-    popularity = modelled.groupBy(*_CELL).agg(F.count("*").alias("n_reporting"))
-    indicator = Window.partitionBy("dhs_indicator")
-    probes = (
-        surveyed.join(popularity, _CELL, "left")
-        .repartition(busy_partitions(surveyed.sparkSession), "dhs_indicator")
-        .withColumn("needed", F.greatest(F.lit(min_shared), F.ceil(F.count("*").over(indicator) / 2)))
-        .withColumn("commonness", F.row_number().over(indicator.orderBy(F.desc("n_reporting"), *_CELL)))
-        .withColumn("guaranteed", F.ceil(_LOOKED_UP * F.col("needed")))
-        .where(F.isnotnull("n_reporting") & (F.col("commonness") > F.col("needed") - F.col("guaranteed")))
-    )
-    band = F.floor(F.col("dhs_level") / reach)
-    return (
-        probes.withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
-        .join(modelled.withColumn("band", F.floor(F.col("who_level") / reach)), [*_CELL, "band"])
-        .where(F.abs(F.col("dhs_level") - F.col("who_level")) <= reach)
-        .groupBy(*_MATCH, "needed", "guaranteed")
-        .count()
-        .where(F.col("count") >= _CLOSE * F.col("guaranteed"))
-        .select(*_MATCH, "needed")
+def log_levels(facts: DataFrame) -> DataFrame:
+    """The logarithm of every positive yearly value."""
+    positive = facts.where(F.col("source").isin("DHS", "WHO") & (F.col("value") > 0))
+    return yearly_values(positive).withColumn("value", F.log("value"))
+
+
+def candidate_pairs(
+    levels: DataFrame, min_shared: int, max_distance: float, block_patches: int = BLOCK_PATCHES
+) -> DataFrame:
+    """The pairs of `log_levels` that share the `needed` cells and may be close enough there."""
+    year_bit = F.expr(f"shiftleft(1, pmod(year, {_PATCH_YEARS}))")
+    patch = F.xxhash64("country_iso3", F.floor(F.col("year") / _PATCH_YEARS)).alias("patch")
+    sketches = materialise(
+        levels.groupBy("source", "indicator", patch).agg(
+            F.bit_or(year_bit).alias("years"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
     )
+    sizes = dict(sketches.groupBy("source").count().collect())
+    blocks = {side: max(1, math.ceil(sizes.get(side.upper(), 0) / block_patches)) for side in ("dhs", "who")}
+    blocks["dhs"] = max(blocks["dhs"], math.ceil(levels.sparkSession.sparkContext.defaultParallelism / blocks["who"]))
+
+    def tiles(side: str, other: str):
+        own = sketches.where(F.col("source") == side.upper()).withColumn(
+            f"{side}_block", F.pmod(F.hash("indicator"), blocks[side])
+        )
+        dealt = own.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        return dealt.repartition(busy_partitions(levels.sparkSession), *_TILE).groupBy(*_TILE)
+
+    def search(surveyed: pa.Table, modelled: pa.Table) -> pa.Table:
+        found = list(_within_bound(surveyed, modelled, min_shared, max_distance))
+        return pa.Table.from_pylist(found, pa.schema({**dict.fromkeys(_MATCH, pa.string()), "needed": pa.int64()}))
+
+    paired = tiles("dhs", "who").cogroup(tiles("who", "dhs"))
+    return paired.applyInArrow(search, "dhs_indicator string, who_indicator string, needed bigint")
+
+
+def _within_bound(surveyed: pa.Table, modelled: pa.Table, min_shared: int, max_distance: float) -> Iterator[dict]:
+    """Look each DHS indicator's patches up among the WHO block's, and add the bounds up per WHO indicator."""
+    columns = ["patch", "years", "low", "high"]
+    index = modelled.sort_by("patch")
+    names = index["indicator"].combine_chunks().dictionary_encode()
+    owners = names.indices.to_numpy()
+    patches, years, lows, highs = (index[column].to_numpy() for column in columns)
+    for name, sketch in surveyed.to_pandas().groupby("indicator"):
+        own_patches, own_years, own_lows, own_highs = (sketch[column].to_numpy() for column in columns)
+        starts, stops = np.searchsorted(patches, own_patches), np.searchsorted(patches, own_patches, "right")
+        own = np.repeat(np.arange(len(starts)), stops - starts)
+        met = np.arange(len(own)) + (stops - np.cumsum(stops - starts))[own]
+
+        shared = np.bitwise_count(own_years[own] & years[met])
+        apart = np.maximum(own_lows[own] - highs[met], lows[met] - own_highs[own]).clip(min=0)
+        n_shared, least_total = np.bincount(owners[met], shared), np.bincount(owners[met], shared * apart)
+        needed = max(min_shared, (int(np.bitwise_count(own_years).sum()) + 1) // 2)
+        for owner in np.flatnonzero((n_shared >= needed) & (least_total <= (max_distance + _SLACK) * n_shared)):
+            yield {"dhs_indicator": name, "who_indicator": names.dictionary[owner].as_py(), "needed": needed}

@@ -9,8 +9,9 @@ from plumbline.operators import attribution, gap_models, matching, series
 from plumbline.operators.align import align
 from plumbline.queries import gap_statistics, time_series
 from plumbline.schemas import FACTS
+from plumbline.sources.inputs import Inputs
 from tests.build import PAIRS, estimate, frame, survey
-from tests.compare import rows, run_sql
+from tests.compare import assert_same_table, rows, run_sql
 
 ODD_FACTS = [
     estimate(None, 2001, 1.0),
@@ -91,12 +92,18 @@ def test_no_survey_influences_the_scores_of_its_own_half(spark):
     assert even == even_after and odd != odd_after
 
 
-def test_suggested_pairs_are_those_of_an_exhaustive_search(spark, sample_dir):
-    exhaustive = run_sql(time_series.ALL_MATCHING_SERIES, sample_dir)
-    wanted = {row[:2]: row[2:] for row in zip(*exhaustive.to_pydict().values())}
-    found = {row[:2]: row[2:] for row in rows(time_series.suggest_series_pairs(spark, sample_dir))}
-    assert len(found) >= 0.95 * len(wanted) > 0
-    assert all(measures == pytest.approx(wanted[match]) for match, measures in found.items())
+def test_small_blocks_find_every_pair_of_an_exhaustive_search(spark, sample_dir):
+    exhaustive = run_sql(time_series.SUGGEST_SERIES_PAIRS_SQL, sample_dir).drop_columns("is_listed")
+    assert_same_table(matching.suggest_pairs(Inputs(spark, sample_dir).stored_facts, block_patches=700), exhaustive)
+
+
+def test_a_match_is_found_wherever_its_far_values_lie(spark):
+    facts = [estimate("AAA", 2000 + n, 100.0) for n in range(10)]
+    for start in range(8):
+        values = [140.0 if 0 <= n - start < 3 else 100.0 for n in range(10)]
+        facts += [survey("AAA", year, value, indicator=str(start)) for year, value in enumerate(values, 2000)]
+    suggested = matching.suggest_pairs(frame(spark, "stored_facts", facts))
+    assert rows(suggested) == [(str(start), "deaths", 10, pytest.approx(0.3 * math.log(1.4))) for start in range(8)]
 
 
 def test_a_match_needs_ten_shared_years_half_of_the_surveys_and_close_values(spark):
