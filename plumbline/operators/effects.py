@@ -4,38 +4,49 @@ The model is `gap = mean + pair + country + year`, fitted by least squares with
 makes the effects unique and shrinks those with little evidence.
 
 Pairs grow with the catalogue, but each pair's effect follows directly from the country and year effects.
-Eliminating them leaves one equation per country and year, which is solved exactly. Should there be too
-many of those for a dense matrix, conjugate gradients solve the whole system in Spark.
+Eliminating them leaves one equation per country and year, which conjugate gradients solve. No matrix is formed:
+each step is one pass over the gaps on the executors, and only one number per country and year travels.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import array_sum
+from plumbline.operators.large_groups import number_rows
 from plumbline.runtime import materialise
 
 FACTORS = {"pair": "pair_id", "country": "country_iso3", "year": "survey_year"}
-_LEVEL_TYPE = "struct<factor: string, pair_id: bigint, country_iso3: string, survey_year: int>"
-
-# Up to this many countries and years together, the reduced system takes at most 32 MB.
-DENSE_LEVELS = 2000
+_SHARED = ("country", "year")
 
 # No eigenvalue of the system is below 1, so the norm of the residual bounds the error of every effect.
 _RESIDUAL_NORM = 1e-3
 
 
-def country_year_effects(corrected: DataFrame, dense_levels: int = DENSE_LEVELS) -> DataFrame:
+def country_year_effects(corrected: DataFrame, tolerance: float = _RESIDUAL_NORM) -> DataFrame:
     """One row per factor and level, with its number of gaps `n` and its `effect` in percentage points."""
     gaps = materialise(corrected.where(F.isnotnull("pct")).select(*FACTORS.values(), "pct"))
-    shared = _level_totals(gaps, "country", "year").limit(dense_levels + 1).collect()
-    solved = _solve_reduced(gaps, shared) if 0 < len(shared) <= dense_levels else _solve_iteratively(gaps)
-    return solved.select("level.*", "n", "effect")
+    totals = gaps.select(F.explode(F.array(*map(_level, _SHARED))).alias("level")).groupBy("level").count()
+    numbered = number_rows(totals, ["level"])
+    levels = materialise(numbered.selectExpr("level.*", "count AS n", "int(position - 1) AS slot"))
+    slotted = gaps.withColumn("pct", F.col("pct") - F.lit(gaps.agg(F.avg("pct")).first()[0]))
+    for factor in _SHARED:
+        slotted = slotted.join(levels.select(FACTORS[factor], F.col("slot").alias(factor)), FACTORS[factor])
+    pairs = materialise(_pair_cells(slotted))
+
+    weights = levels.select("slot", "n").toArrow().sort_by("slot")["n"].to_numpy() + 1
+    target = _unexplained(pairs, np.zeros(len(weights)), observed=1)
+    solved = _conjugate_gradients(lambda step: step - _unexplained(pairs, step, observed=0), target, weights, tolerance)
+
+    solution = F.lit(solved)
+    explained = F.transform("cells", lambda cell: cell["n"] * (solution[cell["country"]] + solution[cell["year"]]))
+    own_effect = (array_sum(F.col("cells.total")) - array_sum(explained)) / (F.col("n") + 1)
+    pair_effects = pairs.select(F.lit("pair").alias("factor"), "pair_id", "n", own_effect.alias("effect"))
+    shared_effects = levels.withColumn("effect", solution[F.col("slot")]).drop("slot")
+    return shared_effects.unionByName(pair_effects, allowMissingColumns=True)
 
 
 def _level(factor: str) -> Column:
@@ -44,106 +55,44 @@ def _level(factor: str) -> Column:
     return F.struct(F.lit(factor).alias("factor"), *columns)
 
 
-def _level_totals(gaps: DataFrame, *factors: str) -> DataFrame:
-    levels = gaps.select(F.explode(F.array(*map(_level, factors))).alias("level"), "pct")
-    return levels.groupBy("level").agg(F.count("*").alias("n"), F.sum("pct").alias("total"))
-
-
-def _solve_reduced(gaps: DataFrame, shared: list[Row]) -> DataFrame:
-    """Solve for the `shared` country and year levels, then derive each pair's effect from them."""
-    mean = sum(level.total for level in shared) / sum(level.n for level in shared)
-    numbered = pa.Table.from_pylist([level.asDict(recursive=True) | {"slot": n} for n, level in enumerate(shared)])
-    levels = gaps.sparkSession.createDataFrame(numbered, f"level {_LEVEL_TYPE}, n bigint, total double, slot int")
-    slotted = gaps.withColumn("pct", F.col("pct") - mean)
-    for factor in ("country", "year"):
-        slots = levels.select(f"level.{FACTORS[factor]}", F.col("slot").alias(factor))
-        slotted = slotted.join(F.broadcast(slots), FACTORS[factor])
-    pairs = _pair_loads(slotted)
-
-    system = _normal_equations(slotted, shared, mean) - _absorbed(pairs, len(shared))
-    solution = F.lit(np.linalg.solve(system[:, :-1], system[:, -1]))
-
-    explained = array_sum(F.transform("counts", lambda count: count["n"] * solution[count["slot"]]))
-    pair_effects = pairs.select(
-        F.struct(F.lit("pair"), "pair_id", F.lit(None), F.lit(None)).cast(_LEVEL_TYPE).alias("level"),
-        "n",
-        ((F.col("total") - explained) / (F.col("n") + 1)).alias("effect"),
-    )
-    return pair_effects.unionByName(levels.select("level", "n", solution[F.col("slot")].alias("effect")))
-
-
-def _pair_loads(slotted: DataFrame) -> DataFrame:
-    """Per pair: its gaps' number and `total`, and their `counts` at each shared level."""
-    return (
-        slotted.select("pair_id", F.explode(F.array("country", "year")).alias("slot"), "pct")
-        .groupBy("pair_id", "slot")
-        .agg(F.count("*").alias("n"), F.sum("pct").alias("total"))
-        .groupBy("pair_id")
-        .agg(
-            F.collect_list(F.struct("slot", "n")).alias("counts"),
-            # Every gap has been counted twice, under its country and under its year.
-            (F.sum("n") / 2).cast("bigint").alias("n"),
-            (F.sum("total") / 2).alias("total"),
-        )
-    )
-
-
-def _normal_equations(slotted: DataFrame, shared: list[Row], mean: float) -> np.ndarray:
-    """The equations of the shared levels if pairs had no effect, with the right-hand side as last column."""
-    matrix = np.diag([level.n + 1.0 for level in shared])
-    together = slotted.groupBy("country", "year").count().toArrow()
-    countries, years, counts = (column.to_numpy() for column in together.columns)
-    matrix[countries, years] = matrix[years, countries] = counts
-    return np.column_stack([matrix, [level.total - mean * level.n for level in shared]])
-
-
-def _absorbed(pairs: DataFrame, size: int) -> np.ndarray:
-    """What eliminating all pairs subtracts from those equations."""
-    per_task = pairs.mapInArrow(lambda batches: _absorbed_in_task(batches, size), "slot int, row array<double>")
-    rows = per_task.groupBy("slot").agg(Summarizer.sum(array_to_vector("row")).alias("row")).collect()
-    return np.array([row.row.toArray() for row in sorted(rows, key=lambda row: row.slot)])
-
-
-def _absorbed_in_task(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    absorbed = np.zeros((size, size + 1))
-    for batch in batches:
-        counts = batch["counts"].flatten()
-        loads = np.zeros((batch.num_rows, size + 1))
-        loads[batch["counts"].value_parent_indices(), counts.field("slot")] = counts.field("n")
-        loads[:, size] = batch["total"]
-        absorbed += (loads[:, :size] / (batch["n"].to_numpy()[:, None] + 1)).T @ loads
-    yield pa.record_batch({"slot": np.arange(size, dtype=np.int32), "row": list(absorbed)})
-
-
-def _solve_iteratively(gaps: DataFrame) -> DataFrame:
-    """Conjugate gradients, scaled by each level's own weight; only sums over all levels are collected."""
-    mean = gaps.agg(F.avg("pct")).first()[0]
-    effect, residual, direction = map(F.col, ("effect", "residual", "direction"))
-    scaled = residual / (F.col("n") + 1)
-    state = materialise(_level_totals(gaps, *FACTORS)).select(
-        "level",
-        "n",
-        F.lit(0.0).alias("effect"),
-        (F.col("total") - F.col("n") * F.lit(mean)).alias("residual"),
-        F.lit(0.0).alias("direction"),
-    )
-    last_energy = np.inf
-    while True:
-        norm, energy = state.agg(F.sqrt(F.sum(residual * residual)), F.sum(residual * scaled)).first()
-        if not norm or not norm > _RESIDUAL_NORM:
-            return state
-        state = state.withColumn("direction", scaled + energy / last_energy * direction)
-        stepped = materialise(state.join(_pushed_back(gaps, state), "level"))
-        response = F.col("total") + direction
-        length = energy / stepped.agg(F.sum(direction * response)).first()[0]
-        moved = {"effect": effect + length * direction, "residual": residual - length * response}
-        state, last_energy = stepped.withColumns(moved).drop("total"), energy
-
-
-def _pushed_back(gaps: DataFrame, state: DataFrame) -> DataFrame:
-    """Per level, the `total` over its gaps of what the current directions of all three factors predict."""
-    predicted = gaps.withColumn("pct", F.lit(0.0))
-    for column in FACTORS.values():
-        joined = predicted.join(state.select(f"level.{column}", "direction"), column)
-        predicted = joined.withColumn("pct", F.col("pct") + F.col("direction")).drop("direction")
-    return _level_totals(predicted, *FACTORS).drop("n")
+def _pair_cells(slotted: DataFrame) -> DataFrame:
+    """Per pair: its number of gaps, and their number and total in each country and year, however often repeated."""
+    cells = slotted.groupBy("pair_id", *_SHARED).agg(F.count("*").alias("n"), F.sum("pct").alias("total"))
+    listed = F.collect_list(F.struct(*_SHARED, "n", "total")).alias("cells")
+    return cells.groupBy("pair_id").agg(F.sum("n").alias("n"), listed)
+
+
+def _unexplained(pairs: DataFrame, effects: np.ndarray, observed: int) -> np.ndarray:
+    """Per country and year, the sum of the residuals that `effects` and the best pair effects for them leave.
+
+    With `observed` 0 the gaps count as zero, which leaves only the part that is linear in the effects.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(effects))
+        for batch in batches:
+            pair = batch["cells"].value_parent_indices().to_numpy()
+            country, year, n, total = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            residuals = observed * total - n * (effects[country] + effects[year])
+            residuals -= n * (np.bincount(pair, residuals) / (np.bincount(pair, n) + 1))[pair]
+            sums += np.bincount(country, residuals, len(sums)) + np.bincount(year, residuals, len(sums))
+        yield pa.record_batch({"slot": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+    result = np.zeros(len(effects))
+    for slot, total in pairs.mapInArrow(add_up, "slot bigint, part double").groupBy("slot").sum("part").collect():
+        result[slot] = total
+    return result
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, weights: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Solve `multiply(x) = target` for a positive definite system whose diagonal is near `weights`."""
+    solution, direction, residual, last_energy = np.zeros_like(target), np.zeros_like(target), target, np.inf
+    while np.linalg.norm(residual) > tolerance:
+        energy = residual @ (residual / weights)
+        direction = residual / weights + energy / last_energy * direction
+        response = multiply(direction)
+        length = energy / (direction @ response)
+        solution, residual, last_energy = solution + length * direction, residual - length * response, energy
+    return solution

@@ -44,16 +44,21 @@ def _chance_of_at_most(heads: Column, tosses: Column) -> Column:
     return F.java_method(*beta, F.lit(0.5), *shape).cast("double")
 
 
-def within_bounds(alignment: Alignment) -> DataFrame:
-    """Per pair and era, how many surveys lie below, inside and above the model's mean uncertainty bounds.
+def with_mean_bounds(alignment: Alignment) -> DataFrame:
+    """The corrected gaps with `low` and `high`, the means of the model's uncertainty bounds over the window.
 
-    A window is unbounded if any of its estimates lacks a bound or has them swapped.
+    Both are null if any of its estimates lacks a bound or has them swapped.
     """
     n_estimates = F.col("n_estimates")
     is_bounded = F.col("bounded_counts") == F.col("counts")
-    corrected = alignment.corrected(alignment.history("bounded_counts", "low_sums", "high_sums")).withColumns(
+    return alignment.corrected(alignment.history("bounded_counts", "low_sums", "high_sums")).withColumns(
         {bound: F.when(is_bounded, array_sum(F.col(f"{bound}_sums")) / n_estimates) for bound in ("low", "high")}
     )
+
+
+def within_bounds(alignment: Alignment) -> DataFrame:
+    """Per pair and era, how many surveys lie below, inside and above the model's mean uncertainty bounds."""
+    corrected = with_mean_bounds(alignment)
     is_below = F.col("low") - F.col("dhs_value") > TIE_TOLERANCE
     is_above = F.col("dhs_value") - F.col("high") > TIE_TOLERANCE
     return corrected.groupBy("pair_id", "era").agg(
@@ -69,28 +74,34 @@ def bootstrap_mean(
 ) -> DataFrame:
     """The standard error and 95% percentile interval of each pair's mean gap, by resampling its surveys.
 
-    A pair with more than `chunk_rows` surveys is dealt into random chunks, each resampled to its own size
-    in its own task. That leaves out the variance between chunks, about one part in `chunk_rows`.
-    Draws depend on the data and `seed` alone, not on partitioning or task retries.
+    A pair's gaps are dealt into chunks of about `chunk_rows`, each in its own task. For every resample, one
+    multinomial draw says how many of its picks fall into each chunk, so the result is the plain bootstrap at any
+    size. Draws depend on the data and `seed` alone, not on partitioning or task retries.
     """
     shuffler = F.xxhash64("country_iso3", "country_name", "survey_year", "dhs_value").alias("shuffler")
     gaps = materialise(corrected.where(F.isnotnull("pct")).select("pair_id", shuffler, "pct"))
-    sizes = gaps.groupBy("pair_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_surveys)
+    n, mean, shifts = F.col("n"), F.col("mean_pct"), F.col("shifts")
+    pairs = gaps.groupBy("pair_id").agg(F.count("*").alias("n"), F.min("pct").alias("least")).where(n >= min_surveys)
+    chunked = gaps.join(pairs, "pair_id").withColumn("chunk", F.pmod("shuffler", F.ceil(n / chunk_rows)))
+    listed = F.sort_array(F.collect_list(F.struct("chunk", "count"))).alias("chunks")
+    sizes = chunked.groupBy("pair_id", "chunk").count().groupBy("pair_id").agg(listed)
 
     @F.pandas_udf("array<double>")
-    def resample(values: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series([_resampled_shifts(*chunk, resamples) for chunk in zip(values, seeds)], dtype=object)
-
-    n, mean = F.col("n"), F.col("mean_pct")
-    shifts = F.col("shifts")
+    def resample(values: pd.Series, places: pd.Series, counts: pd.Series, seeds: pd.Series) -> pd.Series:
+        chunks = zip(values, places, counts, seeds)
+        return pd.Series([_resampled_shifts(*chunk, resamples) for chunk in chunks], dtype=object)
+
+    # Measured from the pair's least gap, equal gaps are exact zeros and leave no rounding noise.
+    above_least = F.transform("gaps", lambda gap: gap - F.col("least"))
+    place = F.array_position("chunks.chunk", F.col("chunk")) - 1
+    drawn = resample(above_least, place, F.col("chunks")["count"], F.xxhash64(F.lit(seed), "pair_id"))
     squares = array_sum(F.transform(shifts, lambda shift: shift * shift)) - array_sum(shifts) ** 2 / resamples
     return (
-        gaps.join(sizes, "pair_id")
-        .withColumn("chunk", F.pmod("shuffler", F.ceil(n / chunk_rows)))
-        .repartition(busy_partitions(gaps.sparkSession), "pair_id", "chunk")
-        .groupBy("pair_id", n, "chunk")
+        chunked.groupBy("pair_id", n, "least", "chunk")
         .agg(F.sort_array(F.collect_list("pct")).alias("gaps"))
-        .withColumn("shifts", array_to_vector(resample("gaps", F.xxhash64(F.lit(seed), "pair_id", "chunk"))))
+        .join(sizes, "pair_id")
+        .repartition(busy_partitions(gaps.sparkSession), "pair_id", "chunk")
+        .withColumn("shifts", array_to_vector(drawn))
         .groupBy("pair_id", n)
         .agg((F.sum(array_sum(F.col("gaps"))) / n).alias("mean_pct"), Summarizer.sum(shifts).alias("shifts"))
         .withColumn("shifts", F.sort_array(vector_to_array(shifts)))
@@ -105,10 +116,26 @@ def bootstrap_mean(
     )
 
 
-def _resampled_shifts(values: np.ndarray, seed: int, resamples: int) -> np.ndarray:
-    """By how much the sum of each resample, drawn with replacement, differs from the sum of the values."""
-    random = np.random.default_rng(abs(int(seed)))
-    centred = values - values.mean()
-    step = max(1, _DRAWS_AT_ONCE // len(values))
-    shapes = [(min(step, resamples - done), len(values)) for done in range(0, resamples, step)]
-    return np.concatenate([random.choice(centred, shape).sum(axis=1) for shape in shapes])
+def picks_in_chunk(sizes: np.ndarray, place: int, seed: int, resamples: int) -> np.ndarray:
+    """One chunk's counts in multinomial draws of all gaps over the chunks, which every chunk draws alike.
+
+    The chunks are halved again and again, with one binomial draw per halving on the way to this one.
+    """
+    first, stop, picks = 0, len(sizes), np.full(resamples, sizes.sum())
+    while stop - first > 1:
+        middle = (first + stop) // 2
+        share = sizes[first:middle].sum() / sizes[first:stop].sum()
+        lower = np.random.default_rng([seed, first, stop]).binomial(picks, share)
+        first, stop, picks = (first, middle, lower) if place < middle else (middle, stop, picks - lower)
+    return picks
+
+
+def _resampled_shifts(values: np.ndarray, place: int, sizes: np.ndarray, seed: int, resamples: int) -> np.ndarray:
+    """By how much the sum of each resample's picks from this chunk differs from the sum of its values."""
+    seed = abs(int(seed))
+    picks, random = picks_in_chunk(sizes, place, seed, resamples), np.random.default_rng([seed, place, place + 1])
+    step, sums = max(1, _DRAWS_AT_ONCE // len(values)), []
+    for counts in (picks[done : done + step] for done in range(0, resamples, step)):
+        owners = np.repeat(np.arange(len(counts)), counts)
+        sums.append(np.bincount(owners, random.choice(values, len(owners)), len(counts)))
+    return np.concatenate(sums) - values.sum()

@@ -80,6 +80,14 @@ def test_the_bootstrap_agrees_with_theory_and_with_itself(spark, chunk_rows):
     np.testing.assert_allclose(again, result, rtol=1e-12)
 
 
+def test_the_chunks_of_a_resample_share_one_multinomial_draw():
+    sizes = np.array([10, 300, 40, 150, 500])
+    picks = np.array([uncertainty.picks_in_chunk(sizes, place, seed=3, resamples=20_000) for place in range(5)])
+    assert set(picks.sum(axis=0)) == {1000}
+    np.testing.assert_allclose(picks.mean(axis=1), sizes, atol=0.5)
+    np.testing.assert_allclose(np.cov(picks), np.diag(sizes) - np.outer(sizes, sizes) / 1000, rtol=0.05, atol=2)
+
+
 def test_the_sign_test_is_exact_far_into_the_tail(spark):
     splits = [(0, 0), (1, 0), (3, 3), (26, 19), (2, 40), (5000, 5300), (10, 900), (0, 1200)]
     gaps = {pair: [1.0] * higher + [-1.0] * lower + [1e-10] for pair, (higher, lower) in enumerate(splits, 10)}
@@ -92,16 +100,14 @@ def test_the_sign_test_is_exact_far_into_the_tail(spark):
         assert p_value == pytest.approx(float(exact) if exact >= 1e-300 else 0, rel=1e-9, abs=0)
 
 
-@pytest.mark.parametrize(
-    ("dense_levels", "error"), [(effects.DENSE_LEVELS, 1e-9), (3, 1e-3)], ids=["direct", "iterative"]
-)
-def test_effects_are_the_ridge_solution(spark, dense_levels, error):
+@pytest.mark.parametrize("error", [1e-9, 1e-3])
+def test_effects_are_the_ridge_solution(spark, error):
     chance = np.random.default_rng(1)
     levels = [(int(chance.integers(4)), "AAB"[chance.integers(3)], int(chance.integers(2000, 2003))) for _ in range(80)]
     levels += [(7, "lone", 1950)] * 3
     gaps = chance.normal(3, 10, len(levels))
     listed = [dict(zip(effects.FACTORS.values(), level), pct=gap) for level, gap in zip(levels, gaps)]
-    fitted = effects.country_year_effects(frame(spark, CORRECTED, [*listed, {"pair_id": 9}]), dense_levels).collect()
+    fitted = effects.country_year_effects(frame(spark, CORRECTED, [*listed, {"pair_id": 9}]), error).collect()
 
     columns = [(effects.FACTORS[row.factor], row) for row in fitted]
     design = np.array([[gap[column] == row[column] for column, row in columns] for gap in listed], dtype=float)
