@@ -10,12 +10,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from plumbline.sources.folders import Folder
-from plumbline.sources.warehouse import Warehouse
+from plumbline.sources.warehouse import RUN_LOG, Warehouse
 
 logger = logging.getLogger(__name__)
 
-RUN_LOG = "run_log"
-
 
 @dataclass(frozen=True)
 class Outcome:

@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from plumbline.runtime import scratch_folder
 from plumbline.sources.folders import Folder
 
+RUN_LOG = "run_log"
+
 
 class MissingInputError(FileNotFoundError):
     """Something that an earlier job should have produced is not there."""
@@ -62,9 +64,12 @@ class Table:
         self.commit(frame.schema, {part: self._write(frame, partition_by)})
         return self.read()
 
-    def put(self, part: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add or replace one part, keep the others, and return what that part holds."""
-        self.commit(frame.schema, self.parts() | {part: self._write(frame, partition_by)})
+    def put(
+        self, part: str, frame: DataFrame, partition_by: Sequence[str] = (), instead_of: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add or replace one part, keep all others but those in `instead_of`, and return what that part holds."""
+        kept = {name: folder for name, folder in self.parts().items() if name not in instead_of}
+        self.commit(frame.schema, kept | {part: self._write(frame, partition_by)})
         return self.read([part])
 
     def replace_partitions(self, frame: DataFrame, column: str, values: Iterable[object]) -> None:

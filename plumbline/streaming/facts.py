@@ -1,118 +1,104 @@
 """Streams over staged rows and over the facts that `harmonise` makes of them, which works on streams too."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import percent_gap
 from plumbline.operators import quality, revisions
 from plumbline.operators.align import OCCASION, WINDOW_YEARS, is_observation
 from plumbline.schemas import FACT_KEY
-from plumbline.streaming.job import MergingJob
-from plumbline.streaming.sinks import BUCKETS, BucketedTable, Ledger
+from plumbline.streaming.job import LayeringJob, MergingJob
+from plumbline.streaming.sinks import LayeredTable
 
-_PAIR_YEAR = ["pair_id", "country_iso3", "year"]
+_RUN_KEY = [*FACT_KEY, "run_date"]
 _COUNTED_CHECKS = {
     "null_years": quality.HAS_YEAR,
     "bad_years": quality.YEAR_RANGE,
     "bad_percents": quality.PERCENT_RANGE,
 }
+_FAILURES = ["duplicate_keys", *_COUNTED_CHECKS]
 
 
 @dataclass(frozen=True)
-class NewValues(MergingJob):
+class NewValues(LayeringJob):
     """Pass on each staged WHO figure once, although every run sends the whole history again.
 
-    A figure must be remembered for ever, and the output already holds them all. So batches are compared with
-    the output itself, not with a second copy in a state store.
+    The figures already sent are keys in Spark's state store, so a batch looks up only its own.
     """
 
     name = "new_values"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("ingested_at", "run_date")
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        output = Ledger(self.warehouse.table(self.name), batch_id)
-        sent = output.earlier(like=batch, on=["indicator"])
-        both = batch.withColumn("is_new", F.lit(True)).unionByName(sent.withColumn("is_new", F.lit(False)))
-        figures = both.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
-        output.record(figures.where("is_new").drop("is_new"))
-
-    def result(self) -> DataFrame:
-        return self.warehouse.table(self.name).read()
+        # The store compares keys bit by bit, so the two zeros and all NaNs get one spelling each.
+        doubles = [name for name, kind in stream.dtypes if kind == "double"]
+        numbers = {name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan)) for name in doubles}
+        return stream.drop("ingested_at", "run_date").withColumns(numbers).dropDuplicates()
 
 
 @dataclass(frozen=True)
-class FactUpsert(MergingJob):
+class FactUpsert(LayeringJob):
     """Keep each fact key's current value. The newest run wins, so a late row of an older run changes nothing."""
 
     name = "current_facts"
-    buckets: int = BUCKETS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_observation()).select(*FACT_KEY, "value", "run_date")
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._facts().upsert(batch, revisions.current_values)
-
-    def result(self) -> DataFrame:
-        return self._facts().read()
-
-    def _facts(self) -> BucketedTable:
-        return BucketedTable(self.warehouse.table(self.name), ["indicator"], self.buckets)
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return revisions.current_values(rows)
 
 
 @dataclass(frozen=True)
-class WindowGaps(MergingJob):
+class WindowGaps(LayeringJob):
     """Keep the corrected gaps current as surveys, estimates and revisions arrive.
 
-    The table has one row per pair, country and year, with both publishers' current values and the window
-    mean that ends there. All of a pair lies in one bucket, so a batch updates values and windows in one
-    commit, including every window that holds a revised estimate.
+    Spark's state store holds, for each window, the current survey and the current estimate of each of its years.
+    An estimate goes to every window that holds it, and a batch stores only the gaps of the windows it touched.
     """
 
     name = "window_gaps"
     pairs: DataFrame
     window_years: int = WINDOW_YEARS
-    buckets: int = BUCKETS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         named = self.pairs.withColumnsRenamed({"dhs_indicator": "DHS", "who_indicator": "WHO"})
         sides = named.unpivot("pair_id", ["DHS", "WHO"], "source", "indicator")
-        figure, is_survey = F.struct("run_date", "value"), F.col("source") == "DHS"
-        figures = F.when(is_survey, figure).alias("survey"), F.when(~is_survey, figure).alias("estimate")
-        return stream.where(is_observation()).join(sides, ["source", "indicator"]).select(*_PAIR_YEAR, *figures)
+        ages, is_survey, age = list(range(self.window_years)), F.col("source") == "DHS", F.col("age")
+
+        def current(condition: Column) -> Column:
+            return F.max(F.when(condition, F.struct("run_date", "value")))["value"]
+
+        total = sum(current(~is_survey & (age == years)) for years in reversed(ages))
+        return (
+            stream.where(is_observation())
+            .join(sides, ["source", "indicator"])
+            .withColumn("age", F.explode(F.when(is_survey, F.lit([0])).otherwise(F.lit(ages))))
+            .withColumn("survey_year", F.try_add("year", age))
+            .groupBy(*OCCASION)
+            .agg(current(is_survey).alias("dhs_value"), (total / self.window_years).alias("who_window"))
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._years().upsert(batch, self._resolve)
-
-    def result(self) -> DataFrame:
-        survey, window = F.col("survey.value"), F.col("who_window")
-        gaps = self._years().read().where(survey.isNotNull() & window.isNotNull())
-        return gaps.withColumnRenamed("year", "survey_year").select(
-            *OCCASION, survey.alias("dhs_value"), window, percent_gap(survey, window).alias("pct")
-        )
+        self.layers().add(batch.dropna().withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        # There is one row per year here, so a range frame gives the windows that `align` would.
-        trailing = Window.partitionBy("pair_id", "country_iso3").orderBy(F.col("year").cast("bigint"))
-        trailing = trailing.rangeBetween(1 - self.window_years, 0)
-        is_complete = F.count("estimate.value").over(trailing) == self.window_years
-        current = rows.groupBy(*_PAIR_YEAR).agg(F.max("survey").alias("survey"), F.max("estimate").alias("estimate"))
-        return current.withColumn("who_window", F.when(is_complete, F.avg("estimate.value").over(trailing)))
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*OCCASION).agg(F.max(F.struct("batch_id", "dhs_value", "who_window")).alias("newest"))
+        return newest.select(*OCCASION, "newest.dhs_value", "newest.who_window", "newest.batch_id")
 
-    def _years(self) -> BucketedTable:
-        return BucketedTable(self.warehouse.table(self.name), ["pair_id"], self.buckets)
+    def result(self) -> DataFrame:
+        gaps = self.layers().read().drop("batch_id")
+        return gaps.withColumn("pct", percent_gap(F.col("dhs_value"), F.col("who_window")))
 
 
 @dataclass(frozen=True)
 class QualityMonitor(MergingJob):
     """Keep each run's check counts up to date while its facts arrive.
 
-    A ledger keeps every batch's count per key, to find keys repeated across batches. Each batch adds its
-    increments to the report, which is stored under the batch's number so that none is added twice.
+    A ledger, partitioned by run, keeps the counts per key, to find keys repeated across batches. Each batch adds
+    its increments to the report, which is stored under the batch's number so that none is added twice.
     """
 
     name = "quality_monitor"
@@ -121,36 +107,43 @@ class QualityMonitor(MergingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         flagged = quality.flag_failures(stream, self.indicators, list(_COUNTED_CHECKS.values()))
         counts = [F.col(check.reason).cast("bigint").alias(name) for name, check in _COUNTED_CHECKS.items()]
-        return flagged.select("run_date", *FACT_KEY, F.lit(1).alias("n_facts"), *counts)
+        return flagged.select(*_RUN_KEY, F.lit(1).alias("n_facts"), *counts)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         report = self.warehouse.table(self.name)
         if str(batch_id) in report.parts():
             return
-        counts = self._record_keys(batch, batch_id)
+        counts = self._ledger().add(self.increments(batch, batch_id), batch_id)
         if report.exists():
             counts = counts.unionByName(report.read(), allowMissingColumns=True)
-        failures = ["duplicate_keys", *_COUNTED_CHECKS]
-        totals = counts.groupBy("run_date", "source").agg(*_sums("n_facts", *failures))
-        report.replace(totals.withColumn("passed", F.greatest(*failures) == 0), part=str(batch_id))
+        totals = counts.groupBy("run_date", "source").agg(*_sums("n_facts", *_FAILURES))
+        report.replace(totals.withColumn("passed", F.greatest(*_FAILURES) == 0), part=str(batch_id))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.name).read()
 
-    def _record_keys(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's counts per key. `duplicate_keys` is 1 in the batch that first repeats the key."""
-        key = [*FACT_KEY, "run_date"]
-        ledger = Ledger(self.warehouse.table(f"{self.name}_keys"), batch_id)
-        earlier = ledger.earlier(like=batch, on=["run_date", "indicator"]).selectExpr(*key, "n_facts AS n_earlier")
+    def increments(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's counts per key. `duplicate_keys` is 1 in the batch that first repeats the key."""
         n_earlier, n_facts = F.col("n_earlier"), F.col("n_facts")
-        return ledger.record(
-            batch.unionByName(earlier, allowMissingColumns=True)
-            .groupBy(*key)
+        counts = batch.withColumn("n_earlier", F.lit(0))
+        if (earlier := self._ledger().before(batch_id)) is not None:
+            runs = [row.run_date for row in batch.select("run_date").distinct().collect()]
+            same_runs = earlier.where(F.col("run_date").isin(runs)).selectExpr(*_RUN_KEY, "n_facts AS n_earlier")
+            counts = counts.unionByName(same_runs, allowMissingColumns=True)
+        return (
+            counts.groupBy(*_RUN_KEY)
             .agg(*_sums("n_earlier", "n_facts", *_COUNTED_CHECKS))
             .where(n_facts > 0)
             .withColumn("duplicate_keys", ((n_earlier < 2) & (n_earlier + n_facts >= 2)).cast("bigint"))
+            .select(*_RUN_KEY, "n_facts", *_FAILURES)
         )
 
+    def _ledger(self) -> LayeredTable:
+        def add_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy(*_RUN_KEY).agg(*_sums("n_facts", *_FAILURES))
+
+        return LayeredTable(self.warehouse.table(f"{self.name}_keys"), add_up, partition_by=["run_date"])
+
 
 def _sums(*columns: str) -> list[Column]:
     return [F.zeroifnull(F.sum(column)).alias(column) for column in columns]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumbline.sources.warehouse import Warehouse
+from plumbline.streaming.sinks import LayeredTable
 
 # State that is never evicted must be able to outgrow the heap. A session's own choices take precedence.
 STATE_SETTINGS = {
@@ -76,4 +77,22 @@ class MergingJob(StreamJob):
         return stream
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.foreachBatch(self.merge)
+        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.merge)
+
+
+@dataclass(frozen=True)
+class LayeringJob(MergingJob):
+    """A job whose result is one `LayeredTable`: a batch writes only its own rows."""
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """Reduce the rows of one batch or of several to those that stand."""
+        return rows
+
+    def layers(self) -> LayeredTable:
+        return LayeredTable(self.warehouse.table(self.name), self.resolve)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.layers().add(self.resolve(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.layers().read()

@@ -8,10 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline import schemas
 from plumbline.operators import staging
-from plumbline.runtime import materialise
 from plumbline.sources import responses, snapshots
-from plumbline.streaming.job import MergingJob, StreamJob
-from plumbline.streaming.sinks import BUCKETS, BucketedTable
+from plumbline.streaming.job import LayeringJob, StreamJob
 
 
 @dataclass(frozen=True)
@@ -86,7 +84,7 @@ class FetchHealth(StreamJob):
 
 
 @dataclass(frozen=True)
-class PageAssembly(MergingJob):
+class PageAssembly(LayeringJob):
     """Track paged DHS fetches whose pages arrive in any order, and tell when each is complete.
 
     The best answer so far to each page is stored, without its body. The result follows from these by the
@@ -94,16 +92,15 @@ class PageAssembly(MergingJob):
     """
 
     name = "page_answers"
-    buckets: int = BUCKETS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return responses.describe_responses(stream.where(F.col("source") == "dhs"))
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._answers().upsert(materialise(batch), responses.first_answers)
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return responses.first_answers(rows)
 
     def result(self) -> DataFrame:
-        fetches = responses.summarise_fetches(self._answers().read())
+        fetches = responses.summarise_fetches(self.layers().read())
         return fetches.select(
             "run_started_at",
             "indicator_code",
@@ -112,6 +109,3 @@ class PageAssembly(MergingJob):
             F.when(~F.col("succeeded"), F.col("end_page")).alias("waiting_for"),
             F.when(F.col("succeeded"), F.col("last_received_at")).alias("completed_at"),
         )
-
-    def _answers(self) -> BucketedTable:
-        return BucketedTable(self.warehouse.table(self.name), ["run_started_at"], self.buckets)

@@ -1,75 +1,52 @@
-"""Two ways to add a batch to a warehouse table without rewriting all of it, both safe to repeat."""
+"""A warehouse table that a stream adds to at the cost of each batch, not of the table."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from plumbline.runtime import broadcast_if_small
+from plumbline.sources.folders import Folder
 from plumbline.sources.warehouse import Table
 
-BUCKETS = 8
+MAX_LAYERS = 8
 
 
 @dataclass(frozen=True)
-class BucketedTable:
-    """A table cut into hash buckets of some columns, so that an upsert rewrites only the buckets it touches.
+class LayeredTable:
+    """Every batch is appended as a layer, and `resolve` makes the table's rows out of the rows of all layers.
 
-    Choose `buckets` so that one is a comfortable amount to rewrite. It is fixed for the table's life.
+    When there are `max_layers`, the newest are resolved into one. An older layer joins in only if the newer ones
+    together have reached its size, so a row is rewritten about once each time the table doubles. That requires
+    `resolve` to give the same result when some of its input has been through it before.
     """
 
     table: Table
-    bucket_by: Sequence[str]
-    buckets: int = BUCKETS
-
-    @property
-    def _column(self) -> str:
-        return f"bucket_of_{self.buckets}"
+    resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    partition_by: Sequence[str] = ()
+    max_layers: int = MAX_LAYERS
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(self._column)
-
-    def upsert(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the touched buckets by `resolve` of their rows and the changes together.
-
-        `changes` is read twice. Replaying a batch is harmless if `resolve` ignores repeated rows.
-        """
-        touched = self._touched(changes)
-        if self.table.exists():
-            if self._column not in self.table.schema().names:
-                raise ValueError(f"Table {self.table.name} was not created with {self.buckets} buckets.")
-            if not touched:
-                return
-            changes = changes.unionByName(self.table.read(touched).select(*changes.columns))
-        merged = self._with_bucket(resolve(changes)).hint("rebalance", self._column)
-        self.table.replace_partitions(merged, self._column, touched)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._column, F.pmod(F.xxhash64(*self.bucket_by), self.buckets))
-
-    def _touched(self, rows: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in self._with_bucket(rows).select(self._column).distinct().collect()]
-
-
-@dataclass(frozen=True)
-class Ledger:
-    """An append-only table with one part per batch, as one batch sees it."""
-
-    table: Table
-    batch_id: int
-
-    def earlier(self, like: DataFrame, on: list[str]) -> DataFrame:
-        """What other batches recorded, as far as it agrees with some row of `like` in the columns `on`.
-
-        Use only the columns that `like` has too: before the first record, the result is an empty `like`.
-        """
-        others = set(self.table.parts()) - {str(self.batch_id)}
-        if not others:
-            return like.limit(0)
-        return self.table.read(others).join(broadcast_if_small(like.select(*on).distinct()), on, "left_semi")
-
-    def record(self, rows: DataFrame) -> DataFrame:
-        """Store this batch's rows, unless an earlier attempt at it has, and return them as stored."""
-        part = str(self.batch_id)
-        return self.table.read([part]) if part in self.table.parts() else self.table.put(part, rows)
+        return self.resolve(self.table.read())
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The unresolved rows of all other batches, or None if there were none."""
+        layers = self._layers_before(batch_id)
+        return self.table.read(layers) if layers else None
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, in place of an earlier attempt at it, and return them as stored."""
+        layers = self._layers_before(batch_id)
+        if len(layers) >= self.max_layers:
+            self._merge_newest(layers)
+        return self.table.put(str(batch_id), rows, self.partition_by)
+
+    def _layers_before(self, batch_id: int) -> list[str]:
+        """Newest first. A layer is named after the last batch in it."""
+        return sorted(set(self.table.parts()) - {str(batch_id)}, key=int, reverse=True)
+
+    def _merge_newest(self, layers: list[str]) -> None:
+        folders = self.table.parts()
+        sizes = [Folder(self.table.spark, folders[layer]).size() for layer in layers]
+        count = max([2, *(place + 1 for place, size in enumerate(sizes) if size <= sum(sizes[:place]))])
+        merged = self.resolve(self.table.read(layers[:count])).hint("rebalance", *self.partition_by)
+        self.table.put(layers[0], merged, self.partition_by, instead_of=layers[:count])

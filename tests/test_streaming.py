@@ -1,6 +1,7 @@
 """The streams give the same result when rows come in any order and the job is stopped and restarted."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plumbline.queries import streams
+from plumbline.schemas import FACTS
 from plumbline.sources import snapshots
 from plumbline.sources.inputs import Inputs
 from plumbline.streaming import facts, feeds, raw
-from plumbline.streaming.sinks import BucketedTable
+from plumbline.streaming.sinks import MAX_LAYERS, LayeredTable
 from tests import awkward, build
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, plan_of, rows, run_sql
 from tests.faults import stopping_after_commit, stopping_before_commit
 
 CATALOGUE = ("countries", "indicators", "series_pairs")
@@ -24,21 +26,21 @@ class Arrivals:
 
     def __init__(self, spark, folder):
         self.inputs = Inputs(spark, str(folder))
-        self.tables = {name: random.Random(3).sample(rows, len(rows)) for name, rows in awkward.tables().items()}
+        self.tables = {name: random.Random(3).sample(own, len(own)) for name, own in awkward.tables().items()}
         for name in CATALOGUE:
-            self._write(name, self.tables.pop(name), "all")
+            self.write(name, self.tables.pop(name), "all")
 
     def deliver(self, third):
-        for name, rows in self.tables.items():
-            self._write(name, rows[third::3], third)
+        for name, listed in self.tables.items():
+            self.write(name, listed[third::3], third)
 
     def stream(self, name):
         return feeds.fact_stream(self.inputs) if name == "facts" else feeds.watch(self.inputs, name)
 
-    def _write(self, name, rows, label):
+    def write(self, name, listed, label):
         folder = Path(self.inputs.path(name))
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(build.arrow_table(name, rows), folder / f"{label}.parquet")
+        pq.write_table(build.arrow_table(name, listed), folder / f"{label}.parquet")
 
 
 @pytest.fixture
@@ -54,6 +56,7 @@ def arrivals(spark, tmp_path):
         (facts.NewValues, [], "who_rows", stopping_after_commit, "STREAM_NEW_VALUES_SQL"),
         (facts.FactUpsert, [], "facts", stopping_after_commit, "STREAM_FACT_UPSERT_SQL"),
         (facts.WindowGaps, ["series_pairs"], "facts", stopping_before_commit, "STREAM_WINDOW_GAPS_SQL"),
+        (facts.WindowGaps, ["series_pairs"], "facts", stopping_after_commit, "STREAM_WINDOW_GAPS_SQL"),
         (facts.QualityMonitor, ["indicators"], "facts", stopping_before_commit, "STREAM_QUALITY_MONITOR_SQL"),
         (facts.QualityMonitor, ["indicators"], "facts", stopping_after_commit, "STREAM_QUALITY_MONITOR_SQL"),
     ],
@@ -93,11 +96,52 @@ def test_a_replay_brings_every_row_in_several_batches(awkward_inputs, tmp_path):
     assert len(sizes) == feeds.REPLAY_BATCHES and sum(sizes) == awkward_inputs.who_rows.count()
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
+def facts_of(spark, listed):
+    return build.frame(spark, f"run_date string, {FACTS}", listed)
+
+
+def stored_rows(warehouse, name):
+    """How many rows have ever been written to a table."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.path(name)).rglob("*.parquet"))
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, warehouse):
+    job = facts.FactUpsert(warehouse)
+    for batch_id, count in enumerate([3000, 30]):
+        listed = [build.estimate("AAA", 2000, batch_id, indicator=str(n), run_date=str(batch_id)) for n in range(count)]
+        job.merge(job.prepare(facts_of(spark, listed)), batch_id)
+    assert stored_rows(warehouse, job.name) == 3030
+    assert rows(job.result().groupBy("value").count()) == [(0, 2970), (1, 30)]
+
+
+def test_a_revised_estimate_rewrites_only_the_gaps_whose_window_holds_it(arrivals, warehouse):
+    job = facts.WindowGaps(warehouse, arrivals.inputs.series_pairs)
+    arrivals.write("who_rows", [build.who_row(year=year) for year in range(1990, 2020)], "first")
+    arrivals.write("dhs_rows", [build.dhs_row(year=year) for year in (2000, 2004, 2010, 2015)], "first")
+    job.catch_up(arrivals.stream("facts"))
+    arrivals.write("who_rows", [build.who_row(year=2000, value=150.0, run_date="2025-02-01")], "revision")
+    gaps = rows(job.catch_up(arrivals.stream("facts")), "survey_year", "who_window")
+    assert gaps == [(2000, 110), (2004, 110), (2010, 100), (2015, 100)] and stored_rows(warehouse, job.name) == 4 + 2
+
+
+def test_layers_stay_few_and_a_large_one_is_not_rewritten_for_small_batches(spark, warehouse):
     table = warehouse.table("numbers")
-    BucketedTable(table, ["id"]).upsert(spark.range(100), lambda rows: rows.distinct())
-    before = table.parts()
-    BucketedTable(table, ["id"]).upsert(spark.range(100, 101), lambda rows: rows.distinct())
-    assert len(table.parts().items() - before.items()) == 1 and table.read().count() == 101
-    with pytest.raises(ValueError, match="buckets"):
-        BucketedTable(table, ["id"], buckets=3).upsert(spark.range(1), lambda rows: rows)
+    layers = LayeredTable(table, lambda numbers: numbers.distinct())
+    layers.add(spark.range(100_000), 0)
+    for batch_id in range(1, 3 * MAX_LAYERS):
+        layers.add(spark.range(-batch_id, 1, numPartitions=1), batch_id)
+        assert len(table.parts()) <= MAX_LAYERS
+    assert layers.read().count() == 100_000 + 3 * MAX_LAYERS - 1 and stored_rows(warehouse, "numbers") < 101_000
+
+
+def test_the_quality_ledger_is_read_only_for_the_batchs_runs_and_survives_merging(spark, warehouse):
+    job = facts.QualityMonitor(warehouse, build.catalogue(spark)[1])
+
+    def batch(run):
+        return job.prepare(facts_of(spark, [build.estimate("AAA", 2000, 1.0, run_date=run)]))
+
+    for batch_id in range(MAX_LAYERS + 2):
+        job.merge(batch(f"run{batch_id % 9}"), batch_id)
+    assert rows(job.result().where("NOT passed"), "run_date", "n_facts", "duplicate_keys") == [("run0", 2, 1)]
+    assert len(warehouse.table(f"{job.name}_keys").parts()) < MAX_LAYERS
+    assert re.search(r"PartitionFilters: .*run_date#\d+ = run1", plan_of(job.increments(batch("run1"), 99)))
