@@ -37,3 +37,10 @@ def sorted_quantile(values: Column, share: float) -> Column:
     place = (F.array_size(values) - 1) * share
     below, above = F.get(values, F.floor(place).cast("int")), F.get(values, F.ceil(place).cast("int"))
     return below + (above - below) * (place - F.floor(place))
+
+
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that changes when a row is added, removed or altered, but not with the order of the rows."""
+    # Spark's hash skips nulls, so their places are hashed too.
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")
+    return F.concat_ws(":", F.count("*"), F.sum(hashes))

@@ -2,12 +2,21 @@
 
 Values are held as VARIANT, which remembers each token's JSON type. That matters: the number 2003.7 is
 the year 2003, while the text "2003.7" is no year at all.
+
+Parsing stays in the JVM, except for the few texts that Spark's parser refuses. It has limits on the size of a
+document, a string, a name and a number, so those texts get a second opinion from Python, which cuts the valid
+ones into parts that Spark accepts.
 """
 
 import math
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from plumbline.functions import json_text
 
 # Array types for a declared schema: elements kept whole, or skipped when only their number matters.
 ELEMENTS = "array<variant>"
@@ -27,51 +36,68 @@ _END_MARK = "plumbline: end of document"
 _NUMERIC_TEXT = r"(?i)\A\s*+[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity)\s*+\z"
 _NAN_TEXT = r"(?i)\A\s*+[+-]?nan\s*+\z"
 
+# A value that Python has cut up: an object as its members, a string as its text, and anything else as its token.
+_LEAF = pa.struct({"token": pa.string(), "text": pa.string()})
+_PART = pa.struct({"leaf": _LEAF, "members": pa.map_(pa.string(), _LEAF)})
+
 
 def evaluate_once(expression: Column) -> Column:
     """Wrap a costly expression in a one-row generator, so that pushed-down filters cannot repeat it."""
     return F.explode(F.array(expression))
 
 
-def parse_json(frame: DataFrame, text: str, schema: str, name: str) -> DataFrame:
-    """Add column `name`: the text read with a declared schema, or null unless it is exactly one JSON value.
+def parse_object(
+    frame: DataFrame, text: str, name: str, values: Sequence[str], arrays: Sequence[str], elements: str = ELEMENTS
+) -> DataFrame:
+    """Add the struct `name`, which is null unless the text is exactly one JSON object.
 
-    A part of the wrong shape becomes null without spoiling the rest. When an object repeats a field the
-    last one wins; Spark offers that only as a session setting, which this function turns on.
+    It has the fields `values` as VARIANT, and the fields `arrays` as `elements`; one that is no array becomes null
+    without spoiling the rest. When an object repeats a field the last one wins.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value, so it is made to read on to a mark.
-    marked = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]')))
+    types = {**dict.fromkeys(values, "variant"), **dict.fromkeys(arrays, elements)}
+    schema = "struct<{}>".format(", ".join(f"`{key}`: {kind}" for key, kind in types.items()))
+    parts = pa.struct({**dict.fromkeys(values, _PART), **dict.fromkeys(arrays, pa.list_(_PART))})
 
-    def read(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", schema))
+    def cut_up(token: str) -> dict | None:
+        if token[0] != "{":
+            return None
+        found = json_text.members(token)
+        listed = {key: items for key in arrays if (items := json_text.elements(found.get(key))) is not None}
+        read = _part if elements == ELEMENTS else lambda _: None
+        wanted = {key: list(map(read, items)) for key, items in listed.items()}
+        return wanted | {key: _part(found[key]) for key in values if key in found}
+
+    def put_together(cut: Column) -> Column:
+        element = _variant if elements == ELEMENTS else lambda _: F.struct()
+        lists = [F.transform(cut[key], element).alias(key) for key in arrays]
+        return F.struct(*(_variant(cut[key]).alias(key) for key in values), *lists)
 
-    return frame.withColumn(name, F.explode(F.transform(F.array(marked), read)))
+    return _parse(frame, text, name, schema, _second_opinion(cut_up, parts), put_together)
 
 
-def element_texts(text: str, field: str) -> Column:
-    """The elements of a document's top-level array as text, for `explode_elements`."""
-    return F.from_json(text, f"`{field}` array<string>")[field]
+def parse_value(frame: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the VARIANT `name`, which is null unless the text is exactly one JSON value."""
+    return _parse(frame, text, name, "variant", _second_opinion(_part, _PART), _variant)
 
 
-def explode_elements(frame: DataFrame, elements: Column, texts: Column | None = None) -> DataFrame:
-    """One row per array element: `row_pos` from 1, the VARIANT `row` and, given `texts`, `row_json`.
+def element_texts(text: Column | str, array: Column) -> Column:
+    """The elements of a valid JSON object's field `array`, each exactly as it was sent.
 
-    Cutting an object's text out of the document keeps its field order and is several times faster than
-    printing the VARIANT. It drops the quotes of a bare string, though, so other elements are printed.
+    Spark's own functions would reprint numbers through doubles, which loses digits.
     """
-    if texts is None:
-        rows = frame.select("*", F.posexplode(elements).alias("row_pos", "row"))
-    else:
-        both = F.arrays_zip(elements, texts).cast("array<struct<value: variant, text: string>>")
-        value, text = F.col("element.value"), F.col("element.text")
-        rows = (
-            frame.select("*", F.posexplode(both).alias("row_pos", "element"))
-            .withColumns({"row": value, "row_json": F.when(is_object(value), text).otherwise(F.to_json(value))})
-            .drop("element")
-        )
-    return rows.withColumn("row_pos", F.col("row_pos") + 1)
+
+    @F.arrow_udf("array<string>")
+    def cut_out(texts: pa.Array, fields: pa.Array) -> pa.Array:
+        documents = (text.as_py() for text in texts)
+        found = (text and json_text.array_in(text, name) for text, name in zip(documents, fields.to_pylist()))
+        return pa.array(found, pa.list_(pa.string()), size=len(texts))
+
+    return cut_out(text, array)
+
+
+def explode_elements(frame: DataFrame, elements: Column, name: str = "row") -> DataFrame:
+    """One row per array element, as the column `name`, with its `row_pos` from 1."""
+    return frame.select("*", F.posexplode(elements).alias("row_pos", name)).withColumn("row_pos", F.col("row_pos") + 1)
 
 
 def field(value: Column | str, name: str, data_type: str = "variant") -> Column:
@@ -116,3 +142,56 @@ def lenient_double(text: Column, value: Column) -> Column:
         .when(text.rlike(_NAN_TEXT), math.nan)
         .when(text.isin("true", "false"), value.try_cast("double"))
     )
+
+
+def _parse(
+    frame: DataFrame,
+    text: str,
+    name: str,
+    schema: str,
+    second_opinion: Callable[[Column], Column],
+    put_together: Callable[[Column], Column],
+) -> DataFrame:
+    # Spark's parser ignores whatever follows the first value, so it is made to read on to a mark.
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]')))
+
+    def read(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", schema))
+
+    def settle(cut: Column) -> Column:
+        return F.when(cut.isNull(), F.col(name)).otherwise(put_together(cut))
+
+    tried = frame.withColumn(name, F.explode(F.transform(F.array(marked), read)))
+    refused = F.when(F.isnull(name), F.make_valid_utf8(text))
+    return tried.withColumn(name, F.explode(F.transform(F.array(second_opinion(refused)), settle)))
+
+
+def _second_opinion(cut_up: Callable[[str], dict | None], parts: pa.DataType) -> Callable[[Column], Column]:
+    @F.arrow_udf(from_arrow_type(parts))
+    def second_opinion(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), parts)
+        tokens = (text and json_text.only_value(text) for text in texts.to_pylist())
+        return pa.array([cut_up(token) if token else None for token in tokens], parts)
+
+    return second_opinion
+
+
+def _part(token: str) -> dict:
+    def leaf(value: str) -> dict:
+        return {"text": json_text.decoded(value)} if value[0] == '"' else {"token": value}
+
+    if token[0] != "{":
+        return {"leaf": leaf(token)}
+    return {"members": [(name, leaf(value)) for name, value in json_text.members(token).items()]}
+
+
+def _variant(part: Column) -> Column:
+    """A `_PART` as a VARIANT. A token that is still beyond Spark's limits becomes its own text."""
+
+    def of_leaf(leaf: Column) -> Column:
+        return F.coalesce(F.try_parse_json(leaf["token"]), F.coalesce(leaf["text"], leaf["token"]).cast("variant"))
+
+    members = F.to_variant_object(F.transform_values(part["members"], lambda _, leaf: of_leaf(leaf)))
+    return F.coalesce(members, of_leaf(part["leaf"]))

@@ -73,7 +73,7 @@ def read_publisher(log: DataFrame, countries: DataFrame, source: str, warehouse:
         logger.warning("%d fetches met an empty page before the last; table %s lists them", counts["ended_early"], name)
     problems = [f"{counts['unanswered']} fetches failed; table {name} lists them"] if "unanswered" in counts else []
 
-    rows = responses.fetched_rows(log, answers, fetches.where("succeeded"))
+    rows = responses.with_parsed_rows(responses.fetched_rows(log, answers, fetches.where("succeeded")))
     rows = responses.keep_catalogued_countries(rows, countries, source)
     columns = ["run_started_at", "indicator_code", "page", "row_pos", "row_id", responses.COUNTRY_COLUMN[source]]
     return finish(warehouse, f"read_{source}", rows.select(*columns, "row_json"), problems)

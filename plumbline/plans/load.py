@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from plumbline.operators.staging import stage
 from plumbline.plans.outcome import Outcome, finish
 from plumbline.runtime import run_together
-from plumbline.sources.snapshots import FileSnapshots, Snapshots, read_folder
+from plumbline.sources.raw_folder import FolderSnapshots
+from plumbline.sources.snapshots import Snapshots
 from plumbline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -16,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 def load_folder(raw_folder: str, warehouse: Warehouse) -> Outcome:
     """`load` from a folder of envelope files."""
-    return load(FileSnapshots(read_folder(warehouse.spark, raw_folder, latest_only=True)), warehouse)
+    return load(FolderSnapshots(warehouse.spark, raw_folder, latest_only=True), warehouse)
 
 
 def load(snapshots: Snapshots, warehouse: Warehouse, run_date: str | None = None) -> Outcome:

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Enough to keep a sketch per country code in memory; beyond this many groups Spark sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Without it, a document that repeats a field is parsed a second time, in Python.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

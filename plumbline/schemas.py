@@ -31,6 +31,10 @@ FACTS = (
     "value double, value_low double, value_high double, recall_period string, ingested_at string"
 )
 
+SAMPLING_ERRORS = (
+    "indicator string, survey_id string, characteristic string, recall_period string, std_error double, sample_size int"
+)
+
 FLAT_ROWS = (
     "source string, indicator string, country string, year int, breakdown string, "
     "value double, low double, high double"
@@ -45,7 +49,9 @@ INPUT_TABLES = {
     "who_rows": WHO_ROWS,
     "dhs_rows": DHS_ROWS,
     "stored_facts": FACTS,
+    "sampling_errors": SAMPLING_ERRORS,
 }
+CATALOGUE_TABLES = ("countries", "indicators", "series_pairs")
 
 FACT_COLUMNS = [field.split()[0] for field in FACTS.split(",")]
 FACT_KEY = ["country_iso3", "year", "indicator", "source"]

@@ -26,11 +26,17 @@ def extract_order() -> list[Column]:
     return [*related, F.col("file_path"), F.col("row_pos")]
 
 
-def write_extract(flat_rows: DataFrame, table: Table, rows_per_file: int = ROWS_PER_FILE) -> str:
-    """Replace the extract with the sorted rows, and return the folder that now holds it."""
+def write_extract(
+    flat_rows: DataFrame, table: Table, rows_per_file: int = ROWS_PER_FILE, byte_order_mark: bool = False
+) -> str:
+    """Replace the extract with the sorted rows, and return the folder that now holds it.
+
+    With `byte_order_mark` each file starts with one, which is how spreadsheet programs recognise UTF-8.
+    """
     ordered = flat_rows.orderBy(*extract_order()).select(*FLAT_COLUMNS)
+    headed = ordered.withColumnRenamed(FLAT_COLUMNS[0], f"\ufeff{FLAT_COLUMNS[0]}") if byte_order_mark else ordered
     folder = table.new_folder()
-    ordered.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(folder)
+    headed.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(folder)
     table.commit(ordered.schema, {"csv": folder})
     return folder
 

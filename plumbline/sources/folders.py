@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -57,3 +58,11 @@ class Folder:
 
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a `Folder.uri`, for Python code on an executor: a shared mount, HDFS, S3 or GCS."""
+    # Hadoop writes local addresses without escaping them, so they must not be parsed as URIs.
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(f"s3{uri.removeprefix('s3a')}" if uri.startswith("s3a:") else uri)

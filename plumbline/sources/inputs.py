@@ -1,12 +1,15 @@
-"""The input tables: one `<name>.parquet` file or folder each, read with its declared schema."""
+"""The tables that queries read, with their declared schemas: from a folder of archives, or from a warehouse."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline import schemas
+from plumbline.operators.staging import stage
 from plumbline.sources.folders import Folder
-from plumbline.sources.warehouse import MissingInputError
+from plumbline.sources.landing import LandedSnapshots
+from plumbline.sources.snapshots import FileSnapshots, Snapshots
+from plumbline.sources.warehouse import RUN_LOG, MissingInputError, Warehouse
 
 # By default Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -14,7 +17,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Inputs:
-    """The catalogue and the archived pipeline stages kept in one folder."""
+    """The catalogue and the archived pipeline stages kept in one folder, as one `<name>.parquet` each."""
 
     spark: SparkSession
     folder: str
@@ -22,8 +25,11 @@ class Inputs:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.path(name)).exists()
+
     def read(self, name: str) -> DataFrame:
-        if not Folder(self.spark, self.path(name)).exists():
+        if not self.has(name):
             raise MissingInputError(f"Input table {name} is missing: there is no {self.path(name)}.")
         return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(self.path(name))
 
@@ -52,6 +58,11 @@ class Inputs:
         """The raw folder, one row per file."""
         return self._documents("snapshot_files", "file_path")
 
+    @property
+    def snapshots(self) -> Snapshots:
+        """The raw snapshots of every run."""
+        return FileSnapshots(self.snapshot_files)
+
     @property
     def who_rows(self) -> DataFrame:
         """Staged WHO rows of every run, unfiltered."""
@@ -67,6 +78,11 @@ class Inputs:
         """The fact table in place, which may never have passed its checks."""
         return self.read("stored_facts")
 
+    @property
+    def sampling_errors(self) -> DataFrame:
+        """The standard errors of DHS figures, copied from the survey reports."""
+        return self.read("sampling_errors")
+
     def _documents(self, name: str, key: str) -> DataFrame:
         """A table of JSON documents, dealt out over all cores if its splits would leave most of them idle.
 
@@ -75,3 +91,26 @@ class Inputs:
         table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
         is_small = Folder(self.spark, self.path(name)).size() <= cores * _SMALLEST_SPLIT_BYTES / 2
         return table.repartition(cores, key) if is_small else table
+
+
+@dataclass(frozen=True)
+class WarehouseInputs(Inputs):
+    """The same tables, as the jobs have left them in a warehouse. Staged rows are typed from the landed snapshots."""
+
+    def read(self, name: str) -> DataFrame:
+        if name in ("who_rows", "dhs_rows"):
+            source = name.removesuffix("_rows")
+            return stage(self.snapshots.rows_to_stage(source), source, by=["run_date"])
+        return Warehouse(self.spark, self.folder).table("facts" if name == "stored_facts" else name).read()
+
+    @property
+    def snapshots(self) -> Snapshots:
+        return LandedSnapshots(Warehouse(self.spark, self.folder))
+
+    def _documents(self, name: str, key: str) -> DataFrame:
+        return self.read(name)
+
+
+def open_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """The tables of a folder. It is taken for a warehouse if a job has logged a run in it."""
+    return (WarehouseInputs if Folder(spark, folder).has(RUN_LOG) else Inputs)(spark, folder)

@@ -9,13 +9,14 @@ changes nothing, all without a folder per indicator.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions import raw_json
+from plumbline.functions.numeric import fingerprint
 from plumbline.functions.periods import utc_date, utc_iso
 from plumbline.sources import responses
-from plumbline.sources.snapshots import Snapshots
+from plumbline.sources.snapshots import Snapshots, expected_path
 from plumbline.sources.warehouse import Warehouse
 
 SNAPSHOT_KEY = ["run_date", "indicator_name"]
@@ -38,7 +39,7 @@ def choose_fetches(answers: DataFrame, indicators: DataFrame) -> DataFrame:
     of the chosen fetch and `last_tried_at` that of the day's last one, successful or not.
     """
     catalogue = indicators.select("source", "indicator_code", "indicator_name")
-    success = F.struct("run_started_at", F.col("n_rows").alias("row_count"), "pages", "ingested_at")
+    success = F.struct("run_started_at", F.col("n_rows").alias("row_count"), "pages", "ingested_at", "end_pages")
     status = F.when(F.col("row_count") > 0, "landed").when(F.col("row_count") == 0, "empty").otherwise("failed")
     return (
         responses.summarise_fetches(answers)
@@ -50,7 +51,7 @@ def choose_fetches(answers: DataFrame, indicators: DataFrame) -> DataFrame:
         )
         .select("*", "chosen.*")
         .withColumn("status", status)
-        .select(*MANIFEST_COLUMNS, "run_started_at", "last_tried_at")
+        .select(*MANIFEST_COLUMNS, "run_started_at", "last_tried_at", "end_pages")
     )
 
 
@@ -77,7 +78,7 @@ class LandedSnapshots(Snapshots):
         """Store the rows, then make them current wherever no later fetch of that day has landed."""
         landing = uuid.uuid4().hex
         self._rows.put(landing, rows.withColumn("landing", F.lit(landing)), ["run_date", "source"])
-        entries = manifest.withColumn("landing", F.lit(landing))
+        entries = manifest.drop("end_pages").withColumn("landing", F.lit(landing))
         if self._manifest.exists():
             entries = _newest_entries(entries.unionByName(self.manifest()))
         self._manifest.replace(entries)
@@ -96,22 +97,44 @@ class LandedSnapshots(Snapshots):
         return rows.drop("landing")
 
     def run_dates(self) -> list[str]:
-        succeeded = self.manifest().where(F.col("status") != "failed")
-        return sorted(row.run_date for row in succeeded.select("run_date").distinct().collect())
+        return sorted(row.run_date for row in self._landed().select("run_date").distinct().collect())
 
-    def rows_to_stage(self, source: str, run_dates: Sequence[str]) -> DataFrame:
+    def rows_to_stage(self, source: str, run_dates: Sequence[str] | None = None) -> DataFrame:
         return _parsed(self.read(run_dates).where(F.col("source") == source))
 
+    def rows_as_sent(self, source: str | None = None) -> DataFrame:
+        rows = self.read().where(F.col("source") == source) if source else self.read()
+        pages = rows.groupBy(*SNAPSHOT_KEY, "page").count()
+        through = F.sum("count").over(Window.partitionBy(*SNAPSHOT_KEY).orderBy("page"))
+        offsets = pages.select(*SNAPSHOT_KEY, "page", (through - F.col("count")).alias("offset"))
+        place = {"file_path": _file_path(), "row_pos": (F.col("offset") + F.col("row_pos")).cast("int")}
+        placed = rows.join(offsets, [*SNAPSHOT_KEY, "page"]).withColumns(place)
+        return placed.withColumnRenamed("row_count", "n_rows").drop("page", "offset")
+
+    def deliveries(self) -> DataFrame:
+        return self._landed().select("run_date", _file_path().alias("file_path"), F.col("row_count").alias("n_rows"))
+
+    def fingerprints(self) -> dict[str, str]:
+        return dict(self._landed().groupBy("run_date").agg(fingerprint("indicator_name", "landing")).collect())
+
     def unreadable(self, run_dates: Sequence[str]) -> None:
         return None
 
     def rows_to_export(self, run_date: str) -> DataFrame:
-        # Pages take the place of files in the order of the extract.
-        return _parsed(self.read([run_date])).selectExpr("*", "page AS file_path", "string(NULL) AS defect")
+        return _parsed(self.read([run_date])).selectExpr("*", "string(NULL) AS defect")
+
+    def _landed(self) -> DataFrame:
+        return self.manifest().where(F.col("status") != "failed")
+
+
+def _file_path() -> Column:
+    """A delivery is named by the path that it would have as a file."""
+    return F.concat_ws("/", F.lit("raw"), "run_date", expected_path())
 
 
 def _parsed(landed: DataFrame) -> DataFrame:
-    return raw_json.parse_json(landed, "row_json", "variant", "row")
+    # Within an indicator, pages take the place of files in telling rows apart and in ordering them.
+    return raw_json.parse_value(landed, "row_json", "row").withColumn("file_path", F.col("page"))
 
 
 def _newest_entries(entries: DataFrame) -> DataFrame:

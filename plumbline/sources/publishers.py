@@ -19,10 +19,13 @@ from urllib.parse import quote, urlencode
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from plumbline.operators.large_groups import number_rows
+from plumbline.runtime import materialise
 from plumbline.schemas import PUBLISHERS
 from plumbline.sources import responses
-from plumbline.sources.responses import FETCH
+from plumbline.sources.responses import CHAIN
 from plumbline.sources.warehouse import Table
 
 # The publishers' open endpoints, and how patiently they are asked.
@@ -33,8 +36,8 @@ PAUSE_SECONDS = 5
 TIMEOUT_SECONDS = 60
 CONNECTIONS = 8
 
-# Every country goes into every URL, so far more than the world has is a mistake in the crosswalk.
-MAX_COUNTRIES = 1000
+# The countries go into the URL. This many keep it below the 2,000 characters that every server accepts.
+COUNTRIES_PER_REQUEST = 50
 # How far one wave trusts a page count; later waves fetch the rest.
 PAGES_PER_WAVE = 500
 
@@ -45,6 +48,7 @@ _ATTEMPT_SCHEMA = pa.schema(
     [
         ("source", pa.string()),
         ("indicator_code", pa.string()),
+        ("country_group", pa.int32()),
         ("page", pa.int32()),
         ("attempt", pa.int32()),
         ("received_at", pa.timestamp("us", "UTC")),
@@ -52,9 +56,7 @@ _ATTEMPT_SCHEMA = pa.schema(
         ("body", pa.string()),
     ]
 )
-_ATTEMPT_COLUMNS = (
-    "source string, indicator_code string, page int, attempt int, received_at timestamp, status int, body string"
-)
+_REQUEST = ["source", "indicator_code", "country_group", "page"]
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
@@ -76,6 +78,7 @@ class Publishers:
     pause_seconds: float = PAUSE_SECONDS
     timeout_seconds: float = TIMEOUT_SECONDS
     connections: int = CONNECTIONS
+    countries_per_request: int = COUNTRIES_PER_REQUEST
     transport: Transport = http_get
 
     def url(self, source: str, indicator_code: str, page: int, country_codes: list[str]) -> str:
@@ -108,47 +111,54 @@ def fetch_catalogue(
     publishers: Publishers = Publishers(),
 ) -> DataFrame:
     """Fetch every indicator for the given countries, add the attempts to `log`, and return this run's."""
-    crosswalk = countries.limit(MAX_COUNTRIES + 1).collect()
-    if not 0 < len(crosswalk) <= MAX_COUNTRIES:
-        raise ValueError(f"A request must name between 1 and {MAX_COUNTRIES} countries.")
-    codes = {source: sorted(row[name] for row in crosswalk) for source, name in responses.COUNTRY_COLUMN.items()}
+    if countries.isEmpty():
+        raise ValueError("A request must name at least one country.")
+    groups = _country_groups(countries, publishers.countries_per_request)
     run = started_at.astimezone(timezone.utc).isoformat()
     waves = [part for part in log.parts() if part.startswith(f"{run} ")]
 
     def send_wave(requests: DataFrame) -> None:
         waves.append(f"{run} wave {len(waves) + 1}")
-        log.put(waves[-1], _send(requests, codes, started_at, publishers))
+        log.put(waves[-1], _send(requests.join(groups, ["source", "country_group"]), started_at, publishers))
 
     if not waves:
-        catalogued = indicators.where(F.col("source").isin(*PUBLISHERS))
-        send_wave(catalogued.select("source", "indicator_code", F.lit(1).alias("page")).distinct())
+        chains = indicators.select("source", "indicator_code").distinct().join(groups.drop("codes"), "source")
+        send_wave(chains.withColumn("page", F.lit(1)))
     while not (requests := _announced_pages(log.read(waves))).isEmpty():
         send_wave(requests)
     return log.read(waves)
 
 
+def _country_groups(countries: DataFrame, size: int) -> DataFrame:
+    """(source, country_group, codes): the crosswalk in groups of at most `size`, in each publisher's codes."""
+    numbered = number_rows(countries, list(responses.COUNTRY_COLUMN.values()))
+    grouped = numbered.groupBy(F.floor((F.col("position") - 1) / size).cast("int").alias("country_group")).agg(
+        *(F.sort_array(F.collect_list(name)).alias(source) for source, name in responses.COUNTRY_COLUMN.items())
+    )
+    return materialise(grouped.unpivot("country_group", list(PUBLISHERS), "source", "codes"))
+
+
 def _announced_pages(run_log: DataFrame) -> DataFrame:
-    """The next pages of the fetches that are waiting for one that has not been asked for."""
-    fetches = responses.summarise_fetches(responses.page_answers(run_log.where(F.col("source") == "dhs")))
+    """The next pages of the chains that are waiting for one that has not been asked for."""
+    chains = responses.summarise_fetches(responses.page_answers(run_log.where(F.col("source") == "dhs")), by=CHAIN)
     first = F.col("end_page")
     last = F.ceil(F.least("announced_pages", first + PAGES_PER_WAVE - 1)).cast("int")
-    waiting = fetches.where(first > F.col("last_requested"))
-    return waiting.select("source", "indicator_code", F.explode(F.sequence(first, last)).alias("page"))
+    waiting = chains.where(first > F.col("last_requested"))
+    return waiting.withColumn("page", F.explode(F.sequence(first, last))).select(*_REQUEST)
 
 
-def _send(
-    requests: DataFrame, codes: dict[str, list[str]], started_at: datetime, publishers: Publishers
-) -> DataFrame:
+def _send(requests: DataFrame, started_at: datetime, publishers: Publishers) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for request in batch.to_pylist():
-                url = publishers.url(**request, country_codes=codes[request["source"]])
+                url = publishers.url(request["source"], request["indicator_code"], request["page"], request["codes"])
                 logged = [request | attempt for attempt in publishers.attempts(url)]
                 yield pa.RecordBatch.from_pylist(logged, _ATTEMPT_SCHEMA)
 
-    attempts = requests.repartition(publishers.connections, *requests.columns).mapInArrow(ask, _ATTEMPT_COLUMNS)
+    spread = requests.repartition(publishers.connections, *_REQUEST)
+    attempts = spread.mapInArrow(ask, from_arrow_schema(_ATTEMPT_SCHEMA))
     in_run = attempts.select(F.lit(started_at).alias("run_started_at"), "*")
-    return in_run.select(F.xxhash64(*FETCH, "page", "attempt").alias("response_id"), "*")
+    return in_run.select(F.xxhash64(*CHAIN, "page", "attempt").alias("response_id"), "*")
 
 
 def _is_usable(status: int | None, body: str | None) -> bool:

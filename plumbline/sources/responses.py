@@ -2,20 +2,24 @@
 
 A *fetch* asks one publisher for one indicator in one run. A page's *answer* is its first usable response.
 Page 1 is always needed, and a DHS page that has rows and announces more makes the next one needed. A fetch
-fails if a needed page has no answer.
+fails if a needed page has no answer. A live fetch for many countries asks for them in groups, and logs the
+`country_group`, from 0. Each group is then a *chain* of pages by these rules, and the fetch needs them all.
 
 Which pages count is worked out on a few numbers per page. Only then are the chosen bodies unpacked, each
 on its own, so even the largest fetch is never gathered in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import raw_json
-from plumbline.runtime import materialise
+from plumbline.runtime import broadcast_if_small, busy_partitions, materialise
 from plumbline.schemas import PUBLISHERS
 
 FETCH = ["run_started_at", "source", "indicator_code"]
+CHAIN = [*FETCH, "country_group"]
 MAX_ATTEMPTS = 3
 FIRST_ERROR_STATUS = 400
 
@@ -26,11 +30,10 @@ COUNTRY_FIELD = {"who": "SpatialDim", "dhs": "DHS_CountryCode"}
 COUNTRY_COLUMN = {"who": "country_iso3", "dhs": "country_dhs"}
 
 
-def parse_bodies(responses: DataFrame, elements: str = raw_json.ELEMENTS_UNREAD) -> DataFrame:
-    """Add `payload`: the parsed body, null unless it is one JSON object."""
-    arrays = ", ".join(f"{name}: {elements}" for name in ROWS_FIELD.values())
-    schema = f"struct<{arrays}, TotalPages: variant, RecordCount: variant, `@odata.nextLink`: variant>"
-    return raw_json.parse_json(responses, "body", schema, "payload")
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """Add `payload`: the body's paging fields and its rows, unread; null unless it is one JSON object."""
+    values, arrays = ["TotalPages", "RecordCount", "@odata.nextLink"], list(ROWS_FIELD.values())
+    return raw_json.parse_object(responses, "body", "payload", values, arrays, raw_json.ELEMENTS_UNREAD)
 
 
 def describe_responses(responses: DataFrame) -> DataFrame:
@@ -49,12 +52,14 @@ def describe_responses(responses: DataFrame) -> DataFrame:
         raw_json.only_text(payload["@odata.nextLink"]).isNotNull().alias("has_next_link"),
     )
     parsed = parse_bodies(responses.where(F.col("source").isin(*PUBLISHERS)))
-    return parsed.select(*FETCH, "page", F.when(is_usable, answer).alias("answer"))
+    group = F.col("country_group") if "country_group" in responses.columns else F.lit(0)
+    described = parsed.withColumns({"country_group": F.zeroifnull(group), "answer": F.when(is_usable, answer)})
+    return described.select(*CHAIN, "page", "answer")
 
 
 def first_answers(described: DataFrame) -> DataFrame:
     """One row per requested page with its first answer. Applying it to its own output changes nothing."""
-    return described.groupBy(*FETCH, "page").agg(F.min("answer").alias("answer"))
+    return described.groupBy(*CHAIN, "page").agg(F.min("answer").alias("answer"))
 
 
 def page_answers(responses: DataFrame) -> DataFrame:
@@ -62,22 +67,25 @@ def page_answers(responses: DataFrame) -> DataFrame:
     return materialise(first_answers(describe_responses(responses)))
 
 
-def summarise_fetches(answers: DataFrame) -> DataFrame:
-    """One row per fetch: whether it `succeeded`, its `end_page`, and what it read up to there.
+def summarise_fetches(answers: DataFrame, by: Sequence[str] = tuple(FETCH)) -> DataFrame:
+    """One row per fetch, or per chain: whether it `succeeded`, its `end_page`, and what it read up to there.
 
     `ended_early` marks an empty page before the announced last one. `ingested_at` is when the last page was
-    answered, `last_received_at` when the slowest was.
+    answered, `last_received_at` when the slowest was. `end_pages` has the end of each of its chains.
     """
     page, answer = F.col("page"), F.col("answer")
     first, last = (F.when(page == number, answer) for number in (1, F.col("end_page")))
     read = F.when(page.between(1, F.col("end_page")), answer)
     return (
-        answers.join(_fetch_ends(answers), FETCH)
-        .groupBy(*FETCH, "succeeded", "end_page")
+        answers.join(_chain_ends(answers), CHAIN)
+        .groupBy(*by)
         .agg(
+            F.bool_and("succeeded").alias("succeeded"),
+            F.coalesce(F.min(F.when(~F.col("succeeded"), F.col("end_page"))), F.max("end_page")).alias("end_page"),
+            F.sort_array(F.collect_set(F.struct("country_group", "end_page")))["end_page"].alias("end_pages"),
             F.count(read).cast("int").alias("pages"),
             F.zeroifnull(F.sum(read["n_rows"])).alias("n_rows"),
-            F.max(first["promised"]).alias("promised"),
+            F.try_sum(first["promised"]).alias("promised"),
             F.bool_or(first["has_next_link"]).alias("has_next_link"),
             (F.count_if(last.isNotNull() & _announces_more()) > 0).alias("ended_early"),
             F.max(read["total_pages"]).alias("announced_pages"),
@@ -88,24 +96,38 @@ def summarise_fetches(answers: DataFrame) -> DataFrame:
     )
 
 
-def fetched_rows(responses: DataFrame, answers: DataFrame, fetches: DataFrame, with_text: bool = True) -> DataFrame:
-    """One row per element on the first `pages` pages of the given fetches, with those fetches' columns."""
-    chosen = (
-        answers.select(*FETCH, "page", "answer.response_id")
+def fetched_rows(responses: DataFrame, answers: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each element that the given successful fetches read, as the text `row_json`, with those fetches' columns.
+
+    Pages are numbered through all chains of a fetch. Only the chosen bodies are shuffled, to drop copies of their
+    log rows, as long as their ids are few enough to broadcast.
+    """
+    page, group = F.col("page"), F.col("country_group")
+    earlier_pages = F.aggregate(F.slice("end_pages", 1, group), F.lit(0), lambda total, pages: total + pages)
+    chosen = materialise(
+        answers.select(*CHAIN, "page", "answer.response_id")
         .join(fetches, FETCH)
-        .where(F.col("page").between(1, F.col("pages")))
+        .where(page.between(1, F.get("end_pages", group)))
+        .withColumn("page", page + earlier_pages)
+        .drop("country_group", "end_pages")
     )
-    bodies = (
-        responses.where(F.col("status") < FIRST_ERROR_STATUS)
-        .select("response_id", "body")
+    bodies = responses.where(F.col("status") < FIRST_ERROR_STATUS).select("response_id", "body")
+    # Compressed bodies look small enough to broadcast, or for one task, long after they have ceased to be.
+    picked = (
+        bodies.join(broadcast_if_small(chosen.select("response_id")), "response_id", "left_semi")
+        .repartition(busy_partitions(responses.sparkSession), "response_id")
         .dropDuplicates(["response_id"])
+        .hint("merge")
+        .join(chosen, "response_id")
     )
-    # Compressed bodies look small enough to broadcast long after they have ceased to be.
-    parsed = parse_bodies(bodies.hint("merge").join(chosen, "response_id"), raw_json.ELEMENTS)
-    texts = _by_source({source: raw_json.element_texts("body", name) for source, name in ROWS_FIELD.items()})
+    texts = raw_json.element_texts("body", _by_source({source: F.lit(name) for source, name in ROWS_FIELD.items()}))
+    return raw_json.explode_elements(picked, texts, "row_json").drop("body")
+
+
+def with_parsed_rows(rows: DataFrame) -> DataFrame:
+    """Add to `fetched_rows` the VARIANT `row` and the publisher's `row_id`."""
     row_id = _by_source({source: raw_json.field("row", name) for source, name in ID_FIELD.items()})
-    rows = raw_json.explode_elements(parsed, _payload_rows(), texts if with_text else None)
-    return rows.withColumn("row_id", raw_json.only_integer(row_id)).drop("body", "payload")
+    return raw_json.parse_value(rows, "row_json", "row").withColumn("row_id", raw_json.only_integer(row_id))
 
 
 def keep_catalogued_countries(rows: DataFrame, countries: DataFrame, source: str) -> DataFrame:
@@ -117,8 +139,8 @@ def keep_catalogued_countries(rows: DataFrame, countries: DataFrame, source: str
     return coded.join(countries.select(code), code, "left_semi")
 
 
-def _fetch_ends(answers: DataFrame) -> DataFrame:
-    """A fetch ends at the lowest page that does not lead on to another, and succeeds if that is answered.
+def _chain_ends(answers: DataFrame) -> DataFrame:
+    """A chain ends at the lowest page that does not lead on to another, and succeeds if that is answered.
 
     Only page 1, a requested page or the page after one can be the end, so these candidates are grouped
     instead of walking the chain.
@@ -129,10 +151,10 @@ def _fetch_ends(answers: DataFrame) -> DataFrame:
     return (
         answers.withColumn("candidate", F.explode(F.array(F.lit(1), page, page + 1)))
         .where(F.col("candidate") >= 1)
-        .groupBy(*FETCH, "candidate")
+        .groupBy(*CHAIN, "candidate")
         .agg(F.bool_or(is_own & F.isnotnull("answer")).alias("answered"), F.bool_or(is_own & leads_on).alias("leads"))
         .where(~F.col("leads"))
-        .groupBy(*FETCH)
+        .groupBy(*CHAIN)
         .agg(F.min("candidate").cast("int").alias("end_page"), F.min_by("answered", "candidate").alias("succeeded"))
     )
 

@@ -8,14 +8,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import raw_json
+from plumbline.functions.numeric import fingerprint
 from plumbline.schemas import PUBLISHERS
-from plumbline.sources.folders import Folder
 from plumbline.sources.warehouse import MissingInputError
 
 ENVELOPE_TEXTS = ["source", "indicator_code", "indicator_name", "ingested_at"]
@@ -29,8 +28,23 @@ class Snapshots(ABC):
         """The runs that there are, oldest first."""
 
     @abstractmethod
-    def rows_to_stage(self, source: str, run_dates: Sequence[str]) -> DataFrame:
-        """One publisher's raw rows of some runs."""
+    def rows_to_stage(self, source: str, run_dates: Sequence[str] | None = None) -> DataFrame:
+        """One publisher's raw rows of some runs or of all."""
+
+    @abstractmethod
+    def rows_as_sent(self, source: str | None = None) -> DataFrame:
+        """The rows that feed one publisher's staging, or all rows, as the text `row_json`.
+
+        Each has the `file_path` of its delivery, that delivery's `n_rows`, and its own `row_pos` among them.
+        """
+
+    @abstractmethod
+    def deliveries(self) -> DataFrame:
+        """(run_date, file_path, n_rows) of everything that landed, with or without rows."""
+
+    @abstractmethod
+    def fingerprints(self) -> dict[str, str]:
+        """For each run, a value that changes when its content does."""
 
     @abstractmethod
     def unreadable(self, run_dates: Sequence[str]) -> DataFrame | None:
@@ -52,40 +66,34 @@ class FileSnapshots(Snapshots):
     """Snapshots in a table of envelope files."""
 
     def __init__(self, files: DataFrame):
-        self._files = files
+        self._listing = files
+
+    def files(self, run_dates: Sequence[str] | None = None) -> DataFrame:
+        """The files of some runs, or all files."""
+        return of_runs(self._listing, run_dates)
 
     def run_dates(self) -> list[str]:
-        runs = self._files.select(run_date().alias("run_date")).dropna().distinct()
+        runs = self._listing.select(run_date().alias("run_date")).dropna().distinct()
         return sorted(row.run_date for row in runs.collect())
 
-    def rows_to_stage(self, source: str, run_dates: Sequence[str]) -> DataFrame:
-        return raw_rows(staged_files(of_runs(self._files, run_dates), source))
+    def rows_to_stage(self, source: str, run_dates: Sequence[str] | None = None) -> DataFrame:
+        return raw_rows(staged_files(self.files(run_dates), source))
+
+    def rows_as_sent(self, source: str | None = None) -> DataFrame:
+        return raw_texts(staged_files(self.files(), source) if source else self.files().where(is_json_file()))
+
+    def deliveries(self) -> DataFrame:
+        return _counted(json_files(self.files())).select("run_date", "file_path", "n_rows")
+
+    def fingerprints(self) -> dict[str, str]:
+        runs = self.files().groupBy(run_date().alias("run_date")).agg(fingerprint("file_path", "content"))
+        return dict(runs.dropna(subset="run_date").collect())
 
     def unreadable(self, run_dates: Sequence[str]) -> DataFrame:
-        return broken_files(staged_files(of_runs(self._files, run_dates)))
+        return broken_files(staged_files(self.files(run_dates)))
 
     def rows_to_export(self, run_date: str) -> DataFrame:
-        return raw_rows_or_defect(json_files(of_runs(self._files, [run_date])))
-
-
-def read_folder(spark: SparkSession, raw_folder: str, latest_only: bool = False) -> DataFrame:
-    """Every file below a raw folder, or below its newest run folder only, with paths starting `raw/`."""
-    folder = Folder(spark, raw_folder)
-    runs = [name for name in folder.subfolders() if not name.startswith(("_", "."))]
-    if not runs:
-        raise MissingInputError(f"{raw_folder} holds no run. Ingest a snapshot first.")
-    paths = [f"{folder.uri}/{run}" for run in (runs[-1:] if latest_only else runs)]
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    # Spark lists zero-byte files but never reads them, and they must be reported as broken.
-    listed = spark.createDataFrame([(unquote(path),) for path in scan.inputFiles()], "path string")
-    place = F.concat(F.lit("raw"), F.substring(_without_scheme(F.col("path")), _prefix_length(folder), 2**30))
-    found = scan.select(
-        place.alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
-    empty = listed.select(place.alias("file_path")).join(found, "file_path", "left_anti")
-    return found.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
+        return raw_rows_or_defect(json_files(self.files([run_date])))
 
 
 def run_date() -> Column:
@@ -134,17 +142,18 @@ def latest_run(files: DataFrame) -> DataFrame:
     return of_runs(files, [latest] if latest else [])
 
 
-def of_runs(files: DataFrame, run_dates: Sequence[str]) -> DataFrame:
-    """The files of some runs, chosen by prefixes that the scan can use to skip the others."""
+def of_runs(files: DataFrame, run_dates: Sequence[str] | None) -> DataFrame:
+    """The files of some runs, chosen by prefixes that the scan can use to skip the others; all files for None."""
+    if run_dates is None:
+        return files
     in_run = (F.col("file_path").startswith(f"raw/{date}/") for date in run_dates)
     return files.where(reduce(or_, in_run, F.lit(False)))
 
 
 def open_envelopes(files: DataFrame, elements: str = raw_json.ELEMENTS) -> DataFrame:
     """Add each file's place, its envelope fields and its `defect`: 'malformed', 'incomplete' or null."""
-    scalars = ", ".join(f"{name}: variant" for name in [*ENVELOPE_TEXTS, "row_count"])
     envelope = F.col("envelope")
-    opened = raw_json.parse_json(files, "content", f"struct<{scalars}, rows: {elements}>", "envelope")
+    opened = raw_json.parse_object(files, "content", "envelope", [*ENVELOPE_TEXTS, "row_count"], ["rows"], elements)
     opened = opened.withColumns(
         {
             "run_date": run_date(),
@@ -159,11 +168,16 @@ def open_envelopes(files: DataFrame, elements: str = raw_json.ELEMENTS) -> DataF
     return opened.withColumn("defect", defect).drop("envelope")
 
 
-def raw_rows(files: DataFrame, with_text: bool = False) -> DataFrame:
-    """One row per element of every sound envelope, with the envelope's fields beside it."""
+def raw_rows(files: DataFrame) -> DataFrame:
+    """One row per element of every sound envelope, as the VARIANT `row`, with the envelope's fields beside it."""
     sound = open_envelopes(files).where(F.isnull("defect"))
-    texts = raw_json.element_texts("content", "rows") if with_text else None
-    return raw_json.explode_elements(sound, F.col("rows"), texts).drop("content", "rows", "defect")
+    return raw_json.explode_elements(sound, F.col("rows")).drop("content", "rows", "defect")
+
+
+def raw_texts(files: DataFrame) -> DataFrame:
+    """`raw_rows` with each element's own text as `row_json` in place of `row`, and its file's `n_rows`."""
+    texts = raw_json.element_texts("content", F.lit("rows"))
+    return raw_json.explode_elements(_counted(files), texts, "row_json").drop("content")
 
 
 def raw_rows_or_defect(files: DataFrame) -> DataFrame:
@@ -182,9 +196,7 @@ def only_defects(opened: DataFrame) -> DataFrame:
     return opened.where(F.isnotnull("defect")).select("run_date", "file_path", "defect")
 
 
-def _without_scheme(path: Column) -> Column:
-    return F.regexp_replace(path, r"\A[^/:]+:/*", "")
-
-
-def _prefix_length(folder: Folder) -> Column:
-    return F.length(_without_scheme(F.lit(folder.uri))) + 1
+def _counted(files: DataFrame) -> DataFrame:
+    """The sound envelopes with their `n_rows`."""
+    sound = open_envelopes(files, raw_json.ELEMENTS_UNREAD).where(F.isnull("defect"))
+    return sound.withColumn("n_rows", F.array_size("rows").cast("bigint")).drop("rows", "defect")

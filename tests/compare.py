@@ -4,6 +4,7 @@ import contextlib
 import io
 import json
 import math
+from decimal import Context, Decimal
 from pathlib import Path
 
 import duckdb
@@ -68,7 +69,12 @@ def _normalised(table: pa.Table) -> pa.Table:
 
 
 def _canonical_json(text: str) -> str:
-    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+    """Numbers are compared as decimals, so that a lost digit shows."""
+
+    def exact(token: str) -> dict:
+        return {"number": str(Decimal(token).normalize(Context(prec=len(token))))}
+
+    return json.dumps(json.loads(text, parse_int=exact, parse_float=exact), sort_keys=True)
 
 
 def _sort_key(value: object) -> tuple:

@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 import urllib.error
 import urllib.request
 from urllib.parse import parse_qs, urlsplit
@@ -9,7 +10,9 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from plumbline import catalogue
+from plumbline.plans.ingest import ingest
 from plumbline.sources import publishers, responses
+from plumbline.sources.landing import LandedSnapshots
 from plumbline.sources.publishers import Publishers, fetch_catalogue
 from tests import build
 from tests.compare import rows
@@ -86,6 +89,30 @@ def test_all_pages_are_fetched_once_and_a_restart_asks_for_nothing_again(spark,
     assert rows(fetch_catalogue(*arguments, Publishers(transport=None))) == rows(log)
 
 
+def test_a_long_crosswalk_is_asked_for_in_groups_and_a_fetch_needs_them_all(spark, warehouse):
+    def transport(url, timeout):
+        assert len(url) < 2200
+        query = parse_qs(urlsplit(url).query)
+        if "page" not in query:
+            codes = re.findall("'(.*?)'", query["$filter"][0])
+            return (500, "") if "COVER" in url and "W0777" in codes else (200, json.dumps({"value": codes}))
+        codes, page = query["countryIds"][0].split(","), int(query["page"][0])
+        return 200, json.dumps({"TotalPages": 2, "Data": codes[25 * page - 25 : 25 * page]})
+
+    listed = [{"country_iso3": f"W{n:04}", "country_dhs": f"D{n:04}"} for n in range(1500)]
+    countries = build.frame(spark, "countries", listed)
+    indicators = build.frame(spark, "indicators", build.INDICATORS[:3])
+    live = Publishers(pause_seconds=0, transport=transport)
+    log = fetch_catalogue(indicators, countries, warehouse.table("log"), build.MONDAY, live)
+    assert rows(ingest(log, indicators, warehouse).result, "indicator_name", "status", "row_count", "pages") == [
+        ("cover", "failed", None, None),
+        ("deaths", "landed", 1500, 30),
+        ("deaths_dhs", "landed", 1500, 60),
+    ]
+    landed = rows(LandedSnapshots(warehouse).rows_as_sent("dhs"), "row_pos", "row_json")
+    assert landed == [(n + 1, f'"D{n:04}"') for n in range(1500)]
+
+
 def test_the_starter_catalogue_is_consistent(spark):
     tables = catalogue.starter_tables(spark)
     assert [tables[name].count() for name in ("countries", "indicators", "series_pairs")] == [6, 12, 1]

@@ -9,6 +9,7 @@ import pytest
 
 from plumbline.operators import raw_audit, staging
 from plumbline.sources import csv_extract, snapshots
+from plumbline.sources.raw_folder import FolderSnapshots
 from plumbline.sources.warehouse import MissingInputError
 from tests import awkward, build
 from tests.build import frame, raw_who, snapshot_file, text_file
@@ -55,26 +56,49 @@ def test_text_stays_as_sent_and_field_names_are_case_sensitive(spark):
     assert rows(staged(spark, file), "row_pos", "sex_dimension") == list(enumerate(expected, 1))
 
 
-def test_the_last_of_a_repeated_field_wins(spark):
+@pytest.mark.parametrize("setting", ["true", "false"])
+def test_the_last_of_a_repeated_field_wins_whatever_the_session_allows(spark, configure, setting):
+    configure({"spark.sql.variant.allowDuplicateKeys": setting})
     assert rows(staged(spark, envelope_with('{"TimeDim": 1999, "TimeDim": 2000}')), "year") == [(2000,)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == setting
 
 
-def test_a_folder_reads_back_as_its_files_including_empty_ones(spark, tmp_path):
+def test_valid_files_beyond_the_limits_of_sparks_parser_are_sound_and_staged(spark):
+    long_text = "x" * 21_000_000
+    nested = "[" * 1100 + "]" * 1100
+    extras = [f'"Dim1": "{long_text}"', f'"{"n" * 60_000}": 1', f'"Low": 0.{"5" * 2000}', f'"a": {nested}']
+    files = [envelope_with(f'{{"TimeDim": {2000 + n}.5, {extra}}}') for n, extra in enumerate(extras)]
+    table = frame(spark, "snapshot_files", [*files, files[1] | {"content": files[1]["content"][:-1]}])
+    assert rows(raw_audit.file_verdicts(table), "verdict", "n_rows") == [("malformed", None), *[("miscounted", 1)] * 4]
+    typed = staging.stage(snapshots.raw_rows(table), "who").selectExpr("year", "length(sex_dimension) n", "value_low")
+    assert rows(typed) == [(2000, len(long_text), None), (2001, None, None), (2002, None, 5 / 9), (2003, None, None)]
+
+
+def test_the_second_parser_types_every_token_as_the_first_does(spark):
+    tokens = [*(token for token, _, _ in TOKENS), '{"a": [null]}', '"\\u00e9\\n"']
+    elements = ", ".join([*(f'{{"TimeDim": {x}, "NumericValue": {x}, "Dim1": {x}}}' for x in tokens), *tokens, "{}"])
+    outsized = staged(spark, envelope_with(f"{elements}, {'9' * 5000}"))
+    assert repr(rows(outsized)) == repr(rows(staged(spark, envelope_with(f"{elements}, 9"))))
+
+
+def test_a_folder_reads_back_as_its_files_whatever_their_names_and_sizes(spark, tmp_path):
     files = [file for file in awkward.tables()["snapshot_files"] if file["file_path"].startswith("raw/2025")]
+    names = ["_b.json", ".c.json", "_old/d.json", "e:f.json", "[g]*.json", "deep/er/and/deeper/h.json"]
+    files += [snapshot_file(f"2025-03-24/who/{name}", [raw_who(1)]) for name in names]
     build.write_files(tmp_path / "my data", files)
-    read = snapshots.read_folder(spark, str(tmp_path / "my data" / "raw"))
+    read = FolderSnapshots(spark, str(tmp_path / "my data" / "raw")).files()
     assert rows(read, "file_path", "content") == sorted((file["file_path"], file["content"]) for file in files)
 
 
 def test_only_the_newest_run_folder_is_read_on_request(spark, tmp_path):
     paths = ["raw/2025-01-06/dhs/a.json", "raw/2025-01-13/who/b.json"]
     build.write_files(tmp_path, [text_file(path, "{}") for path in paths])
-    assert rows(snapshots.read_folder(spark, str(tmp_path / "raw"), latest_only=True), "file_path") == [(paths[1],)]
+    assert rows(FolderSnapshots(spark, str(tmp_path / "raw"), latest_only=True).files(), "file_path") == [(paths[1],)]
 
 
 def test_a_folder_without_runs_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
-        snapshots.read_folder(spark, str(tmp_path))
+        FolderSnapshots(spark, str(tmp_path))
 
 
 def test_the_sample_is_uniform_repeatable_and_independent_between_files(spark):
@@ -82,8 +106,8 @@ def test_the_sample_is_uniform_repeatable_and_independent_between_files(spark):
     files = [snapshot_file(f"2025-01-06/who/large{number}.json", elements) for number in range(30)]
     files += [snapshot_file("2025-01-06/who/small.json", elements[:3]), snapshot_file("2025-01-06/who/none.json", [])]
     table = frame(spark, "snapshot_files", files)
-    sample = rows(raw_audit.inspection_sample(table))
-    assert sample == rows(raw_audit.inspection_sample(table.repartition(3)))
+    sample = rows(raw_audit.inspection_sample(snapshots.FileSnapshots(table)))
+    assert sample == rows(raw_audit.inspection_sample(snapshots.FileSnapshots(table.repartition(3))))
 
     drawn = {}
     for path, pick, _, row_pos, row_json in sample:
