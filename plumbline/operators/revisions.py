@@ -8,13 +8,14 @@ Of the rows that a run has for one key, the greatest value stands.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.numeric import percent_gap
+from plumbline.functions.numeric import fingerprint, percent_gap
 from plumbline.functions.periods import ERAS, Eras
 from plumbline.operators.align import is_observation
-from plumbline.runtime import as_lookup
+from plumbline.runtime import as_lookup, materialise
 from plumbline.schemas import FACT_COLUMNS, FACT_KEY
 
 _TIMELINE = ["source", "indicator"]
+DELIVERY = [*_TIMELINE, "run_date"]
 
 
 def merge_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -80,29 +81,36 @@ def version_history(facts_by_run: DataFrame) -> DataFrame:
     return _versions(_changes(_before_and_after(facts_by_run, _timeline(facts_by_run))))
 
 
-def extend_history(history: DataFrame, facts_by_run: DataFrame) -> DataFrame:
-    """Bring a `version_history` up to date without the earlier runs; it equals a full rebuild.
+def deliveries(facts_by_run: DataFrame) -> DataFrame:
+    """The runs that delivered each indicator, each with a fingerprint of its `content`."""
+    observed = facts_by_run.where(is_observation()).groupBy(*DELIVERY)
+    return observed.agg(fingerprint("country_iso3", "year", "value").alias("content"))
 
-    Runs up to an indicator's last recorded change are ignored, so adding a run twice is harmless.
+
+def extend_history(history: DataFrame, recorded: DataFrame, facts_by_run: DataFrame) -> DataFrame:
+    """Add runs to a `version_history` of the `recorded` deliveries; it equals a full rebuild.
+
+    The recorded runs are not needed again. If a run comes late, or again with other content, their facts are taken
+    from the history itself, and only the indicators concerned are rebuilt.
     """
-    recorded = history.groupBy(*_TIMELINE).agg(F.max(F.greatest("valid_from", "valid_to")).alias("recorded"))
-    later = facts_by_run.join(as_lookup(recorded), _TIMELINE, "left").where(
-        F.isnull("recorded") | (F.col("run_date") > F.col("recorded"))
-    )
-    timeline = _timeline(later)
-    # The versions still open are what each indicator's first later run is compared with.
-    standing = (
-        history.where(F.isnull("valid_to"))
-        .join(timeline.where(F.isnull("previous_run")), _TIMELINE)
-        .selectExpr(*FACT_KEY, "run_date", "value AS old_value")
-    )
-    new_changes = _changes(_before_and_after(later, timeline).unionByName(standing, allowMissingColumns=True))
-    old_changes = _changes(
-        history.selectExpr(
-            *FACT_KEY, "stack(2, valid_from, NULL, value, valid_to, value, NULL) AS (run_date, old_value, new_value)"
-        )
+    arriving = as_lookup(facts_by_run.where(is_observation()).select(*DELIVERY).distinct())
+    # A stop can leave the history one step ahead of the list of its deliveries.
+    changed_in = history.select(*_TIMELINE, F.explode(F.array("valid_from", "valid_to")).alias("run_date")).dropna()
+    known = materialise(recorded.select(*DELIVERY).union(changed_in).distinct())
+    newest = known.groupBy(*_TIMELINE).agg(F.max("run_date").alias("newest"))
+    late = arriving.join(newest, _TIMELINE).where(F.col("run_date") <= F.col("newest"))
+    disturbed = as_lookup(late.select(*_TIMELINE).distinct())
+
+    run = F.col("run_date")
+    replayed = (
+        history.join(disturbed, _TIMELINE, "left_semi")
+        .join(known.join(arriving, DELIVERY, "left_anti"), _TIMELINE)
+        .where((run >= F.col("valid_from")) & (F.isnull("valid_to") | (run < F.col("valid_to"))))
+        .select(*FACT_KEY, "run_date", "value")
     )
-    return _versions(old_changes.unionByName(new_changes))
+    rebuilt = replayed.unionByName(facts_by_run.join(disturbed, _TIMELINE, "left_semi").select(*replayed.columns))
+    undisturbed = (rows.join(disturbed, _TIMELINE, "left_anti") for rows in (history, facts_by_run))
+    return _continued(*undisturbed).unionByName(version_history(materialise(rebuilt)))
 
 
 def staged_as_of(rows: DataFrame, date: str) -> DataFrame:
@@ -135,6 +143,24 @@ def revision_by_era(who_facts_by_run: DataFrame, eras: Eras = ERAS) -> DataFrame
     )
 
 
+def _continued(history: DataFrame, later: DataFrame) -> DataFrame:
+    """A history with runs added that all come after those of their indicator in it."""
+    timeline = _timeline(later)
+    # The versions still open are what each indicator's first later run is compared with.
+    standing = (
+        history.where(F.isnull("valid_to"))
+        .join(timeline.where(F.isnull("previous_run")), _TIMELINE)
+        .selectExpr(*FACT_KEY, "run_date", "value AS old_value")
+    )
+    new_changes = _changes(_before_and_after(later, timeline).unionByName(standing, allowMissingColumns=True))
+    old_changes = _changes(
+        history.selectExpr(
+            *FACT_KEY, "stack(2, valid_from, NULL, value, valid_to, value, NULL) AS (run_date, old_value, new_value)"
+        )
+    )
+    return _versions(old_changes.unionByName(new_changes))
+
+
 def _timeline(facts_by_run: DataFrame) -> DataFrame:
     """The runs that delivered each indicator, with the `previous_run` and the `next_run` that did."""
     in_time = Window.partitionBy(*_TIMELINE).orderBy("run_date")

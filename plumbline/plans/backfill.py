@@ -1,14 +1,17 @@
 """Backfill: load and transform redone for the kept snapshots, without fetching, as after a rule has changed.
 
 The tables `backfill_facts`, `backfill_broken_files` and `backfill_checks` have one part per run. A run's checks
-are stored last and mark it as done, so a restart carries on with the rest.
+are stored last, with a fingerprint of its snapshot, the catalogue and the library's version. A run is done while
+that fingerprint holds: a restart carries on with the rest, and a changed rule or file brings a rebuild.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import plumbline
+from plumbline.functions.numeric import fingerprint
 from plumbline.operators import quality
 from plumbline.operators.harmonise import harmonise
 from plumbline.operators.staging import stage
@@ -24,14 +27,18 @@ def backfill(
     countries: DataFrame,
     indicators: DataFrame,
     warehouse: Warehouse,
-    redo: Iterable[str] = (),
+    redo: Collection[str] = (),
     runs_per_step: int = 8,
 ) -> Outcome:
-    """Build the facts of every run not built yet, and of those in `redo`; the result is all runs' facts.
+    """Build the facts of every run that is not up to date, and of those in `redo`; the result is all runs' facts.
 
     More `runs_per_step` means fewer Spark jobs; fewer means less to do again after a stop.
     """
     facts, broken, checks = (warehouse.table(f"backfill_{name}") for name in ("facts", "broken_files", "checks"))
+    contents, *rules = run_together(
+        warehouse.spark, snapshots.fingerprints, lambda: _fingerprint(countries), lambda: _fingerprint(indicators)
+    )
+    wanted = {run: " ".join([plumbline.__version__, *rules, content]) for run, content in contents.items()}
 
     def build(runs: list[str]) -> None:
         staged = (stage(snapshots.rows_to_stage(source, runs), source, by=["run_date"]) for source in PUBLISHERS)
@@ -43,11 +50,14 @@ def backfill(
 
     def step(runs: list[str]) -> None:
         run_together(warehouse.spark, lambda: build(runs), lambda: list_broken(runs))
-        listed = warehouse.spark.range(1).select(F.explode(F.lit(runs).cast("array<string>")).alias("run_date"))
-        checks.replace_partitions(quality.check_runs(facts.read(runs), indicators, listed), "run_date", runs)
+        stamps = [(run, wanted[run]) for run in runs]
+        listed = warehouse.spark.createDataFrame(stamps, "run_date string, built_from string")
+        report = quality.check_runs(facts.read(runs), indicators, listed.select("run_date"))
+        checks.replace_partitions(report.join(listed, "run_date"), "run_date", runs)
 
-    checks.forget(redo)
-    pending = sorted(set(snapshots.run_dates()) - set(checks.parts()))
+    built = dict(checks.read().select("run_date", "built_from").distinct().collect()) if checks.exists() else {}
+    pending = sorted(run for run in wanted if run in redo or built.get(run) != wanted[run])
+    checks.forget(pending)
     for start in range(0, len(pending), runs_per_step):
         step(pending[start : start + runs_per_step])
     if not checks.exists():
@@ -58,3 +68,7 @@ def backfill(
         f"files are broken; table {broken.name} lists them": broken.read().count() if broken.exists() else 0,
     }
     return finish(warehouse, "backfill", facts.read(), [f"{n} {text}" for text, n in findings.items() if n])
+
+
+def _fingerprint(table: DataFrame) -> str:
+    return table.agg(fingerprint(*table.columns)).first()[0]

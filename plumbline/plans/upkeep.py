@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.operators import quality, revisions, series
 from plumbline.plans.outcome import Outcome, finish
-from plumbline.runtime import materialise, run_together
+from plumbline.runtime import as_lookup, materialise, run_together
 from plumbline.schemas import FACT_COLUMNS
 from plumbline.sources.warehouse import Warehouse
 
@@ -41,13 +41,20 @@ def merge(incoming: DataFrame, warehouse: Warehouse, start_from: DataFrame) -> O
 
 
 def record_history(facts_by_run: DataFrame, warehouse: Warehouse) -> Outcome:
-    """Add runs to `fact_history`, or build it if there is none; the result is the whole history."""
-    table = warehouse.table("fact_history")
+    """Add runs, in any order, to `fact_history`, or build it if there is none; the result is the whole history.
+
+    `fact_history_runs` lists what has been added, so that a run which comes again unchanged is passed over.
+    """
+    table, runs = warehouse.table("fact_history"), warehouse.table("fact_history_runs")
+    supplied = materialise(revisions.deliveries(facts_by_run))
+    recorded = runs.read() if runs.exists() else supplied.limit(0)
     if table.exists():
-        history = revisions.extend_history(table.read(), facts_by_run)
+        unseen = facts_by_run.join(as_lookup(supplied.subtract(recorded)), revisions.DELIVERY, "left_semi")
+        history = table.replace(revisions.extend_history(table.read(), recorded, unseen))
     else:
-        history = revisions.version_history(facts_by_run)
-    return finish(warehouse, "history", table.replace(history))
+        history = table.replace(revisions.version_history(facts_by_run))
+    runs.replace(supplied.unionByName(recorded.join(supplied, revisions.DELIVERY, "left_anti")))
+    return finish(warehouse, "history", history)
 
 
 def build_mart(facts: DataFrame, warehouse: Warehouse) -> Outcome:
