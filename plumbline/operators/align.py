@@ -10,7 +10,7 @@ every survey in it. A survey then meets exactly one row of fixed size, however o
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +70,27 @@ class Alignment:
         )
         return self._with_gap(matches, "who_value")
 
+    def shifted(self, *shift_years: int) -> DataFrame:
+        """Every survey row beside every estimate row of exactly so many years before, for each of any shifts."""
+        shifts = F.explode(F.lit(sorted(set(shift_years))).cast("array<int>"))
+        surveys = self.surveys.join(self.pairs, "dhs_indicator").withColumn("shift_years", shifts)
+        matches = surveys.withColumn("estimate_year", F.try_subtract("survey_year", "shift_years")).join(
+            self.estimates.withColumnRenamed("year", "estimate_year"),
+            [*self.by, "who_indicator", "country_iso3", "estimate_year"],
+        )
+        return self._with_gap(matches, "who_value")
+
+    def at_shift(self, shift_years: int) -> "Alignment":
+        """The alignment in which each survey's window is the single year that lies `shift_years` before it."""
+        moved = self.estimates.withColumn("year", F.col("year").cast("bigint") + shift_years)
+        return replace(self, estimates=moved, window_years=1)
+
+    def window_estimates(self, surveys: DataFrame) -> DataFrame:
+        """Rows that name a `who_indicator` and a `survey_year`, each beside every estimate row in its window."""
+        ages = surveys.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(self.window_years - 1))))
+        years = ages.withColumn("year", F.try_subtract("survey_year", "age")).drop("age")
+        return years.join(self.estimates, [*self.by, "who_indicator", "country_iso3", "year"])
+
     def corrected(self, history: DataFrame | None = None, length: Column | None = None) -> DataFrame:
         """The rows of `windows` that are complete, with their corrected gap."""
         return self._with_gap(self.windows(history, length).where(is_complete()), "who_window")
@@ -113,12 +134,11 @@ class Alignment:
             return F.expr(f"array({', '.join(slots)})")
 
         blocks = (
-            self.estimates.selectExpr("*", f"explode(sequence(floor(year / {years}), ceil(year / {years}))) AS block")
+            self.estimates.join(self.pairs, "who_indicator", "left_semi")
+            .selectExpr("*", f"explode(sequence(floor(year / {years}), ceil(year / {years}))) AS block")
             .selectExpr("*", f"(block + 1) * {years} - 1 - year AS age")
             .groupBy(*series, "block")
             .agg(*(by_age(*YEAR_SUMMARIES[name]).alias(name) for name in names))
-            # Spark moves this join ahead of the aggregation if, and only if, it can broadcast the pairs.
-            .join(self.pairs, "who_indicator", "left_semi")
             # Joining on a derived key gives this side a shuffle of its own, which Spark needs in order to
             # split a block that holds very many surveys.
             .selectExpr(*series, f"block * {years} AS block_start", *names)
@@ -152,14 +172,19 @@ class Alignment:
 
 
 def align(
-    facts: DataFrame, pairs: DataFrame, window_years: int = WINDOW_YEARS, by: Sequence[str] = (), eras: Eras = ERAS
+    facts: DataFrame,
+    pairs: DataFrame,
+    window_years: int = WINDOW_YEARS,
+    by: Sequence[str] = (),
+    eras: Eras = ERAS,
+    keep: Sequence[str] = (),
 ) -> Alignment:
-    """Split the facts into surveys and estimates. Rows that differ in the columns `by` never meet."""
+    """Split the facts into surveys and estimates, both with the columns `keep`. Rows that differ in `by` never meet."""
     if window_years < 1:
         raise ValueError("A window spans at least one year.")
     survey_columns = ["indicator AS dhs_indicator", "year AS survey_year", "value AS dhs_value", "recall_period"]
     estimate_columns = ["indicator AS who_indicator", "year", "value AS who_value", "value_low", "value_high"]
     dhs, who = (facts.where((F.col("source") == source) & is_observation()) for source in ("DHS", "WHO"))
-    surveys = dhs.selectExpr(*by, "country_iso3", "country_name", *survey_columns)
-    estimates = who.selectExpr(*by, "country_iso3", *estimate_columns)
+    surveys = dhs.selectExpr(*by, "country_iso3", "country_name", *survey_columns, *keep)
+    estimates = who.selectExpr(*by, "country_iso3", *estimate_columns, *keep)
     return Alignment(pairs, surveys, estimates, window_years, tuple(by), eras)

@@ -34,6 +34,11 @@ def shift_sweep(alignment: Alignment) -> DataFrame:
     return _shift_sweep(alignment, materialise(alignment.history(*_MATCH_SUMMARIES)))
 
 
+def shift_summary(alignment: Alignment, shift_years: int) -> DataFrame:
+    """The rows of `shift_sweep` for one shift, which may be any whole number. No other shift is computed."""
+    return shift_sweep(alignment.at_shift(shift_years)).withColumn("shift_years", F.lit(shift_years))
+
+
 def window_summary(corrected: DataFrame, pairs: DataFrame) -> DataFrame:
     """A summary of the corrected gaps for every pair, even one without any."""
     return (

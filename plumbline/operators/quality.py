@@ -14,11 +14,15 @@ from plumbline.schemas import FACT_KEY
 
 
 class RowCheck(NamedTuple):
-    """A check's name in reports, its short reason in the quarantine, and what makes a row fail it."""
+    """A check's name in reports, its short reason in the quarantine, and what makes a row fail it.
+
+    A check that `needs_catalogue` may also read the indicator's `is_percent`.
+    """
 
     name: str
     reason: str
     fails: Callable[[], Column]
+    needs_catalogue: bool = False
 
 
 UNIQUE_KEY_CHECK = "no duplicate country-year-indicator-source"
@@ -32,6 +36,7 @@ PERCENT_RANGE = RowCheck(
     "percentage indicators between 0 and 100",
     "percent_range",
     lambda: F.col("is_percent") & ~F.col("value").between(0, 100),
+    needs_catalogue=True,
 )
 ROW_CHECKS = (HAS_VALUE, HAS_COUNTRY, HAS_YEAR, YEAR_RANGE, PERCENT_RANGE)
 
@@ -40,7 +45,8 @@ def flag_failures(facts: DataFrame, indicators: DataFrame, checks: Sequence[RowC
     """Add a column for each row check, named by its reason, that is true where the row fails it."""
     flags = indicators.where("is_percent").select(F.col("indicator_name").alias("indicator"), "is_percent")
     failures = [check.fails().alias(check.reason) for check in checks]
-    return facts.join(flags, "indicator", "left").select(*facts.columns, *failures)
+    described = facts.join(flags, "indicator", "left") if any(check.needs_catalogue for check in checks) else facts
+    return described.select(*facts.columns, *failures)
 
 
 def check_facts(facts: DataFrame, indicators: DataFrame, checks: Sequence[RowCheck] = ROW_CHECKS) -> DataFrame:
