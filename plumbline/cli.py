@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline import catalogue, queries
-from plumbline.operators.align import WINDOW_YEARS
+from plumbline.operators.align import WINDOW_YEARS, align
 from plumbline.operators.harmonise import harmonise, latest_staged
-from plumbline.plans import backfill, ingest, load, raw_copies, refresh, report, transform, upkeep
+from plumbline.plans import audit, backfill, ingest, lineage, load, raw_copies, refresh, report, transform, upkeep
 from plumbline.plans.outcome import Outcome
 from plumbline.runtime import build_session
-from plumbline.schemas import PUBLISHERS
+from plumbline.schemas import CATALOGUE_TABLES, PUBLISHERS
 from plumbline.sources import publishers, snapshots
 from plumbline.sources.inputs import Inputs
 from plumbline.sources.landing import LandedSnapshots
+from plumbline.sources.raw_folder import FolderSnapshots
 from plumbline.sources.warehouse import MissingInputError, Warehouse
 from plumbline.streaming import facts, feeds, raw
-from plumbline.streaming.sinks import BUCKETS
 
 logger = logging.getLogger(__name__)
 
@@ -34,8 +34,9 @@ class Commands:
     """The commands, and where each finds its input.
 
     A stage reads what the stage before it left in the warehouse. With `--archived` it reads the matching
-    table of the `--inputs` folder instead. The catalogue comes from that folder too; without the option, the
-    starter catalogue is used.
+    table of the `--inputs` folder instead. The catalogue comes from that folder too, and the commands that
+    fetch or build facts keep a copy in the warehouse. Without the option that copy is used, or else the starter
+    catalogue.
     """
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
@@ -45,6 +46,9 @@ class Commands:
 
     def ingest(self) -> Outcome:
         """Fetch the catalogue from the publishers and land it as a dated raw snapshot."""
+        self._keep_catalogue()
+        if self.options.audit:
+            return audit.ingest_and_audit(self._responses(PUBLISHERS), *self._rules(), self.warehouse)
         sources = PUBLISHERS if self.options.source == "both" else [self.options.source]
         return ingest.ingest(self._responses(sources), self._catalogue("indicators"), self.warehouse, sources)
 
@@ -56,6 +60,7 @@ class Commands:
 
     def transform(self) -> Outcome:
         """Harmonise the staging tables into facts, check them, and publish them if they pass."""
+        self._keep_catalogue()
         return transform.build_facts(*self._staged(), *self._rules(), self.warehouse)
 
     def check(self) -> Outcome:
@@ -67,21 +72,37 @@ class Commands:
         pairs = self._catalogue("series_pairs")
         return report.report(self._facts(), pairs, self.warehouse, self.options.window_years)
 
+    def match(self) -> Outcome:
+        """Pair each survey with the estimates of chosen numbers of years earlier."""
+        matches = align(self._facts(), self._catalogue("series_pairs")).shifted(*self.options.shift_years)
+        return Outcome(self.warehouse.table("shifted_pairs").replace(matches))
+
     def export(self) -> Outcome:
         """Write the newest raw snapshot as a sorted CSV extract."""
-        return raw_copies.export(self._snapshots(latest_only=True), self.warehouse)
+        return raw_copies.export(self._snapshots(latest_only=True), self.warehouse, self.options.byte_order_mark)
+
+    def audit(self) -> Outcome:
+        """Report on the raw snapshots: freshness, new fields, values lost in typing, and a sample of rows."""
+        return audit.audit(self._snapshots(), *self._rules(), self.warehouse)
+
+    def trace(self) -> Outcome:
+        """Store the raw rows behind every corrected gap of every kept snapshot."""
+        return lineage.trace(self._snapshots(), *self._rules(), self._catalogue("series_pairs"), self.warehouse)
 
     def refresh(self) -> Outcome:
         """Run ingest, load and transform in order: the job to schedule."""
+        self._keep_catalogue()
         return refresh.refresh(self._responses(PUBLISHERS), *self._rules(), self.warehouse)
 
     def backfill(self) -> Outcome:
         """Build and check the facts of every kept snapshot, without fetching."""
-        return backfill.backfill(self._snapshots(), *self._rules(), self.warehouse, self.options.redo)
+        kept = self._snapshots()
+        redo = kept.run_dates() if self.options.redo_all else self.options.redo
+        return backfill.backfill(kept, *self._rules(), self.warehouse, redo)
 
     def compact(self) -> Outcome:
         """Rewrite the snapshot files of all runs as one splittable archive."""
-        return raw_copies.compact(self._files(), self.warehouse)
+        return raw_copies.compact(self._file_snapshots().files(), self.warehouse)
 
     def publish(self) -> Outcome:
         """Check every run of the staged archive, and publish the newest that passes."""
@@ -107,23 +128,23 @@ class Commands:
 
     def stream(self) -> Outcome:
         """Keep a table current from the Parquet files that arrive in the input tables' folders."""
-        warehouse, inputs, buckets = self.warehouse, self._inputs, self.options.buckets
+        warehouse, inputs = self.warehouse, self._inputs
         make_job, table = {
             "flat-rows": (lambda: raw.SnapshotFlatten(warehouse), "snapshot_files"),
             "fetch-health": (lambda: raw.FetchHealth(warehouse), "api_responses"),
-            "pages": (lambda: raw.PageAssembly(warehouse, buckets), "api_responses"),
+            "pages": (lambda: raw.PageAssembly(warehouse), "api_responses"),
             "new-values": (lambda: facts.NewValues(warehouse), "who_rows"),
-            "facts": (lambda: facts.FactUpsert(warehouse, buckets), None),
+            "facts": (lambda: facts.FactUpsert(warehouse), None),
             "quality": (lambda: facts.QualityMonitor(warehouse, inputs.indicators), None),
-            "gaps": (lambda: facts.WindowGaps(warehouse, inputs.series_pairs, buckets=buckets), None),
+            "gaps": (lambda: facts.WindowGaps(warehouse, inputs.series_pairs), None),
         }[self.options.name]
         job, stream = make_job(), feeds.watch(inputs, table) if table else feeds.fact_stream(inputs)
         job.start(stream, self.options.every).awaitTermination()
         return Outcome(job.result())
 
     def query(self) -> Outcome:
-        """Answer a ready-made question about the input tables, and store the answer under its name."""
-        answer = queries.all_queries()[self.options.name](self.spark, self._inputs.folder)
+        """Answer a ready-made question about the warehouse, or else the input tables, and store the answer."""
+        answer = queries.all_queries()[self.options.name](self.spark, self.options.inputs or self.warehouse.root)
         return Outcome(self.warehouse.table(f"answer_{self.options.name}").replace(answer))
 
     @property
@@ -133,7 +154,15 @@ class Commands:
         return Inputs(self.spark, self.options.inputs)
 
     def _catalogue(self, name: str) -> DataFrame:
-        return self._inputs.read(name) if self.options.inputs else catalogue.starter_tables(self.spark)[name]
+        if self.options.inputs:
+            return self._inputs.read(name)
+        kept = self.warehouse.table(name)
+        return kept.read() if kept.exists() else catalogue.starter_tables(self.spark)[name]
+
+    def _keep_catalogue(self) -> None:
+        for name in CATALOGUE_TABLES:
+            if self._inputs.has(name) if self.options.inputs else not self.warehouse.table(name).exists():
+                self.warehouse.table(name).replace(self._catalogue(name))
 
     def _rules(self) -> tuple[DataFrame, DataFrame]:
         return self._catalogue("countries"), self._catalogue("indicators")
@@ -150,13 +179,13 @@ class Commands:
 
     def _snapshots(self, latest_only: bool = False) -> snapshots.Snapshots:
         if self.options.raw_folder or self.options.archived:
-            return snapshots.FileSnapshots(self._files(latest_only))
+            return self._file_snapshots(latest_only)
         return LandedSnapshots(self.warehouse)
 
-    def _files(self, latest_only: bool = False) -> DataFrame:
+    def _file_snapshots(self, latest_only: bool = False) -> snapshots.FileSnapshots:
         if self.options.raw_folder:
-            return snapshots.read_folder(self.spark, self.options.raw_folder, latest_only)
-        return self._inputs.snapshot_files
+            return FolderSnapshots(self.spark, self.options.raw_folder, latest_only)
+        return snapshots.FileSnapshots(self._inputs.snapshot_files)
 
     def _archive(self) -> tuple[DataFrame, DataFrame]:
         return self._inputs.who_rows, self._inputs.dhs_rows
@@ -183,19 +212,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     names = [name for name in vars(Commands) if not name.startswith("_")]
     subs = {name: add(getattr(Commands, name)) for name in names}
-    subs["ingest"].add_argument("--source", choices=[*PUBLISHERS, "both"], default="both")
+    scope = subs["ingest"].add_mutually_exclusive_group()
+    scope.add_argument("--source", choices=[*PUBLISHERS, "both"], default="both")
+    scope.add_argument("--audit", action="store_true", help="also audit and export what was landed")
+    subs["export"].add_argument("--byte-order-mark", action="store_true", help="mark the files for spreadsheets")
     for name in ("ingest", "refresh"):
         subs[name].add_argument("--connections", type=int, default=publishers.CONNECTIONS, help="requests at a time")
         subs[name].add_argument(
             "--started-at", type=datetime.fromisoformat, metavar="TIME", help="resume the fetch that started then"
         )
-    for name in ("load", "export", "backfill", "compact"):
+    for name in ("load", "export", "audit", "trace", "backfill", "compact"):
         subs[name].add_argument("--raw-folder", help="read <date>/<source>/<indicator>.json files from this folder")
     subs["backfill"].add_argument("--redo", nargs="+", default=[], metavar="DATE", help="build these runs again")
+    subs["backfill"].add_argument("--redo-all", action="store_true", help="build all runs again")
     subs["report"].add_argument("--window-years", type=int, default=WINDOW_YEARS, help="years a survey describes")
+    subs["match"].add_argument("shift_years", type=int, nargs="+", help="any whole numbers; 0 is the same year")
     subs["stream"].add_argument("name", choices=STREAMS)
     subs["stream"].add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
-    subs["stream"].add_argument("--buckets", type=int, default=BUCKETS, help="parts of an upserted table")
     questions = queries.all_queries()
     subs["query"].add_argument("name", choices=list(questions), metavar="name", help="one of the queries below")
     subs["query"].formatter_class = argparse.RawDescriptionHelpFormatter

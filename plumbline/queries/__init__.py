@@ -1,4 +1,4 @@
-"""Ready-made questions over a folder of input tables. Each is a function of `(spark, data_dir)`.
+"""Ready-made questions over a warehouse or a folder of input tables. Each is a function of `(spark, data_dir)`.
 
 A query that runs a job does so in a new warehouse in the shared scratch space. Where SQL can state a result,
 the constant `<NAME>_SQL` beside the query does so for DuckDB, as directly as possible and without regard for
@@ -22,7 +22,7 @@ def all_queries() -> dict[str, Query]:
     return {
         name: function
         for name, function in sorted(functions, key=lambda member: member[0])
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]
     }
 
 

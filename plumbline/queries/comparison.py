@@ -1,17 +1,20 @@
 """How far the publishers disagree in the stored fact table, and how much of that is misalignment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plumbline.operators import evidence, gaps, sensitivity
+from plumbline.operators import evidence, gaps, progress, sensitivity
 from plumbline.operators.align import SURVEY_COLUMNS, WINDOW_YEARS, Alignment, align
+from plumbline.plans import report
 from plumbline.queries import shared_sql as sql
-from plumbline.sources.inputs import Inputs
+from plumbline.sources.inputs import open_inputs
+from plumbline.sources.warehouse import Warehouse
 
 
 def stored_alignment(spark: SparkSession, data_dir: str, window_years: int = WINDOW_YEARS) -> Alignment:
     """The stored facts lined up for every series pair."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return align(inputs.stored_facts, inputs.series_pairs, window_years)
 
 
@@ -28,6 +31,21 @@ SELECT pair_id, country_iso3, country_name, survey_year, era, dhs_value, who_val
 FROM shifted WHERE shift_years = 0"""
 
 
+def shift_aligned_pairs(
+    spark: SparkSession, data_dir: str, *, shifts: Sequence[int] = range(WINDOW_YEARS)
+) -> DataFrame:
+    """Each survey beside the estimates of zero to four years earlier, or of any other shifts, with each gap."""
+    place = ["pair_id", "shift_years", "country_iso3", "country_name", "survey_year", "estimate_year"]
+    return stored_alignment(spark, data_dir).shifted(*shifts).select(*place, "dhs_value", "who_value", "diff", "pct")
+
+
+SHIFT_ALIGNED_PAIRS_SQL = f"""
+WITH {sql.ALIGNED}
+SELECT pair_id, shift_years, country_iso3, country_name, survey_year, year::INT AS estimate_year, dhs_value, who_value,
+       diff, pct
+FROM shifted"""
+
+
 def window_aligned_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survey beside the mean estimate of the five years it describes, with the corrected gap."""
     return stored_alignment(spark, data_dir).corrected().select(*SURVEY_COLUMNS, "who_window", "diff", "pct")
@@ -52,15 +70,15 @@ LEFT JOIN shifted USING (pair_id, shift_years) GROUP BY ALL"""
 
 def gap_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's gap when surveys are matched by year alone."""
-    return gaps.shift_sweep(stored_alignment(spark, data_dir, window_years=1)).drop("shift_years")
+    return gaps.shift_summary(stored_alignment(spark, data_dir), 0).drop("shift_years")
 
 
 GAP_NAIVE_SQL = f"SELECT * EXCLUDE (shift_years) FROM ({GAP_SHIFT_SWEEP_SQL}) WHERE shift_years = 0"
 
 
-def gap_shifted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's gap when surveys are matched to the estimate at the middle of their window."""
-    return gap_shift_sweep(spark, data_dir).where(F.col("shift_years") == WINDOW_YEARS // 2)
+def gap_shifted(spark: SparkSession, data_dir: str, *, shift_years: int = WINDOW_YEARS // 2) -> DataFrame:
+    """Each pair's gap when surveys are matched to the estimate at the middle of their window, or at any shift."""
+    return gaps.shift_summary(stored_alignment(spark, data_dir), shift_years)
 
 
 GAP_SHIFTED_SQL = f"SELECT * FROM ({GAP_SHIFT_SWEEP_SQL}) WHERE shift_years = 2"
@@ -155,7 +173,8 @@ QUALIFY row_number() OVER (PARTITION BY a.pair_id ORDER BY a.shift_years) = 1"""
 
 def discrepancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole comparison per pair: naive, shifted, corrected, by era, and the largest remaining gaps."""
-    return gaps.discrepancy_report(stored_alignment(spark, data_dir))
+    inputs = open_inputs(spark, data_dir)
+    return report.report(inputs.stored_facts, inputs.series_pairs, Warehouse.in_scratch(spark)).result
 
 
 DISCREPANCY_REPORT_SQL = f"""
@@ -208,7 +227,7 @@ FROM survey_windows WHERE n_estimates <> 5"""
 
 def window_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's corrected gap under windows of one to ten years."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return sensitivity.window_length_sweep(inputs.stored_facts, inputs.series_pairs)
 
 
@@ -228,7 +247,7 @@ FROM lengths LEFT JOIN windowed USING (pair_id, window_years) GROUP BY ALL"""
 
 def recall_choice_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive and corrected gap under each recall period that surveys report, per run and pair."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return sensitivity.recall_choice(inputs.who_rows, inputs.dhs_rows, inputs.countries, inputs.series_pairs)
 
 
@@ -269,3 +288,26 @@ spaced AS (
 )
 SELECT era, spacing_years, count(*) AS n, avg(pct) AS mean_pct, avg(abs(pct)) AS mean_abs_pct
 FROM spaced WHERE pct IS NOT NULL AND spacing_years IS NOT NULL GROUP BY ALL"""
+
+
+def progress_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's change between successive surveys by each publisher alone, and whether the two conflict."""
+    return progress.progress_by_source(stored_alignment(spark, data_dir).corrected())
+
+
+PROGRESS_BY_SOURCE_SQL = f"""
+WITH {sql.ALIGNED},
+kept AS (
+    SELECT pair_id, country_iso3, survey_year, max(dhs_value) AS a, max(who_window) AS b
+    FROM corrected WHERE dhs_value > 0 AND who_window > 0 GROUP BY ALL
+),
+changes AS (
+    SELECT later.pair_id, later.country_iso3, earlier.survey_year AS from_year, later.survey_year AS to_year,
+           {sql.pct("later.a", "earlier.a")} AS dhs, {sql.pct("later.b", "earlier.b")} AS who
+    FROM kept later ASOF JOIN kept earlier
+      ON later.pair_id = earlier.pair_id AND later.country_iso3 = earlier.country_iso3
+     AND later.survey_year > earlier.survey_year
+)
+SELECT * EXCLUDE (dhs, who), if(abs(dhs) <= 1e-9, 0, dhs) AS dhs_change, if(abs(who) <= 1e-9, 0, who) AS who_change,
+       CASE sign(dhs_change) * sign(who_change) WHEN 0 THEN 'flat' WHEN 1 THEN 'agree' ELSE 'conflict' END AS verdict
+FROM changes"""

@@ -10,13 +10,13 @@ from plumbline.operators.align import OCCASION
 from plumbline.queries import shared_sql as sql
 from plumbline.queries.comparison import stored_alignment
 from plumbline.queries.facts import QUALITY_GATE_SQL, facts_by_run
-from plumbline.sources.inputs import Inputs
+from plumbline.sources.inputs import Inputs, open_inputs
 from plumbline.sources.warehouse import Warehouse
 
 
 def filter_country_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged WHO rows that are about a country, not a region."""
-    return Inputs(spark, data_dir).who_rows.where(harmonise.is_country_level())
+    return open_inputs(spark, data_dir).who_rows.where(harmonise.is_country_level())
 
 
 FILTER_COUNTRY_LEVEL_SQL = "SELECT * FROM who_rows WHERE spatial_type = 'COUNTRY'"
@@ -24,7 +24,7 @@ FILTER_COUNTRY_LEVEL_SQL = "SELECT * FROM who_rows WHERE spatial_type = 'COUNTRY
 
 def filter_sex_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged WHO rows for both sexes or without a breakdown by sex."""
-    return Inputs(spark, data_dir).who_rows.where(harmonise.is_sex_total())
+    return open_inputs(spark, data_dir).who_rows.where(harmonise.is_sex_total())
 
 
 FILTER_SEX_TOTAL_SQL = f"SELECT * FROM who_rows WHERE {sql.IS_SEX_TOTAL}"
@@ -32,7 +32,7 @@ FILTER_SEX_TOTAL_SQL = f"SELECT * FROM who_rows WHERE {sql.IS_SEX_TOTAL}"
 
 def filter_wealth_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged WHO rows for all wealth bands or without a third breakdown."""
-    return Inputs(spark, data_dir).who_rows.where(harmonise.is_wealth_total())
+    return open_inputs(spark, data_dir).who_rows.where(harmonise.is_wealth_total())
 
 
 FILTER_WEALTH_TOTAL_SQL = f"SELECT * FROM who_rows WHERE {sql.IS_WEALTH_TOTAL}"
@@ -40,7 +40,7 @@ FILTER_WEALTH_TOTAL_SQL = f"SELECT * FROM who_rows WHERE {sql.IS_WEALTH_TOTAL}"
 
 def filter_has_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows of both publishers that have a value."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return profiling.stack_staged(inputs.who_rows, inputs.dhs_rows).where(harmonise.has_value())
 
 
@@ -53,7 +53,7 @@ SELECT * FROM (
 
 def filter_survey_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged DHS rows about the whole sample, not a subgroup."""
-    return Inputs(spark, data_dir).dhs_rows.where(harmonise.is_whole_sample())
+    return open_inputs(spark, data_dir).dhs_rows.where(harmonise.is_whole_sample())
 
 
 FILTER_SURVEY_TOTAL_SQL = "SELECT * FROM dhs_rows WHERE characteristic = 'Total'"
@@ -61,7 +61,7 @@ FILTER_SURVEY_TOTAL_SQL = "SELECT * FROM dhs_rows WHERE characteristic = 'Total'
 
 def filter_recall_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged DHS rows in the recall period that the catalogue sets for their indicator."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return harmonise.keep_chosen_recall(inputs.dhs_rows, inputs.indicators)
 
 
@@ -71,7 +71,7 @@ SELECT * FROM dhs_rows SEMI JOIN indicators ON indicator_name = indicator AND re
 
 def join_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged WHO rows of catalogued countries, with the country's name."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return harmonise.join_country(inputs.who_rows, inputs.countries)
 
 
@@ -82,7 +82,7 @@ FROM who_rows JOIN countries USING (country_iso3)"""
 
 def join_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged DHS rows of catalogued countries, with the crosswalk's ISO3 code and name."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return harmonise.join_crosswalk(inputs.dhs_rows, inputs.countries)
 
 
@@ -113,7 +113,7 @@ FROM (SELECT *, 'DHS' AS source, NULL::DOUBLE AS value_low, NULL::DOUBLE AS valu
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country crosswalk, with how many facts of all runs each code system brings to each country."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return profiling.country_usage(inputs.countries, facts_by_run(inputs))
 
 
@@ -125,7 +125,7 @@ FROM countries LEFT JOIN run_facts USING (country_iso3) GROUP BY ALL"""
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored facts as a warehouse table, and read them back."""
-    return Warehouse.in_scratch(spark).table("facts").replace(Inputs(spark, data_dir).stored_facts)
+    return Warehouse.in_scratch(spark).table("facts").replace(open_inputs(spark, data_dir).stored_facts)
 
 
 TABLE_REPLACE_SQL = "SELECT * FROM stored_facts"
@@ -133,7 +133,7 @@ TABLE_REPLACE_SQL = "SELECT * FROM stored_facts"
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many facts the staged archive gives, in total and per source."""
-    return profiling.row_counts(facts_by_run(Inputs(spark, data_dir)), "source")
+    return profiling.row_counts(facts_by_run(open_inputs(spark, data_dir)), "source")
 
 
 ROW_COUNTS_SQL = f"""
@@ -144,7 +144,7 @@ FROM run_facts GROUP BY ROLLUP (source)"""
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys of the stored facts occur more than once."""
-    return quality.repeated_keys(Inputs(spark, data_dir).stored_facts).agg(F.count("*").alias("failures"))
+    return quality.repeated_keys(open_inputs(spark, data_dir).stored_facts).agg(F.count("*").alias("failures"))
 
 
 def _failures(inputs: Inputs, check: quality.RowCheck) -> DataFrame:
@@ -154,27 +154,27 @@ def _failures(inputs: Inputs, check: quality.RowCheck) -> DataFrame:
 
 def check_value_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored facts have no value."""
-    return _failures(Inputs(spark, data_dir), quality.HAS_VALUE)
+    return _failures(open_inputs(spark, data_dir), quality.HAS_VALUE)
 
 
 def check_country_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored facts have no country."""
-    return _failures(Inputs(spark, data_dir), quality.HAS_COUNTRY)
+    return _failures(open_inputs(spark, data_dir), quality.HAS_COUNTRY)
 
 
 def check_year_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored facts have no year."""
-    return _failures(Inputs(spark, data_dir), quality.HAS_YEAR)
+    return _failures(open_inputs(spark, data_dir), quality.HAS_YEAR)
 
 
 def check_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored facts have an impossible year."""
-    return _failures(Inputs(spark, data_dir), quality.YEAR_RANGE)
+    return _failures(open_inputs(spark, data_dir), quality.YEAR_RANGE)
 
 
 def check_percent_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored percentages lie outside 0 to 100."""
-    return _failures(Inputs(spark, data_dir), quality.PERCENT_RANGE)
+    return _failures(open_inputs(spark, data_dir), quality.PERCENT_RANGE)
 
 
 _FAILURES_OF = f"SELECT failures FROM ({QUALITY_GATE_SQL}) WHERE check_name LIKE"
@@ -205,20 +205,16 @@ WHERE (source = 'DHS' AND indicator IN (SELECT dhs_indicator FROM series_pairs))
    OR (source = 'WHO' AND indicator IN (SELECT who_indicator FROM series_pairs))"""
 
 
-def align_shifted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many survey and estimate rows meet on each occasion when estimates are taken 0 to 4 years earlier."""
-    occasions = stored_alignment(spark, data_dir).occasion_windows()
-    shifted = occasions.select("*", F.posexplode("counts").alias("shift_years", "n_rows")).where(F.col("n_rows") > 0)
-    return shifted.select(*OCCASION, "shift_years", "n_surveys", F.col("n_rows").alias("n_estimates"))
+def align_shifted(spark: SparkSession, data_dir: str, *, shift_years: int = align.WINDOW_YEARS // 2) -> DataFrame:
+    """The survey and estimate values that meet at one shift, by default the middle of the window."""
+    matches = stored_alignment(spark, data_dir).shifted(shift_years)
+    return matches.select(*OCCASION, "estimate_year", "dhs_value", "who_value")
 
 
 ALIGN_SHIFTED_SQL = f"""
-WITH {sql.SIDES}
-SELECT pair_id, country_iso3, survey_year, try_cast(survey_year - year AS INT) AS shift_years, n_surveys, n_estimates
-FROM (SELECT pair_id, country_iso3, survey_year, count(*) AS n_surveys FROM surveys GROUP BY ALL)
-JOIN (SELECT pair_id, country_iso3, year, count(*) AS n_estimates FROM estimates GROUP BY ALL)
-     USING (pair_id, country_iso3)
-WHERE survey_year - year BETWEEN 0 AND 4"""
+WITH {sql.ALIGNED}
+SELECT pair_id, country_iso3, survey_year, year::INT AS estimate_year, dhs_value, who_value
+FROM shifted WHERE shift_years = 2"""
 
 
 def align_same_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +223,13 @@ def align_same_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return occasions.where(F.col("n_estimates") > 0).select(*OCCASION, "n_surveys", "n_estimates")
 
 
-ALIGN_SAME_YEAR_SQL = f"SELECT * EXCLUDE (shift_years) FROM ({ALIGN_SHIFTED_SQL}) WHERE shift_years = 0"
+ALIGN_SAME_YEAR_SQL = f"""
+WITH {sql.SIDES}
+SELECT pair_id, country_iso3, survey_year, n_surveys, n_estimates
+FROM (SELECT pair_id, country_iso3, survey_year, count(*) AS n_surveys FROM surveys GROUP BY ALL)
+JOIN (SELECT pair_id, country_iso3, year, count(*) AS n_estimates FROM estimates GROUP BY ALL)
+     USING (pair_id, country_iso3)
+WHERE survey_year = year"""
 
 
 def align_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +275,7 @@ FROM corrected"""
 
 def era_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored fact's key with the era of its year."""
-    dated = Inputs(spark, data_dir).stored_facts
+    dated = open_inputs(spark, data_dir).stored_facts
     return dated.select("country_iso3", "year", "indicator", "source", ERAS.label("year"))
 
 

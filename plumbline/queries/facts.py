@@ -7,7 +7,7 @@ from plumbline.operators.align import align
 from plumbline.operators.harmonise import harmonise, latest_staged
 from plumbline.plans import backfill, refresh, transform, upkeep
 from plumbline.queries import shared_sql as sql
-from plumbline.sources.inputs import Inputs
+from plumbline.sources.inputs import Inputs, open_inputs
 from plumbline.sources.snapshots import FileSnapshots
 from plumbline.sources.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ def facts_by_run(inputs: Inputs) -> DataFrame:
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both publishers' facts of every staged run, unchecked."""
-    return facts_by_run(Inputs(spark, data_dir))
+    return facts_by_run(open_inputs(spark, data_dir))
 
 
 FACT_TABLE_SQL = f"WITH {sql.RUN_FACTS} SELECT run_date, {sql.FACT_COLUMNS} FROM run_facts"
@@ -27,7 +27,7 @@ FACT_TABLE_SQL = f"WITH {sql.RUN_FACTS} SELECT run_date, {sql.FACT_COLUMNS} FROM
 
 def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform job on the newest staged run, and return its facts whether or not they pass."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     staged = latest_staged(inputs.who_rows, inputs.dhs_rows)
     return transform.build_facts(*staged, inputs.countries, inputs.indicators, Warehouse.in_scratch(spark)).result
 
@@ -39,7 +39,7 @@ SELECT {sql.FACT_COLUMNS} FROM run_facts WHERE run_date = (SELECT max(run_date)
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the six checks on the stored facts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return transform.quality_gate(inputs.stored_facts, inputs.indicators, Warehouse.in_scratch(spark)).result
 
 
@@ -57,7 +57,7 @@ SELECT *, failures = 0 AS passed FROM (
 
 def quarantine_bad_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored facts into clean and offending rows, and return the latter with their reasons."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return upkeep.quarantine(inputs.stored_facts, inputs.indicators, Warehouse.in_scratch(spark)).result
 
 
@@ -74,7 +74,7 @@ FROM stored_facts QUALIFY reasons <> ''"""
 
 def publish_last_good_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every staged run, publish the newest that passes, and show what each run left published."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     tables = inputs.who_rows, inputs.dhs_rows, inputs.countries, inputs.indicators
     return transform.publish_last_good_run(*tables, Warehouse.in_scratch(spark)).result
 
@@ -100,7 +100,7 @@ FROM judged ASOF LEFT JOIN (SELECT * FROM judged WHERE passed) good ON judged.ru
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, load, transform and the checks on the response log, and return the candidate facts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     tables = inputs.api_responses, inputs.countries, inputs.indicators
     return refresh.refresh(*tables, Warehouse.in_scratch(spark)).result
 
@@ -117,7 +117,7 @@ SELECT {sql.FACT_COLUMNS} FROM run_facts"""
 
 def rebuild_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo load and transform for every kept snapshot, and return all runs' facts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     tables = FileSnapshots(inputs.snapshot_files), inputs.countries, inputs.indicators
     return backfill.backfill(*tables, Warehouse.in_scratch(spark)).result
 
@@ -129,7 +129,7 @@ SELECT run_date, {sql.FACT_COLUMNS} FROM run_facts"""
 
 def harmonise_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """From staged rows to the main finding: the corrected gap per era, in every run."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     alignment = align(facts_by_run(inputs), inputs.series_pairs, by=["run_date"])
     return gaps.by_era(alignment.corrected(), by=["run_date"]).drop("position")
 

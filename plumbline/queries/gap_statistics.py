@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.operators import attribution, effects, gap_models, gap_patterns, robust, uncertainty
+from plumbline.operators import attribution, effects, gap_models, gap_patterns, intervals, robust, uncertainty
 from plumbline.queries import shared_sql as sql
 from plumbline.queries.comparison import stored_alignment
 from plumbline.queries.facts import facts_by_run
-from plumbline.sources.inputs import Inputs
+from plumbline.sources.inputs import open_inputs
 
 
 def shared_outlier_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def predict_large_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_remaining_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of model smoothing, unfinished revision and survey error in the gap, per pair and era."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return attribution.attribute_remaining_gap(facts_by_run(inputs), inputs.series_pairs)
 
 
@@ -181,3 +181,41 @@ SELECT pair_id, era, n, sqrt(total) AS rms_pct, 100 * smoothing / nullif(total,
        100 * revision / nullif(total, 0) AS revision_share,
        100 * (total - revision - smoothing) / nullif(total, 0) AS survey_error_share
 FROM traces"""
+
+
+def gaps_beyond_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current corrected gap with both publishers' intervals, and whether those overlap."""
+    inputs = open_inputs(spark, data_dir)
+    catalogue = inputs.countries, inputs.indicators, inputs.series_pairs
+    return intervals.gaps_beyond_uncertainty(inputs.who_rows, inputs.dhs_rows, inputs.sampling_errors, *catalogue)
+
+
+GAPS_BEYOND_UNCERTAINTY_SQL = f"""
+WITH {sql.RUN_FACTS},
+standing AS (
+    SELECT *, isfinite(value_low) AND isfinite(value_high) AND value_low <= value_high AS is_usable
+    FROM run_facts WHERE year IS NOT NULL AND isfinite(value)
+    QUALIFY rank() OVER (PARTITION BY country_iso3, year, indicator, source ORDER BY run_date DESC, value DESC) = 1
+),
+surveys AS (
+    SELECT indicator AS dhs_indicator, country_iso3, year AS survey_year, value AS dhs_value,
+           max(std_error) FILTER (isfinite(std_error) AND std_error >= 0) AS error
+    FROM standing LEFT JOIN sampling_errors USING (indicator, survey_id, characteristic, recall_period)
+    WHERE source = 'DHS' GROUP BY ALL
+),
+estimates AS (
+    SELECT indicator AS who_indicator, country_iso3, year, value,
+           if(is_usable, value_low, NULL) AS low, if(is_usable, value_high, NULL) AS high
+    FROM standing WHERE source = 'WHO'
+    QUALIFY row_number() OVER (PARTITION BY indicator, country_iso3, year ORDER BY high - low DESC, high DESC) = 1
+),
+intervals AS (
+    SELECT pair_id, country_iso3, survey_year, dhs_value, dhs_value - 1.96 * error AS dhs_low,
+           dhs_value + 1.96 * error AS dhs_high, avg(value) AS who_window,
+           if(count(low) = 5, avg(low), NULL) AS who_low, if(count(low) = 5, avg(high), NULL) AS who_high
+    FROM series_pairs JOIN surveys USING (dhs_indicator) JOIN estimates USING (who_indicator, country_iso3)
+    WHERE survey_year::BIGINT - year BETWEEN 0 AND 4 GROUP BY ALL HAVING count(*) = 5
+)
+SELECT *, CASE WHEN dhs_low IS NULL OR who_low IS NULL THEN 'unknown' WHEN dhs_low - who_high > 1e-9 THEN 'higher'
+               WHEN who_low - dhs_high > 1e-9 THEN 'lower' ELSE 'overlap' END AS verdict
+FROM intervals"""

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.operators import revisions
+from plumbline.operators import progress, revisions
+from plumbline.operators.align import align
 from plumbline.operators.harmonise import harmonise, latest_staged, who_facts
 from plumbline.plans import upkeep
 from plumbline.queries import shared_sql as sql
 from plumbline.queries.facts import facts_by_run
 from plumbline.schemas import FACT_KEY
-from plumbline.sources.inputs import Inputs
+from plumbline.sources.inputs import open_inputs
 from plumbline.sources.warehouse import Warehouse
 
 AS_OF_DATE = "2025-02-25"
@@ -16,7 +17,7 @@ AS_OF_DATE = "2025-02-25"
 
 def merge_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newest run into a copy of the stored facts, and return what happened to each key."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     incoming = harmonise(*latest_staged(inputs.who_rows, inputs.dhs_rows), inputs.countries, inputs.indicators)
     merged = upkeep.merge(incoming, Warehouse.in_scratch(spark), start_from=inputs.stored_facts)
     return merged.result.select(*FACT_KEY, "value", "ingested_at", "action")
@@ -43,7 +44,7 @@ FULL JOIN (FROM standing WHERE NOT is_new) target USING (country_iso3, year, ind
 
 def run_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the publishers added, revised and withdrew from one run to the next."""
-    return revisions.change_feed(facts_by_run(Inputs(spark, data_dir)))
+    return revisions.change_feed(facts_by_run(open_inputs(spark, data_dir)))
 
 
 # Every key at every run of its indicator's timeline, present or not, wherever it differs from the run before.
@@ -68,7 +69,7 @@ FROM changes WHERE previous_run IS NOT NULL"""
 
 def fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every value that a fact has had, with the runs between which it stood."""
-    return upkeep.record_history(facts_by_run(Inputs(spark, data_dir)), Warehouse.in_scratch(spark)).result
+    return upkeep.record_history(facts_by_run(open_inputs(spark, data_dir)), Warehouse.in_scratch(spark)).result
 
 
 FACT_VERSION_HISTORY_SQL = f"""
@@ -82,7 +83,7 @@ QUALIFY new_value IS NOT NULL"""
 
 def facts_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts as they stood on `AS_OF_DATE`, each indicator from its last run up to then."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     staged = (revisions.staged_as_of(rows, AS_OF_DATE) for rows in (inputs.who_rows, inputs.dhs_rows))
     return harmonise(*staged, inputs.countries, inputs.indicators)
 
@@ -100,7 +101,7 @@ SELECT run_date, {sql.FACT_COLUMNS} FROM run_facts"""
 
 def revision_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much WHO revises its estimates of each era."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return revisions.revision_by_era(who_facts(inputs.who_rows, inputs.countries))
 
 
@@ -114,3 +115,51 @@ figures AS (
 SELECT indicator, {sql.era("year")} AS era, count(*) AS n_figures, count(*) FILTER (oldest <> newest) AS n_revised,
        avg(revision) AS mean_abs_pct, max(revision) AS max_abs_pct
 FROM figures GROUP BY ALL"""
+
+
+def explain_gap_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each pair's mean corrected gap moved between runs: surveys that came or went, or revised figures."""
+    inputs = open_inputs(spark, data_dir)
+    return progress.gap_drift(align(facts_by_run(inputs), inputs.series_pairs, by=["run_date"]))
+
+
+EXPLAIN_GAP_DRIFT_SQL = f"""
+WITH {sql.RUN_FACTS},
+surveys AS (
+    SELECT DISTINCT run_date, pair_id, who_indicator AS indicator, country_iso3, year::BIGINT AS survey_year, value AS a
+    FROM run_facts JOIN series_pairs ON source = 'DHS' AND dhs_indicator = run_facts.indicator WHERE isfinite(value)
+),
+windowed AS (
+    SELECT surveys.*, list(value ORDER BY value) AS estimates, avg(value) AS b
+    FROM surveys JOIN run_facts USING (run_date, indicator, country_iso3)
+    WHERE source = 'WHO' AND isfinite(value) AND survey_year - year BETWEEN 0 AND 4
+    GROUP BY ALL HAVING count(*) = 5 AND b <> 0
+),
+places AS (
+    SELECT run_date, pair_id, country_iso3, survey_year, estimates, list(a ORDER BY a) AS figures, count(*) AS k,
+           sum({sql.pct("a", "b")}) AS total
+    FROM windowed GROUP BY ALL
+),
+comparisons AS (
+    SELECT run_date, pair_id, sum(k) AS n_after, sum(total) / sum(k) AS pct_after,
+           lag(run_date) OVER runs AS previous_run, lag(sum(total) / sum(k)) OVER runs AS pct_before
+    FROM places GROUP BY run_date, pair_id WINDOW runs AS (PARTITION BY pair_id ORDER BY run_date)
+    QUALIFY previous_run IS NOT NULL
+),
+compared AS (
+    SELECT comparisons.*, country_iso3, survey_year,
+           any_value(places) FILTER (places.run_date = comparisons.run_date) AS later,
+           any_value(places) FILTER (places.run_date = previous_run) AS earlier
+    FROM comparisons JOIN places
+      ON places.pair_id = comparisons.pair_id AND places.run_date IN (comparisons.run_date, previous_run)
+    GROUP BY ALL
+)
+SELECT run_date, pair_id,
+       CASE WHEN earlier IS NULL THEN 'entered' WHEN later IS NULL THEN 'left'
+            WHEN later.figures <> earlier.figures THEN 'survey_revised'
+            WHEN later.estimates <> earlier.estimates THEN 'estimate_revised' END AS cause,
+       previous_run, count(*) AS n,
+       sum((coalesce(later.total - later.k * pct_before, 0) - coalesce(earlier.total - earlier.k * pct_before, 0))
+           / n_after) AS points,
+       pct_before, pct_after
+FROM compared WHERE cause IS NOT NULL GROUP BY ALL"""

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import raw_audit
-from plumbline.plans import ingest
+from plumbline.plans import audit, ingest
 from plumbline.queries import shared_sql as sql
+from plumbline.queries.raw_files import TYPED_FIELDS
 from plumbline.sources import landing, responses
-from plumbline.sources.inputs import Inputs
+from plumbline.sources.inputs import open_inputs
 from plumbline.sources.warehouse import Warehouse
 
 
 def read_who_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """WHO's raw rows for the catalogued countries; unanswered fetches are reported."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     read = ingest.read_publisher(inputs.api_responses, inputs.countries, "who", Warehouse.in_scratch(spark))
     return read.result.drop("page")
 
@@ -26,7 +27,7 @@ FROM fetched WHERE source = 'who' AND country_iso3 IN (SELECT c.country_iso3 FRO
 
 def read_dhs_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """DHS's raw rows for the catalogued countries, each page once; failed and cut-short fetches are reported."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return ingest.read_publisher(inputs.api_responses, inputs.countries, "dhs", Warehouse.in_scratch(spark)).result
 
 
@@ -39,7 +40,7 @@ FROM fetched WHERE source = 'dhs' AND country_dhs IN (SELECT c.country_dhs FROM
 
 def fetch_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches that silently lost or doubled rows, among all the others."""
-    return raw_audit.fetch_losses(Inputs(spark, data_dir).api_responses)
+    return raw_audit.fetch_losses(open_inputs(spark, data_dir).api_responses)
 
 
 FETCH_LOSS_AUDIT_SQL = f"""
@@ -60,7 +61,7 @@ FROM fetches LEFT JOIN ids USING (run_started_at, source, indicator_code)"""
 
 def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job on the response log, and return the manifest of what landed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return ingest.ingest(inputs.api_responses, inputs.indicators, Warehouse.in_scratch(spark)).result
 
 
@@ -75,7 +76,7 @@ FROM manifest"""
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ingest job: which fetch would land for each date and indicator, with how many rows."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     manifest = landing.choose_fetches(responses.page_answers(inputs.api_responses), inputs.indicators)
     return manifest.select("run_date", "source", "indicator_name", "run_started_at", "row_count")
 
@@ -89,7 +90,7 @@ FROM manifest"""
 
 def sink_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job, and read back the raw rows that it landed with their provenance."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.in_scratch(spark)
+    inputs, warehouse = open_inputs(spark, data_dir), Warehouse.in_scratch(spark)
     ingest.ingest(inputs.api_responses, inputs.indicators, warehouse)
     return landing.LandedSnapshots(warehouse).read()
 
@@ -99,3 +100,46 @@ WITH RECURSIVE {sql.LANDED}
 SELECT run_date, source, indicator_code, indicator_name, ingested_at, row_count, page, row_pos,
        element::TEXT AS row_json
 FROM landed"""
+
+
+def ingest_and_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the response log, audit and export what was written, and report per run date and indicator."""
+    inputs = open_inputs(spark, data_dir)
+    tables = inputs.api_responses, inputs.countries, inputs.indicators
+    return audit.ingest_and_audit(*tables, Warehouse.in_scratch(spark)).result
+
+
+INGEST_AND_AUDIT_SQL = f"""
+WITH RECURSIVE {sql.LANDED},
+elements AS (SELECT *, source AS folder, indicator_name AS indicator FROM landed),
+{sql.STAGED}, {sql.run_facts("staged_who", "staged_dhs")},
+fields AS (
+    SELECT run_date, source, indicator_name, page, row_pos, unnest(json_keys(element)) AS field_name,
+           unnest(json_type(element, '$.*')) AS kind
+    FROM landed WHERE json_type(element) = 'OBJECT'
+),
+drifted AS (
+    SELECT run_date, indicator_name, count(DISTINCT (page, row_pos)) AS n_drifted FROM (
+        FROM fields
+        QUALIFY run_date = min(run_date) OVER (PARTITION BY source, field_name, {sql.json_kind("kind")})
+            AND run_date > min(run_date) OVER (PARTITION BY source))
+    GROUP BY ALL
+),
+lost AS (
+    SELECT run_date, indicator AS indicator_name, count(*) FILTER (raw IS NOT NULL AND typed IS NULL) AS n_lost
+    FROM ({TYPED_FIELDS}) GROUP BY ALL
+),
+kept AS (SELECT run_date, indicator AS indicator_name, count(*) AS n_kept FROM run_facts GROUP BY ALL),
+arrived AS (SELECT run_date, indicator_name, n_rows AS n FROM manifest WHERE succeeded),
+report AS (
+    SELECT *, max(CASE WHEN n > 0 THEN run_date END) OVER (PARTITION BY indicator_name ORDER BY run_date) AS filled
+    FROM (FROM indicators, (SELECT DISTINCT run_date FROM arrived))
+    LEFT JOIN arrived USING (run_date, indicator_name) LEFT JOIN lost USING (run_date, indicator_name)
+    LEFT JOIN drifted USING (run_date, indicator_name) LEFT JOIN kept USING (run_date, indicator_name)
+)
+SELECT run_date, indicator_name, source,
+       CASE WHEN n > 0 THEN 'fresh' WHEN n = 0 THEN 'empty' WHEN filled IS NOT NULL THEN 'stale' ELSE 'never' END
+           AS status,
+       filled AS last_filled_run, coalesce(n, 0) AS n_rows, coalesce(n_lost, 0) AS n_lost,
+       coalesce(n_drifted, 0) AS n_drifted, coalesce(n_kept, 0) AS n_kept
+FROM report"""

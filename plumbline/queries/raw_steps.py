@@ -9,7 +9,7 @@ from plumbline.operators.large_groups import number_rows
 from plumbline.queries import shared_sql as sql
 from plumbline.runtime import materialise
 from plumbline.sources import csv_extract, snapshots
-from plumbline.sources.inputs import Inputs
+from plumbline.sources.inputs import Inputs, open_inputs
 from plumbline.sources.warehouse import Warehouse
 
 _PLACE = ["file_path", "row_pos"]
@@ -17,7 +17,7 @@ _PLACE = ["file_path", "row_pos"]
 
 def provenance_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC run date and ISO ingest time with which each logged response would be stamped."""
-    return Inputs(spark, data_dir).read("api_responses").select(
+    return open_inputs(spark, data_dir).read("api_responses").select(
         "response_id",
         periods.utc_date("run_started_at").alias("run_date"),
         periods.utc_iso("received_at").alias("ingested_at"),
@@ -32,7 +32,7 @@ FROM api_responses"""
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the newest run."""
-    files = Inputs(spark, data_dir).read("snapshot_files")
+    files = open_inputs(spark, data_dir).read("snapshot_files")
     return snapshots.latest_run(files).select(snapshots.run_date().alias("run_date"), "file_path")
 
 
@@ -41,7 +41,7 @@ LATEST_SNAPSHOT_SQL = f"WITH {sql.ENVELOPES} SELECT run_date, file_path FROM env
 
 def scan_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that staging reads from each run's publisher folders, with their provenance."""
-    rows = snapshots.raw_rows(snapshots.staged_files(Inputs(spark, data_dir).snapshot_files), with_text=True)
+    rows = snapshots.raw_texts(snapshots.staged_files(open_inputs(spark, data_dir).snapshot_files))
     return rows.select("run_date", "source_folder", "indicator_name", "ingested_at", "row_json")
 
 
@@ -53,7 +53,7 @@ FROM elements WHERE folder IS NOT NULL"""
 
 def json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text fields of every file's envelope; null where a field is absent, no text, or unreadable."""
-    envelopes = snapshots.open_envelopes(Inputs(spark, data_dir).snapshot_files, raw_json.ELEMENTS_UNREAD)
+    envelopes = snapshots.open_envelopes(open_inputs(spark, data_dir).snapshot_files, raw_json.ELEMENTS_UNREAD)
     return envelopes.select("file_path", *snapshots.ENVELOPE_TEXTS)
 
 
@@ -70,7 +70,7 @@ def _raw_beside_typed(inputs: Inputs, column: str) -> DataFrame:
 
 def coerce_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw WHO value as a double, and whether the publisher sent anything for it."""
-    typed = _raw_beside_typed(Inputs(spark, data_dir), "value")
+    typed = _raw_beside_typed(open_inputs(spark, data_dir), "value")
     return typed.select(*_PLACE, F.isnotnull("raw").alias("was_sent"), "value")
 
 
@@ -83,7 +83,7 @@ FROM elements WHERE folder = 'who'"""
 
 def coerce_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw WHO year as an integer, and whether the publisher sent anything for it."""
-    typed = _raw_beside_typed(Inputs(spark, data_dir), "year")
+    typed = _raw_beside_typed(open_inputs(spark, data_dir), "year")
     return typed.select(*_PLACE, F.isnotnull("raw").alias("was_sent"), "year")
 
 
@@ -99,7 +99,7 @@ def _flat_rows(files: DataFrame) -> DataFrame:
 
 def flatten_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row of every run in the flat shape, with its place in its file."""
-    return _flat_rows(Inputs(spark, data_dir).snapshot_files)
+    return _flat_rows(open_inputs(spark, data_dir).snapshot_files)
 
 
 FLATTEN_RAW_SQL = f"WITH {sql.FLAT} SELECT * EXCLUDE (run_date, is_latest) FROM flat"
@@ -107,7 +107,7 @@ FLATTEN_RAW_SQL = f"WITH {sql.FLAT} SELECT * EXCLUDE (run_date, is_latest) FROM
 
 def flat_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run's rows of all files and both publishers in one flat table, repeats kept."""
-    return _flat_rows(snapshots.latest_run(Inputs(spark, data_dir).snapshot_files)).drop(*_PLACE)
+    return _flat_rows(snapshots.latest_run(open_inputs(spark, data_dir).snapshot_files)).drop(*_PLACE)
 
 
 FLAT_EXTRACT_SQL = f"""
@@ -117,7 +117,7 @@ SELECT * EXCLUDE (file_path, row_pos, run_date, is_latest) FROM flat WHERE is_la
 
 def sort_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file and row from which each position of the extract comes."""
-    flat = materialise(_flat_rows(snapshots.latest_run(Inputs(spark, data_dir).snapshot_files)))
+    flat = materialise(_flat_rows(snapshots.latest_run(open_inputs(spark, data_dir).snapshot_files)))
     return number_rows(flat, csv_extract.extract_order()).select("position", *_PLACE)
 
 

@@ -28,6 +28,11 @@ def json_number(document: str, name: str) -> str:
                     THEN try_cast({document} ->> '$.{name}' AS DOUBLE) END"""
 
 
+def json_kind(duckdb_type: str) -> str:
+    return f"""CASE WHEN {duckdb_type} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                    WHEN {duckdb_type} = 'VARCHAR' THEN 'string' ELSE lower({duckdb_type}) END"""
+
+
 def typed_double(name: str) -> str:
     """A field of `element` as staging types a value."""
     return rf"""CASE WHEN json_type(element, '$.{name}') = 'BOOLEAN' THEN ((element ->> '$.{name}') = 'true')::INT
@@ -145,25 +150,31 @@ elements AS (
     FROM envelopes WHERE n_rows > 0 AND run_date IS NOT NULL AND file_path LIKE '%.json'
 )"""
 
-# Expects a relation `elements` of run_date, folder, indicator, ingested_at and element.
-STAGED = f"""
+
+def staged(*keep: str) -> str:
+    """Both staging tables from a relation `elements` of run_date, folder, indicator, ingested_at and element."""
+    carried = ", ".join(["ingested_at", "run_date", *keep])
+    return f"""
 staged_who AS (
     SELECT indicator, element ->> '$.SpatialDim' AS country_iso3, element ->> '$.SpatialDimType' AS spatial_type,
            {typed_year("TimeDim")} AS year, element ->> '$.Dim1' AS sex_dimension,
            element ->> '$.Dim2Type' AS dim2_type, element ->> '$.Dim2' AS dim2,
            element ->> '$.Dim3Type' AS dim3_type, element ->> '$.Dim3' AS dim3,
            {typed_double("NumericValue")} AS value, {typed_double("Low")} AS value_low,
-           {typed_double("High")} AS value_high, ingested_at, run_date
+           {typed_double("High")} AS value_high, {carried}
     FROM elements WHERE folder = 'who'
 ),
 staged_dhs AS (
     SELECT indicator, element ->> '$.DHS_CountryCode' AS country_dhs, element ->> '$.CountryName' AS country_name,
            {typed_year("SurveyYear")} AS year, element ->> '$.SurveyId' AS survey_id,
            element ->> '$.CharacteristicLabel' AS characteristic, element ->> '$.ByVariableLabel' AS recall_period,
-           {typed_double("Value")} AS value, ingested_at, run_date
+           {typed_double("Value")} AS value, {carried}
     FROM elements WHERE folder = 'dhs'
 )"""
 
+
+STAGED = staged()
+
 FLAT = f"""{ELEMENTS},
 flat AS (
     SELECT file_path, row_pos, run_date, is_latest, 'WHO' AS source, indicator,

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import breakdowns, losses, profiling
 from plumbline.queries import shared_sql as sql
-from plumbline.sources.inputs import Inputs
+from plumbline.sources.inputs import open_inputs
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the staged tables per run and of the stored facts per source, each with its total."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     groups = {"who_rows": "run_date", "dhs_rows": "run_date", "stored_facts": "source"}
     return profiling.table_row_counts({name: (inputs.read(name), group) for name, group in groups.items()})
 
@@ -27,7 +27,7 @@ FROM (
 
 def profile_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """WHO's breakdown values per indicator, and which of them the filters keep."""
-    return profiling.dimensions(Inputs(spark, data_dir).who_rows)
+    return profiling.dimensions(open_inputs(spark, data_dir).who_rows)
 
 
 PROFILE_DIMENSIONS_SQL = f"""
@@ -44,7 +44,7 @@ FROM (
 
 def profile_rows_per_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many WHO rows a country-year has before and after the breakdown filters."""
-    return profiling.rows_per_country_year(Inputs(spark, data_dir).who_rows)
+    return profiling.rows_per_country_year(open_inputs(spark, data_dir).who_rows)
 
 
 PROFILE_ROWS_PER_COUNTRY_YEAR_SQL = f"""
@@ -58,7 +58,7 @@ SELECT *, count(*) AS n_cells FROM (
 
 def profile_recall_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each DHS indicator's recall periods, ranked by the surveys they cover."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return profiling.recall_coverage(inputs.dhs_rows, inputs.indicators)
 
 
@@ -73,19 +73,19 @@ GROUP BY run_date, indicator, recall_period, recall_kept"""
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate distribution of staged values per run and indicator."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return profiling.value_quantiles(inputs.who_rows, inputs.dhs_rows)
 
 
 def approx_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many distinct indicators, indicator-years and figures each country code has."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return profiling.country_coverage(inputs.who_rows, inputs.dhs_rows)
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row counted as kept, or under the rule that drops it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return losses.filter_funnel(inputs.who_rows, inputs.dhs_rows, inputs.countries, inputs.indicators)
 
 
@@ -111,7 +111,7 @@ SELECT *, count(*) AS n_rows FROM (
 
 def unmapped_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country codes that the crosswalk drops, with their cost and the likely country."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return losses.unmapped_country_codes(inputs.who_rows, inputs.dhs_rows, inputs.countries)
 
 
@@ -133,7 +133,7 @@ FROM used ANTI JOIN known USING (source, code) GROUP BY source, code"""
 
 def duplicate_key_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each repeated fact key is repeated."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return losses.duplicate_key_causes(inputs.who_rows, inputs.dhs_rows, inputs.countries, inputs.indicators)
 
 
@@ -148,7 +148,7 @@ FROM run_facts GROUP BY run_date, country_iso3, year, indicator, source HAVING n
 
 def run_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogued indicator's row count from run to run, to catch silent losses."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return losses.run_volume_alerts(inputs.who_rows, inputs.dhs_rows, inputs.indicators)
 
 
@@ -167,7 +167,7 @@ LEFT JOIN counts USING (source, indicator_name, run_date)"""
 
 def breakdown_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """WHO totals that lie outside the range of their own sex or wealth breakdown."""
-    return breakdowns.inconsistent_totals(Inputs(spark, data_dir).who_rows)
+    return breakdowns.inconsistent_totals(open_inputs(spark, data_dir).who_rows)
 
 
 BREAKDOWN_CONSISTENCY_SQL = f"""
@@ -192,7 +192,7 @@ WHERE total_value < member_min OR total_value > member_max"""
 
 def wealth_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poorest and the richest wealth band side by side."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return breakdowns.wealth_gap(inputs.who_rows, inputs.countries)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.queries import shared_sql as sql
-from plumbline.sources.inputs import Inputs
+from plumbline.sources.inputs import open_inputs
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming.facts import FactUpsert, NewValues, QualityMonitor, WindowGaps
 from plumbline.streaming.feeds import fact_stream, replay
@@ -12,7 +12,7 @@ from plumbline.streaming.raw import FetchHealth, PageAssembly, SnapshotFlatten
 
 def stream_snapshot_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row, flattened exactly once as its file arrives."""
-    return SnapshotFlatten(Warehouse.in_scratch(spark)).catch_up(replay(Inputs(spark, data_dir), "snapshot_files"))
+    return SnapshotFlatten(Warehouse.in_scratch(spark)).catch_up(replay(open_inputs(spark, data_dir), "snapshot_files"))
 
 
 STREAM_SNAPSHOT_FLATTEN_SQL = f"WITH {sql.FLAT} SELECT * EXCLUDE (is_latest) FROM flat"
@@ -20,7 +20,7 @@ STREAM_SNAPSHOT_FLATTEN_SQL = f"WITH {sql.FLAT} SELECT * EXCLUDE (is_latest) FRO
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeouts, errors and retries per publisher in ten-minute windows."""
-    return FetchHealth(Warehouse.in_scratch(spark)).catch_up(replay(Inputs(spark, data_dir), "api_responses"))
+    return FetchHealth(Warehouse.in_scratch(spark)).catch_up(replay(open_inputs(spark, data_dir), "api_responses"))
 
 
 STREAM_FETCH_HEALTH_SQL = r"""
@@ -35,7 +35,7 @@ FROM (SELECT DISTINCT * FROM api_responses) GROUP BY ALL"""
 
 def stream_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paged DHS fetch: when it was complete, or which page it is waiting for."""
-    return PageAssembly(Warehouse.in_scratch(spark)).catch_up(replay(Inputs(spark, data_dir), "api_responses"))
+    return PageAssembly(Warehouse.in_scratch(spark)).catch_up(replay(open_inputs(spark, data_dir), "api_responses"))
 
 
 STREAM_PAGE_ASSEMBLY_SQL = f"""
@@ -47,7 +47,7 @@ FROM fetches WHERE source = 'dhs'"""
 
 def stream_new_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each WHO figure once, however many runs send it."""
-    return NewValues(Warehouse.in_scratch(spark)).catch_up(replay(Inputs(spark, data_dir), "who_rows"))
+    return NewValues(Warehouse.in_scratch(spark)).catch_up(replay(open_inputs(spark, data_dir), "who_rows"))
 
 
 STREAM_NEW_VALUES_SQL = "SELECT DISTINCT * EXCLUDE (ingested_at, run_date) FROM who_rows"
@@ -55,7 +55,7 @@ STREAM_NEW_VALUES_SQL = "SELECT DISTINCT * EXCLUDE (ingested_at, run_date) FROM
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every fact key ever seen."""
-    return FactUpsert(Warehouse.in_scratch(spark)).catch_up(fact_stream(Inputs(spark, data_dir), replay))
+    return FactUpsert(Warehouse.in_scratch(spark)).catch_up(fact_stream(open_inputs(spark, data_dir), replay))
 
 
 STREAM_FACT_UPSERT_SQL = f"""
@@ -66,7 +66,7 @@ FROM run_values GROUP BY ALL"""
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check counts of each run and publisher."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return QualityMonitor(Warehouse.in_scratch(spark), inputs.indicators).catch_up(fact_stream(inputs, replay))
 
 
@@ -84,7 +84,7 @@ GROUP BY run_date, source"""
 
 def stream_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected gaps between the current values of both publishers."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return WindowGaps(Warehouse.in_scratch(spark), inputs.series_pairs).catch_up(fact_stream(inputs, replay))
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.operators import matching, series
 from plumbline.plans import upkeep
 from plumbline.queries import shared_sql as sql
-from plumbline.sources.inputs import Inputs
+from plumbline.sources.inputs import open_inputs
 from plumbline.sources.warehouse import Warehouse
 
 
 def series_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing years inside the annual series."""
-    return series.holes(Inputs(spark, data_dir).stored_facts)
+    return series.holes(open_inputs(spark, data_dir).stored_facts)
 
 
 SERIES_HOLES_SQL = f"""
@@ -24,7 +24,7 @@ FROM yearly WHERE source = 'WHO' AND year BETWEEN 1930 AND 2030 QUALIFY n_years
 
 def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual estimates far out of line with both neighbouring years."""
-    return series.spikes(Inputs(spark, data_dir).stored_facts)
+    return series.spikes(open_inputs(spark, data_dir).stored_facts)
 
 
 VALUE_SPIKES_SQL = f"""
@@ -39,7 +39,7 @@ WHERE earlier.year = now.year::BIGINT - 1 AND later.year = now.year::BIGINT + 1
 
 def latest_value_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard table: each country's newest figure, its recent change and its rank."""
-    return upkeep.build_mart(Inputs(spark, data_dir).stored_facts, Warehouse.in_scratch(spark)).result
+    return upkeep.build_mart(open_inputs(spark, data_dir).stored_facts, Warehouse.in_scratch(spark)).result
 
 
 LATEST_VALUE_MART_SQL = f"""
@@ -57,7 +57,7 @@ FROM newest"""
 
 def fit_series_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' yearly rate of change: the trend that turns misalignment into a gap."""
-    return series.trends(Inputs(spark, data_dir).stored_facts)
+    return series.trends(open_inputs(spark, data_dir).stored_facts)
 
 
 FIT_SERIES_TRENDS_SQL = f"""
@@ -76,22 +76,21 @@ FROM fitted GROUP BY ALL HAVING count(*) >= 3"""
 
 def backtest_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of 2021 to 2023 from the years before, beside the published figures."""
-    return series.backtest_forecast(Inputs(spark, data_dir).stored_facts)
+    return series.backtest_forecast(open_inputs(spark, data_dir).stored_facts)
 
 
 def cluster_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual series of 2000 to 2019 in four groups of similar shape."""
-    return series.cluster_shapes(Inputs(spark, data_dir).stored_facts)
+    return series.cluster_shapes(open_inputs(spark, data_dir).stored_facts)
 
 
 def suggest_series_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """DHS and WHO indicators whose values say that they measure the same thing."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return matching.flag_listed(matching.suggest_pairs(inputs.stored_facts), inputs.series_pairs)
 
 
-# What an exhaustive search finds. `suggest_series_pairs` may miss a few of these rows.
-ALL_MATCHING_SERIES = f"""
+SUGGEST_SERIES_PAIRS_SQL = f"""
 WITH {sql.YEARLY},
 positive AS (SELECT *, count(*) OVER (PARTITION BY source, indicator) AS n FROM yearly WHERE value > 0)
 SELECT dhs.indicator AS dhs_indicator, who.indicator AS who_indicator, count(*) AS n_shared,

@@ -28,6 +28,7 @@ def tables() -> dict[str, list[dict]]:
         "who_rows": _who_rows(chance),
         "dhs_rows": _dhs_rows(chance),
         "stored_facts": _stored_facts(chance),
+        "sampling_errors": _sampling_errors(chance),
     }
 
 
@@ -83,6 +84,7 @@ def _who_rows(chance: random.Random) -> list[dict]:
                 for run in runs:
                     value = first * chance.choice([1, 1, 1.03])
                     total = build.who_row(indicator=name, country_iso3=country, year=year, value=value, run_date=run)
+                    total |= {"value_low": value * 0.97, "value_high": value * 1.03}
                     parts = [{"sex_dimension": sex} for sex in SEXES] + [{"dim3": band} for band in WEALTH_BANDS]
                     members = [total | part | {"value": _level(chance, year)} for part in parts if year % 5 == 0]
                     rows += [total, *members]
@@ -106,6 +108,17 @@ def _dhs_rows(chance: random.Random) -> list[dict]:
     return _spoil(chance, rows, country_dhs=ODD_CODES, **labels)
 
 
+def _sampling_errors(chance: random.Random) -> list[dict]:
+    surveys = [None, *(f"{country}{year}" for country in ("AA", "BB") for year in range(1998, 2012, 2))]
+    return [
+        {"indicator": name, "survey_id": survey, "characteristic": label, "recall_period": recall, "std_error": error}
+        for name, recall in [("deaths_dhs", build.FIVE), ("stunting", ""), ("stunting", None)]
+        for survey in surveys
+        for label in ("Total", "total")
+        for error in (chance.uniform(0.1, 3), chance.choice(ODD_VALUES))
+    ]
+
+
 def _odd_elements() -> tuple[list, list]:
     non_objects = [None, 5, "5", '{"Id": 1}', [{"Id": 1}], {}]
     who = [raw_who(n, TimeDim=token, NumericValue=token, Low=token) for n, token in enumerate(ODD_TOKENS)]

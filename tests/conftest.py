@@ -33,6 +33,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic input tables of moderate size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

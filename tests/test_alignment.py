@@ -5,7 +5,7 @@ import random
 import pytest
 
 from plumbline.functions.periods import Eras
-from plumbline.operators import evidence, gaps
+from plumbline.operators import evidence, gaps, progress
 from plumbline.operators.align import align
 from tests.build import PAIRS, estimate, frame, survey
 from tests.compare import rows
@@ -50,6 +50,25 @@ def test_each_shift_finds_its_own_matches(aligned):
     ]
 
 
+@pytest.mark.parametrize(
+    ("shift", "matches", "summary"),
+    [
+        (0, [(1999, 184), (2003, 168), (2005, 100), (2010, 100), (2012, 132)], (5, 13.8, 9.2, 4)),
+        (2, [(1999, 192), (2003, 176), (2005, 100), (2010, 100), (2011, 100), (2012, 140)], (6, 5.8, 3.3, 3)),
+        (7, [(2003, 196), (2010, 100), (2011, 100), (2012, 160)], (4, -3.8, -3.5, 2)),
+        (-9, [(1999, 148), (2003, 132)], (2, 66.0, 48.2, 2)),
+    ],
+)
+def test_any_single_shift_gives_its_matches_and_their_summary(aligned, shift, matches, summary):
+    assert rows(aligned().shifted(shift), "survey_year", "who_value") == matches
+    assert rows(gaps.shift_summary(aligned(), shift)) == [(1, shift, *summary)]
+
+
+def test_progress_is_measured_within_each_publisher(aligned):
+    changes = rows(progress.progress_by_source(aligned().corrected()), "from_year", "to_year", "who_change", "verdict")
+    assert changes == [(1999, 2003, -100 / 12, "conflict"), (2003, 2012, -3600 / 176, "agree")]
+
+
 def test_summaries_of_the_corrected_gaps(aligned):
     alignment = aligned()
     corrected = alignment.corrected()

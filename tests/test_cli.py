@@ -30,6 +30,8 @@ def test_the_stages_hand_over_from_responses_to_report(command, warehouse, tmp_p
     assert rows(report, "section", "mean_diff") == [("naive", 10), ("window", 8)]
     assert warehouse.table("fact_history").read().count() == 6
     assert "ALAND" in capsys.readouterr().out
+    assert cli.main(["match", "1", "7", "--warehouse", warehouse.root]) == 0
+    assert rows(warehouse.table("shifted_pairs").read(), "shift_years", "who_value") == [(1, 97.5)]
 
 
 def test_a_live_refresh_of_the_starter_catalogue_needs_no_inputs(monkeypatch, warehouse):
@@ -43,6 +45,14 @@ def test_a_live_refresh_of_the_starter_catalogue_needs_no_inputs(monkeypatch, wa
     report = warehouse.table("discrepancy_report").read().where("section = 'largest'")
     assert rows(report, "label", "survey_year", "mean_pct") == [("Kenya", 2004, 10.0)]
 
+    questions = [["query", name] for name in ("coercion_losses", "gap_by_era", "filter_funnel")]
+    for words in (*questions, ["audit"], ["trace"]):
+        assert cli.main([*words, "--warehouse", warehouse.root]) == 0
+    assert rows(warehouse.table("answer_gap_by_era").read(), "era", "n", "mean_pct") == [("2000s", 1, 10.0)]
+    assert rows(warehouse.table("answer_coercion_losses").read()) == rows(warehouse.table("coercion_losses").read())
+    assert rows(warehouse.table("delivery_report").read().groupBy("status").count()) == [("fresh", 12)]
+    assert rows(warehouse.table("gap_evidence").read().groupBy("role").count()) == [("estimate", 5), ("survey", 1)]
+
 
 def test_a_folder_of_snapshot_files_feeds_the_raw_jobs(command, warehouse, awkward_dir, tmp_path):
     build.write_files(tmp_path, [build.snapshot_file(f"{date}/who/deaths.json", [raw_who(1)]) for date in "ab"])
@@ -77,5 +87,5 @@ def test_any_query_can_be_stored(command, warehouse, awkward_dir):
 def test_a_stream_works_off_the_input_folders(command, warehouse, awkward_inputs, tmp_path, name, table):
     for source in ("who_rows", "dhs_rows", "countries", "indicators", "series_pairs"):
         awkward_inputs.read(source).write.parquet(str(tmp_path / f"{source}.parquet"))
-    assert command(str(tmp_path), "stream", name, "--buckets", "2") == 0
+    assert command(str(tmp_path), "stream", name) == 0
     assert not warehouse.table(table).read().isEmpty()

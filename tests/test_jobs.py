@@ -2,16 +2,17 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators import quality, revisions
-from plumbline.plans import backfill, ingest, load, raw_copies, refresh, transform, upkeep
-from plumbline.plans.outcome import RUN_LOG
+from plumbline.plans import audit, backfill, ingest, lineage, load, raw_copies, refresh, transform, upkeep
 from plumbline.queries.facts import facts_by_run
 from plumbline.sources.landing import LandedSnapshots
 from plumbline.sources.snapshots import FileSnapshots
+from plumbline.sources.warehouse import RUN_LOG
 from tests import build
 from tests.build import dhs_page, estimate, frame, raw_dhs, raw_who, response, snapshot_file, text_file, who_row
 from tests.compare import assert_same_table, rows
@@ -135,20 +136,74 @@ def test_the_last_passing_run_is_what_stays_published(spark, warehouse):
     assert warehouse.table("run_checks").read().count() == 3 * 6
 
 
-def test_a_backfill_resumes_after_a_stop_and_redoes_only_what_it_is_told_to(spark, warehouse):
-    def run(value, **options):
-        files = [snapshot_file(f"{date}/who/deaths.json", [raw_who(1, NumericValue=value)]) for date in "ab"]
-        kept = FileSnapshots(frame(spark, "snapshot_files", files))
+def test_a_backfill_resumes_after_a_stop_and_redoes_only_what_has_changed_or_is_named(spark, warehouse):
+    def run(*values, **options):
+        files = [snapshot_file(f"{day}/who/deaths.json", [raw_who(1, NumericValue=x)]) for day, x in zip("ab", values)]
+        kept, before = FileSnapshots(frame(spark, "snapshot_files", files)), warehouse.table("backfill_facts").parts()
         outcome = backfill.backfill(kept, *build.catalogue(spark), warehouse, **options)
-        return rows(outcome.result, "run_date", "value")
+        assert rows(outcome.result, "run_date", "value") == list(zip("ab", values))
+        return [date for date, folder in warehouse.table("backfill_facts").parts().items() if folder != before[date]]
 
     with stopping_before_commit("backfill_checks", after=1), pytest.raises(Stop):
-        run(1, runs_per_step=1)
-    assert run(2) == [("a", 1.0), ("b", 2.0)]
-    assert run(3, redo=["a"]) == [("a", 3.0), ("b", 2.0)]
+        run(1, 1, runs_per_step=1)
+    assert (run(1, 1), run(2, 1), run(2, 1, redo=["b"]), run(2, 1)) == (["b"], ["a"], ["b"], [])
     assert warehouse.table("backfill_checks").read().count() == 2 * 6
 
 
+def test_a_backfill_after_a_rule_change_gives_the_facts_of_the_new_rules(spark, warehouse):
+    sent = [raw_dhs(1), raw_dhs(2, ByVariableLabel=build.TEN)]
+    kept = FileSnapshots(frame(spark, "snapshot_files", [snapshot_file("a/dhs/deaths_dhs.json", sent)]))
+    countries, indicators = build.catalogue(spark)
+    for recall, years in ((build.FIVE, [(2001,)]), (build.TEN, [(2002,)]), (None, [])):
+        rules = indicators.withColumn("recall_kept", F.lit(recall).cast("string"))
+        assert rows(backfill.backfill(kept, countries, rules, warehouse).result, "year") == years
+
+
+def test_numbers_land_digit_for_digit(land, warehouse):
+    sent = ['{"Id": 1,  "NumericValue": 12.345678901234567891, "High": 1e400, "Low": -0.0}', '"\\ud800"', "null"]
+    land([response("who", "DEATHS", f'{{"value": [], "value": [ {" , ".join(sent)} ] }}')])
+    assert rows(LandedSnapshots(warehouse).read(), "row_pos", "row_json") == list(enumerate(sent, 1))
+
+
+def test_the_audit_reads_what_the_ingest_landed_and_exports_it_for_a_spreadsheet(spark, warehouse):
+    later = [
+        response("who", "DEATHS", {"value": [raw_who(1, Low="?", High="?"), raw_who(2, SpatialDim="ZZZ")]}),
+        response("who", "COVER", "", status=500),
+    ]
+    log = frame(spark, "api_responses", GOOD_RUN + [attempt | {"run_started_at": NEXT_WEEK} for attempt in later])
+    outcome = audit.ingest_and_audit(log, *build.catalogue(spark), warehouse)
+    assert outcome.failed and rows(outcome.result.where("status <> 'never'").drop("source")) == [
+        ("2025-01-06", "deaths", "fresh", "2025-01-06", 2, 0, 0, 2),
+        ("2025-01-06", "deaths_dhs", "fresh", "2025-01-06", 2, 0, 0, 2),
+        ("2025-01-13", "deaths", "fresh", "2025-01-13", 2, 2, 1, 1),
+        ("2025-01-13", "deaths_dhs", "stale", "2025-01-06", 0, 0, 0, 0),
+    ]
+    sample = warehouse.table("inspection_sample").read().where("file_path LIKE '%dhs%'")
+    assert rows(sample, "row_pos", "row_json") == [(number, json.dumps(raw_dhs(number))) for number in (1, 2)]
+    files = list(Path(warehouse.table("extract").parts()["csv"]).glob("*.csv"))
+    assert files and all(file.read_bytes().startswith("source,".encode("utf-8-sig")) for file in files)
+
+
+def test_a_gap_is_traced_to_its_five_estimates_and_every_copy_of_its_survey(spark, warehouse):
+    estimates = [raw_who(9, Dim1="SEX_MLE"), *map(raw_who, range(6))]
+    files = [
+        snapshot_file("a/who/deaths.json", estimates),
+        snapshot_file("a/dhs/deaths_dhs.json", [raw_dhs(2), raw_dhs(4), raw_dhs(4)]),
+        snapshot_file("b/dhs/deaths_dhs.json", [raw_dhs(4)]),
+        text_file("raw/b/who/deaths.json", ""),
+    ]
+    tables = FileSnapshots(frame(spark, "snapshot_files", files)), *build.catalogue(spark)
+    outcome = lineage.trace(*tables, frame(spark, "series_pairs", build.PAIRS), warehouse)
+    assert rows(outcome.result, "run_date", "role", "row_pos", "year") == [
+        *(("a", "estimate", number + 2, 2000 + number) for number in range(5)),
+        ("a", "survey", 2, 2004),
+        ("a", "survey", 3, 2004),
+    ]
+    traced = rows(outcome.result.where("role = 'estimate'"), "row_pos", "row_json")
+    assert [json.loads(text) for _, text in traced] == estimates[1:6]
+    assert outcome.failed and rows(warehouse.table("trace_broken_files").read(), "run_date") == [("b",)]
+
+
 def test_compacting_twice_doubles_nothing_and_accounts_for_every_file(awkward_inputs, warehouse):
     files = awkward_inputs.snapshot_files
     assert_same_table(raw_copies.compact(files, warehouse).result, raw_copies.compact(files, warehouse).result)
@@ -191,3 +246,11 @@ def test_a_history_built_run_by_run_equals_a_full_rebuild(awkward_inputs, wareho
     for step in (run < "2025-02-17", run.between("2025-02-17", "2025-02-24"), run == "2025-03-03", run >= "2025-02-10"):
         history = upkeep.record_history(facts.where(step), warehouse).result
     assert_same_table(history, revisions.version_history(facts))
+
+
+def test_a_history_that_is_given_a_late_run_and_a_corrected_one_equals_a_full_rebuild(awkward_inputs, warehouse):
+    facts, run = facts_by_run(awkward_inputs), F.col("run_date")
+    uncorrected = facts.withColumn("value", F.when(run == "2025-02-24", 1.0).otherwise(F.col("value")))
+    upkeep.record_history(uncorrected.where(run != "2025-02-10"), warehouse)
+    history = upkeep.record_history(facts.where(run.isin("2025-02-10", "2025-02-24")), warehouse).result
+    assert_same_table(history, revisions.version_history(facts))

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from plumbline.operators import gaps
 from plumbline.operators.align import align
 from plumbline.operators.harmonise import latest_staged
 from plumbline.queries import all_queries
+from plumbline.queries.comparison import stored_alignment
 from plumbline.sources.inputs import Inputs
 from tests.build import PAIRS, estimate, frame, survey
 from tests.compare import plan_of
@@ -18,12 +20,30 @@ def plan(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["harmonise_and_compare", "discrepancy_report", "window_length_sweep", "suggest_series_pairs", "stage_who"]
+    "name", ["harmonise_and_compare", "gap_shift_sweep", "window_length_sweep", "explain_gap_drift"]
 )
 def test_core_queries_use_neither_python_nor_a_join_without_keys(plan, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan(name))
 
 
+def test_the_report_uses_neither_python_nor_a_join_without_keys(spark, sample_dir):
+    report = gaps.discrepancy_report(stored_alignment(spark, sample_dir))
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(report))
+
+
+@pytest.mark.parametrize("name", ["suggest_series_pairs", "stage_who"])
+def test_queries_with_a_python_step_use_arrow_and_join_on_keys(plan, name):
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["check_value_not_null", "check_country_not_null", "check_year_not_null", "check_year_range"]
+)
+def test_checks_that_need_no_catalogue_are_plain_scans(plan, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Join" not in plan(name)
+
+
 def test_harmonising_needs_no_shuffle(plan):
     assert "hashpartitioning" not in plan("fact_table")
 
@@ -34,7 +54,9 @@ def test_alignment_reads_only_its_own_source_and_columns(plan):
     assert not re.search("value_low|ingested_at|recall_period", text)
 
 
-def test_unpaired_estimates_are_dropped_before_they_are_summarised(spark, sample_dir):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_unpaired_estimates_are_dropped_before_they_are_summarised(spark, sample_dir, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     text = plan_of(all_queries()["gap_windowed"](spark, sample_dir), "simple")
     assert text.index("LeftSemi") > text.index("partial_count(if ((age")
 
@@ -46,7 +68,8 @@ def test_the_largest_gaps_are_limited_before_the_shuffle(plan):
 def test_staging_reads_one_run_and_parses_each_file_once(plan):
     text = plan("stage_who")
     assert "StringStartsWith(file_path,raw/" in text
-    assert text.count("parseJson") == 1
+    assert text.count("parseJson(concat([, content") == 1
+    assert re.search(r"second_opinion\(CASE WHEN isnull\(envelope", text)
 
 
 def test_the_newest_staged_run_is_selected_in_the_scan(spark, sample_dir):

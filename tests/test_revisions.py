@@ -2,9 +2,10 @@
 
 import pytest
 
-from plumbline.operators import revisions
+from plumbline.operators import intervals, progress, revisions
+from plumbline.operators.align import align
 from plumbline.schemas import FACTS
-from tests.build import estimate, frame, who_row
+from tests.build import FIVE, PAIRS, catalogue, dhs_row, estimate, frame, survey, who_row
 from tests.compare import rows
 
 # The values that runs 1 to 6 sent for two years. Run 3 skipped the indicator, and run 4 repeats a key.
@@ -55,3 +56,43 @@ def test_as_of_a_date_each_indicator_comes_from_its_own_last_run_even_one_withou
     runs = [("deaths", "1", 1.0), ("deaths", "2", None), ("deaths", "3", 3.0), ("cover", "1", 4.0), ("new", "3", 5.0)]
     staged = frame(spark, "who_rows", [who_row(indicator=name, run_date=run, value=value) for name, run, value in runs])
     assert rows(revisions.staged_as_of(staged, "2"), "indicator", "run_date") == [("cover", "1"), ("deaths", "2")]
+
+
+def test_a_moving_gap_is_divided_among_its_causes(spark):
+    def place(country, run, value, estimates=(100.0,) * 5):
+        modelled = [estimate(country, 2000 + n, figure, run_date=run) for n, figure in enumerate(estimates)]
+        return [*modelled, survey(country, 2004, value, run_date=run)]
+
+    uneven = [90.0, 110.0, 100.0, 100.0, 100.0]
+    listed = [
+        *place("gone", "1", 140.0),
+        *place("new", "2", 90.0),
+        *place("corrected", "1", 100.0) + place("corrected", "2", 120.0, uneven),
+        *place("same mean", "1", 100.0) + place("same mean", "2", 100.0, uneven),
+        *place("reordered", "1", 100.0, uneven) + place("reordered", "2", 100.0, uneven[::-1]),
+    ]
+    tables = frame(spark, f"run_date string, {FACTS}", listed), frame(spark, "series_pairs", PAIRS)
+    runs = align(*tables, by=["run_date"])
+    assert rows(progress.gap_drift(runs), "cause", "n", "points", "pct_before", "pct_after") == [
+        ("entered", 1, -5.0, 10.0, 2.5),
+        ("estimate_revised", 1, 0.0, 10.0, 2.5),
+        ("left", 1, -7.5, 10.0, 2.5),
+        ("survey_revised", 1, 5.0, 10.0, 2.5),
+    ]
+
+
+def test_of_tied_rows_the_widest_uncertainty_decides_whether_intervals_overlap(spark):
+    bounds = [(99.0, 101.0), (96.0, 104.0), (200.0, 0.0)]
+    who = [who_row(year=year, value_low=low, value_high=high) for year in range(1995, 2010) for low, high in bounds]
+    surveys = [(2001, 110, "tight"), (2002, 110, "tight"), (2002, 110, "loose"), (2003, 90, "tight"), (2004, 9, None)]
+    dhs = [dhs_row(year=year, value=value, survey_id=name) for year, value, name in surveys]
+    figure = {"indicator": "deaths_dhs", "characteristic": "Total", "recall_period": FIVE}
+    errors = [figure | {"survey_id": name, "std_error": e} for name, e in (("tight", 1), ("loose", 5), (None, 1))]
+    tables = frame(spark, "who_rows", who), frame(spark, "dhs_rows", dhs), frame(spark, "sampling_errors", errors)
+    tested = intervals.gaps_beyond_uncertainty(*tables, *catalogue(spark), frame(spark, "series_pairs", PAIRS))
+    assert rows(tested, "survey_year", "who_high", "verdict") == [
+        (2001, 104, "higher"),
+        (2002, 104, "overlap"),
+        (2003, 104, "lower"),
+        (2004, 104, "unknown"),
+    ]
