@@ -115,7 +115,8 @@ def fit_tagger(labelled: DataFrame, max_rows: int = 10_000) -> PiiTagger:
     if kinds:
         tokens = Tokens([row.text for row in rows])
         features = np.split(tokens.features(), tokens.bounds[1:-1], axis=1)
-        paths = [_labels(starts, spans, kinds) for starts, spans in zip(np.split(tokens.starts, tokens.bounds[1:-1]), marked)]
+        starts = np.split(tokens.starts, tokens.bounds[1:-1])
+        paths = [_labels(own, spans, kinds) for own, spans in zip(starts, marked)]
     labels = np.arange(2 * len(kinds) + 1)
     opens = (labels == 0) | (labels % 2 == 1)
     allowed = opens | ((labels[:, None] + 1) // 2 == labels // 2)

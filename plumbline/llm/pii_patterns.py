@@ -1,4 +1,4 @@
-"""The personal data that a pattern and a check decide: e-mail and IP addresses, card and international phone numbers."""
+"""What a pattern and a check can decide: e-mail and IP addresses, card numbers and international phone numbers."""
 
 import re
 from typing import NamedTuple

@@ -147,6 +147,7 @@ def _statistics(texts: list[str]) -> pa.Array:
     line_bounds = np.searchsorted(line_words[:-1], bounds)
     lines, is_last = np.diff(line_bounds), np.zeros(len(starts), bool)
     is_last[line_words[1:] - 1] = True
+    endings = classes[stops - 1]
 
     def count(among_words: np.ndarray) -> np.ndarray:
         return np.bincount(owners[among_words], minlength=chunk.count)
@@ -160,8 +161,8 @@ def _statistics(texts: list[str]) -> pa.Array:
         "punctuation": _log_odds(census[characters.PUNCTUATION], visible),
         "symbols": _log_odds(census[characters.SYMBOL], visible),
         "words_starting_with_letter": _log_odds(count(classes[starts] <= characters.UPPER), words),
-        "words_ending_with_letter": _log_odds(count(classes[stops - 1] <= characters.UPPER), words),
-        "lines_ending_in_punctuation": _log_odds(count(is_last & (classes[stops - 1] == characters.PUNCTUATION)), lines),
+        "words_ending_with_letter": _log_odds(count(endings <= characters.UPPER), words),
+        "lines_ending_in_punctuation": _log_odds(count(is_last & (endings == characters.PUNCTUATION)), lines),
         "repeated_words": _log_odds(repeats, words),
         "stuttered_words": _log_odds(count(stutters), words),
         "commonest_word": _log_odds(np.maximum(commonest - 1, 0), words),

@@ -18,7 +18,8 @@ from plumbline.runtime import scratch_folder
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of near-equal bytes, contiguous in id order, with its text's checksum."""
     checksum = F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32")
-    sized = read_table(spark, data_dir, "documents").select("doc_id", sharding.stored_size("text").alias("size"), checksum)
+    documents = read_table(spark, data_dir, "documents")
+    sized = documents.select("doc_id", sharding.stored_size("text").alias("size"), checksum)
     return sharding.assign_shards(sized, 40, F.col("size")).select(
         "doc_id",
         "size",

@@ -32,7 +32,8 @@ class RandomForest:
     def _case(self, node: Split | float) -> str:
         if not isinstance(node, Split):
             return f"{node!r}D"
-        return f"IF(`{self.features[node.feature]}` <= {node.at_most!r}D, {self._case(node.low)}, {self._case(node.high)})"
+        goes_low = f"`{self.features[node.feature]}` <= {node.at_most!r}D"
+        return f"IF({goes_low}, {self._case(node.low)}, {self._case(node.high)})"
 
 
 def fit_forest(

@@ -16,7 +16,7 @@ _SECRET_NAMES = "api_key apiKey token access_token secret client_secret SECRET_K
 _PASSWORD_NAMES = "password passwd pwd DB_PASSWORD adminPass".split()
 _DIGEST_NAMES = "commit sha256 sha1 md5 checksum hash etag revision integrity request_id public_key".split()
 _OTHER_NAMES = "name title class type handler Note Subject status encoding label".split()
-_LIVE_PATHS = ["", "web", "crawl/2024/page", "src/app/main.py", "lib/client.js", ".env", "deploy/prod.yaml", "config.ini"]
+_LIVE_PATHS = ["", *"web crawl/2024/page src/app/main.py lib/client.js .env deploy/prod.yaml config.ini".split()]
 _EXAMPLE_PATHS = ["tests/test_login.py", "docs/setup.md", "examples/demo.js", "fixtures/users.json", "yarn.lock"]
 _SYLLABLES = "an ber co der en fi gar he in ka le ment no or pre que ri sch ta th tion un ve wi".split()
 _ALPHABETS = [
@@ -56,7 +56,7 @@ class _Maker(random.Random):
                 (prefixed, self.choice([self._in_prose(), self._assigned(_SECRET_NAMES + _OTHER_NAMES)])),
                 (self._drawn(self.choice(_ALPHABETS[3:]), self.choice([20, 32, 40])), self._in_prose()),
                 (password, self._assigned(_PASSWORD_NAMES)),
-                (f"{self._word().title()}{self.randint(1, 9999)}{self.choice('!#$ ')}".strip(), self._assigned(_PASSWORD_NAMES)),
+                (self._chosen_password(), self._assigned(_PASSWORD_NAMES)),
             ]
         )
 
@@ -64,7 +64,12 @@ class _Maker(random.Random):
         words = self.choices(DICTIONARY, k=self.randint(3, 5))
         identifier = words[0] + "".join(map(str.title, words[1:])) + self.choice(["", "", "2", "64"])
         placeholder = self.choice(
-            ["_".join(words).upper(), f"<{'-'.join(words)}>", f"${{{words[0].upper()}}}", self.choice("x*0") * self.randint(8, 40)]
+            [
+                "_".join(words).upper(),
+                f"<{'-'.join(words)}>",
+                f"${{{words[0].upper()}}}",
+                self.choice("x*0") * self.randint(8, 40),
+            ]
         )
         code = self.choice([".".join(words), f"{'_'.join(words[:2])}()", f"{words[0]}.{words[1]}[", identifier])
         anywhere = self.choice([self._in_prose(), self._assigned(_OTHER_NAMES)])
@@ -76,7 +81,7 @@ class _Maker(random.Random):
                 (str(uuid.UUID(int=self.getrandbits(128))), anywhere),
                 (self._drawn(string.digits, self.randint(16, 20)), anywhere),
                 ("/".join(words) + f"/v{self.randint(1, 9)}", anywhere),
-                (self.choice("-_").join([self._word(), self._word(), self._word(), str(self.randint(1, 2030))]), anywhere),
+                (self.choice("-_").join([*(self._word() for _ in range(3)), str(self.randint(1, 2030))]), anywhere),
                 (self._word() + self._word().title() + self._word(), anywhere),
                 (identifier, anywhere),
                 (self.choice([self._word(), self._word().title()]), self._assigned(_OTHER_NAMES)),
@@ -92,6 +97,9 @@ class _Maker(random.Random):
     def _in_prose(self) -> tuple[str, str]:
         return f"{self._word()} {self._word()} ", f" {self._word()} {self._word()}"
 
+    def _chosen_password(self) -> str:
+        return f"{self._word().title()}{self.randint(1, 9999)}{self.choice('!#$ ')}".strip()
+
     def _generated(self) -> str:
         return self._drawn(self.choice(_ALPHABETS), self.choice([20, 24, 32, 40, 40, 64, 120]))
 

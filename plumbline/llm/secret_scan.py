@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumbline.functions.raw_json import evaluate_once
 from plumbline.llm.random_forest import RandomForest, fit_forest
 from plumbline.llm.tables import whole_text
 
@@ -31,8 +32,12 @@ DICTIONARY = """
     url user util value version view with word write xxx your
 """.split()
 # Neighbouring words that speak for a secret, and those that name harmless generated strings.
-SECRET_WORDS = "apikey auth authorization bearer credential credentials key pass passwd password pwd secret token".split()
-HARMLESS_WORDS = "checksum commit digest etag fingerprint hash id integrity md5 public revision sha1 sha256 uuid".split()
+SECRET_WORDS = """
+    apikey auth authorization bearer credential credentials key pass passwd password pwd secret token
+""".split()
+HARMLESS_WORDS = """
+    checksum commit digest etag fingerprint hash id integrity md5 public revision sha1 sha256 uuid
+""".split()
 EXAMPLE_WORDS = "dummy example fake placeholder sample".split()
 # Parts of paths where strings are rarely live, and where they often are.
 EXAMPLE_PATHS = "doc docs example examples fixture fixtures lock mock sample samples spec sum test tests".split()
@@ -46,20 +51,20 @@ def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
     to `CONTEXT_CHARACTERS` of the same line, as far as the neighbouring candidate. A null or empty text has none,
     a null path is "", and a repeated row is reported once.
     """
-    texts = documents.select("doc_id", whole_text(F.col(path).cast("string")).alias("path"), whole_text("text").alias("text"))
-    # Exploding one element keeps the filter below from being pushed down, where it would repeat the search.
-    found = texts.withColumn("values", F.explode(F.array(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))))
+    place = whole_text(F.col(path).cast("string")).alias("path")
+    texts = documents.select("doc_id", place, whole_text("text").alias("text"))
+    found = texts.withColumn("values", evaluate_once(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)))
     split = found.filter(F.array_size("values") > 0).select(
         "doc_id", "path", F.xxhash64("text").alias("text_hash"), "values", F.split("text", _CANDIDATE).alias("gaps")
     )
-    row, gap = ["doc_id", "path", "text_hash"], F.get("gaps", "number")
+    row, gap, next_gap = ["doc_id", "path", "text_hash"], F.get("gaps", "number"), F.get("gaps", F.col("number") + 1)
     listed = split.select(*row, "gaps", F.posexplode("values").alias("number", "value")).select(
         *row,
         "number",
         "value",
         (F.length(gap) + F.length("value")).alias("advance"),
         F.substring_index(F.right(gap, F.lit(CONTEXT_CHARACTERS)), "\n", -1).alias("before"),
-        F.substring_index(F.left(F.get("gaps", F.col("number") + 1), F.lit(CONTEXT_CHARACTERS)), "\n", 1).alias("after"),
+        F.substring_index(F.left(next_gap, F.lit(CONTEXT_CHARACTERS)), "\n", 1).alias("after"),
     )
     placed = listed.distinct().withColumn("end", F.sum("advance").over(Window.partitionBy(*row).orderBy("number")))
     start = (F.col("end") - F.length("value")).alias("start")

@@ -53,6 +53,6 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order_by: Sequence
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` as one Parquet folder per shard, whose files in name order are in slot order."""
+    """Write the result of `assign_shards` as one Parquet folder per shard. File names follow the order of slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)

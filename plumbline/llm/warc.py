@@ -21,17 +21,17 @@ from dataclasses import dataclass
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plumbline.llm import warc_format
+from plumbline.llm.batches import byte_sizes, slices
 from plumbline.llm.sharding import assign_shards
 from plumbline.llm.tables import stored, whole_text
 from plumbline.llm.warc_format import Capture, DamagedArchiveError
 from plumbline.runtime import busy_partitions
-from plumbline.sources.folders import Folder
+from plumbline.sources.folders import Folder, open_in_task
 
 MANIFEST = pa.schema(
     {
@@ -113,7 +113,8 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout()) -> D
     ordered = marked.dropna(subset="payload").sortWithinPartitions("shard", *_ORDER)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch.slice(start, 256).to_pylist())
+        chunks = (batch[some] for batch in batches for some in slices(byte_sizes(batch["payload"]), _BATCH_BYTES))
+        rows = (row for chunk in chunks for row in chunk.to_pylist())
         for number, members in itertools.groupby(rows, itemgetter("shard")):
             files = _write_shard(uri, number, _records(members, layout), layout)
             yield pa.RecordBatch.from_pylist(list(files), MANIFEST)
@@ -197,7 +198,7 @@ def _records(rows: Iterator[dict], layout: Layout) -> Iterator[tuple[str, bytes]
 
 def _write_shard(uri: str, shard: int, records: Iterator[tuple[str, bytes]], layout: Layout) -> Iterator[dict]:
     """Write one shard's files and yield their manifest rows."""
-    files, folder = _open_folder(uri)
+    files, folder = open_in_task(uri)
     files.create_dir(folder)
     url, member = next(records)
     for number in itertools.count():
@@ -220,7 +221,7 @@ def _write_shard(uri: str, shard: int, records: Iterator[tuple[str, bytes]], lay
 
 
 def _read_file(uri: str, name: str, expected: int) -> Iterator[dict]:
-    files, folder = _open_folder(uri)
+    files, folder = open_in_task(uri)
     position = 0
     with io.BufferedReader(files.open_input_stream(f"{folder}/{name}", compression="gzip"), 2**20) as stream:
         for page in warc_format.read_pages(stream):
@@ -228,8 +229,3 @@ def _read_file(uri: str, name: str, expected: int) -> Iterator[dict]:
             position += 1
     if position != expected:
         raise DamagedArchiveError(f"{name} holds {position} records, and the manifest says {expected}.")
-
-
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop writes local addresses without escaping them, so they must not be parsed as URIs.
-    return (fs.LocalFileSystem(), uri.removeprefix("file:")) if uri.startswith("file:") else fs.FileSystem.from_uri(uri)
