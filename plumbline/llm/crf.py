@@ -10,6 +10,8 @@ import numpy as np
 
 # An emission that no path overcomes. It holds padding at label 0.
 _IMPOSSIBLE = -1e4
+# Every feature starts with this vote for label 0, so that what training never saw is labelled 0.
+_PRIOR_VOTE = 0.5
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class ChainCrf:
             emitted[time] /= scale
         for time in range(len(emitted) - 2, -1, -1):
             backward[time] = (emitted[time + 1] * backward[time + 1]) @ moves.T
-        return forward * backward, moves * np.einsum("tbi,tbj->ij", forward[:-1], emitted[1:] * backward[1:])
+        return forward * backward, moves * _pair_counts(forward[:-1], emitted[1:] * backward[1:])
 
 
 def fit_crf(
@@ -58,16 +60,17 @@ def fit_crf(
     labels: Sequence[np.ndarray],
     feature_count: int,
     allowed: np.ndarray,
-    epochs: int = 6,
+    epochs: int = 8,
     batch_size: int = 64,
-    rate: float = 0.5,
+    rate: float = 0.8,
     penalty: float = 1e-3,
 ) -> ChainCrf:
     """Maximise the L2-penalised conditional likelihood of labelled sequences by AdaGrad, deterministically.
 
     `allowed[label, next]` says which transitions exist. Every sequence is taken to have label 0 on both sides.
     """
-    model = ChainCrf(np.zeros((feature_count, len(allowed))), np.where(allowed, 0.0, _IMPOSSIBLE))
+    priors = np.tile(_PRIOR_VOTE * np.eye(len(allowed))[0], (feature_count, 1)), np.where(allowed, 0.0, _IMPOSSIBLE)
+    model = ChainCrf(*map(np.copy, priors))
     parameters, squares = (model.weights, model.transitions), [1e-2, 1e-2]
     shuffler = np.random.default_rng(0)
     for _ in range(epochs):
@@ -75,7 +78,7 @@ def fit_crf(
         for chosen in (order[start : start + batch_size] for start in range(0, len(order), batch_size)):
             slopes = _gradient(model, [features[i] for i in chosen], [labels[i] for i in chosen])
             for number, (values, slope) in enumerate(zip(parameters, slopes)):
-                slope -= penalty * values * (values > _IMPOSSIBLE)
+                slope -= penalty * (values - priors[number])
                 squares[number] += slope**2
                 values += rate * slope / np.sqrt(squares[number])
     return ChainCrf(model.weights.astype(np.float32), model.transitions.astype(np.float32))
@@ -93,4 +96,9 @@ def _gradient(model: ChainCrf, features: list[np.ndarray], labels: list[np.ndarr
     rows, errors = flat[:, tokens[is_token]].reshape(-1), (truth - probabilities)[is_token]
     for label, error in enumerate(errors.T):
         by_weight[:, label] = np.bincount(rows, np.tile(error, len(flat)), len(by_weight))
-    return by_weight, np.einsum("tbi,tbj->ij", truth[:-1], truth[1:]) - expected_moves
+    return by_weight, _pair_counts(truth[:-1], truth[1:]) - expected_moves
+
+
+def _pair_counts(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """For each two labels, the sum over times and sequences of the product of their weights."""
+    return np.tensordot(earlier, later, axes=([0, 1], [0, 1]))

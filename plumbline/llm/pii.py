@@ -1,8 +1,8 @@
 """Finding and masking personal data: checked patterns, and a conditional random field for what they cannot see.
 
-The field tags names, street addresses, birth dates, national phone and insurance numbers, and e-mail addresses
-that are spelled out. Its labels are 0 for "outside" and, for each kind, one for a span's first token and one for
-its others.
+The field tags names, street addresses, birth dates, national phone and insurance numbers, e-mail addresses that
+are spelled out, and card numbers that run on into other digits. Its labels are 0 for "outside" and, for each kind,
+one for a span's first token and one for its others.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.batches import expand_ranges, text_column
 from plumbline.llm.crf import ChainCrf, fit_crf
-from plumbline.llm.pii_patterns import PATTERNS, Span, pattern_spans
+from plumbline.llm.pii_patterns import PATTERNS, Span, is_card_number, pattern_spans
 from plumbline.llm.tables import whole_text
 from plumbline.llm.word_shapes import FEATURE_COUNT, Tokens
 
@@ -37,7 +37,7 @@ class PiiTagger:
         """The struct (patterns, spans) of a whole text: the spans that the patterns find, and all spans.
 
         Both are ordered by kind, the patterns' kinds first, and then by start. A tagged span that overlaps one of the
-        patterns' is left out. A null or empty text has no spans.
+        patterns', or a `card_number` with a wrong check digit, is left out. A null or empty text has no spans.
         """
 
         def find_all(texts: list[str]) -> pa.Array:
@@ -90,6 +90,7 @@ class PiiTagger:
         order = list(dict.fromkeys([*PATTERNS, *self.kinds]))
         checked, complete = [pattern_spans(text) for text in texts], []
         for text, base, tagged in zip(texts, checked, self.tag(texts)):
+            tagged = [one for one in tagged if one.kind != "card_number" or is_card_number(text[one.start : one.end])]
             if base and tagged:
                 taken = np.zeros(len(text), bool)
                 for span in base:
@@ -108,12 +109,13 @@ def fit_tagger(labelled: DataFrame, max_rows: int = 10_000) -> PiiTagger:
     examples = labelled.select(whole_text("text").alias("text"), "spans").distinct()
     rows = examples.orderBy(F.xxhash64("text", "spans")).take(max_rows)
     listed = ([Span(one.kind, one.start, one.end) for one in row.spans or () if one] for row in rows)
-    marked = [[span for span in spans if None not in span] for spans in listed]
-    kinds = tuple(sorted({span.kind for spans in marked for span in spans}))
+    return _fit([row.text for row in rows], [[span for span in spans if None not in span] for spans in listed])
 
-    features, paths = [], []
+
+def _fit(texts: list[str], marked: list[list[Span]]) -> PiiTagger:
+    kinds, features, paths = tuple(sorted({span.kind for spans in marked for span in spans})), [], []
     if kinds:
-        tokens = Tokens([row.text for row in rows])
+        tokens = Tokens(texts)
         features = np.split(tokens.features(), tokens.bounds[1:-1], axis=1)
         starts = np.split(tokens.starts, tokens.bounds[1:-1])
         paths = [_labels(own, spans, kinds) for own, spans in zip(starts, marked)]

@@ -17,14 +17,17 @@ _FILLERS = {
     "house": ["#", "##", "###", "####"],
     "day": ["#", "##"],
     "date": ["19##-##-##", "##/##/19##", "##.##.19##", "{day} {Month} 19##", "{Month} {day}, 19##"],
+    "card": ["################", "################", "#### #### #### ####", "####-####-####-####"],
+    "part": ["#", "##", "###"],
+    "ip": ["{part}.{part}.{part}.{part}"],
     "number": ["(###) ###-####", "###-###-####", "###.###.####"],
     "loose": ["### ####", "###-####", "0## #### ####", "0#### ######", "##########", "0# ## ## ## ##", "{number}"],
     "cue": ["{at}", "{At}", "{AT}", "{dot}", "{domain}", "{street}", "{Street}", "{STREET}", "{month}", "{phone}"],
 }
 _PERSONAL = [
-    "{Title} <name|{person}>",
-    "{Title}. <name|{person}>",
+    *["{Title} <name|{person}>", "{Title}. <name|{person}>"] * 3,
     "my name is <name|{person}>",
+    "My name is <name|{person}>",
     "Name: <name|{person}>",
     "<address|{house} {Word} {Street}>",
     "<address|{house} {Word} {Word} {Street}>",
@@ -35,6 +38,10 @@ _PERSONAL = [
     "<local_phone|{number}>",
     "{Phone}: <local_phone|{loose}>",
     "{phone} <local_phone|{loose}>",
+    "<card_number|{card}>",
+    "+# <local_phone|{number}> <card_number|{card}>",
+    "{ip} <card_number|{card}>",
+    "<card_number|{card}> {ip}",
     "<ssn|###-##-####>",
     "SSN: <ssn|###-##-####>",
     "social security number <ssn|#########>",
@@ -77,14 +84,12 @@ _HARMLESS = [
     "#,###,###.##",
     "##:##:##",
     "### ### ###",
-    "################",
-    "#### #### #### ####",
-    "###.##.###.{day}",
-    "{day}.###.###.### {Word} {word}",
-    "###.###.###.###",
+    "{ip}",
+    "{ip} {Word} {word}",
     "{word}.##@{word}#.{word}.{domain}",
     '{word} = "##{i}###{i}{i}####{i}##########{i}#{i}#########{i}"',
 ]
+_JUMBLE = ["{word}", "{word}", "{Word}", "{Word}", "{WORD}", "{I}", "{cue}", "{house} {word}", "{ip}"]
 _NOISE = "!?.|*%&$#-;:'\""
 _SYLLABLES = "ba co di fen gor ha is jun ka lo mer nu o pi qua ri sel to u ver wi xa yo zen".split()
 
@@ -110,7 +115,11 @@ def _example(draw: random.Random) -> dict:
 
 
 def _prose(draw: random.Random) -> str:
-    return " ".join(["{word}"] * draw.randint(1, 4))
+    """Plain words, or a jumble of all shapes, so that no shape alone comes to mean a span."""
+    if draw.random() < 0.5:
+        return " ".join(["{word}"] * draw.randint(1, 8))
+    jumble = [draw.choice(_JUMBLE) + draw.choice(["", "", ".", ",", "{noise}"]) for _ in range(draw.randint(0, 5))]
+    return " ".join(["{word}", *jumble, "{word}"])
 
 
 def _filled(template: str, draw: random.Random) -> str:

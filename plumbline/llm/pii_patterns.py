@@ -17,8 +17,12 @@ def passes_luhn(digits: str) -> bool:
     return sum(value // 10 + value % 10 for value in doubled) % 10 == 0
 
 
-def _digits(match: re.Match) -> str:
-    return re.sub("[^0-9]", "", match[0])
+def is_card_number(text: str) -> bool:
+    return 13 <= len(_digits(text)) <= 19 and passes_luhn(_digits(text))
+
+
+def _digits(text: str) -> str:
+    return re.sub("[^0-9]", "", text)
 
 
 def _is_address(match: re.Match) -> bool:
@@ -30,11 +34,8 @@ def _is_address(match: re.Match) -> bool:
 PATTERNS = {
     "email": (re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), lambda match: bool(match[1])),
     "ip": (re.compile(r"[0-9]+(\.[0-9]+\.[0-9]+\.[0-9]+)?"), _is_address),
-    "card": (
-        re.compile(r"[0-9](?:[ -]?[0-9])+"),
-        lambda match: 13 <= len(_digits(match)) <= 19 and passes_luhn(_digits(match)),
-    ),
-    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 9 <= len(_digits(match)) <= 15),
+    "card": (re.compile(r"[0-9](?:[ -]?[0-9])+"), lambda match: is_card_number(match[0])),
+    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 9 <= len(_digits(match[0])) <= 15),
 }
 
 

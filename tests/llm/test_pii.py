@@ -5,6 +5,7 @@ import itertools
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,6 +70,11 @@ def test_held_out_sentences_are_tagged_accurately(spark, tagger):
     assert len(truth & found) > 0.93 * max(len(truth), len(found))
 
 
+def test_no_name_or_address_is_seen_in_the_sample_prose(sample_dir, tagger):
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    assert {span.kind for spans in tagger.tag(texts) for span in spans} <= {"local_phone", "card_number"}
+
+
 def test_windows_give_the_path_of_one_pass_over_the_whole_text(spark, tagger):
     text = " ".join(row.text for row in starter_examples(spark, rows=300, seed=2).collect())
     tokens = Tokens([text])
@@ -88,6 +94,9 @@ def test_redaction_masks_what_is_personal_and_nothing_else(spark, tagger):
         "Paid with 4111 1111 1111 1111 from 192.0.2.7, mail jo [at] post [dot] org now": (
             "Paid with <CARD> from <IP>, mail <SPELLED_EMAIL> now"
         ),
+        "so +1 (555) 010-0199 4111111111111111 is not 4111111111111112 then": (
+            "so +1 <LOCAL_PHONE> <CARD_NUMBER> is not 4111111111111112 then"
+        ),
         "One span for 192.0.2.7@host.example here": "One span for <EMAIL> here",
         f"{prose('long', 200_000)} +1 (555) 010-0199": f"{prose('long', 200_000)} <PHONE>",
     }
