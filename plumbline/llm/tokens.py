@@ -1,6 +1,7 @@
 """Token ids of whole documents, exactly as the `tokenizers` library gives them, but with each word encoded once."""
 
 import json
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -13,9 +14,8 @@ from tokenizers import Tokenizer
 from plumbline.llm.batches import binary_array, byte_sizes, flat_bytes, offsets_of, slices
 from plumbline.llm.tables import whole_text
 
-_CHUNK_BYTES = 4 * 2**20
-_CACHED_WORDS = 500_000
-_WORDS_AT_ONCE = 2_000
+_CHUNK_BYTES = 8 * 2**20
+_CACHED_WORDS = 600_000
 
 # The settings of a vocabulary that lower-cases, drops white space, and never joins letters with punctuation.
 _WORDWISE_NORMALIZERS = [
@@ -23,12 +23,17 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORDWISE_SPLITS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# The letters that such a vocabulary's normalisation leaves as they are, among the first 256 characters.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha() and letter == letter.lower())
 # Where such a vocabulary is sure to cut: at these blanks, and between an ASCII letter and one of these marks.
 _BLANKS = b" \t\n\r"
 _MARKS = b"!\"#$%&()*,.:;?"
@@ -45,7 +50,7 @@ class Vocabulary:
         settings = json.loads(self.definition)
         self.is_wordwise = (
             (settings["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
-            and (settings["pre_tokenizer"] or {}).get("pretokenizers", [])[:1] == [_WORDWISE_SPLIT]
+            and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_SPLITS
             and all(_stays_whole(token) for token in settings["added_tokens"])
         )
 
@@ -68,14 +73,14 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Encoder:
-    """One task's tokenizer, with a bounded cache of the words that it has met."""
+    """One task's tokenizer. Where the vocabulary allows, it encodes only the words that it has not met yet."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = _WordCache(self._tokenizer, vocabulary.dtype) if vocabulary.is_wordwise else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and each text's bounds among them."""
@@ -86,21 +91,34 @@ class Encoder:
             return np.concatenate(lists), offsets_of([len(ids) for ids in lists])
         words, bounds = _split_words(texts)
         distinct = words.dictionary_encode()
-        data, offsets = flat_bytes(self._look_up(distinct.dictionary.cast(pa.string())).take(distinct.indices))
+        spelled = distinct.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+        encoded = pa.array([self._known[word] for word in spelled], pa.large_binary())
+        data, offsets = flat_bytes(encoded.take(distinct.indices))
         return data.view(dtype), offsets[bounds] // dtype.itemsize
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        keys = [word if word.islower() else _folded(word) for word in words.to_numpy(zero_copy_only=False)]
-        new = list({key for key in keys if key not in self._known})
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            ids = binary_array(np.array(encoding.ids, self._vocabulary.dtype), bounds)
-            self._known.update(zip(some, ids.to_numpy(zero_copy_only=False)))
-        return pa.array([self._known[key] for key in keys], pa.large_binary())
+
+class _WordCache(dict):
+    """The bytes of each word's ids. It starts afresh when it is full."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        self._tokenizer, self._model, self._code = tokenizer, tokenizer.model, dtype.char
+        self._spelling = {ord(one): tokenizer.pre_tokenizer.pre_tokenize_str(one)[0][0] for one in _PLAIN_LETTERS}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        if not word.strip(_PLAIN_LETTERS):
+            # Normalising and splitting, which are most of the tokenizer's work, would change nothing here.
+            encoded = self._packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+        elif word.isalpha() and max(word) <= "\xff":
+            encoded = self[word.lower()]
+        else:
+            encoded = self._packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        self[word] = encoded
+        return encoded
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._code}", *ids)
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -121,11 +139,6 @@ def _among(data: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
 
 
-def _folded(word: str) -> str:
-    """The word in lower case where that cannot change its ids: Latin-1 letters, which normalisation leaves alone."""
-    return word.lower() if word.isalpha() and (word.isascii() or max(word) <= "\xff") else word
-
-
 def _stays_whole(added_token: dict) -> bool:
     content = added_token["content"]
     is_plain = not (added_token["normalized"] or added_token["single_word"] or content.isalpha())
