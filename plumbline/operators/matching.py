@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,19 +91,18 @@ def candidate_pairs(
     blocks = {side: max(1, math.ceil(sizes.get(side.upper(), 0) / block_patches)) for side in ("dhs", "who")}
     blocks["dhs"] = max(blocks["dhs"], math.ceil(levels.sparkSession.sparkContext.defaultParallelism / blocks["who"]))
 
-    def tiles(side: str, other: str):
-        own = sketches.where(F.col("source") == side.upper()).withColumn(
-            f"{side}_block", F.pmod(F.hash("indicator"), blocks[side])
-        )
-        dealt = own.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        return dealt.repartition(busy_partitions(levels.sparkSession), *_TILE).groupBy(*_TILE)
+    # A sketch lies in one block of its own side, and goes to that block's tile with every block of the other.
+    for side, count in blocks.items():
+        own = F.when(F.col("source") == side.upper(), F.array(F.pmod(F.hash("indicator"), count)))
+        sketches = sketches.withColumn(f"{side}_block", F.explode(own.otherwise(F.lit(list(range(count))))))
 
-    def search(surveyed: pa.Table, modelled: pa.Table) -> pa.Table:
+    def search(tile: pa.Table) -> pa.Table:
+        surveyed, modelled = (tile.filter(pc.field("source") == source) for source in ("DHS", "WHO"))
         found = list(_within_bound(surveyed, modelled, min_shared, max_distance))
         return pa.Table.from_pylist(found, pa.schema({**dict.fromkeys(_MATCH, pa.string()), "needed": pa.int64()}))
 
-    paired = tiles("dhs", "who").cogroup(tiles("who", "dhs"))
-    return paired.applyInArrow(search, "dhs_indicator string, who_indicator string, needed bigint")
+    tiles = sketches.repartition(busy_partitions(levels.sparkSession), *_TILE).groupBy(*_TILE)
+    return tiles.applyInArrow(search, "dhs_indicator string, who_indicator string, needed bigint")
 
 
 def _within_bound(surveyed: pa.Table, modelled: pa.Table, min_shared: int, max_distance: float) -> Iterator[dict]:
