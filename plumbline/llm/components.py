@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.tables import stored
+from plumbline.llm.tables import join_on_hot_keys, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,14 +40,14 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest one."""
-    handed = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    handed = join_on_hot_keys(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], "left")
     return handed.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node's smaller neighbours to its smallest one."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest(edges), "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    return join_on_hot_keys(edges, _lowest(edges), ["node"]).select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -6,7 +6,9 @@
 3. Each tile is searched on signatures alone, to learn which texts have a candidate there.
 4. Only those texts are fetched, and their candidates are verified on their whole shingle sets.
 
-For classes and link counts, no pair leaves its task: a tile reports one row per linked text.
+For classes and link counts, no pair leaves its task: a tile reports one row per linked text. Counting the
+links within a family of near copies takes work in proportion to their number, the square of its size. Merely
+grouping the family does not: see `JaccardJoin.duplicates`.
 """
 
 import hashlib
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from plumbline.llm.batches import binary_array, flat_bytes, run_bounds, slices, text_column, whole_groups
 from plumbline.llm.components import connected_components, local_roots
 from plumbline.llm.lsh_forest import DIGIT, Forest, Tries, overlaps
-from plumbline.llm.tables import stored, whole_text
+from plumbline.llm.tables import join_on_hot_keys, stored, whole_text
 from plumbline.runtime import broadcast_if_small, busy_partitions
 
 _CHARACTERS_AT_ONCE = 2**19
@@ -33,7 +35,7 @@ class JaccardJoin:
 
     A text with fewer words than a shingle has one shingle of them all. A null or blank text has none and links to
     nothing. Repeated rows are copies of each other, and rows without an id take no part. Constructing the join
-    runs steps 1 to 3.
+    signs the documents and finds the subtrees.
     """
 
     def __init__(self, documents: DataFrame, forest: Forest = Forest()):
@@ -44,7 +46,7 @@ class JaccardJoin:
         sketches = self._rows.select(*_ROW, _sketch("text", forest).alias("sketch"))
         self._signed = stored(sketches.select(*_ROW, "sketch.*"), "signatures")
         self._texts = stored(_distinct_texts(self._signed), "texts")
-        self._wanted = stored(_with_candidates(_tiles(self._texts, forest), forest), "candidates")
+        self._members = stored(_subtree_members(self._texts, forest), "subtrees")
 
     def classes(self) -> DataFrame:
         """One row per document: (doc_id, class_id, n_links, copy_of).
@@ -52,36 +54,33 @@ class JaccardJoin:
         `class_id` is the smallest id that a chain of links reaches, `n_links` the number of other documents that it
         is linked with, copies included, and `copy_of` the smallest id with the same shingles.
         """
-        forest = self._forest
-
-        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in whole_groups(batches, "tile"):
-                copies = rows["copies"].to_numpy()
-                links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-                for span, left, right, _ in _verified(rows, forest):
-                    np.add.at(links[span], left, copies[span][right])
-                    np.add.at(links[span], right, copies[span][left])
-                    roots[span] = span.start + local_roots(span.stop - span.start, left, right)
-                found = rows.select(["digest", "doc_id"]).append_column("anchor", rows["doc_id"].take(roots))
-                yield from found.append_column("links", pa.array(links)).filter(links > 0).to_batches()
-
-        summaries = self._fetched().mapInArrow(summarise, "digest binary, doc_id long, anchor long, links long")
-        linked = stored(summaries, "links")
-        roots = connected_components(linked.select("doc_id", "anchor")).withColumnRenamed("node", "copy_of")
-        texts = (
-            self._texts.select("digest", "copies", F.col("doc_id").alias("copy_of"))
-            .join(linked.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left")
-            .withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
-            .filter(F.col("n_links") > 0)
-            .join(roots, "copy_of", "left")
-        )
-        return self._signed.join(texts, "digest", "left").select(
+        linked = self._linked(_with_all_blocks(self._members))
+        counts = linked.groupBy("digest").agg(F.sum("links").alias("links"))
+        texts = self._classed(connected_components(linked.select("doc_id", "anchor"))).join(counts, "digest", "left")
+        n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+        related = texts.select("digest", "class_id", "copy_of", n_links).filter(F.col("n_links") > 0)
+        return join_on_hot_keys(self._signed, related, ["digest"], "left").select(
             "doc_id",
-            F.coalesce("root", "copy_of", "doc_id").alias("class_id"),
+            F.coalesce("class_id", "doc_id").alias("class_id"),
             F.zeroifnull("n_links").alias("n_links"),
             F.coalesce("copy_of", "doc_id").alias("copy_of"),
         )
 
+    def duplicates(self) -> DataFrame:
+        """(doc_id, class_id) as in `classes`, for the documents that have a copy or are not first in their class.
+
+        A link within a class changes nothing here. So each block is first compared with itself alone, which already
+        joins up a large family, and then only the texts outside a subtree's largest class meet the other blocks.
+        """
+        within = self._members.withColumn("block", _block_among("blocks")).withColumn("partners", F.array("block"))
+        roots = connected_components(self._linked(within).select("doc_id", "anchor"))
+        split = self._members.filter(F.col("blocks") > 1)
+        if split.count():
+            across = _with_unsettled_blocks(split.join(self._classed(roots), "text_id"), self._forest)
+            roots = connected_components(self._linked(across).select("doc_id", "anchor").union(roots))
+        texts = self._classed(roots).filter((F.col("copies") > 1) | (F.col("class_id") != F.col("copy_of")))
+        return join_on_hot_keys(self._signed, texts, ["digest"]).select("doc_id", "class_id")
+
     def pairs(self) -> DataFrame:
         """Every link between different texts once, as (doc_id, other_id, jaccard), named by their first copies.
 
@@ -96,24 +95,46 @@ class JaccardJoin:
                     smaller, larger = np.sort([ids[span][left], ids[span][right]], axis=0)
                     yield pa.record_batch({"doc_id": smaller, "other_id": larger, "jaccard": jaccard})
 
-        return self._fetched().mapInArrow(list_pairs, "doc_id long, other_id long, jaccard double")
+        tiles = self._fetched(_with_all_blocks(self._members))
+        return tiles.mapInArrow(list_pairs, "doc_id long, other_id long, jaccard double")
 
-    def _fetched(self) -> DataFrame:
+    def _linked(self, blocked: DataFrame) -> DataFrame:
+        """Per tile and linked text: its `links` there, counting copies, and the `anchor` of its component there."""
+        forest = self._forest
+
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in whole_groups(batches, "tile"):
+                copies = rows["copies"].to_numpy()
+                links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+                for span, left, right, _ in _verified(rows, forest):
+                    np.add.at(links[span], left, copies[span][right])
+                    np.add.at(links[span], right, copies[span][left])
+                    roots[span] = span.start + local_roots(span.stop - span.start, left, right)
+                found = rows.select(["digest", "doc_id"]).append_column("anchor", rows["doc_id"].take(roots))
+                yield from found.append_column("links", pa.array(links)).filter(links > 0).to_batches()
+
+        summaries = self._fetched(blocked).mapInArrow(summarise, "digest binary, doc_id long, anchor long, links long")
+        return stored(summaries, "links")
+
+    def _fetched(self, blocked: DataFrame) -> DataFrame:
         """The tiles' rows that have candidates, with their texts."""
-        described = self._texts.join(broadcast_if_small(self._wanted.select("text_id").distinct()), "text_id")
-        described = stored(described, "wanted-texts")
+        wanted = stored(_with_candidates(_tiles(blocked, self._texts), self._forest), "candidates")
+        described = stored(self._texts.join(wanted, "text_id", "left_semi"), "wanted-texts")
         needed = self._rows.join(broadcast_if_small(described.select(*_ROW)), _ROW, "left_semi").dropDuplicates(_ROW)
         texts = described.join(needed.withColumn("text", whole_text("text")), _ROW)
-        return _by_tile(self._wanted.join(texts, "text_id"), "doc_id")
+        return _by_tile(wanted.join(texts, "text_id"), "doc_id")
+
+    def _classed(self, roots: DataFrame) -> DataFrame:
+        texts = self._texts.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        names = F.col("doc_id").alias("copy_of"), F.coalesce("root", "doc_id").alias("class_id")
+        return texts.select("text_id", "digest", "copies", *names)
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Keep one row of each class of linked documents, that with the smallest id, and all rows without links."""
-    linked = stored(JaccardJoin(documents, forest).classes().filter(F.col("n_links") > 0), "classes")
-    by_id = linked.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") == F.col("class_id")).alias("is_first"), F.count("*").alias("rows")
-    )
-    surplus = by_id.filter(~F.col("is_first") | (F.col("rows") > 1))
+    by_id = JaccardJoin(documents, forest).duplicates().groupBy("doc_id")
+    tallied = by_id.agg(F.bool_or(F.col("doc_id") == F.col("class_id")).alias("is_first"), F.count("*").alias("rows"))
+    surplus = stored(tallied.filter(~F.col("is_first") | (F.col("rows") > 1)), "surplus")
     kept = documents.join(broadcast_if_small(surplus.select("doc_id")), "doc_id", "left_anti")
     # Where the first document of a class is itself a repeated row, all its rows went above and one comes back.
     repeated = documents.join(broadcast_if_small(surplus.filter("is_first").select("doc_id")), "doc_id", "left_semi")
@@ -144,23 +165,52 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     return grouped.select(F.monotonically_increasing_id().alias("text_id"), "digest", "copies", "first.*")
 
 
-def _tiles(texts: DataFrame, forest: Forest) -> DataFrame:
-    """One row per text and tile. In a tile of two blocks their `side` is -1 and 1, and in a tile of one it is 0."""
+def _subtree_members(texts: DataFrame, forest: Forest) -> DataFrame:
+    """One row per text and subtree that it shares with another, with the number of `blocks` in that subtree."""
     label_bytes, prefix_bytes = forest.depth * DIGIT.itemsize, forest.shortest_prefix * DIGIT.itemsize
     prefix = F.substring("signature", F.col("tree") * label_bytes + 1, prefix_bytes)
     placed = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))).select(
         "text_id", "tree", "size", F.xxhash64("tree", prefix).alias("subtree")
     )
-    blocks = F.ceil(F.greatest(F.count("*") / forest.block_texts, F.sum("size") / forest.block_shingles))
-    subtrees = placed.groupBy("subtree").agg(F.count("*").alias("texts"), F.least(blocks, F.count("*")).alias("blocks"))
-    members = placed.drop("size").join(subtrees.filter(F.col("texts") > 1), "subtree")
+    blocks = _blocks_for(F.count("*"), F.sum("size"), forest).alias("blocks")
+    subtrees = placed.groupBy("subtree").agg(F.count("*").alias("texts"), blocks)
+    return join_on_hot_keys(placed, subtrees.filter(F.col("texts") > 1).drop("texts"), ["subtree"])
 
-    signed = members.join(texts.select("text_id", "size", "signature"), "text_id")
-    paired = signed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own, other = F.pmod(F.xxhash64("text_id"), "blocks"), F.col("other")
+
+def _blocks_for(texts: Column, shingles: Column, forest: Forest) -> Column:
+    return F.least(texts, F.ceil(F.greatest(texts / forest.block_texts, shingles / forest.block_shingles)))
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("text_id", "subtree"), blocks)
+
+
+def _with_all_blocks(members: DataFrame) -> DataFrame:
+    """Add each member's `block`, and as its `partners` every block of the subtree."""
+    return members.withColumns({"block": _block_among("blocks"), "partners": F.sequence(F.lit(0), F.col("blocks") - 1)})
+
+
+def _with_unsettled_blocks(members: DataFrame, forest: Forest) -> DataFrame:
+    """Add a `block` and its `partners` such that all members meet, except two of the subtree's largest class."""
+    members = stored(members.select("subtree", "tree", "text_id", "size", "blocks", "class_id"), "split-subtrees")
+    classes = members.groupBy("subtree", "class_id").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles"))
+    largest = F.max(F.struct("texts", "shingles", "class_id"))
+    loose = _blocks_for(F.sum("texts") - largest["texts"], F.sum("shingles") - largest["shingles"], forest)
+    subtrees = classes.groupBy("subtree").agg(largest["class_id"].alias("settled"), loose.alias("loose_blocks"))
+
+    is_settled, first_settled = F.col("class_id") == F.col("settled"), F.col("loose_blocks")
+    block = F.when(is_settled, first_settled + _block_among("blocks")).otherwise(_block_among("loose_blocks"))
+    partners = F.sequence(F.lit(0), first_settled - 1 + F.when(is_settled, 0).otherwise(F.col("blocks")))
+    unsettled = join_on_hot_keys(members, subtrees.filter(first_settled > 0), ["subtree"])
+    return unsettled.withColumns({"block": block, "partners": partners})
+
+
+def _tiles(blocked: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row per text and tile. In a tile of two blocks their `side` is -1 and 1, and in a tile of one it is 0."""
+    paired = blocked.join(texts.select("text_id", "signature"), "text_id").withColumn("other", F.explode("partners"))
     return paired.select(
-        F.xxhash64("subtree", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.signum(own - other).cast("int").alias("side"),
+        F.xxhash64("subtree", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
+        F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
         (F.col("blocks") > 1).alias("is_split"),
         "tree",
         "text_id",

@@ -21,6 +21,16 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def join_on_hot_keys(many: DataFrame, one: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, to a table with one row per key.
+
+    Spark splits a hot key over many tasks only if both sides come straight from a shuffle, and an aggregate by the
+    same keys does not. Joining on the keys wrapped in a struct gives each side a shuffle of its own.
+    """
+    wrapped = one.withColumn("hot_key", F.struct(*keys)).drop(*keys)
+    return many.join(wrapped, F.struct(*keys) == F.col("hot_key"), how).drop("hot_key")
+
+
 def whole_text(text: Column | str) -> Column:
     """A text as the operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
