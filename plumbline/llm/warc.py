@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from plumbline.llm import warc_format
 from plumbline.llm.batches import byte_sizes, slices
 from plumbline.llm.sharding import assign_shards
-from plumbline.llm.tables import stored, whole_text
+from plumbline.llm.tables import join_on_hot_keys, stored, whole_text
 from plumbline.llm.warc_format import Capture, DamagedArchiveError
 from plumbline.runtime import busy_partitions
 from plumbline.sources.folders import Folder, open_in_task
@@ -160,7 +160,7 @@ def _revisits(index: DataFrame, layout: Layout) -> DataFrame:
     content, page = ["sha1", "second_hash"], F.struct("page_id", "url")
     eligible = index.filter(F.col("bytes") >= layout.revisit_from_bytes)
     originals = eligible.groupBy(*content).agg(F.min(page).alias("original"), F.count("*").alias("copies"))
-    shared = eligible.join(originals.filter(F.col("copies") > 1), content)
+    shared = join_on_hot_keys(eligible, originals.filter(F.col("copies") > 1), content)
     return shared.filter(page != F.col("original")).select(*_ORDER, "original")
 
 
