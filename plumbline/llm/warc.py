@@ -4,8 +4,8 @@
     <folder>/manifest/                          Parquet, one row per file
 
 The same pages and settings give the same bytes under the same names, however the input is partitioned. A task
-writes each file under a temporary name and renames it when it is whole, so a retried or speculative task can only
-put an identical file in its place. The manifest is committed last, and readers open only what it lists.
+writes each file under a temporary name and renames it when it is whole; a retried task finds its own bytes there,
+and any other file is left alone. The manifest is committed last, and readers open only what it lists.
 Executors reach the folder through `pyarrow.fs`: a shared mount, HDFS, S3 or GCS.
 """
 
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -214,12 +215,25 @@ def _write_shard(uri: str, shard: int, records: Iterator[tuple[str, bytes]], lay
                 checksum.update(member)
                 entry.update(records=entry["records"] + 1, bytes=entry["bytes"] + len(member), last_url=url)
                 url, member = next(records, (None, None))
-        files.move(draft, f"{folder}/{name}")
+        _put_in_place(files, draft, f"{folder}/{name}", checksum.digest())
         yield entry | {"sha256": checksum.hexdigest()}
         if not member:
             return
 
 
+def _put_in_place(files: fs.FileSystem, draft: str, final: str, sha256: bytes) -> None:
+    if files.get_file_info(final).type == fs.FileType.NotFound:
+        files.move(draft, final)
+        return
+    found = hashlib.sha256()
+    with files.open_input_stream(final, compression=None) as stream:
+        while block := stream.read(_BATCH_BYTES):
+            found.update(block)
+    files.delete_file(draft)
+    if found.digest() != sha256:
+        raise FileExistsError(f"{final} is left from other pages or settings.")
+
+
 def _read_file(uri: str, name: str, expected: int) -> Iterator[dict]:
     files, folder = open_in_task(uri)
     position = 0

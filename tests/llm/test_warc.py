@@ -90,6 +90,14 @@ def test_an_altered_payload_fails_the_read(spark, tmp_path):
         read_archive(spark, str(tmp_path)).collect()
 
 
+def test_a_foreign_file_is_never_overwritten(spark, tmp_path):
+    foreign = tmp_path / "shard-000000-00000.warc.gz"
+    foreign.write_bytes(b"something else")
+    with pytest.raises(PySparkException, match="other pages"):
+        write_archive(pages(spark, PAGES[:1]), str(tmp_path))
+    assert foreign.read_bytes() == b"something else"
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert write_archive(pages(spark, []), str(tmp_path)).isEmpty() and read_archive(spark, str(tmp_path)).isEmpty()
 
