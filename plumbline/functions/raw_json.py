@@ -92,7 +92,7 @@ def element_texts(text: Column | str, array: Column) -> Column:
         found = (text and json_text.array_in(text, name) for text, name in zip(documents, fields.to_pylist()))
         return pa.array(found, pa.list_(pa.string()), size=len(texts))
 
-    return cut_out(text, array)
+    return cut_out(F.make_valid_utf8(text), array)
 
 
 def explode_elements(frame: DataFrame, elements: Column, name: str = "row") -> DataFrame:

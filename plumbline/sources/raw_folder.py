@@ -1,6 +1,6 @@
 """A real folder of snapshot files as a table, listed and read on the executors.
 
-Spark's own file sources would list every path on the driver, skip empty files and names that start with `_` or `.`,
+Spark's own file sources would list every path in one process, skip empty files and names that start with `_` or `.`,
 and fail on a name with a colon.
 """
 
