@@ -1,19 +1,21 @@
 """Language identification by compression: the language whose PPM model codes a text in the fewest bits wins."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.llm.batches import offsets_of, text_column
+from plumbline.llm.batches import byte_sizes, offsets_of, slices, text_column
 from plumbline.llm.ppm import MAX_ORDER, ContextTree, grams_of
 from plumbline.llm.tables import whole_text
 from plumbline.llm.text import UPPER, Texts, character_class
 
 UNDETERMINED = "und"
-_BYTES_AT_ONCE = 2**21
+_BYTES_AT_ONCE = 2**20
 _SPACE = ord(" ")
 
 
@@ -97,16 +99,21 @@ def fit_languages(
     thinned = drawn.filter(F.col("draw") < rates[F.col("lang")]).distinct()
     sample = thinned.withColumn("has_room", has_room).filter("has_room").select("lang", "text")
 
-    def count_grams(key: tuple, rows: pa.Table) -> pa.Table:
-        streams = (stream for batch in rows.to_batches(256) for stream in letter_streams(batch["text"].to_pylist()))
-        grams = pa.chunked_array([grams_of(b" " * order + stream, order) for stream in streams], pa.int64())
-        distinct, counts = grams.value_counts().flatten()
-        return pa.table({"lang": [key[0].as_py()], "grams": [distinct.to_numpy()], "counts": [counts.to_numpy()]})
-
-    counted = sample.groupBy("lang").applyInArrow(count_grams, "lang string, grams array<long>, counts array<long>")
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch["lang"].unique():
+                own = batch["text"].filter(pc.equal(batch["lang"], lang))
+                for some in slices(byte_sizes(own), _BYTES_AT_ONCE):
+                    grams = [grams_of(b" " * order + stream, order) for stream in letter_streams(own[some].to_pylist())]
+                    distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
+                    yield pa.record_batch({"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "times": counts})
+
+    partial = sample.mapInArrow(count_grams, "lang string, gram long, times long")
+    counted = partial.groupBy("lang", "gram").agg(F.sum("times").alias("times")).toArrow()
+    by_language = counted.group_by("lang", use_threads=False).aggregate([("gram", "list"), ("times", "list")])
     trees = {
         lang.as_py(): ContextTree(grams.values.to_numpy(), counts.values.to_numpy(), order)
-        for lang, grams, counts in zip(*counted.toArrow().sort_by("lang").columns)
+        for lang, grams, counts in zip(*by_language.sort_by("lang").select(["lang", "gram_list", "times_list"]).columns)
     }
     return LanguageModel(trees, order)
 

@@ -5,9 +5,23 @@ from pyspark.sql import functions as F
 
 from plumbline.runtime import scratch_folder
 
+# Spark's defaults suit narrow rows. With whole documents in them, a task holds several copies of a 64 MB batch.
+TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def use_text_settings(spark: SparkSession) -> None:
+    """Give the session those of `TEXT_SETTINGS` that its owner has not chosen. No result depends on them."""
+    for key, value in TEXT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<folder>/<name>.parquet`, on any file system that Spark reaches."""
+    """The table `<folder>/<name>.parquet`. Queries start here, so this also calls `use_text_settings`."""
+    use_text_settings(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

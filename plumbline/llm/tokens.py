@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from plumbline.llm.batches import binary_array, byte_sizes, flat_bytes, offsets_of, slices
 from plumbline.llm.tables import whole_text
 
-_CHUNK_BYTES = 8 * 2**20
-_CACHED_WORDS = 600_000
+_CHUNK_BYTES = 2**22
+_CACHED_WORDS = 500_000
 
 # The settings of a vocabulary that lower-cases, drops white space, and never joins letters with punctuation.
 _WORDWISE_NORMALIZERS = [
