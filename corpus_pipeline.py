@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plumbline.llm import decontamination, jaccard_join, language_id, packing, pii
 from plumbline.llm.pii_examples import starter_examples
 from plumbline.llm.queries import word_vocabulary
-from plumbline.llm.tables import is_held_out, read_table, stored
+from plumbline.llm.tables import is_held_out, read_table, stored, use_text_settings
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,12 +19,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the documents' own labels. If none can be learned, there is nothing to judge
     by, and only the texts without a letter go.
     """
+    use_text_settings(spark)
     model = language_id.fit_languages(docs.filter(~is_held_out(F.col("doc_id"))))
     return language_id.keep_identified(docs, model) if model.trees else docs.filter(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies, near copies and repeated rows."""
+    use_text_settings(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -35,6 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and count the characters of changed texts anew. All rows stay."""
+    use_text_settings(spark)
     masked = pii.fit_tagger(starter_examples(spark)).redact("text")
     changes = {"text": masked, "n_chars": F.when(masked != F.col("text"), F.length(masked)).otherwise(F.col("n_chars"))}
     return docs.withColumns({name: value for name, value in changes.items() if name in docs.columns})
@@ -42,6 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all tokens into sequences of 4096: one row per piece, with its ids and their checksum."""
+    use_text_settings(spark)
     return packing.pack(docs, word_vocabulary(), window=4096).withColumn("ids_crc32", F.crc32("ids"))
 
 
