@@ -14,9 +14,9 @@ Two kinds of window are not fingerprinted, as neither can be a best match: those
 reach the threshold, and those that start on an unknown one, which lose nothing by moving right.
 """
 
-import itertools
 import math
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -194,20 +194,21 @@ def _windows(passages: DataFrame, lengths: list[int], search: Search) -> DataFra
 def _within_radius(windows: DataFrame, prints: DataFrame, search: Search) -> DataFrame:
     """Every window with every item of its length whose fingerprint differs in at most `search.radius` bits, once."""
     width, slack = BITS // search.blocks, search.radius // search.blocks
-    flips = [sum(1 << bit for bit in bits) for n in range(slack + 1) for bits in itertools.combinations(range(width), n)]
+    flips = [sum(1 << bit for bit in bits) for n in range(slack + 1) for bits in combinations(range(width), n)]
 
     def blocks_of(fingerprint: Column) -> Column:
         shifted = (F.shiftrightunsigned(fingerprint, block * width) for block in range(search.blocks))
         return F.array(*(bits.bitwiseAND(2**width - 1) for bits in shifted))
 
     index = (
-        prints.select("item", "length", "item_print", F.posexplode(blocks_of(F.col("item_print"))).alias("block", "own"))
+        prints.select("*", F.posexplode(blocks_of(F.col("item_print"))).alias("block", "own"))
         .withColumn("flip", F.explode(F.lit(flips)))
         .select("item", "length", "item_print", "block", F.col("own").bitwiseXOR(F.col("flip")).alias("bits"))
     )
     probes = windows.select("*", F.posexplode(blocks_of(F.col("window_print"))).alias("block", "bits"))
     difference = F.col("window_print").bitwiseXOR(F.col("item_print"))
-    first_close = F.array_position(F.transform(blocks_of(difference), lambda bits: F.bit_count(bits) <= slack), True) - 1
+    are_close = F.transform(blocks_of(difference), lambda bits: F.bit_count(bits) <= slack)
+    first_close = F.array_position(are_close, True) - 1
     met = probes.join(broadcast_if_small(index), ["length", "block", "bits"])
     near = met.withColumn("hamming", F.bit_count(difference)).filter(
         (F.col("hamming") <= search.radius) & (F.col("block") == first_close)
@@ -220,7 +221,8 @@ def _verified(candidates: DataFrame, passages: DataFrame, items: DataFrame, sear
     candidate = ["passage", "item", "item_id", "item_weight", "length", "hamming", "offset"]
     covered = F.slice("hits", F.col("first") + 1, F.col("stop") - F.col("first"))
     counted = (
-        candidates.join(passages, "passage")
+        candidates.repartition(busy_partitions(items.sparkSession), "passage")
+        .join(passages, "passage")
         .select("*", F.get("hits", "first").offset.alias("offset"), F.explode(covered).alias("hit"))
         .groupBy(*candidate, "hit.shingle", "hit.weight")
         .agg(F.count("*").alias("seen"))
@@ -231,5 +233,6 @@ def _verified(candidates: DataFrame, passages: DataFrame, items: DataFrame, sear
     similarity = shared / (F.col("item_weight") + window_weight - shared)
     scored = counted.groupBy(*candidate).agg(similarity.alias("similarity"))
     best = F.min(F.struct((-F.col("similarity")).alias("rank"), "offset", "length", "hamming", "similarity"))
-    matches = scored.filter(F.col("similarity") >= search.threshold).groupBy("passage", "item_id").agg(best.alias("best"))
+    similar = scored.filter(F.col("similarity") >= search.threshold)
+    matches = similar.groupBy("passage", "item_id").agg(best.alias("best"))
     return matches.select("passage", "item_id", "best.*").drop("rank")
