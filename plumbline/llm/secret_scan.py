@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.raw_json import evaluate_once
 from plumbline.llm.random_forest import RandomForest, fit_forest
 from plumbline.llm.tables import whole_text
+from plumbline.runtime import busy_partitions
 
 CONTEXT_CHARACTERS = 40
 
@@ -66,7 +67,8 @@ def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
         F.substring_index(F.right(gap, F.lit(CONTEXT_CHARACTERS)), "\n", -1).alias("before"),
         F.substring_index(F.left(next_gap, F.lit(CONTEXT_CHARACTERS)), "\n", 1).alias("after"),
     )
-    placed = listed.distinct().withColumn("end", F.sum("advance").over(Window.partitionBy(*row).orderBy("number")))
+    spread = listed.distinct().repartition(busy_partitions(documents.sparkSession), *row)
+    placed = spread.withColumn("end", F.sum("advance").over(Window.partitionBy(*row).orderBy("number")))
     start = (F.col("end") - F.length("value")).alias("start")
     return placed.select("doc_id", "path", start, "end", "value", "before", "after")
 
@@ -89,7 +91,9 @@ def fit_secret_filter(findings: DataFrame, max_rows: int = 20_000, trees: int =
 
 def score_candidates(candidates: DataFrame, forest: RandomForest) -> DataFrame:
     """Add `score`, the forest's probability that the candidate is a live secret."""
-    return _with_features(candidates, _features()).select(*candidates.columns, forest.probability().alias("score"))
+    # A filter on a plain column would be pushed down, and compute the features anew in every node of every tree.
+    score = evaluate_once(forest.probability()).alias("score")
+    return _with_features(candidates, _features()).select(*candidates.columns, score)
 
 
 def scan_secrets(documents: DataFrame, forest: RandomForest, path: str = "path", min_score: float = 0.5) -> DataFrame:
