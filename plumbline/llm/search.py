@@ -11,12 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.batches import run_bounds
 
 _QUERIES_AT_ONCE = 64
+_TASKS_PER_CORE = 64
 _LONG = np.iinfo(np.int64)
 
 
@@ -48,27 +50,26 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, candidates = _entries(queries), _entries(candidates)
-    candidate_blocks = _block_count(candidates, block_rows, block_postings)
-    # Split further until every core has a tile, the queries first: that adds nothing to the merge.
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    query_blocks = max(_block_count(queries, block_rows, block_postings), math.ceil(cores / candidate_blocks))
+    sizes = (_size_in_blocks(side, block_rows, block_postings) for side in (queries, candidates))
+    query_blocks, candidate_blocks = _grid(*sizes, cores)
 
     tile = ["query_block", "candidate_block"]
     dealt_queries = _deal(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     dealt_candidates = _deal(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    number = F.col(tile[0]) * candidate_blocks + F.col(tile[1])
-    tasks = min(query_blocks * candidate_blocks, 64 * cores)
-
-    def by_tile(rows: DataFrame):
-        spread = rows.withColumn("task", (number % tasks).cast("int")).repartitionById(tasks, "task")
-        return spread.groupBy("task", *tile)
-
-    def search(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
+    # A task takes consecutive tiles, mostly of one query block, and so merges their lists before the shuffle.
+    tiles_per_task = math.ceil(query_blocks * candidate_blocks / (_TASKS_PER_CORE * cores))
+    task = F.floor((F.col(tile[0]) * candidate_blocks + F.col(tile[1])) / tiles_per_task).cast("int")
+    tasks = math.ceil(query_blocks * candidate_blocks / tiles_per_task)
+    both = dealt_queries.withColumn("asks", F.lit(True)).unionByName(dealt_candidates.withColumn("asks", F.lit(False)))
+
+    def search(rows: pa.Table) -> pa.Table:
+        tile_queries, tile_candidates = rows.filter(pc.field("asks")), rows.filter(~pc.field("asks"))
         found = np.concatenate([np.empty((3, 0), np.int64), *_search_tile(tile_queries, tile_candidates, k)], axis=1)
         return pa.table(list(found), names=["query_id", "id", "score"])
 
-    lists = by_tile(dealt_queries).cogroup(by_tile(dealt_candidates))
-    merged = lists.applyInArrow(search, "query_id long, id long, score long").withColumn(
+    tiles = both.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *tile)
+    merged = tiles.applyInArrow(search, "query_id long, id long, score long").withColumn(
         "rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     )
     return merged.filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
@@ -80,9 +81,16 @@ def _entries(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("id").cast("long"), entries.alias("entries")).dropna(subset="id")
 
 
-def _block_count(rows: DataFrame, block_rows: int, block_postings: int) -> int:
+def _size_in_blocks(rows: DataFrame, block_rows: int, block_postings: int) -> float:
     count, postings = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size("entries")))).first()
-    return max(1, math.ceil(count / block_rows), math.ceil(postings / block_postings))
+    return max(max(count, 1) / block_rows, postings / block_postings)
+
+
+def _grid(queries: float, candidates: float, cores: int) -> tuple[int, int]:
+    """How many blocks each side gets. If full ones would leave cores idle, both sides' blocks shrink alike."""
+    finer = math.sqrt(cores / (queries * candidates))
+    query_blocks = math.ceil(max(queries, min(queries * finer, cores)))
+    return query_blocks, math.ceil(max(candidates, cores / query_blocks))
 
 
 def _deal(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
