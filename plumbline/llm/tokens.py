@@ -1,7 +1,7 @@
 """Token ids of whole documents, exactly as the `tokenizers` library gives them, but with each word encoded once."""
 
 import json
-import struct
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,7 +15,7 @@ from plumbline.llm.batches import binary_array, byte_sizes, flat_bytes, offsets_
 from plumbline.llm.tables import whole_text
 
 _CHUNK_BYTES = 2**22
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 600_000
 
 # The settings of a vocabulary that lower-cases, drops white space, and never joins letters with punctuation.
 _WORDWISE_NORMALIZERS = [
@@ -46,7 +46,7 @@ class Vocabulary:
         self.definition = Path(path).read_text(encoding="utf-8")
         self.end_id = end_id
         highest = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if highest < 2**16 else "<u4")
+        self.dtype = np.dtype(np.uint16 if highest < 2**16 else np.uint32)
         settings = json.loads(self.definition)
         self.is_wordwise = (
             (settings["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
@@ -59,9 +59,13 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace `text` by `ids`, the bytes of its ids and the end id in `vocabulary.dtype`, and `doc_tokens`."""
     others = [name for name in documents.columns if name != "text"]
     texts = documents.select(*others, whole_text("text").alias("text"))
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has learned.
+    per_worker = documents.sparkSession.sparkContext.broadcast([])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        if not per_worker.value:
+            per_worker.value.append(Encoder(vocabulary))
+        encoder = per_worker.value[0]
         for batch in batches:
             for rows in slices(byte_sizes(batch["text"]), _CHUNK_BYTES):
                 ids, bounds = encoder.encode(batch["text"][rows])
@@ -73,7 +77,7 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Encoder:
-    """One task's tokenizer. Where the vocabulary allows, it encodes only the words that it has not met yet."""
+    """One worker's tokenizer. Where the vocabulary allows, it encodes only the words that it has not met yet."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -93,32 +97,34 @@ class Encoder:
         distinct = words.dictionary_encode()
         spelled = distinct.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
         encoded = pa.array([self._known[word] for word in spelled], pa.large_binary())
+        self._known.trim()
         data, offsets = flat_bytes(encoded.take(distinct.indices))
         return data.view(dtype), offsets[bounds] // dtype.itemsize
 
 
 class _WordCache(dict):
-    """The bytes of each word's ids. It starts afresh when it is full."""
+    """The bytes of each word's ids. When it is full the newest words go, since the common ones are met first."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
-        self._tokenizer, self._model, self._code = tokenizer, tokenizer.model, dtype.char
+        self._tokenizer, self._merge, self._code = tokenizer, tokenizer.model.tokenize, dtype.char
         self._spelling = {ord(one): tokenizer.pre_tokenizer.pre_tokenize_str(one)[0][0] for one in _PLAIN_LETTERS}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if not word.strip(_PLAIN_LETTERS):
-            # Normalising and splitting, which are most of the tokenizer's work, would change nothing here.
-            encoded = self._packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
-        elif word.isalpha() and max(word) <= "\xff":
-            encoded = self[word.lower()]
+        is_ascii = word.isascii()
+        if not (word.isalpha() and (is_ascii or max(word) <= "\xff")):
+            encoded = array(self._code, self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif (lower := word.lower()) != word:
+            encoded = self[lower]
         else:
-            encoded = self._packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+            # Normalising and splitting, which are most of the tokenizer's work, would change nothing here.
+            tokens = self._merge(word if is_ascii else word.translate(self._spelling))
+            encoded = array(self._code, [token.id for token in tokens]).tobytes()
         self[word] = encoded
         return encoded
 
-    def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self._code}", *ids)
+    def trim(self) -> None:
+        for _ in range(len(self) - _CACHED_WORDS):
+            self.popitem()
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
