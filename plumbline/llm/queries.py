@@ -91,8 +91,7 @@ WITH vectors AS (
 ),
 scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, CAST(list_dot_product(q.weights, c.weights) AS BIGINT) AS score
-    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
-    WHERE q.vec_id % 20 = 0
+    FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 20 = 0) q JOIN vectors c ON q.vec_id <> c.vec_id
 )
 SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
        vec_id, score

@@ -43,9 +43,10 @@ def top_k(
 
     Every candidate but those with the query's own id competes, also one that shares no term and scores 0.
     Ties go to the smaller id. Null lists are empty, entries with a null term or weight are skipped, and a
-    repeated term adds up. Repeated candidates are ranked separately, and queries with one id share one list.
-    A score beyond 64 bits is clipped. Rows without an id are left out, and an empty side gives no rows.
-    A block holds about `block_rows` rows or `block_postings` entries, whichever is less.
+    repeated term adds up. Repeated candidates are ranked separately, a repeated query is asked once, and different
+    queries with one id share one list. A score beyond 64 bits is clipped. Rows without an id are left out, and an
+    empty side gives no rows. A block holds about `block_rows` rows or `block_postings` entries, whichever is less,
+    however many rows share an id or a vector.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -53,6 +54,7 @@ def top_k(
     cores = queries.sparkSession.sparkContext.defaultParallelism
     sizes = (_size_in_blocks(side, block_rows, block_postings) for side in (queries, candidates))
     query_blocks, candidate_blocks = _grid(*sizes, cores)
+    queries, candidates = queries.distinct(), _rankable_repeats(candidates, k)
 
     tile = ["query_block", "candidate_block"]
     dealt_queries = _deal(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
@@ -81,6 +83,12 @@ def _entries(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("id").cast("long"), entries.alias("entries")).dropna(subset="id")
 
 
+def _rankable_repeats(candidates: DataFrame, k: int) -> DataFrame:
+    """Identical rows share a block and tie in every list, so those beyond the first `k` can never be ranked."""
+    counted = candidates.groupBy("id", "entries").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("times"))
+    return counted.select(F.explode(F.array_repeat("id", F.col("times"))).alias("id"), "entries")
+
+
 def _size_in_blocks(rows: DataFrame, block_rows: int, block_postings: int) -> float:
     count, postings = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size("entries")))).first()
     return max(max(count, 1) / block_rows, postings / block_postings)
@@ -95,7 +103,7 @@ def _grid(queries: float, candidates: float, cores: int) -> tuple[int, int]:
 
 def _deal(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Put each row in one block of its own side, and repeat it for every block of the other side."""
-    blocked = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)))
+    blocked = rows.withColumn(own, F.pmod(F.xxhash64("id", "entries"), F.lit(own_blocks)))
     return blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1).cast("long"))))
 
 

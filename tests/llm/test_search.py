@@ -38,6 +38,14 @@ def test_tiles_of_any_size_give_the_exhaustive_answer(spark, terms, largest):
     assert rows(top_k(*frames, k=7, block_rows=40 if terms < 10 else 400)) == exhaustive(asked, listed, 7)
 
 
+def test_a_repeated_query_keeps_its_whole_list_and_a_hot_id_loses_no_rank(spark):
+    listed = [(key, [0], [key]) for key in range(1, 30)] + [(50, [0], [26])] * 200
+    listed += [(60, [0], [-weight]) for weight in range(100)]
+    asked = [(1, [0], [1]), (70, [0], [-1])]
+    frames = [spark.createDataFrame(side, SPARSE) for side in (asked * 3, listed)]
+    assert rows(top_k(*frames, k=7, block_rows=40)) == exhaustive(asked, listed, 7)
+
+
 def test_unusable_vectors_take_no_part_and_components_round_down(spark):
     vectors = [[0.5, -0.001, 0.01], None, [1.0, None], [math.nan], [-math.inf], [], [1.0]]
     embeddings = spark.createDataFrame([*enumerate(vectors), (None, [1.0])], "vec_id long, embedding array<float>")
