@@ -86,9 +86,10 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout()) -> D
     """Write one record per row of `pages` (page_id, url, html) and return the manifest.
 
     Of the pages with one payload, that with the smallest id is the response and the others are revisits of it;
-    so is a repeated row. Null html is an empty payload, a null or empty URL is `about:blank`, and a null id
-    sorts first and is left out of the record. No pages give an empty manifest. A folder with a committed
-    manifest is refused; after an interrupted run, call again with the same arguments.
+    so is a repeated row. Null html is an empty payload, and a null or empty URL is `about:blank`. A null id is
+    left out of the record, which is the response only if no page with that payload has an id. No pages give an
+    empty manifest. A folder with a committed manifest is refused; after an interrupted run, call again with the
+    same arguments.
     """
     spark = pages.sparkSession
     uri = Folder(spark, folder).uri
@@ -160,7 +161,8 @@ def _revisits(index: DataFrame, layout: Layout) -> DataFrame:
     """The pages whose payload another page stores, each with that `original`."""
     content, page = ["sha1", "second_hash"], F.struct("page_id", "url")
     eligible = index.filter(F.col("bytes") >= layout.revisit_from_bytes)
-    originals = eligible.groupBy(*content).agg(F.min(page).alias("original"), F.count("*").alias("copies"))
+    first = F.min(F.struct(F.isnull("page_id"), page.alias("page")))["page"]
+    originals = eligible.groupBy(*content).agg(first.alias("original"), F.count("*").alias("copies"))
     shared = join_on_hot_keys(eligible, originals.filter(F.col("copies") > 1), content)
     return shared.filter(page != F.col("original")).select(*_ORDER, "original")
 

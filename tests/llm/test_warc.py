@@ -82,6 +82,18 @@ def test_small_payloads_stay_responses_and_a_repeated_row_revisits_itself(spark,
     assert len({row[2] for row in found}) == 5
 
 
+def test_a_page_without_an_id_is_the_response_only_if_no_other_can_be(spark, tmp_path):
+    listed = [(None, "a", "same"), (8, "b", "same"), (5, "c", "same"), (None, "d", "other"), (None, "e", "other")]
+    write_archive(pages(spark, listed), str(tmp_path), LAYOUT)
+    assert rows(read_archive(spark, str(tmp_path)), "url", "record_type", "refers_to") == [
+        ("a", "revisit", 5),
+        ("b", "revisit", 5),
+        ("c", "response", None),
+        ("d", "response", None),
+        ("e", "revisit", None),
+    ]
+
+
 def test_an_altered_payload_fails_the_read(spark, tmp_path):
     write_archive(pages(spark, [(1, "u", "<p>original</p>")]), str(tmp_path))
     ((name, data),) = contents(tmp_path).items()
