@@ -9,6 +9,8 @@ two multisets, in which a shingle that no item holds, or a place beyond the docu
 2. Prefix sums of the shingles' bit votes give the SimHash of every window of every item length.
 3. A multi-index over blocks of the fingerprint finds all items of that length within the Hamming radius.
 4. The exact similarity decides.
+5. A similar window can lie at any distance. So unless a passage has proved to hold a perfect copy of an item, its
+   windows beyond the radius are verified too, if it holds one of the shingles that a match cannot all lack.
 
 Two kinds of window are not fingerprinted, as neither can be a best match: those with too few known shingles to
 reach the threshold, and those that start on an unknown one, which lose nothing by moving right.
@@ -35,8 +37,8 @@ _FILTER_WORDS = 2**20
 class Search:
     """What counts as a leak.
 
-    Every window within `radius` bits of an item is found: it differs by at most `radius // blocks` bits in one of
-    the `blocks`. A verbatim copy is at distance 0, and a window of similarity 0.8 at about 7 on average.
+    The multi-index finds every window within `radius` bits of an item: it differs by at most `radius // blocks` bits
+    in one of the `blocks`. Windows further away are found by their shingles, so no result depends on these two.
     """
 
     threshold: float = 0.8
@@ -64,8 +66,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
 
     places = stored(_passages(_known_shingles(documents, items, search), lengths, search), "passages")
     passages = places.select("passage", "hits", "starts").dropDuplicates(["passage"])
-    windows = _windows(passages.repartition(busy_partitions(documents.sparkSession), "passage"), lengths, search)
-    matches = _verified(_within_radius(windows, prints, search), passages, items, search)
+    windows = _windows(passages.withColumn("lengths", F.lit(lengths)), search)
+    near = stored(_verified(_within_radius(windows, prints, search), passages, items, search), "near-matches")
+    perfect = near.filter(F.col("similarity") == 1)
+    unsettled = _possible_pairs(passages, items, search).join(perfect, ["passage", "item_id"], "left_anti")
+    matches = near.unionByName(_verified(_beyond_radius(unsettled, passages, prints, search), passages, items, search))
 
     start = (F.col("origin") + F.col("offset")).alias("start_word")
     n_words = (F.col("length") + search.shingle_words - 1).alias("n_words")
@@ -169,8 +174,8 @@ def _passages(known: DataFrame, lengths: list[int], search: Search) -> DataFrame
     return parts.select("doc_id", "origin", "hits", "starts", F.md5(F.col("hits").cast("string")).alias("passage"))
 
 
-def _windows(passages: DataFrame, lengths: list[int], search: Search) -> DataFrame:
-    """(passage, first, stop, length, window_print): windows by the range of the passage's hits that they cover."""
+def _windows(passages: DataFrame, search: Search) -> DataFrame:
+    """(passage, first, stop, length, window_print): windows of each passage's `lengths`, by the hits they cover."""
     hits = F.col("hits")
     votes = F.aggregate(
         hits, F.array(_no_votes()), lambda sums, hit: F.array_append(sums, _with_vote(F.element_at(sums, -1), hit))
@@ -179,8 +184,9 @@ def _windows(passages: DataFrame, lengths: list[int], search: Search) -> DataFra
     def places_up_to(hit: Column, index: Column) -> Column:
         return F.array_repeat(index, hit.offset - F.coalesce(F.get(hits, index - 1).offset, F.lit(-1)))
 
-    summed = passages.withColumns({"votes": votes, "hits_before": F.flatten(F.transform(hits, places_up_to))})
-    fitting = F.filter(F.lit(lengths), lambda length: F.array_size(hits) / length >= search.threshold)
+    dealt = passages.repartition(busy_partitions(passages.sparkSession), "passage")
+    summed = dealt.withColumns({"votes": votes, "hits_before": F.flatten(F.transform(hits, places_up_to))})
+    fitting = F.filter("lengths", lambda length: F.array_size(hits) / length >= search.threshold)
     spread = summed.withColumn("length", F.explode(fitting)).withColumn(
         "first", F.explode(F.sequence(F.lit(0), F.col("starts") - 1))
     )
@@ -216,6 +222,29 @@ def _within_radius(windows: DataFrame, prints: DataFrame, search: Search) -> Dat
     return near.select("passage", "first", "stop", "item", "hamming").join(prints.drop("item_print"), "item")
 
 
+def _possible_pairs(passages: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """(passage, item, item_id) wherever the passage holds one of the item's anchors.
+
+    The anchors are an item's rarest shingles, so many that all its others together weigh too little for a match.
+    An instruction that many items repeat therefore does not pair a passage with all of them.
+    """
+    weight, whole = F.sum(F.col("times") * F.col("weight")), Window.partitionBy("item")
+    commonest_first = whole.orderBy("weight", "shingle")
+    shares = items.withColumn("share", weight.over(commonest_first) / weight.over(whole))
+    anchors = shares.filter(F.col("share") >= search.threshold).select("item", "item_id", "shingle")
+    held = passages.select("passage", F.explode(F.array_distinct("hits.shingle")).alias("shingle"))
+    return held.join(broadcast_if_small(anchors), "shingle").drop("shingle").distinct()
+
+
+def _beyond_radius(pairs: DataFrame, passages: DataFrame, prints: DataFrame, search: Search) -> DataFrame:
+    """For these pairs of a passage and an item, all the windows that `_within_radius` leaves out."""
+    wanted = stored(pairs.select("passage", "item").join(broadcast_if_small(prints), "item"), "unsettled-pairs")
+    lengths = wanted.groupBy("passage").agg(F.collect_set("length").alias("lengths"))
+    met = _windows(passages.join(lengths, "passage"), search).join(wanted, ["passage", "length"])
+    measured = met.withColumn("hamming", F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))))
+    return measured.filter(F.col("hamming") > search.radius).drop("window_print", "item_print")
+
+
 def _verified(candidates: DataFrame, passages: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """Each passage's best window per item, if its exact similarity reaches the threshold."""
     candidate = ["passage", "item", "item_id", "item_weight", "length", "hamming", "offset"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.decontamination import FULL_WEIGHT, Search, drop_contaminated, find_leaks
 from tests.compare import plan_of, rows
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words
 
 INSTRUCTION = "Read the question and answer it in one short sentence."
 ITEMS = [
@@ -42,10 +42,9 @@ def shingles(text):
     return [tuple(parts[at : at + 5]) for at in range(len(parts) - 4)]
 
 
-@pytest.fixture(scope="module")
-def windows(spark):
+def similar_windows(spark, texts, item_texts):
     """(doc_id, item_id, start, similarity, hamming) of every similar window that starts on a known shingle."""
-    items = [Counter(shingles(item)) for item in ITEMS]
+    items = [Counter(shingles(item)) for item in item_texts]
     holders = Counter(shingle for item in items for shingle in item)
     weights = {shingle: math.ceil(FULL_WEIGHT / (1 + math.log(count))) for shingle, count in holders.items()}
     hashed = spark.createDataFrame(list(weights)).select(F.array("*"), F.xxhash64("*")).collect()
@@ -58,7 +57,7 @@ def windows(spark):
         return sum(weights[one] * count * signs[one] for one, count in counts.items() if one in signs) > 0
 
     found = []
-    for doc_id, text in enumerate(map(shingles, TEXTS)):
+    for doc_id, text in enumerate(map(shingles, texts)):
         for item_id, item in ((key, item) for key, item in enumerate(items) if item):
             for start in (start for start in range(len(text)) if text[start] in weights):
                 window = Counter((text[start:] + [None] * item.total())[: item.total()])
@@ -67,15 +66,23 @@ def windows(spark):
     return found
 
 
+def best_of(windows):
+    best = {}
+    for row in sorted(windows, key=lambda row: (-row[3], row[2])):
+        best.setdefault(row[:2], row)
+    return sorted(best.values())
+
+
+@pytest.fixture(scope="module")
+def windows(spark):
+    return similar_windows(spark, TEXTS, ITEMS)
+
+
 @pytest.mark.parametrize("search", [Search(), Search(radius=5, blocks=2)], ids=["default", "narrow"])
-def test_the_best_window_within_the_radius_is_always_found(spark, windows, search):
-    expected = {}
-    for doc_id, item_id, *window in sorted(windows, key=lambda row: (-row[3], row[2])):
-        if window[-1] <= search.radius:
-            expected.setdefault((doc_id, item_id), window)
+def test_the_best_window_is_always_found_whatever_the_radius(spark, windows, search):
     leaks = find_leaks(with_clashing_columns(documents(spark, TEXTS)), benchmark(spark, ITEMS), search)
     found = rows(leaks, "doc_id", "item_id", "start_word", "similarity", "hamming")
-    assert found == sorted((*pair, *window) for pair, window in expected.items())
+    assert found == best_of(windows)
     assert any(0 < row[-1] for row in found) and not re.search("Python|Pandas|Arrow|Cartesian", plan_of(leaks))
 
 
@@ -83,6 +90,17 @@ def test_the_default_radius_loses_no_leak_here(windows):
     assert {row[:2] for row in windows} == {row[:2] for row in windows if row[-1] <= Search().radius}
 
 
+def test_edited_items_beyond_the_radius_are_found_and_dropped(spark):
+    # Made up for the test: items with one word changed, which leaves them just above the threshold.
+    items = [" ".join(words(("edited", size), size)) for size in range(49, 60)]
+    texts = [f"{prose(n, 3)} {edited(items[n % len(items)], n, 1)} {prose(-n, 6)}" for n in range(110)]
+    expected = best_of(similar_windows(spark, texts, items))
+    assert len(expected) == len(texts) and any(row[-1] > Search().radius for row in expected)
+    tables = documents(spark, texts), benchmark(spark, items)
+    assert rows(find_leaks(*tables), "doc_id", "item_id", "start_word", "similarity", "hamming") == expected
+    assert drop_contaminated(*tables).isEmpty()
+
+
 def test_only_leaking_rows_go_even_when_they_are_long_repeated_or_without_an_id(spark):
     long = prose("long", 200_000)
     listed = [(1, f"{long} {ITEMS[2]}"), (2, long), (None, ITEMS[1]), *[(3, ITEMS[1]), (4, None)] * 2]
