@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents by SimHash over item-sized windows. DataFrame functions only.
 
-A window is as many consecutive shingles of a document as an item has. Shingles are weighted by how few items hold
-them, so instructions that a whole benchmark repeats count little. Similarity is the weighted Jaccard index of the
-two multisets, in which a shingle that no item holds, or a place beyond the document's end, has the full weight.
+A window is as many consecutive shingles of a document as an item has, or fewer where the document ends. Shingles are
+weighted by how few items hold them, so instructions that a whole benchmark repeats count little. Similarity is the
+weighted Jaccard index of the two multisets, in which a shingle that no item holds has the full weight.
 
 1. Fingerprints are taken over the benchmark's vocabulary, so only the shingles that it holds leave the scan.
    They form passages, and a passage that many documents repeat is examined once.
@@ -62,18 +62,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     items = stored(_weighted_items(benchmark, search), "benchmark-shingles")
     prints = stored(_item_fingerprints(items), "benchmark-fingerprints")
     # Distinct lengths add up to no more than the benchmark's words, so they are fewer than the root of twice that.
-    lengths = sorted(row.length for row in prints.select("length").distinct().collect()) or [1]
+    lightest = dict(prints.groupBy("length").agg(F.min("item_weight")).collect()) or {1: FULL_WEIGHT}
 
-    places = stored(_passages(_known_shingles(documents, items, search), lengths, search), "passages")
-    passages = places.select("passage", "hits", "starts").dropDuplicates(["passage"])
-    windows = _windows(passages.withColumn("lengths", F.lit(lengths)), search)
+    places = stored(_passages(_known_shingles(documents, items, search), lightest, search), "passages")
+    passages = places.select("passage", "hits", "starts", "room").dropDuplicates(["passage"])
+    sizes = F.arrays_zip(F.lit(list(lightest)).alias("length"), F.lit(list(lightest.values())).alias("lightest"))
+    windows = _windows(passages.withColumn("sizes", sizes), search)
     near = stored(_verified(_within_radius(windows, prints, search), passages, items, search), "near-matches")
     perfect = near.filter(F.col("similarity") == 1)
     unsettled = _possible_pairs(passages, items, search).join(perfect, ["passage", "item_id"], "left_anti")
     matches = near.unionByName(_verified(_beyond_radius(unsettled, passages, prints, search), passages, items, search))
 
     start = (F.col("origin") + F.col("offset")).alias("start_word")
-    n_words = (F.col("length") + search.shingle_words - 1).alias("n_words")
+    n_words = (F.col("span") + search.shingle_words - 1).alias("n_words")
     best = F.min(F.struct((-F.col("similarity")).alias("rank"), start, n_words, "hamming", "similarity"))
     found = places.select("doc_id", "origin", "passage").join(as_lookup(matches), "passage")
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*").drop("rank")
@@ -86,14 +87,14 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: Search
 
 
 def _shingles(texts: DataFrame, key: str, size: int) -> DataFrame:
-    """(key, text_hash, position, shingle) for every run of `size` words."""
+    """(key, text_hash, n_shingles, position, shingle) for every run of `size` words."""
     # Upper case folds more than lower case does: it makes ß and SS equal.
     words = F.regexp_extract_all(F.upper("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     split = texts.select(key, F.xxhash64("text").alias("text_hash"), words.alias("words"))
     last = F.array_size("words") - size
     placed = split.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     shingle = F.xxhash64(*(F.get("words", F.col("position") + step) for step in range(size)))
-    return placed.select(key, "text_hash", "position", shingle.alias("shingle"))
+    return placed.select(key, "text_hash", (last + 1).alias("n_shingles"), "position", shingle.alias("shingle"))
 
 
 def _weighted_items(benchmark: DataFrame, search: Search) -> DataFrame:
@@ -144,13 +145,14 @@ def _known_shingles(documents: DataFrame, items: DataFrame, search: Search) -> D
     return likely.drop("word", "bits").join(vocabulary, "shingle")
 
 
-def _passages(known: DataFrame, lengths: list[int], search: Search) -> DataFrame:
-    """Stretches of known shingles: (doc_id, origin, hits, starts, passage), where `passage` is a digest of the content.
+def _passages(known: DataFrame, lightest: dict[int, int], search: Search) -> DataFrame:
+    """Stretches of known shingles: (doc_id, origin, hits, starts, room, passage), the last a digest of the content.
 
     A passage ends at a gap that no matching window could span. A long one is cut into overlapping parts of at most
     twice the longest item; only the first `starts` hits of a part begin windows, and the rest complete them.
+    No window goes past the offset `room`. `lightest` gives the least weight of an item of each length.
     """
-    longest, text = lengths[-1], ["doc_id", "text_hash"]
+    longest, text = max(lightest), ["doc_id", "text_hash"]
     in_order = Window.partitionBy(*text).orderBy("position")
     step = F.col("position") - F.lag("position").over(in_order)
     widest_gap = math.ceil((1 - search.threshold) * longest)
@@ -162,37 +164,57 @@ def _passages(known: DataFrame, lengths: list[int], search: Search) -> DataFrame
     own = F.col("position") - F.col("depth") % longest
     origins = F.when(F.col("depth") >= longest, F.array(own, own - longest)).otherwise(F.array(own))
     offset = (F.col("position") - F.col("origin")).alias("offset")
+    # An end that no matching window could reach is left out, so that it does not make equal passages differ.
+    ends_soon = F.max("n_shingles") - F.max("position") <= widest_gap + 1
+    room = F.least(F.when(ends_soon, F.max("n_shingles") - F.col("origin")), F.lit(2 * longest))
     parts = (
         located.withColumn("origin", F.explode(origins))
         .groupBy(*text, "origin")
         .agg(
             F.sort_array(F.collect_list(F.struct(offset, "shingle", "weight"))).alias("hits"),
             F.count_if(offset < longest).cast("int").alias("starts"),
+            F.sum("weight").alias("known_weight"),
+            room.alias("room"),
         )
-        .filter((F.col("starts") > 0) & (F.array_size("hits") / lengths[0] >= search.threshold))
+        .filter((F.col("starts") > 0) & (F.col("known_weight") / min(lightest.values()) >= search.threshold))
     )
-    return parts.select("doc_id", "origin", "hits", "starts", F.md5(F.col("hits").cast("string")).alias("passage"))
+    digest = F.md5(F.struct("hits", "room").cast("string"))
+    return parts.select("doc_id", "origin", "hits", "starts", "room", digest.alias("passage"))
+
+
+def _span() -> Column:
+    """How many shingles a window has: its item's length, unless the document ends first."""
+    return F.least("length", F.col("room") - F.get("hits", "first").offset)
 
 
 def _windows(passages: DataFrame, search: Search) -> DataFrame:
-    """(passage, first, stop, length, window_print): windows of each passage's `lengths`, by the hits they cover."""
+    """(passage, first, stop, length, window_print): windows by the range of the passage's hits that they cover.
+
+    A passage's `sizes` are the lengths to try, each with the weight of its `lightest` item.
+    """
     hits = F.col("hits")
     votes = F.aggregate(
         hits, F.array(_no_votes()), lambda sums, hit: F.array_append(sums, _with_vote(F.element_at(sums, -1), hit))
     )
+    weights = F.aggregate(
+        hits, F.expr("array(0L)"), lambda sums, hit: F.array_append(sums, F.element_at(sums, -1) + hit.weight)
+    )
 
     def places_up_to(hit: Column, index: Column) -> Column:
         return F.array_repeat(index, hit.offset - F.coalesce(F.get(hits, index - 1).offset, F.lit(-1)))
 
     dealt = passages.repartition(busy_partitions(passages.sparkSession), "passage")
-    summed = dealt.withColumns({"votes": votes, "hits_before": F.flatten(F.transform(hits, places_up_to))})
-    fitting = F.filter("lengths", lambda length: F.array_size(hits) / length >= search.threshold)
-    spread = summed.withColumn("length", F.explode(fitting)).withColumn(
+    hits_before = F.flatten(F.transform(hits, places_up_to))
+    summed = dealt.withColumns({"votes": votes, "weights": weights, "hits_before": hits_before})
+    fitting = F.filter("sizes", lambda size: F.element_at("weights", -1) / size.lightest >= search.threshold)
+    spread = summed.select("*", F.inline(fitting)).withColumn(
         "first", F.explode(F.sequence(F.lit(0), F.col("starts") - 1))
     )
     end = F.get(hits, "first").offset + F.col("length")
     windows = spread.withColumn("stop", F.coalesce(F.get("hits_before", end), F.array_size(hits)))
-    dense = windows.filter((F.col("stop") - F.col("first")) / F.col("length") >= search.threshold)
+    known_share = (F.col("stop") - F.col("first")) / _span()
+    item_share = (F.get("weights", "stop") - F.get("weights", "first")) / F.col("lightest")
+    dense = windows.filter((known_share >= search.threshold) & (item_share >= search.threshold))
     window_print = _fingerprint(F.get("votes", "first"), F.get("votes", "stop"))
     return dense.select("passage", "first", "stop", "length", window_print.alias("window_print"))
 
@@ -239,29 +261,31 @@ def _possible_pairs(passages: DataFrame, items: DataFrame, search: Search) -> Da
 def _beyond_radius(pairs: DataFrame, passages: DataFrame, prints: DataFrame, search: Search) -> DataFrame:
     """For these pairs of a passage and an item, all the windows that `_within_radius` leaves out."""
     wanted = stored(pairs.select("passage", "item").join(broadcast_if_small(prints), "item"), "unsettled-pairs")
-    lengths = wanted.groupBy("passage").agg(F.collect_set("length").alias("lengths"))
-    met = _windows(passages.join(lengths, "passage"), search).join(wanted, ["passage", "length"])
+    lightest = wanted.groupBy("passage", "length").agg(F.min("item_weight").alias("lightest"))
+    sizes = lightest.groupBy("passage").agg(F.collect_list(F.struct("length", "lightest")).alias("sizes"))
+    met = _windows(passages.join(sizes, "passage"), search).join(wanted, ["passage", "length"])
     measured = met.withColumn("hamming", F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))))
     return measured.filter(F.col("hamming") > search.radius).drop("window_print", "item_print")
 
 
 def _verified(candidates: DataFrame, passages: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """Each passage's best window per item, if its exact similarity reaches the threshold."""
-    candidate = ["passage", "item", "item_id", "item_weight", "length", "hamming", "offset"]
+    candidate = ["passage", "item", "item_id", "item_weight", "span", "hamming", "offset"]
     covered = F.slice("hits", F.col("first") + 1, F.col("stop") - F.col("first"))
     counted = (
         candidates.repartition(busy_partitions(items.sparkSession), "passage")
         .join(passages, "passage")
-        .select("*", F.get("hits", "first").offset.alias("offset"), F.explode(covered).alias("hit"))
+        .select("*", F.get("hits", "first").offset.alias("offset"), _span().alias("span"))
+        .withColumn("hit", F.explode(covered))
         .groupBy(*candidate, "hit.shingle", "hit.weight")
         .agg(F.count("*").alias("seen"))
         .join(broadcast_if_small(items.select("item", "shingle", "times")), ["item", "shingle"], "left")
     )
     shared = F.sum(F.col("weight") * F.least("seen", F.zeroifnull("times")))
-    window_weight = F.sum(F.col("weight") * F.col("seen")) + FULL_WEIGHT * (F.col("length") - F.sum("seen"))
+    window_weight = F.sum(F.col("weight") * F.col("seen")) + FULL_WEIGHT * (F.col("span") - F.sum("seen"))
     similarity = shared / (F.col("item_weight") + window_weight - shared)
     scored = counted.groupBy(*candidate).agg(similarity.alias("similarity"))
-    best = F.min(F.struct((-F.col("similarity")).alias("rank"), "offset", "length", "hamming", "similarity"))
+    best = F.min(F.struct((-F.col("similarity")).alias("rank"), "offset", "span", "hamming", "similarity"))
     similar = scored.filter(F.col("similarity") >= search.threshold)
     matches = similar.groupBy("passage", "item_id").agg(best.alias("best"))
     return matches.select("passage", "item_id", "best.*").drop("rank")

@@ -60,7 +60,7 @@ def similar_windows(spark, texts, item_texts):
     for doc_id, text in enumerate(map(shingles, texts)):
         for item_id, item in ((key, item) for key, item in enumerate(items) if item):
             for start in (start for start in range(len(text)) if text[start] in weights):
-                window = Counter((text[start:] + [None] * item.total())[: item.total()])
+                window = Counter(text[start : start + item.total()])
                 if (similarity := weigh(window & item) / weigh(window | item)) >= 0.8:
                     found.append((doc_id, item_id, start, similarity, (fingerprint(window) != fingerprint(item)).sum()))
     return found
@@ -86,8 +86,9 @@ def test_the_best_window_is_always_found_whatever_the_radius(spark, windows, sea
     assert any(0 < row[-1] for row in found) and not re.search("Python|Pandas|Arrow|Cartesian", plan_of(leaks))
 
 
-def test_the_default_radius_loses_no_leak_here(windows):
-    assert {row[:2] for row in windows} == {row[:2] for row in windows if row[-1] <= Search().radius}
+def test_the_default_radius_loses_no_leak_here(spark, windows):
+    leaks = find_leaks(documents(spark, TEXTS), benchmark(spark, ITEMS))
+    assert {row[:2] for row in windows} == set(rows(leaks, "doc_id", "item_id"))
 
 
 def test_edited_items_beyond_the_radius_are_found_and_dropped(spark):
@@ -101,6 +102,26 @@ def test_edited_items_beyond_the_radius_are_found_and_dropped(spark):
     assert drop_contaminated(*tables).isEmpty()
 
 
+def test_a_window_stops_at_the_end_of_its_document(spark):
+    # Made up for the test: parts of an item, and a question without the light instruction that follows it.
+    item, question = words("partial", 59), words("question", 30)
+    tasks = [f"{prose(('task', n), 30)} {INSTRUCTION}" for n in range(60)]
+    items = [" ".join(item), " ".join([*question, INSTRUCTION]), *tasks]
+    other, lead = words("other", 20, "north"), INSTRUCTION.split()[:2]
+    parts = [item[:50], item[5:55], other + item[:50], item[:50] + other[:2], item[:48], question + lead]
+    too_little = [item[:47], item[:50] + other[:3], item[:50] + other]
+    leaks = find_leaks(documents(spark, [" ".join(part) for part in parts + too_little]), benchmark(spark, items))
+    light = math.ceil(FULL_WEIGHT / (1 + math.log(61)))
+    assert rows(leaks, "doc_id", "item_id", "start_word", "n_words", "similarity") == [
+        (0, 0, 0, 50, 46 / 55),
+        (1, 0, 0, 50, 46 / 55),
+        (2, 0, 20, 50, 46 / 55),
+        (3, 0, 0, 52, 46 / 57),
+        (4, 0, 0, 48, 44 / 55),
+        (5, 1, 0, 32, 28 * FULL_WEIGHT / (30 * FULL_WEIGHT + 6 * light)),
+    ]
+
+
 def test_only_leaking_rows_go_even_when_they_are_long_repeated_or_without_an_id(spark):
     long = prose("long", 200_000)
     listed = [(1, f"{long} {ITEMS[2]}"), (2, long), (None, ITEMS[1]), *[(3, ITEMS[1]), (4, None)] * 2]
