@@ -4,6 +4,9 @@ Each source is a queue of its documents' tokens, in an order drawn from their id
 merges the queues into one stream, which is cut into windows; a turn that a window's end interrupts goes on in the
 next. Prefix sums tell each document where it lies in its queue, so every task cuts its own documents, and the
 result is that of one sequential pass however the work is partitioned. Only the last sequence is not full.
+
+The schedule grows with the square of the number of queues. So where there are very many sources, the smaller ones
+are first merged into one queue, in turns that keep their proportions, and prefix sums place those turns too.
 """
 
 import math
@@ -19,11 +22,12 @@ from plumbline.llm.prefix_sums import with_prefix_sums
 from plumbline.llm.round_robin import DeficitRoundRobin
 from plumbline.llm.tables import stored, whole_text
 from plumbline.llm.tokens import Vocabulary, tokenize
-from plumbline.runtime import busy_partitions
+from plumbline.runtime import broadcast_if_small, busy_partitions
 
 PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
 )
+_TURNS = "doc_id long, source string, doc_tokens long, start long, length long, ids binary, sent long, due double"
 _TOKENS_AT_ONCE = 2**20
 
 
@@ -43,9 +47,9 @@ def pack(
 
     `weights` gives the named sources' proportions, and all other sources share one queue of `other_weight`.
     Nothing is repeated or dropped, so when a source is used up the others fill its share. Without `weights` each
-    source has its share of the corpus, which holds to the end; the `max_queues` largest get a queue each and the
-    rest share one. A null source is the source "". A null or empty text is just the end id, repeated rows are
-    each packed, and no documents give no pieces.
+    source has its share of the corpus, which holds to the end, however many sources there are: the `max_queues`
+    largest get a queue each, and the rest take turns in one by their shares. A null source is the source "". A null
+    or empty text is just the end id, repeated rows are each packed, and no documents give no pieces.
     """
     if window < 1 or not all(0 < weight < math.inf for weight in [other_weight, *(weights or {}).values()]):
         raise ValueError("The window and all weights must be positive.")
@@ -59,17 +63,17 @@ def pack(
     shares = lengths if weights is None else [other_weight, *(weights[name] for name in named)]
     schedule = DeficitRoundRobin(lengths, shares, window)
 
-    # The draw's leading bits cut every queue, however long, into parts of even size that keep its order.
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    parted = queued.withColumn("part", F.shiftright(draw, 62 - busy_partitions(documents.sparkSession).bit_length()))
-    order = [draw, "doc_id", "source", F.xxhash64("ids")]
-    placed = with_prefix_sums(parted, {"queue_start": F.col("doc_tokens")}, "part", order, within=["queue"])
+    if weights is None and lengths[0]:
+        pooled = _pooled(queued.filter(F.col("queue") == 0), sum(lengths) / window, seed, vocabulary.dtype)
+        placed = _lined_up(queued.filter(F.col("queue") > 0), "queue", seed).select(pooled.columns).union(pooled)
+    else:
+        placed = _lined_up(queued, "queue", seed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds = run_bounds(batch["queue"].to_numpy())
             for one_queue in (batch[start:stop] for start, stop in zip(bounds, bounds[1:])):
-                for rows in slices(one_queue["doc_tokens"].to_numpy(), _TOKENS_AT_ONCE):
+                for rows in slices(one_queue["length"].to_numpy(), _TOKENS_AT_ONCE):
                     yield _cut(one_queue[rows], schedule, window, dtype)
 
     dtype = vocabulary.dtype
@@ -111,9 +115,64 @@ def _queue_of(named: list[str]) -> Column:
     return F.array_position(F.lit(named).cast("array<string>"), F.col("source"))
 
 
+def _lined_up(tokens: DataFrame, key: str, seed: int) -> DataFrame:
+    """Whole documents, each with its `queue_start` among those with the same `key`."""
+    # The draw's leading bits cut every queue, however long, into parts of even size that keep its order.
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    parted = tokens.withColumn("part", F.shiftright(draw, 62 - busy_partitions(tokens.sparkSession).bit_length()))
+    order = [draw, "doc_id", "source", F.xxhash64("ids")]
+    placed = with_prefix_sums(parted, {"queue_start": F.col("doc_tokens")}, "part", order, within=[key])
+    return placed.withColumns({"start": F.lit(0).cast("long"), "length": F.col("doc_tokens")})
+
+
+def _pooled(tokens: DataFrame, windows: float, seed: int, dtype: np.dtype) -> DataFrame:
+    """Merge any number of sources into queue 0, as parts of documents, so that each is spread evenly along it.
+
+    A source's turn is its share of one of the `windows`, but at least a token. Its turns fall due at even steps from
+    a drawn phase, which keeps small sources of equal size from all sending at once.
+    """
+    totals = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("total"))
+    quantum = F.greatest(F.col("total") / windows, F.lit(1.0))
+    phase = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(2**32)) / 2**32
+    lined_up = _lined_up(tokens, "source", seed).join(broadcast_if_small(totals), "source")
+    paced = lined_up.withColumns({"quantum": quantum, "phase": phase})
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["length"].to_numpy(), _TOKENS_AT_ONCE):
+                yield _turns(batch[rows], dtype)
+
+    turns = stored(paced.mapInArrow(split, _TURNS), "turns")
+    parted = turns.withColumn("part", F.floor(F.col("due") * 4 * busy_partitions(tokens.sparkSession)))
+    placed = with_prefix_sums(parted, {"queue_start": F.col("length")}, "part", ["due", "source", "sent"])
+    return placed.drop("part", "due", "sent").withColumn("queue", F.lit(0))
+
+
+def _turns(documents: pa.RecordBatch, dtype: np.dtype) -> pa.RecordBatch:
+    """Documents cut at the ends of their sources' turns, each part `due` at a fraction of the whole stream."""
+    starts, sizes, total, quantum, phase = (
+        documents[name].to_numpy() for name in ("queue_start", "length", "total", "quantum", "phase")
+    )
+    first, last = ((place / quantum).astype(np.int64) for place in (starts, starts + sizes))
+    owners, turn = expand_ranges(first, last + 1)
+    begin, end = (
+        np.clip((edge * quantum[owners]).astype(np.int64) - starts[owners], 0, sizes[owners])
+        for edge in (turn, turn + 1)
+    )
+    carried = {name: documents[name].take(owners) for name in ("doc_id", "source", "doc_tokens")}
+    parts = {
+        "start": begin,
+        "length": end - begin,
+        "ids": binary_array(flat_bytes(documents["ids"])[0].view(dtype), offsets_of(end - begin)),
+        "sent": starts[owners] + begin,
+        "due": (turn + phase[owners]) * (quantum / total)[owners],
+    }
+    return pa.RecordBatch.from_pydict(carried | parts).filter(pa.array(end > begin))
+
+
 def _cut(documents: pa.RecordBatch, schedule: DeficitRoundRobin, window: int, dtype: np.dtype) -> pa.RecordBatch:
     """The pieces of documents of one queue: cut at the ends of its turns, and again at the ends of windows."""
-    starts, sizes = documents["queue_start"].to_numpy(), documents["doc_tokens"].to_numpy()
+    starts, sizes = documents["queue_start"].to_numpy(), documents["length"].to_numpy()
     owners, positions, turn_lengths = schedule.turns(documents["queue"][0].as_py(), starts, starts + sizes)
     ends = positions + turn_lengths
     turn, sequence = expand_ranges(positions // window, (ends - 1) // window + 1)
@@ -125,7 +184,7 @@ def _cut(documents: pa.RecordBatch, schedule: DeficitRoundRobin, window: int, dt
     ids = flat_bytes(documents["ids"])[0].view(dtype).astype("<u4")
     carried = {name: documents[name].take(owners[turn]) for name in ("doc_id", "source", "doc_tokens")}
     placement = {
-        "start": bounds[:-1] - offsets_of(sizes)[owners[turn]],
+        "start": bounds[:-1] + (documents["start"].to_numpy() - offsets_of(sizes)[:-1])[owners[turn]],
         "length": lengths,
         "sequence_id": sequence,
         "offset": begin - sequence * window,

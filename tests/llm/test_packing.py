@@ -96,6 +96,30 @@ def test_every_window_has_the_target_mix_until_a_source_is_used_up(spark, vocabu
         assert mixes[key] == pytest.approx({"books": 153.6, "other": 102.4}, abs=2)
 
 
+def test_sources_without_a_queue_of_their_own_keep_their_shares(spark, vocabulary, uncoalesced):
+    texts = [prose(n, 60 if n % 400 < 300 else 5) for n in range(800)]
+    table = documents(spark, texts, source=[f"site{n % 400}" for n in range(800)])
+    pieces = sorted(pack(table, vocabulary).collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+    totals, found = Counter(), defaultdict(list)
+    for piece in pieces:
+        assert piece.start == len(found[piece.doc_id])
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+        totals[piece.source] += piece.length
+    encodings = Tokenizer.from_str(vocabulary.definition).encode_batch(texts, add_special_tokens=False)
+    assert found == {key: [*encoding.ids, 2] for key, encoding in enumerate(encodings)}
+
+    # Round-robin keeps a queue within one turn and its deficit of its share. That must hold for every source.
+    shares = {source: total / totals.total() for source, total in totals.items()}
+    sent, place = Counter(), 0
+    for piece in pieces:
+        assert divmod(place, 4096) == (piece.sequence_id, piece.offset)
+        sent[piece.source] += piece.length
+        place += piece.length
+        if place % 4096 == 0:
+            assert all(abs(sent[source] - share * place) <= share * 4096 + 1 for source, share in shares.items())
+    assert place > 10 * 4096
+
+
 def test_repeated_rows_are_each_packed_and_a_power_of_two_is_not_padded(spark, vocabulary):
     pieces = pack(documents(spark, [""] * 4, doc_id=[5, 5, 5, None]), vocabulary)
     assert rows(sequences(pieces), "length", "input_ids") == [(4, [2, 2, 2, 2])]
