@@ -5,7 +5,9 @@ import json
 import math
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from plumbline.operators import raw_audit, staging
 from plumbline.sources import csv_extract, snapshots
@@ -134,3 +136,20 @@ def test_an_ordinary_csv_reader_finds_the_extract_in_order_across_files(spark, w
     assert len(paths) > 1 and list(lines[0]) == staging.FLAT_COLUMNS
     assert [(line["breakdown"], line["low"]) for line in lines] == [(text, "") for text in texts]
     assert rows(csv_extract.read_extract(table), "position", "year") == [(n + 1, 2000 + n) for n in range(len(texts))]
+
+
+@pytest.mark.parametrize(("chosen", "limit"), [(None, 2**21), ("256k", 2**18)])
+def test_documents_reach_python_in_small_batches_or_in_those_of_the_sessions_choice(spark, tmp_path, chosen, limit):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
+    files = [snapshot_file(f"a/who/{number}.json", [raw_who(1, Comments="x" * 100_000)]) for number in range(60)]
+    build.write_files(tmp_path, files)
+
+    @F.arrow_udf("bigint")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    opened = snapshots.open_envelopes(FolderSnapshots(session, str(tmp_path / "raw")).files().repartition(1))
+    sizes = [size for (size,) in rows(opened.select(batch_bytes("content")))]
+    assert len(sizes) == len(files) and max(sizes) < limit + 2**17
