@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from plumbline.functions.numeric import percent_gap
 from plumbline.operators import quality, revisions
 from plumbline.operators.align import OCCASION, WINDOW_YEARS, is_observation
+from plumbline.runtime import spread_by
 from plumbline.schemas import FACT_KEY
 from plumbline.streaming.job import LayeringJob, MergingJob
 from plumbline.streaming.sinks import LayeredTable
 
 _RUN_KEY = [*FACT_KEY, "run_date"]
+_RUN_SERIES = ["country_iso3", "indicator", "source", "run_date"]
 _COUNTED_CHECKS = {
     "null_years": quality.HAS_YEAR,
     "bad_years": quality.YEAR_RANGE,
@@ -126,12 +128,15 @@ class QualityMonitor(MergingJob):
         """A batch's counts per key. `duplicate_keys` is 1 in the batch that first repeats the key."""
         n_earlier, n_facts = F.col("n_earlier"), F.col("n_facts")
         counts = batch.withColumn("n_earlier", F.lit(0))
+        runs = dict(batch.groupBy("run_date").count().collect())
+        n_rows = sum(runs.values())
         if (earlier := self._ledger().before(batch_id)) is not None:
-            runs = [row.run_date for row in batch.select("run_date").distinct().collect()]
-            same_runs = earlier.where(F.col("run_date").isin(runs)).selectExpr(*_RUN_KEY, "n_facts AS n_earlier")
+            same_runs = earlier.where(F.col("run_date").isin(list(runs))).selectExpr(*_RUN_KEY, "n_facts AS n_earlier")
             counts = counts.unionByName(same_runs, allowMissingColumns=True)
+            n_rows += same_runs.count()
         return (
-            counts.groupBy(*_RUN_KEY)
+            spread_by(counts, _RUN_SERIES, n_rows)
+            .groupBy(*_RUN_KEY)
             .agg(*_sums("n_earlier", "n_facts", *_COUNTED_CHECKS))
             .where(n_facts > 0)
             .withColumn("duplicate_keys", ((n_earlier < 2) & (n_earlier + n_facts >= 2)).cast("bigint"))
@@ -140,7 +145,7 @@ class QualityMonitor(MergingJob):
 
     def _ledger(self) -> LayeredTable:
         def add_up(counts: DataFrame) -> DataFrame:
-            return counts.groupBy(*_RUN_KEY).agg(*_sums("n_facts", *_FAILURES))
+            return spread_by(counts, _RUN_SERIES, counts.count()).groupBy(*_RUN_KEY).agg(*_sums("n_facts", *_FAILURES))
 
         return LayeredTable(self.warehouse.table(f"{self.name}_keys"), add_up, partition_by=["run_date"])
 

@@ -4,6 +4,7 @@ import contextlib
 import io
 import json
 import math
+from collections import Counter
 from decimal import Context, Decimal
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline import schemas
 
@@ -47,6 +49,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [_sort_key(value) for value in row])
 
 
+def task_sizes(frame: DataFrame) -> list[int]:
+    """How many rows each task of the frame's last stage gives."""
+    return list(Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
 def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)

@@ -72,3 +72,10 @@ def configure(spark):
 def uncoalesced(configure):
     """Keep small shuffles in several partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def rows_per_task(monkeypatch):
+    """Make a few thousand rows too many for one task per core, as a large table would be."""
+    monkeypatch.setattr("plumbline.runtime.ROWS_PER_TASK", 50)
+    return 50

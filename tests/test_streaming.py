@@ -15,7 +15,7 @@ from plumbline.sources.inputs import Inputs
 from plumbline.streaming import facts, feeds, raw
 from plumbline.streaming.sinks import MAX_LAYERS, LayeredTable
 from tests import awkward, build
-from tests.compare import assert_same_table, plan_of, rows, run_sql
+from tests.compare import assert_same_table, plan_of, rows, run_sql, task_sizes
 from tests.faults import stopping_after_commit, stopping_before_commit
 
 CATALOGUE = ("countries", "indicators", "series_pairs")
@@ -145,3 +145,16 @@ def test_the_quality_ledger_is_read_only_for_the_batchs_runs_and_survives_mergin
     assert rows(job.result().where("NOT passed"), "run_date", "n_facts", "duplicate_keys") == [("run0", 2, 1)]
     assert len(warehouse.table(f"{job.name}_keys").parts()) < MAX_LAYERS
     assert re.search(r"PartitionFilters: .*run_date#\d+ = run1", plan_of(job.increments(batch("run1"), 99)))
+
+
+def test_the_quality_monitor_counts_a_large_batch_in_small_tasks(spark, warehouse, rows_per_task):
+    job = facts.QualityMonitor(warehouse, build.catalogue(spark)[1])
+    listed = [build.estimate("AAA", 2000, 1.0, indicator=str(number), run_date="1") for number in range(1200)]
+    batch = job.prepare(facts_of(spark, listed))
+    sizes = task_sizes(job.increments(batch, 0))
+    assert sum(sizes) == 1200 and max(sizes) < 2 * rows_per_task
+    job.merge(batch, 0)
+    # Half of a task's rows are now earlier keys.
+    assert max(task_sizes(job.increments(batch, 1))) < rows_per_task
+    job.merge(batch, 1)
+    assert rows(job.result(), "n_facts", "duplicate_keys") == [(2400, 1200)]
