@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plumbline.operators.large_groups import number_rows
-from plumbline.runtime import materialise
+from plumbline.runtime import DOCUMENT_SETTINGS, materialise, prefer_settings
 from plumbline.schemas import PUBLISHERS
 from plumbline.sources import responses
 from plumbline.sources.responses import CHAIN
@@ -155,6 +155,7 @@ def _send(requests: DataFrame, started_at: datetime, publishers: Publishers) ->
                 logged = [request | attempt for attempt in publishers.attempts(url)]
                 yield pa.RecordBatch.from_pylist(logged, _ATTEMPT_SCHEMA)
 
+    prefer_settings(requests.sparkSession, DOCUMENT_SETTINGS)
     spread = requests.repartition(publishers.connections, *_REQUEST)
     attempts = spread.mapInArrow(ask, from_arrow_schema(_ATTEMPT_SCHEMA))
     in_run = attempts.select(F.lit(started_at).alias("run_started_at"), "*")
