@@ -6,7 +6,7 @@ from plumbline.queries import shared_sql as sql
 from plumbline.sources.inputs import open_inputs
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming.facts import FactUpsert, NewValues, QualityMonitor, WindowGaps
-from plumbline.streaming.feeds import fact_stream, replay
+from plumbline.streaming.feeds import fact_stream, paced_replay, replay
 from plumbline.streaming.raw import FetchHealth, PageAssembly, SnapshotFlatten
 
 
@@ -85,7 +85,7 @@ GROUP BY run_date, source"""
 def stream_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected gaps between the current values of both publishers."""
     inputs = open_inputs(spark, data_dir)
-    return WindowGaps(Warehouse.in_scratch(spark), inputs.series_pairs).catch_up(fact_stream(inputs, replay))
+    return WindowGaps(Warehouse.in_scratch(spark), inputs.series_pairs).catch_up(fact_stream(inputs, paced_replay))
 
 
 STREAM_WINDOW_GAPS_SQL = f"""

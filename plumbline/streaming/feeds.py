@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from plumbline import schemas
 from plumbline.operators.harmonise import harmonise
-from plumbline.runtime import run_together, scratch_folder
+from plumbline.runtime import run_together, scratch_folder, tasks_for
 from plumbline.sources.inputs import Inputs
 
 REPLAY_BATCHES = 3
@@ -36,6 +36,15 @@ def replay(inputs: Inputs, name: str, batches: int = REPLAY_BATCHES) -> DataFram
     return watch(inputs, name, math.ceil(n_files / batches))
 
 
+def paced_replay(inputs: Inputs, name: str) -> DataFrame:
+    """`replay` in batches of about one task's rows per core, so a larger table makes more batches, not larger ones.
+
+    It is for jobs with keyed state: they sort each batch in a number of partitions that is fixed at their start.
+    """
+    tasks = tasks_for(inputs.spark, inputs.read(name).count())
+    return replay(inputs, name, max(REPLAY_BATCHES, math.ceil(tasks / inputs.spark.sparkContext.defaultParallelism)))
+
+
 def fact_stream(inputs: Inputs, feed: Callable[[Inputs, str], DataFrame] = watch) -> DataFrame:
     """The facts, with their `run_date`, of both staged tables as `feed` streams them."""
     staged = run_together(inputs.spark, lambda: feed(inputs, "who_rows"), lambda: feed(inputs, "dhs_rows"))

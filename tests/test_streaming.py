@@ -158,3 +158,20 @@ def test_the_quality_monitor_counts_a_large_batch_in_small_tasks(spark, warehous
     assert max(task_sizes(job.increments(batch, 1))) < rows_per_task
     job.merge(batch, 1)
     assert rows(job.result(), "n_facts", "duplicate_keys") == [(2400, 1200)]
+
+
+def test_window_gaps_take_a_larger_archive_in_more_batches(spark, tmp_path, monkeypatch, rows_per_task):
+    n_rows = 5 * rows_per_task * spark.sparkContext.defaultParallelism
+    estimates = [build.who_row(year=1990 + n % 30, value=1.0 + n, run_date=str(n // 30)) for n in range(n_rows)]
+    tables = dict(zip(CATALOGUE, (build.COUNTRIES, build.INDICATORS, build.PAIRS)))
+    tables |= {"who_rows": estimates, "dhs_rows": [build.dhs_row(year=year) for year in (2000, 2010)]}
+    folder, batches, merge = build.write_inputs(tmp_path, tables), [], facts.WindowGaps.merge
+
+    def counted(job, batch, batch_id):
+        batches.append(batch_id)
+        merge(job, batch, batch_id)
+
+    monkeypatch.setattr(facts.WindowGaps, "merge", counted)
+    gaps = streams.stream_window_gaps(spark, folder)
+    assert len(batches) == 5 and gaps.count() == 2
+    assert_same_table(gaps, run_sql(streams.STREAM_WINDOW_GAPS_SQL, folder))
