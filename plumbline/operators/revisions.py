@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from plumbline.functions.numeric import fingerprint, percent_gap
 from plumbline.functions.periods import ERAS, Eras
 from plumbline.operators.align import is_observation
-from plumbline.runtime import as_lookup, materialise
+from plumbline.runtime import as_lookup, materialise, spread_by
 from plumbline.schemas import FACT_COLUMNS, FACT_KEY
 
 _TIMELINE = ["source", "indicator"]
+_SERIES = [*_TIMELINE, "country_iso3"]
 DELIVERY = [*_TIMELINE, "run_date"]
 
 
@@ -67,10 +68,9 @@ def current_values(facts_by_run: DataFrame) -> DataFrame:
 
 def change_feed(facts_by_run: DataFrame) -> DataFrame:
     """One row per key and run in which it was 'added', 'revised' or 'withdrawn'. A first run has none."""
-    timeline = _timeline(facts_by_run)
     change = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "withdrawn").otherwise("revised")
     return (
-        _changes(_before_and_after(facts_by_run, timeline).where(F.isnotnull("previous_run")), "previous_run")
+        _changes(_before_and_after(_by_series(facts_by_run)).where(F.isnotnull("previous_run")), "previous_run")
         .withColumn("change", change)
         .select("run_date", *FACT_KEY, "previous_run", "change", "old_value", "new_value")
     )
@@ -78,7 +78,7 @@ def change_feed(facts_by_run: DataFrame) -> DataFrame:
 
 def version_history(facts_by_run: DataFrame) -> DataFrame:
     """Every value a key has had, `valid_from` its first run until `valid_to`, the first run without it."""
-    return _versions(_changes(_before_and_after(facts_by_run, _timeline(facts_by_run))))
+    return _versions(_changes(_before_and_after(_by_series(facts_by_run))))
 
 
 def deliveries(facts_by_run: DataFrame) -> DataFrame:
@@ -152,13 +152,15 @@ def _continued(history: DataFrame, later: DataFrame) -> DataFrame:
         .join(timeline.where(F.isnull("previous_run")), _TIMELINE)
         .selectExpr(*FACT_KEY, "run_date", "value AS old_value")
     )
-    new_changes = _changes(_before_and_after(later, timeline).unionByName(standing, allowMissingColumns=True))
-    old_changes = _changes(
-        history.selectExpr(
-            *FACT_KEY, "stack(2, valid_from, NULL, value, valid_to, value, NULL) AS (run_date, old_value, new_value)"
-        )
+    recorded = history.selectExpr(
+        *FACT_KEY, "stack(2, valid_from, NULL, value, valid_to, value, NULL) AS (run_date, old_value, new_value)"
+    )
+    values = (
+        _before_and_after(_placed(later, timeline))
+        .unionByName(standing, allowMissingColumns=True)
+        .unionByName(recorded, allowMissingColumns=True)
     )
-    return _versions(old_changes.unionByName(new_changes))
+    return _versions(_changes(spread_by(values, _SERIES, history.count() + later.count())))
 
 
 def _timeline(facts_by_run: DataFrame) -> DataFrame:
@@ -169,9 +171,18 @@ def _timeline(facts_by_run: DataFrame) -> DataFrame:
     return as_lookup(runs.withColumns(neighbours))
 
 
-def _before_and_after(facts_by_run: DataFrame, timeline: DataFrame) -> DataFrame:
+def _placed(facts_by_run: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Every observation with the runs next to its own."""
+    return facts_by_run.where(is_observation()).join(timeline, DELIVERY, "left")
+
+
+def _by_series(facts_by_run: DataFrame) -> DataFrame:
+    """`_placed` observations in small tasks of whole series, where changes and versions need no further shuffle."""
+    return spread_by(_placed(facts_by_run, _timeline(facts_by_run)), _SERIES, facts_by_run.count())
+
+
+def _before_and_after(placed: DataFrame) -> DataFrame:
     """Every observation twice: as the new value of its own run, and as the old value of the next."""
-    placed = facts_by_run.where(is_observation()).join(timeline, [*_TIMELINE, "run_date"], "left")
     return placed.selectExpr(
         *FACT_KEY,
         """stack(2, run_date, previous_run, NULL, value, next_run, run_date, value, NULL)

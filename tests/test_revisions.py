@@ -6,7 +6,7 @@ from plumbline.operators import intervals, progress, revisions
 from plumbline.operators.align import align
 from plumbline.schemas import FACTS
 from tests.build import FIVE, PAIRS, catalogue, dhs_row, estimate, frame, survey, who_row
-from tests.compare import rows
+from tests.compare import rows, task_sizes
 
 # The values that runs 1 to 6 sent for two years. Run 3 skipped the indicator, and run 4 repeats a key.
 SENT = {
@@ -96,3 +96,18 @@ def test_of_tied_rows_the_widest_uncertainty_decides_whether_intervals_overlap(s
         (2003, 104, "lower"),
         (2004, 104, "unknown"),
     ]
+
+
+@pytest.fixture
+def many_series(spark):
+    listed = [estimate(str(number), 2000, float(run), run_date=run) for number in range(1000) for run in "12"]
+    return frame(spark, f"run_date string, {FACTS}", listed)
+
+
+def test_a_large_history_is_built_and_extended_in_small_tasks(many_series, rows_per_task):
+    first, second = (many_series.where(many_series.run_date == run) for run in "12")
+    rebuilt = revisions.version_history(many_series)
+    extended = revisions.extend_history(revisions.version_history(first), revisions.deliveries(first), second)
+    for sizes in map(task_sizes, (rebuilt, extended)):
+        assert sum(sizes) == 2000 and max(sizes) < 2 * rows_per_task
+    assert rows(extended) == rows(rebuilt)
