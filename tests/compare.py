@@ -12,7 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline import schemas
@@ -60,6 +60,13 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def recent_plans(spark: SparkSession, count: int = 20) -> list[str]:
+    """The plans of the last actions. A write has no frame that could explain it."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    actions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(count)
+    return [actions.apply(index).physicalPlanDescription() for index in range(actions.size())]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0].removeprefix("large_")) for field in table.schema]
 

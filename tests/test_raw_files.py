@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators import raw_audit, staging
+from plumbline.plans import raw_copies
 from plumbline.sources import csv_extract, snapshots
 from plumbline.sources.raw_folder import FolderSnapshots
-from plumbline.sources.warehouse import MissingInputError
+from plumbline.sources.warehouse import MissingInputError, Warehouse
 from tests import awkward, build
 from tests.build import frame, raw_who, snapshot_file, text_file
-from tests.compare import rows
+from tests.compare import recent_plans, rows
 
 # A JSON token, and the year and the value that it gives.
 TOKENS = [
@@ -153,3 +154,15 @@ def test_documents_reach_python_in_small_batches_or_in_those_of_the_sessions_cho
     opened = snapshots.open_envelopes(FolderSnapshots(session, str(tmp_path / "raw")).files().repartition(1))
     sizes = [size for (size,) in rows(opened.select(batch_bytes("content")))]
     assert len(sizes) == len(files) and max(sizes) < limit + 2**17
+
+
+def test_compacting_writes_rows_to_their_folders_without_sorting_them(spark, tmp_path):
+    session = spark.newSession()
+    paths = [f"{run}/{source}/{number}.json" for number in range(20) for run in "ab" for source in ("who", "dhs")]
+    files = frame(session, "snapshot_files", [snapshot_file(path, [raw_who(1), raw_who(2)]) for path in paths])
+    archive = raw_copies.compact(files, Warehouse(session, str(tmp_path))).result
+    writes = [plan for plan in recent_plans(session) if "WriteFiles" in plan and f"{tmp_path}/raw_archive/" in plan]
+    assert len(writes) == 1 and ") Sort" not in writes[0]
+    counts = [(run, source, 40) for run in "ab" for source in ("dhs", "who")]
+    assert rows(archive.groupBy("run_date", "source").count()) == counts
+    assert len(list(tmp_path.glob("raw_archive/*/run_date=*/publisher=*"))) == 4
