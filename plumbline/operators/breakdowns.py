@@ -7,28 +7,39 @@ from pyspark.sql import functions as F
 
 from plumbline.operators import harmonise
 from plumbline.operators.align import is_observation
+from plumbline.runtime import spread_by
 
-_CELL = ["run_date", "indicator", "country_iso3", "year"]
+_SERIES = ["run_date", "indicator", "country_iso3"]
+_CELL = [*_SERIES, "year"]
+# What a row can be to its cell. It is shuffled with its place in this list instead of its labels.
+_PARTS = ["total", *harmonise.SEXES, *harmonise.WEALTH_BANDS]
 
 
 def inconsistent_totals(who_rows: DataFrame) -> DataFrame:
     """Totals outside the range of their own complete sex or wealth breakdown, which no average can be."""
     is_sex_total, is_wealth_total = harmonise.is_sex_total(), harmonise.is_wealth_total()
+    is_part = [
+        is_sex_total & is_wealth_total,
+        *(is_wealth_total & (F.col("sex_dimension") == label) for label in harmonise.SEXES),
+        *(is_sex_total & (F.col("dim3") == label) for label in harmonise.WEALTH_BANDS),
+    ]
+    part = F.coalesce(*(F.when(condition, place) for place, condition in enumerate(is_part)))
+    parts = who_rows.where(is_observation() & part.isNotNull()).select(*_CELL, "dim2", part.alias("part"), "value")
 
-    def breakdown(name: str, column: str, labels: Sequence[str], other_is_total: Column) -> Column:
-        members = [_greatest_value(other_is_total & (F.col(column) == label)) for label in labels]
+    def value_of(label: str) -> Column:
+        return _greatest_value(F.col("part") == _PARTS.index(label))
+
+    def breakdown(name: str, labels: Sequence[str]) -> Column:
+        members = [value_of(label) for label in labels]
         is_whole = F.least(*(member.isNotNull() for member in members))
         extremes = [F.least(*members).alias("member_min"), F.greatest(*members).alias("member_max")]
         return F.when(is_whole, F.struct(F.lit(name).alias("breakdown"), *extremes))
 
-    breakdowns = F.array(
-        breakdown("sex", "sex_dimension", harmonise.SEXES, is_wealth_total),
-        breakdown("wealth", "dim3", harmonise.WEALTH_BANDS, is_sex_total),
-    )
+    breakdowns = F.array(breakdown("sex", harmonise.SEXES), breakdown("wealth", harmonise.WEALTH_BANDS))
     return (
-        who_rows.where(is_observation() & (is_sex_total | is_wealth_total))
+        spread_by(parts, _SERIES, who_rows.count())
         .groupBy(*_CELL, "dim2")
-        .agg(_greatest_value(is_sex_total & is_wealth_total).alias("total_value"), breakdowns.alias("breakdowns"))
+        .agg(value_of("total").alias("total_value"), breakdowns.alias("breakdowns"))
         .select("*", F.inline("breakdowns"))
         .where(~F.col("total_value").between(F.col("member_min"), F.col("member_max")))
         .select(*_CELL, "dim2", "breakdown", "total_value", "member_min", "member_max")
