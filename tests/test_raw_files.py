@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators import raw_audit, staging
-from plumbline.plans import raw_copies
+from plumbline.plans import ingest, raw_copies
 from plumbline.sources import csv_extract, snapshots
+from plumbline.sources.landing import LandedSnapshots
 from plumbline.sources.raw_folder import FolderSnapshots
 from plumbline.sources.warehouse import MissingInputError, Warehouse
 from tests import awkward, build
 from tests.build import frame, raw_who, snapshot_file, text_file
-from tests.compare import recent_plans, rows
+from tests.compare import plan_of, recent_plans, rows
 
 # A JSON token, and the year and the value that it gives.
 TOKENS = [
@@ -166,3 +167,24 @@ def test_compacting_writes_rows_to_their_folders_without_sorting_them(spark, tmp
     counts = [(run, source, 40) for run in "ab" for source in ("dhs", "who")]
     assert rows(archive.groupBy("run_date", "source").count()) == counts
     assert len(list(tmp_path.glob("raw_archive/*/run_date=*/publisher=*"))) == 4
+
+
+def lowest_lots(raw, size, seed):
+    """The sample of a single delivery, by ranking all of its rows."""
+    lowest = raw.rows_as_sent().orderBy(F.xxhash64(F.lit(seed), "file_path", "row_pos")).limit(size)
+    return [(pick, *row) for pick, row in enumerate(rows(lowest, "n_rows", "row_pos", "row_json"), 1)]
+
+
+def test_the_sample_of_a_file_is_drawn_without_sorting_or_shuffling_its_rows(spark):
+    files = frame(spark, "snapshot_files", [snapshot_file("a/who/deaths.json", list(map(raw_who, range(100))))])
+    sample = raw_audit.inspection_sample(snapshots.FileSnapshots(files), size=7, seed=3)
+    assert ") Sort" not in plan_of(sample) and ") Exchange" not in plan_of(sample)
+    assert rows(sample.drop("file_path")) == lowest_lots(snapshots.FileSnapshots(files), 7, 3)
+
+
+def test_the_sample_of_a_paged_delivery_is_drawn_from_all_of_its_pages(spark, warehouse):
+    pages = {page: [build.raw_dhs(30 * page + number) for number in range(30)] for page in (1, 2, 3)}
+    log = frame(spark, "api_responses", [build.dhs_page("DEATHS_DHS", page, 3, own) for page, own in pages.items()])
+    ingest.ingest(log, build.catalogue(spark)[1], warehouse)
+    sample = rows(raw_audit.inspection_sample(LandedSnapshots(warehouse), size=7, seed=3).drop("file_path"))
+    assert len(sample) == 7 and sample == lowest_lots(LandedSnapshots(warehouse), 7, 3)
