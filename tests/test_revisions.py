@@ -6,7 +6,7 @@ from plumbline.operators import intervals, progress, revisions
 from plumbline.operators.align import align
 from plumbline.schemas import FACTS
 from tests.build import FIVE, PAIRS, catalogue, dhs_row, estimate, frame, survey, who_row
-from tests.compare import rows, task_sizes
+from tests.compare import plan_of, rows, task_sizes
 
 # The values that runs 1 to 6 sent for two years. Run 3 skipped the indicator, and run 4 repeats a key.
 SENT = {
@@ -111,3 +111,11 @@ def test_a_large_history_is_built_and_extended_in_small_tasks(many_series, rows_
     for sizes in map(task_sizes, (rebuilt, extended)):
         assert sum(sizes) == 2000 and max(sizes) < 2 * rows_per_task
     assert rows(extended) == rows(rebuilt)
+
+
+def test_a_large_change_feed_is_grouped_only_after_its_rows_are_dealt_to_small_tasks(many_series, rows_per_task):
+    feed = revisions.change_feed(many_series)
+    plan = plan_of(feed, "simple")
+    assert plan.rindex("partial_max") < plan.index("Exchange hashpartitioning")
+    assert max(task_sizes(feed)) < rows_per_task
+    assert rows(feed.groupBy("change", "old_value", "new_value").count()) == [("revised", 1, 2, 1000)]
