@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.numeric import fingerprint, percent_gap
 from plumbline.functions.periods import ERAS, Eras
 from plumbline.operators.align import is_observation
-from plumbline.runtime import as_lookup, materialise, spread_by
+from plumbline.runtime import as_lookup, join_lookup, materialise, spread_by
 from plumbline.schemas import FACT_COLUMNS, FACT_KEY
 
 _TIMELINE = ["source", "indicator"]
@@ -145,40 +145,40 @@ def revision_by_era(who_facts_by_run: DataFrame, eras: Eras = ERAS) -> DataFrame
 
 def _continued(history: DataFrame, later: DataFrame) -> DataFrame:
     """A history with runs added that all come after those of their indicator in it."""
-    timeline = _timeline(later)
+    timeline, n_later = _timeline(later)
+    n_versions = history.count()
     # The versions still open are what each indicator's first later run is compared with.
-    standing = (
-        history.where(F.isnull("valid_to"))
-        .join(timeline.where(F.isnull("previous_run")), _TIMELINE)
-        .selectExpr(*FACT_KEY, "run_date", "value AS old_value")
-    )
+    standing = join_lookup(
+        history.where(F.isnull("valid_to")), timeline.where(F.isnull("previous_run")), _TIMELINE, n_versions
+    ).selectExpr(*FACT_KEY, "run_date", "value AS old_value")
     recorded = history.selectExpr(
         *FACT_KEY, "stack(2, valid_from, NULL, value, valid_to, value, NULL) AS (run_date, old_value, new_value)"
     )
     values = (
-        _before_and_after(_placed(later, timeline))
+        _before_and_after(_placed(later, timeline, n_later))
         .unionByName(standing, allowMissingColumns=True)
         .unionByName(recorded, allowMissingColumns=True)
     )
-    return _versions(_changes(spread_by(values, _SERIES, history.count() + later.count())))
+    return _versions(_changes(spread_by(values, _SERIES, n_versions + n_later)))
 
 
-def _timeline(facts_by_run: DataFrame) -> DataFrame:
-    """The runs that delivered each indicator, with the `previous_run` and the `next_run` that did."""
+def _timeline(facts_by_run: DataFrame) -> tuple[DataFrame, int]:
+    """Each indicator's runs, with the `previous_run` and `next_run` that delivered it; and the observations' count."""
     in_time = Window.partitionBy(*_TIMELINE).orderBy("run_date")
     neighbours = {"previous_run": F.lag("run_date").over(in_time), "next_run": F.lead("run_date").over(in_time)}
-    runs = facts_by_run.where(is_observation()).select(*_TIMELINE, "run_date").distinct()
-    return as_lookup(runs.withColumns(neighbours))
+    runs = materialise(facts_by_run.where(is_observation()).groupBy(*DELIVERY).count().withColumns(neighbours))
+    return runs.drop("count"), runs.agg(F.sum("count")).first()[0] or 0
 
 
-def _placed(facts_by_run: DataFrame, timeline: DataFrame) -> DataFrame:
+def _placed(facts_by_run: DataFrame, timeline: DataFrame, n_rows: int) -> DataFrame:
     """Every observation with the runs next to its own."""
-    return facts_by_run.where(is_observation()).join(timeline, DELIVERY, "left")
+    return join_lookup(facts_by_run.where(is_observation()), timeline, DELIVERY, n_rows, "left")
 
 
 def _by_series(facts_by_run: DataFrame) -> DataFrame:
     """`_placed` observations in small tasks of whole series, where changes and versions need no further shuffle."""
-    return spread_by(_placed(facts_by_run, _timeline(facts_by_run)), _SERIES, facts_by_run.count())
+    timeline, n_rows = _timeline(facts_by_run)
+    return spread_by(_placed(facts_by_run, timeline, n_rows), _SERIES, n_rows)
 
 
 def _before_and_after(placed: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """One small revision story, worked out by hand."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from plumbline.operators import intervals, progress, revisions
 from plumbline.operators.align import align
+from plumbline.runtime import BROADCAST_BYTES
 from plumbline.schemas import FACTS
 from tests.build import FIVE, PAIRS, catalogue, dhs_row, estimate, frame, survey, who_row
 from tests.compare import plan_of, rows, task_sizes
@@ -119,3 +123,28 @@ def test_a_large_change_feed_is_grouped_only_after_its_rows_are_dealt_to_small_t
     assert plan.rindex("partial_max") < plan.index("Exchange hashpartitioning")
     assert max(task_sizes(feed)) < rows_per_task
     assert rows(feed.groupBy("change", "old_value", "new_value").count()) == [("revised", 1, 2, 1000)]
+
+
+@pytest.mark.parametrize(("operator", "n_rows"), [(revisions.change_feed, 1000), (revisions.version_history, 2000)])
+def test_a_timeline_too_large_to_broadcast_is_joined_in_small_tasks(
+    many_series, rows_per_task, configure, operator, n_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made up for the test: names so long that the 2,000 deliveries exceed the broadcast limit.
+    name = F.rpad("country_iso3", BROADCAST_BYTES // 2000, "x")
+    result = operator(many_series.withColumn("indicator", name)).select("year")
+    assert len(result.collect()) == n_rows
+    plan = plan_of(result, "simple")
+    assert "SortMergeJoin" not in plan
+    tasks = re.findall(r"hashpartitioning\(source#\d+, indicator#\d+, run_date#\d+, (\d+)\)", plan)
+    assert tasks and min(map(int, tasks)) >= 2000 / rows_per_task
+
+
+def test_changes_and_versions_are_the_same_without_a_broadcast(facts, configure, monkeypatch):
+    feed, history = rows(revisions.change_feed(facts)), rows(revisions.version_history(facts))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("plumbline.runtime.BROADCAST_BYTES", 0)
+    assert rows(revisions.change_feed(facts)) == feed
+    early, late = facts.where(facts.run_date < "4"), facts.where(facts.run_date >= "4")
+    extended = revisions.extend_history(revisions.version_history(early), revisions.deliveries(early), late)
+    assert rows(extended) == history
