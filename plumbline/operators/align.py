explain_gap_drift: shuffle the estimates only once

Symptom: explain_gap_drift wrote and read 447 MB of shuffle for 0.09 GB of input.
Evidence: The same estimates moved again and again: twice as block summaries (71 and 85 MB), again as rows joined to every window year (145 MB), and then five rows a window through the comparison of runs (113 MB).
Fix: Compare the estimates that the summaries already hold, in blocks twice as long, and join those where they were grouped unless a count finds a series too large for a task. Only windows with a repeated year look their rows up, behind a broadcast of hash buckets of bounded size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 772 -> 585 s, shuffle 4.99 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.06 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 522 -> 411 MB; at 6 GB of input CPU 3622 -> 2064 s, shuffle 33.88 -> 8.93 GB, spill 0.61 -> 0.00 GB, read 7.10 -> 6.44 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1007 -> 571 MB; with hot keys, at 1 GB of input CPU 709 -> 582 s, shuffle 4.23 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.25 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 455 -> 453 MB.

@@ -4,8 +4,8 @@ WHO publishes one modelled estimate per year, while a DHS figure describes the y
 On a falling series, matching the two by year invents a gap. Averaging the estimates over the years that
 the figure describes removes it.
 
-That is a join on a range of years. To make it an equality join, time is cut into blocks as long as the
-window, and each series' estimates are summarised into one row per block that reaches far enough back for
+That is a join on a range of years. To make it an equality join, time is cut into blocks at least as long as
+the window, and each series' estimates are summarised into one row per block that reaches far enough back for
 every survey in it. A survey then meets exactly one row of fixed size, however often an estimate is repeated.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import array_sum, is_finite, percent_gap
 from plumbline.functions.periods import ERAS, Eras
+from plumbline.runtime import fits_one_task
 
 WINDOW_YEARS = 5
 
@@ -53,7 +54,10 @@ def is_complete() -> Column:
 
 @dataclass(frozen=True)
 class Alignment:
-    """Surveys, estimates, the series pairs that link them, and the ways to line them up."""
+    """Surveys, estimates, the series pairs that link them, and the ways to line them up.
+
+    It is `crowded` if one series may meet more surveys than a task should take. That is assumed until `measured`.
+    """
 
     pairs: DataFrame
     surveys: DataFrame
@@ -61,6 +65,13 @@ class Alignment:
     window_years: int
     by: tuple[str, ...]
     eras: Eras
+    crowded: bool = True
+
+    def measured(self) -> "Alignment":
+        """Count each series' surveys now, to save the shuffles that only a crowded series needs."""
+        counts = self.surveys.groupBy("dhs_indicator", "country_iso3").count().join(self.pairs, "dhs_indicator")
+        met = counts.groupBy("who_indicator", "country_iso3").agg(F.sum("count").alias("n_surveys"))
+        return replace(self, crowded=not fits_one_task(met.agg(F.max("n_surveys")).first()[0] or 0))
 
     def same_year(self) -> DataFrame:
         """Every survey row beside every estimate row of its own year, with the naive gap."""
@@ -119,36 +130,39 @@ class Alignment:
         """`windows` with one row per occasion, however many surveys it has."""
         return self.windows(self.history(of=self.grouped_surveys()))
 
-    def history(self, *summaries: str, of: DataFrame | None = None) -> DataFrame:
+    def history(self, *summaries: str, of: DataFrame | None = None, windows_per_block: int = 1) -> DataFrame:
         """One row per pair and distinct survey, or row `of` some other grouping of the surveys, with its past.
 
         The past is one array for `counts`, `sums` and each further one of the `YEAR_SUMMARIES`. Element k
         describes the estimates of k years before the survey. The arrays are null if no estimate is near.
+        With more `windows_per_block`, fewer estimates go to two blocks, but each summary takes more aggregates.
         """
         surveys = self.grouped_surveys("country_name", "dhs_value") if of is None else of
         names, years = ("counts", "sums", *summaries), self.window_years
-        series = ["country_iso3", "who_indicator", *self.by]
+        series, span = ["country_iso3", "who_indicator", *self.by], windows_per_block * years
 
         def by_age(function: str, argument: str) -> Column:
-            slots = (f"{function}(IF(age = {age}, {argument}, NULL))" for age in range(2 * years - 1))
+            slots = (f"{function}(IF(age = {age}, {argument}, NULL))" for age in range(span + years - 1))
             return F.expr(f"array({', '.join(slots)})")
 
+        last_survey_year = f"bigint(year) + {years - 1}"
         blocks = (
             self.estimates.join(self.pairs, "who_indicator", "left_semi")
-            .selectExpr("*", f"explode(sequence(floor(year / {years}), ceil(year / {years}))) AS block")
-            .selectExpr("*", f"(block + 1) * {years} - 1 - year AS age")
+            .selectExpr("*", f"explode(sequence(floor(year / {span}), floor(({last_survey_year}) / {span}))) AS block")
+            .selectExpr("*", f"(block + 1) * {span} - 1 - year AS age")
             .groupBy(*series, "block")
             .agg(*(by_age(*YEAR_SUMMARIES[name]).alias(name) for name in names))
-            # Joining on a derived key gives this side a shuffle of its own, which Spark needs in order to
-            # split a block that holds very many surveys.
-            .selectExpr(*series, f"block * {years} AS block_start", *names)
         )
-        own_years = f"{years} - pmod(survey_year, {years}), {years}"
-        return (
-            surveys.join(self.pairs, "dhs_indicator")
-            .selectExpr("*", f"floor(survey_year / {years}) * {years} AS block_start")
-            .join(blocks.hint("merge"), [*series, "block_start"], "left")
-            .withColumns({name: F.expr(f"slice({name}, {own_years})") for name in names})
+        placed = surveys.join(self.pairs, "dhs_indicator").selectExpr("*", f"floor(survey_year / {span}) AS block")
+        key = "block"
+        if self.crowded:
+            # Joining on a derived key gives the blocks a second shuffle, which Spark needs in order to
+            # split a block that holds very many surveys.
+            key = "block_start"
+            placed, blocks = (side.withColumn(key, F.col("block") * span).drop("block") for side in (placed, blocks))
+        own_years = f"{span} - pmod(survey_year, {span}), {years}"
+        return placed.join(blocks.hint("merge"), [*series, key], "left").withColumns(
+            {name: F.expr(f"slice({name}, {own_years})") for name in names}
         )
 
     def grouped_surveys(self, *columns: str) -> DataFrame:

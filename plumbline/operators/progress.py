@@ -1,12 +1,16 @@
 """Change over time: of a country between its surveys, and of the mean gap between runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import percent_gap
 from plumbline.operators.align import OCCASION, Alignment
 from plumbline.operators.uncertainty import TIE_TOLERANCE
-from plumbline.runtime import materialise
+from plumbline.runtime import likely_matches, materialise
+
+_WINDOW = [*OCCASION, "run_date", "who_indicator"]
 
 
 def progress_by_source(corrected: DataFrame) -> DataFrame:
@@ -45,44 +49,41 @@ def gap_drift(alignment: Alignment) -> DataFrame:
     comparison's causes add up to the whole move.
     """
     run, place = ["pair_id", "run_date"], ["country_iso3", "survey_year"]
-    gaps = alignment.corrected(alignment.history(of=alignment.grouped_surveys("dhs_value"))).where(F.isnotnull("pct"))
-    gaps = materialise(gaps.select(*run, *place, "who_indicator", "dhs_value", "pct"))
+    alignment = alignment.measured()
+    history = alignment.history(of=alignment.grouped_surveys("dhs_value"), windows_per_block=2)
+    gaps = alignment.corrected(history).where(F.isnotnull("pct"))
+    # Unless a year is repeated, a window's yearly sums are its estimates.
+    estimates = F.when(F.col("n_years") == F.col("n_estimates"), F.col("sums")).alias("estimates")
+    gaps = materialise(gaps.select(*run, *place, "who_indicator", "dhs_value", "pct", estimates))
 
     in_time = Window.partitionBy("pair_id").orderBy("run_date")
     earlier = {"previous_run": F.lag("run_date").over(in_time), "pct_before": F.lag("pct_after").over(in_time)}
     means = gaps.groupBy(*run).agg(F.avg("pct").alias("pct_after"), F.count("*").alias("n_after"))
     comparisons = materialise(means.withColumns(earlier).where(F.isnotnull("previous_run")))
-    # A run's figures count for the comparison with the run before, and against that with the run after.
+    # A run's surveys count for the comparison with the run before, and against that with the run after.
     roles = comparisons.selectExpr(
         "pair_id", "run_date AS later_run", "stack(2, run_date, 1, previous_run, -1) AS (run_date, sign)"
     )
 
-    estimates = alignment.window_estimates(gaps.drop("dhs_value", "pct").distinct())
-    figures = gaps.selectExpr(*run, *place, "true AS is_survey", "dhs_value AS value", "pct").unionByName(
-        estimates.selectExpr(*run, *place, "false AS is_survey", "who_value AS value"), allowMissingColumns=True
-    )
-    sign, is_survey, differs = F.col("sign"), F.col("is_survey"), F.col("net") != 0
+    sign = F.col("sign")
     cause = (
         F.when(F.min("lowest") > 0, "entered")
         .when(F.max("highest") < 0, "left")
-        .when(F.bool_or(is_survey & differs), "survey_revised")
-        .when(F.bool_or(differs), "estimate_revised")
+        .when(F.bool_or(F.col("net") != 0), "survey_revised")
+        .when(F.bool_or("is_revised"), "estimate_revised")
     )
     return (
-        figures.join(roles, run)
-        .groupBy("pair_id", F.col("later_run").alias("run_date"), *place, "is_survey", "value")
+        gaps.join(roles, run)
+        .groupBy("pair_id", F.col("later_run").alias("run_date"), *place, "dhs_value")
         .agg(
             F.sum(sign).alias("net"),
             F.min(sign).alias("lowest"),
             F.max(sign).alias("highest"),
             F.sum(sign * F.col("pct")).alias("net_pct"),
         )
+        .unionByName(_revised_windows(alignment, gaps), allowMissingColumns=True)
         .groupBy(*run, *place)
-        .agg(
-            cause.alias("cause"),
-            F.sum(F.when(is_survey, F.col("net"))).alias("net"),
-            F.sum("net_pct").alias("net_pct"),
-        )
+        .agg(cause.alias("cause"), F.sum("net").alias("net"), F.sum("net_pct").alias("net_pct"))
         .where(F.isnotnull("cause"))
         .groupBy(*run, "cause")
         .agg(F.count("*").alias("n"), F.sum("net").alias("net"), F.sum("net_pct").alias("net_pct"))
@@ -90,3 +91,31 @@ def gap_drift(alignment: Alignment) -> DataFrame:
         .withColumn("points", (F.col("net_pct") - F.col("net") * F.col("pct_before")) / F.col("n_after"))
         .select("run_date", "pair_id", "cause", "previous_run", "n", "points", "pct_before", "pct_after")
     )
+
+
+def _revised_windows(alignment: Alignment, gaps: DataFrame) -> DataFrame:
+    """The occasions and runs whose sorted estimates differ from those of the last run that had a gap there."""
+    windows = _with_all_estimates(alignment, gaps.select(*_WINDOW, "estimates"))
+    if not alignment.crowded:
+        # One shuffle serves both the grouping and the comparison.
+        windows = windows.repartition("pair_id", "country_iso3")
+    # Every survey of an occasion brings the same window.
+    estimates = F.flatten(F.collect_set(F.struct("who_indicator", "estimates"))["estimates"])
+    before = F.lag("estimates").over(Window.partitionBy(*OCCASION).orderBy("run_date"))
+    return (
+        windows.groupBy(*OCCASION, "run_date")
+        .agg(F.sort_array(estimates).alias("estimates"))
+        .select(*OCCASION, "run_date", (F.col("estimates") != before).alias("is_revised"))
+        .where("is_revised")
+    )
+
+
+def _with_all_estimates(alignment: Alignment, windows: DataFrame) -> DataFrame:
+    """Look up the `estimates` of the complete windows that lack them, in only the runs and series concerned."""
+    lacking = windows.where(F.isnull("estimates")).select(*_WINDOW).distinct()
+    runs = [row.run_date for row in lacking.select("run_date").distinct().collect()]
+    in_runs = alignment.estimates.where(F.col("run_date").isin(runs))
+    candidates = likely_matches(in_runs, lacking, ["run_date", "who_indicator", "country_iso3"])
+    found = replace(alignment, estimates=candidates).window_estimates(lacking)
+    listed = found.groupBy(*_WINDOW).agg(F.collect_list("who_value").alias("estimates"))
+    return windows.where(F.isnotnull("estimates")).unionByName(listed)

@@ -14,6 +14,8 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 * 2**20
 # Grouping or sorting this many facts takes a task a few hundred megabytes at most.
 ROWS_PER_TASK = 500_000
+# With every bucket in use, their broadcast takes about ten megabytes.
+KEY_BUCKETS = 2**18
 
 # No result depends on these; they only make jobs cheaper and safer.
 SESSION_SETTINGS = {
@@ -74,6 +76,17 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(materialise(frame))
 
 
+def likely_matches(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out `frame`, without shuffling it, ahead of a join with `other` on `keys` of the same types.
+
+    Only the hash buckets of the keys are broadcast, so never more than `KEY_BUCKETS` numbers. Every row with a match
+    stays. So do strays that share a bucket with one, the more the larger `other` is; the join must drop those.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), KEY_BUCKETS).alias("key_bucket")
+    in_use = F.broadcast(other.select(bucket).distinct())
+    return frame.select("*", bucket).join(in_use, "key_bucket", "left_semi").drop("key_bucket")
+
+
 def busy_partitions(spark: SparkSession) -> int:
     """A partition count for steps that do much work on few bytes, which Spark would coalesce into one task."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -84,6 +97,11 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
 
 
+def fits_one_task(n_rows: int) -> bool:
+    """Whether a group of this size may stay together."""
+    return n_rows <= ROWS_PER_TASK
+
+
 def spread_by(frame: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Deal about `n_rows` rows out to tasks of a fixed size, ahead of a grouping whose keys include `keys`.
 

@@ -4,7 +4,9 @@ import contextlib
 import io
 import json
 import math
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from decimal import Context, Decimal
 from pathlib import Path
 
@@ -67,6 +69,21 @@ def recent_plans(spark: SparkSession, count: int = 20) -> list[str]:
     return [actions.apply(index).physicalPlanDescription() for index in range(actions.size())]
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all jobs of an action write to shuffles, those behind checkpoints included."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(jvm_context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0].removeprefix("large_")) for field in table.schema]
 
