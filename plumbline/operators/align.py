gaps_beyond_uncertainty: shuffle only what a gap needs

Symptom: gaps_beyond_uncertainty wrote and read 444 MB of shuffle for 0.09 GB of input.
Evidence: Finding current values moved the estimates of all indicators, paired or not, as nested rows in an order that compresses badly (222 MB). That left each series scattered by year, so 1.4 million wide block summaries followed (104 MB, then 46 MB), also for years that no window holds.
Fix: Drop unpaired indicators before the first shuffle, by a broadcast of hash buckets of bounded size, and send flat rows in series order. Gather only the estimates inside a window by series before summarising them, and carry each survey's error along instead of joining it back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 841 -> 578 s, shuffle 4.93 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.91 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 604 -> 404 MB; at 6 GB of input CPU 3498 -> 2055 s, shuffle 31.26 -> 16.55 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 5.45 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 663 -> 671 MB; with hot keys, at 1 GB of input CPU 854 -> 555 s, shuffle 4.95 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 604 -> 420 MB.

@@ -98,9 +98,12 @@ class Alignment:
 
     def window_estimates(self, surveys: DataFrame) -> DataFrame:
         """Rows that name a `who_indicator` and a `survey_year`, each beside every estimate row in its window."""
+        return self.window_years_of(surveys).join(self.estimates, [*self.by, "who_indicator", "country_iso3", "year"])
+
+    def window_years_of(self, surveys: DataFrame) -> DataFrame:
+        """Rows that name a `survey_year`, once for every `year` of its window."""
         ages = surveys.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(self.window_years - 1))))
-        years = ages.withColumn("year", F.try_subtract("survey_year", "age")).drop("age")
-        return years.join(self.estimates, [*self.by, "who_indicator", "country_iso3", "year"])
+        return ages.withColumn("year", F.try_subtract("survey_year", "age")).drop("age")
 
     def corrected(self, history: DataFrame | None = None, length: Column | None = None) -> DataFrame:
         """The rows of `windows` that are complete, with their corrected gap."""

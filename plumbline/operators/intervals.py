@@ -1,18 +1,22 @@
 """Holding each current gap against the uncertainty that both publishers state."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import is_finite
-from plumbline.operators.align import OCCASION, align, is_observation
+from plumbline.operators.align import OCCASION, Alignment, align, is_observation
 from plumbline.operators.harmonise import WHOLE_SAMPLE, dhs_facts, keep_chosen_recall, who_facts
 from plumbline.operators.uncertainty import TIE_TOLERANCE, with_mean_bounds
-from plumbline.runtime import materialise
-from plumbline.schemas import FACT_KEY
+from plumbline.runtime import likely_matches, materialise
 
 # Standard errors on either side of a 95% interval.
 _Z = 1.96
 
+# The key of one publisher's facts. Rows are shuffled in this order, and a series' years compress well side by side.
+_KEY = ["indicator", "country_iso3", "year"]
+
 
 def gaps_beyond_uncertainty(
     who_rows: DataFrame,
@@ -27,18 +31,25 @@ def gaps_beyond_uncertainty(
     The `verdict` is 'higher' or 'lower' if the survey's interval lies wholly on one side, 'overlap' if not, and
     'unknown' if either interval is. Among rows that tie as current, the widest uncertainty stands.
     """
+
+    def paired(rows: DataFrame, side: str) -> DataFrame:
+        return likely_matches(rows, pairs.select(F.col(side).alias("indicator")), ["indicator"])
+
     surveys = dhs_facts(keep_chosen_recall(dhs_rows, indicators), countries, keep=["survey_id"])
-    surveys = materialise(_current(_with_errors(surveys, sampling_errors), F.col("std_error")))
+    surveys = _with_errors(paired(surveys, "dhs_indicator"), paired(sampling_errors, "dhs_indicator"))
+    surveys = materialise(_current(surveys, F.col("std_error"))).withColumn("source", F.lit("DHS"))
 
     low, high = F.col("value_low"), F.col("value_high")
     is_usable = is_finite(low) & is_finite(high) & (low <= high)
-    bounds = F.when(is_usable, F.struct((high - low).alias("width"), high, low)).alias("bounds")
-    estimates = _current(who_facts(who_rows, countries), bounds).select(*FACT_KEY, "value", "bounds.*")
+    bounds = {"width": high - low, "value_high": high, "value_low": low}
+    usable = [F.when(is_usable, bound).alias(name) for name, bound in bounds.items()]
+    estimates = paired(who_facts(who_rows, countries), "who_indicator")
+    estimates = _current(estimates, *usable).withColumn("source", F.lit("WHO"))
 
     unused = dict.fromkeys(["country_name", "recall_period"], F.lit(None).cast("string"))
     facts = surveys.unionByName(estimates, allowMissingColumns=True).withColumns(unused)
-    errors = surveys.selectExpr("indicator AS dhs_indicator", "country_iso3", "year AS survey_year", "std_error")
-    gaps = with_mean_bounds(align(facts, pairs)).join(errors, errors.columns[:-1])
+    alignment = _within_windows(align(facts, pairs, keep=["std_error"]))
+    gaps = with_mean_bounds(alignment, of=alignment.grouped_surveys("dhs_value", "std_error"))
 
     value, margin = F.col("dhs_value"), _Z * F.col("std_error")
     verdict = (
@@ -60,7 +71,19 @@ def _with_errors(surveys: DataFrame, sampling_errors: DataFrame) -> DataFrame:
     return surveys.join(usable.groupBy(*figure).agg(F.max(error).alias("std_error")), figure, "left")
 
 
-def _current(facts_by_run: DataFrame, uncertainty: Column) -> DataFrame:
+def _current(facts_by_run: DataFrame, *uncertainty: Column) -> DataFrame:
     """Each key's value in the newest run that has it, with the greatest `uncertainty` stated for that value."""
-    newest = F.max(F.struct("run_date", "value", uncertainty)).alias("newest")
-    return facts_by_run.where(is_observation()).groupBy(*FACT_KEY).agg(newest).select(*FACT_KEY, "newest.*")
+    newest = F.max(F.struct("run_date", "value", *uncertainty)).alias("newest")
+    return facts_by_run.where(is_observation()).groupBy(*_KEY).agg(newest).select(*_KEY, "newest.*")
+
+
+def _within_windows(current: Alignment) -> Alignment:
+    """Keep the current estimates that a survey's window holds, and bring each series, one row a year, to one task.
+
+    Left scattered by year, nearly every estimate would be shuffled in two wide block summaries of its own.
+    """
+    series = ["who_indicator", "country_iso3"]
+    wanted = current.window_years_of(current.surveys.join(current.pairs, "dhs_indicator"))
+    # The estimates are already dealt out by this key, and the wanted years are too many to broadcast.
+    estimates = current.estimates.join(wanted.hint("merge"), [*series, "year"], "left_semi")
+    return replace(current, estimates=estimates.repartition(*series))

@@ -44,14 +44,14 @@ def _chance_of_at_most(heads: Column, tosses: Column) -> Column:
     return F.java_method(*beta, F.lit(0.5), *shape).cast("double")
 
 
-def with_mean_bounds(alignment: Alignment) -> DataFrame:
+def with_mean_bounds(alignment: Alignment, of: DataFrame | None = None) -> DataFrame:
     """The corrected gaps with `low` and `high`, the means of the model's uncertainty bounds over the window.
 
-    Both are null if any of its estimates lacks a bound or has them swapped.
+    Both are null if any of its estimates lacks a bound or has them swapped. `of` is as in `Alignment.history`.
     """
     n_estimates = F.col("n_estimates")
     is_bounded = F.col("bounded_counts") == F.col("counts")
-    return alignment.corrected(alignment.history("bounded_counts", "low_sums", "high_sums")).withColumns(
+    return alignment.corrected(alignment.history("bounded_counts", "low_sums", "high_sums", of=of)).withColumns(
         {bound: F.when(is_bounded, array_sum(F.col(f"{bound}_sums")) / n_estimates) for bound in ("low", "high")}
     )
 
