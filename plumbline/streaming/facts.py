stream_window_gaps: keep state by blocks of years

Symptom: stream_window_gaps wrote and read 263 MB of shuffle for 0.09 GB of input.
Evidence: State was kept per window, so every estimate was sent to the five windows that hold it. Those 4.5 million rows made up 255 MB.
Fix: Keep one state row of fixed size per pair, country and ten years, so an estimate goes to one row or two. A batch still stores only the gaps it touched. A gaps stream with an older checkpoint must be started again in a new warehouse.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1393 -> 934 s, shuffle 2.76 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.72 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 210 MB; at 6 GB of input CPU 7358 -> 4161 s, shuffle 17.36 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.27 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 231 MB; with hot keys, at 1 GB of input CPU 1155 -> 850 s, shuffle 2.85 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 294 -> 141 MB.

@@ -57,8 +57,9 @@ class FactUpsert(LayeringJob):
 class WindowGaps(LayeringJob):
     """Keep the corrected gaps current as surveys, estimates and revisions arrive.
 
-    Spark's state store holds, for each window, the current survey and the current estimate of each of its years.
-    An estimate goes to every window that holds it, and a batch stores only the gaps of the windows it touched.
+    As in `align`, time is cut into blocks. Spark's state store holds, for each block, the current survey of each of its
+    years and the current estimates that their windows hold. An estimate thus goes to one block or two, not to every
+    window that holds it. A batch stores only the gaps of the windows it touched.
     """
 
     name = "window_gaps"
@@ -68,19 +69,35 @@ class WindowGaps(LayeringJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         named = self.pairs.withColumnsRenamed({"dhs_indicator": "DHS", "who_indicator": "WHO"})
         sides = named.unpivot("pair_id", ["DHS", "WHO"], "source", "indicator")
-        ages, is_survey, age = list(range(self.window_years)), F.col("source") == "DHS", F.col("age")
+        years, span = self.window_years, 2 * self.window_years
+        is_survey, block_start = F.col("source") == "DHS", F.col("block") * span
+        year, place = F.col("year").cast("bigint"), F.col("place")
+        # A figure belongs to the windows that end in its year or up to so many years later.
+        reach = F.when(is_survey, 0).otherwise(years - 1)
 
         def current(condition: Column) -> Column:
             return F.max(F.when(condition, F.struct("run_date", "value")))["value"]
 
-        total = sum(current(~is_survey & (age == years)) for years in reversed(ages))
+        def window(end: int) -> Column:
+            total = sum(current(~is_survey & (place == end - age)) for age in reversed(range(years)))
+            return F.struct(
+                (block_start + end).try_cast("int").alias("survey_year"),
+                current(is_survey & (place == end)).alias("dhs_value"),
+                (total / years).alias("who_window"),
+                F.max(F.when(place.between(end - reach, end), F.col("batch_time"))).alias("touched_at"),
+            )
+
+        # In a stream, `current_timestamp` is one constant for a whole batch.
         return (
             stream.where(is_observation())
             .join(sides, ["source", "indicator"])
-            .withColumn("age", F.explode(F.when(is_survey, F.lit([0])).otherwise(F.lit(ages))))
-            .withColumn("survey_year", F.try_add("year", age))
-            .groupBy(*OCCASION)
-            .agg(current(is_survey).alias("dhs_value"), (total / self.window_years).alias("who_window"))
+            .withColumn("block", F.explode(F.sequence(F.floor(year / span), F.floor((year + reach) / span))))
+            .withColumns({"place": year - block_start, "batch_time": F.current_timestamp()})
+            .groupBy("pair_id", "country_iso3", "block")
+            .agg(F.array(*map(window, range(span))).alias("windows"))
+            .select("pair_id", "country_iso3", F.inline("windows"))
+            .where(F.col("touched_at") >= F.current_timestamp())
+            .drop("touched_at")
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:

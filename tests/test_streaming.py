@@ -15,7 +15,7 @@ from plumbline.sources.inputs import Inputs
 from plumbline.streaming import facts, feeds, raw
 from plumbline.streaming.sinks import MAX_LAYERS, LayeredTable
 from tests import awkward, build
-from tests.compare import assert_same_table, plan_of, rows, run_sql, task_sizes
+from tests.compare import assert_same_table, plan_of, rows, run_sql, shuffled_rows, task_sizes
 from tests.faults import stopping_after_commit, stopping_before_commit
 
 CATALOGUE = ("countries", "indicators", "series_pairs")
@@ -124,6 +124,30 @@ def test_a_revised_estimate_rewrites_only_the_gaps_whose_window_holds_it(arrival
     assert gaps == [(2000, 110), (2004, 110), (2010, 100), (2015, 100)] and stored_rows(warehouse, job.name) == 4 + 2
 
 
+def test_a_series_is_shuffled_in_few_rows_and_a_revision_spares_the_neighbouring_gaps(spark, arrivals, warehouse):
+    job = facts.WindowGaps(warehouse, arrivals.inputs.series_pairs)
+    arrivals.write("who_rows", [build.who_row(year=year) for year in range(1020, 2020)], "first")
+    arrivals.write("dhs_rows", [build.dhs_row(year=year) for year in range(2000, 2020)], "first")
+    assert 0 < shuffled_rows(spark, lambda: job.catch_up(arrivals.stream("facts"))) < 200
+    arrivals.write("who_rows", [build.who_row(year=2008, value=150.0, run_date="2025-02-01")], "revision")
+    gaps = rows(job.catch_up(arrivals.stream("facts")), "survey_year", "who_window")
+    assert gaps == [(year, 110 if 2008 <= year <= 2012 else 100) for year in range(2000, 2020)]
+    assert stored_rows(warehouse, job.name) == 20 + 5
+
+
+def test_window_gaps_bear_null_keys_repeated_pairs_and_extreme_years(spark, arrivals, warehouse):
+    # Made up for the test: years around zero and at both ends of the integers, and damaged pairs.
+    first, last, pair = -(2**31), 2**31 - 1, build.PAIRS[0]
+    pairs = [pair, pair, pair | {"pair_id": None}, pair | {"pair_id": 2, "who_indicator": None}]
+    years = [*range(first, first + 5), *range(-5, 2), *range(last - 4, last + 1), None]
+    odd = [{"value": float("nan")}, {"value": None}, {"country_iso3": None, "value": 1.0}]
+    newer = [build.who_row(year=0, run_date="2025-02-01", **changes) for changes in odd]
+    arrivals.write("who_rows", [build.who_row(year=year) for year in years] * 2 + newer, "all")
+    arrivals.write("dhs_rows", [build.dhs_row(year=year) for year in years] * 2, "all")
+    gaps = facts.WindowGaps(warehouse, build.frame(spark, "series_pairs", pairs)).catch_up(arrivals.stream("facts"))
+    assert rows(gaps) == [(1, "AAA", year, 110, 100, 10) for year in (first + 4, -1, 0, 1, last)]
+
+
 def test_layers_stay_few_and_a_large_one_is_not_rewritten_for_small_batches(spark, warehouse):
     table = warehouse.table("numbers")
     layers = LayeredTable(table, lambda numbers: numbers.distinct())
